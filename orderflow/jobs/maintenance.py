@@ -1,0 +1,99 @@
+"""Upkeep of the stored tables: compaction, backfills and merges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderflow.functions.money import STORED_TYPE
+from orderflow.functions.times import utc_date
+from orderflow.operators import constraints
+from orderflow.operators.ranking import latest_per_key
+from orderflow.operators.windows import DEFAULT_WINDOW, TOTAL_KEY, order_totals
+from orderflow.reports.history import current_totals
+from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
+from orderflow.sinks.history import REVISION_SCHEMA, MetricsHistory, quarantine_table, with_write_time
+from orderflow.sinks.keyed_table import KeyedTable
+from orderflow.sources.topics import RECORD_SCHEMA
+from orderflow.workspace import cached
+
+_MERGED_SCHEMA = (
+    "window_start timestamp, window_end timestamp, user_name string, order_count bigint, "
+    f"revenue {STORED_TYPE}, merge_action string"
+)
+
+
+def compacted_history_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """Each write is a complete version, partitioned so that one day can be read alone."""
+    schema = f"id bigint, {REVISION_SCHEMA}, revisions bigint, window_date date"
+    return BatchTable(spark, f"{output_dir}/compacted_history", schema, partition_by=["window_date"])
+
+
+def compact_history(history: DataFrame, output_dir: str) -> DataFrame:
+    """Store one current total per window and user, with its number of revisions, and return them."""
+    table = compacted_history_table(history.sparkSession, output_dir)
+    totals = current_totals(history, revisions=F.count("*")).withColumn("window_date", utc_date("window_start"))
+    table.append(totals.hint("rebalance", "window_date").sortWithinPartitions("window_date", *TOTAL_KEY))
+    return table.read_newest()
+
+
+def compact_topic(records: DataFrame, output_dir: str) -> DataFrame:
+    """Store the last record of each key and partition, and return that snapshot.
+
+    A null value deletes its key. Records without a key cannot be compacted and are set aside.
+    """
+    spark = records.sparkSession
+    snapshot = BatchTable(spark, f"{output_dir}/snapshot", f"{RECORD_SCHEMA}, superseded bigint")
+    BatchTable(spark, f"{output_dir}/keyless", RECORD_SCHEMA).append(records.where(F.isnull("record_key")))
+    winners = latest_per_key(
+        records.where(F.isnotnull("record_key")),
+        ["record_key", "partition_id"],
+        ["record_offset"],
+        superseded=F.count("*") - 1,
+    )
+    snapshot.append(winners.where(F.isnotnull("record_value")))
+    return snapshot.read_newest()
+
+
+def backfill_history(
+    orders: DataFrame, output_dir: str, window: str = DEFAULT_WINDOW, run_id: str | None = None
+) -> MetricsHistory:
+    """Append the totals of archived orders to a metrics history, quarantining those that do not fit."""
+    history = MetricsHistory(orders.sparkSession, output_dir)
+    with cached(order_totals(orders, window)) as totals:
+        history.append(totals, run_id)
+    return history
+
+
+def merged_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/merged_totals", _MERGED_SCHEMA, TOTAL_KEY)
+
+
+def store_current_totals(history: DataFrame, output_dir: str) -> None:
+    """Start the table that :func:`merge_backfill` maintains from a history, unless it has rows."""
+    table = merged_totals_table(history.sparkSession, output_dir).create()
+    if table.version() == 0:
+        table.upsert(current_totals(history).withColumn("merge_action", F.lit("kept")))
+
+
+def merge_backfill(orders: DataFrame, output_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Merge totals recomputed from ``orders`` into the stored totals, and return the whole table.
+
+    ``merge_action`` says what this merge did with each row: inserted, updated, unchanged or kept.
+    The merge is one atomic upsert. If it is interrupted, the next run takes its place.
+    """
+    spark = orders.sparkSession
+    table = merged_totals_table(spark, output_dir).create()
+    version = table.version() + 1
+    token = f"merge-{version}"
+    values = F.struct("order_count", "revenue")
+    before = table.read().select(*TOTAL_KEY, values.alias("before"))
+    action = F.when(F.isnull("before"), "inserted").when(values == F.col("before"), "unchanged")
+
+    with cached(constraints.with_reasons(order_totals(orders, window))) as checked:
+        quarantine_table(spark, output_dir).append(with_write_time(constraints.refused(checked)), token)
+        merged = constraints.accepted(checked).join(before, list(TOTAL_KEY), "left")
+        table.upsert(merged.withColumn("merge_action", action.otherwise("updated")), token)
+
+    last_action = F.when(F.col(WRITE_ORDER) == version, F.col("merge_action")).otherwise("kept")
+    return table.read().select(*TOTAL_KEY, "order_count", "revenue", last_action.alias("merge_action"))

@@ -1,0 +1,155 @@
+"""What the streaming jobs' settings cost, worked out from retained records."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderflow.functions import money
+from orderflow.functions.times import MINUTE, SECOND, floor_to, micros, slot_start
+from orderflow.operators import codec, ordered
+from orderflow.operators.range_counts import count_following
+from orderflow.operators.windows import DEFAULT_LATENESS, DEFAULT_WINDOW, TOTAL_KEY
+from orderflow.sources.topics import combine
+from orderflow.workspace import materialize
+
+DEFAULT_TRIGGER = "10 seconds"
+DELAYS_SECONDS = (0, 10, 30, 60, 120, 300, 900)
+BOUNDS_SECONDS = (10, 30, 60, 180, 300, 900, 3600, 86400)
+
+
+def revision_log(
+    orders: DataFrame,
+    trigger: str = DEFAULT_TRIGGER,
+    window: str = DEFAULT_WINDOW,
+    lateness: str = DEFAULT_LATENESS,
+) -> DataFrame:
+    """The running totals that each batch of the metrics job emits. ``orders`` carry ``arrived_at``."""
+    increments = _increments(orders, trigger, window, ["user_name"], money.order_value())
+    accepted = increments.where(~_is_lost(micros(lateness)))
+    batch_sizes = accepted.groupBy("batch_start").agg(F.count("*").alias("batch_rows"))
+    # A total has at most one increment per batch, however many orders it has.
+    so_far = Window.partitionBy(*TOTAL_KEY).orderBy("batch_start")
+    return accepted.select(
+        "batch_start",
+        *TOTAL_KEY,
+        F.sum("order_count").over(so_far).alias("order_count"),
+        money.to_cents(F.sum("revenue").over(so_far)).alias("revenue"),
+    ).join(batch_sizes, "batch_start")
+
+
+def lateness_tradeoff(
+    orders: DataFrame,
+    delays_seconds: Sequence[int] = DELAYS_SECONDS,
+    trigger: str = DEFAULT_TRIGGER,
+    window: str = DEFAULT_WINDOW,
+) -> DataFrame:
+    """The orders and revenue that each watermark delay loses. ``orders`` carry ``arrived_at``."""
+
+    def outcome(delay: int) -> Column:
+        is_lost = _is_lost(delay * SECOND)
+        return F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            _sum_or_zero(F.col("order_count")).alias("total_orders"),
+            _sum_or_zero(F.when(is_lost, F.col("order_count"))).alias("lost_orders"),
+            money.finite_total(F.when(is_lost, F.col("revenue"))).alias("lost_revenue"),
+        )
+
+    increments = _increments(orders, trigger, window, [], money.finite(money.order_value()))
+    return increments.agg(F.array(*map(outcome, delays_seconds)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _increments(orders: DataFrame, trigger: str, window: str, keys: Sequence[str], value: Column) -> DataFrame:
+    """What each batch adds to each total, with ``overdue``.
+
+    That is how far, in microseconds, earlier batches had taken event time past the window's end.
+    """
+    increments = materialize(
+        orders.groupBy(
+            slot_start("arrived_at", trigger).alias("batch_start"),
+            slot_start("event_time", window).alias("window_start"),
+            *keys,
+        ).agg(
+            F.count("*").alias("order_count"),
+            money.money_sum(value).alias("revenue"),
+            F.max(F.unix_micros("event_time")).alias("newest"),
+        ),
+        "increments",
+    )
+    # This window sees one row per trigger interval, whatever the traffic.
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    progress = increments.groupBy("batch_start").agg(F.max(F.max("newest")).over(earlier).alias("progress"))
+    overdue = F.col("progress") - F.unix_micros("window_start") - micros(window)
+    return increments.join(progress, "batch_start").withColumn("overdue", overdue)
+
+
+def _is_lost(delay_micros: int) -> Column:
+    return F.coalesce(F.col("overdue") >= delay_micros, F.lit(False))
+
+
+def bound_tradeoff(
+    orders: DataFrame, payments: DataFrame, bounds_seconds: Sequence[int] = BOUNDS_SECONDS
+) -> DataFrame:
+    """Pairs, matched orders and unmatched orders under each choice of the join's time bound."""
+
+    def outcome(index: int, bound: int) -> Column:
+        found, copies = F.col("counts")[index], F.col("copies")
+        return F.struct(
+            F.lit(bound).alias("bound_seconds"),
+            _sum_or_zero(found * copies).alias("pair_count"),
+            _sum_or_zero(F.when(found > 0, copies)).alias("matched_orders"),
+            _sum_or_zero(F.when(found == 0, copies)).alias("unmatched_orders"),
+        )
+
+    outcomes = F.array(*[outcome(index, bound) for index, bound in enumerate(bounds_seconds)])
+    counted = count_following(orders, payments, "order_id", "event_time", bounds_seconds)
+    return counted.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+
+
+def join_state(
+    order_records: DataFrame, payment_records: DataFrame, bound_minutes: int = 3, lateness_minutes: int = 2
+) -> DataFrame:
+    """The records and bytes that the enrichment job holds at each whole minute.
+
+    Matched records are held too, since they can match again.
+    """
+    size = F.length("record_value").alias("size")
+    decoded = combine(
+        {
+            "orders": codec.decode_orders(order_records, [size]).select("event_time", "size"),
+            "payments": codec.decode_payments(payment_records, [size]).select("event_time", "size"),
+        }
+    )
+    is_order = F.col("topic") == "orders"
+    minutes_held = F.when(is_order, bound_minutes + lateness_minutes).otherwise(lateness_minutes)
+    return (
+        decoded.groupBy("topic", floor_to(F.unix_micros("event_time"), MINUTE).alias("minute"))
+        .agg(F.count("*").alias("records"), F.sum("size").alias("size"))
+        .withColumn("age", F.explode(F.array_remove(F.sequence(F.lit(0), minutes_held), 0)))
+        .groupBy(F.timestamp_micros(F.col("minute") + F.col("age").cast("bigint") * MINUTE).alias("at_time"))
+        .agg(
+            _sum_or_zero(F.when(is_order, F.col("records"))).alias("orders_held"),
+            _sum_or_zero(F.when(~is_order, F.col("records"))).alias("payments_held"),
+            F.sum("size").alias("bytes_held"),
+        )
+    )
+
+
+def user_skew(orders: DataFrame) -> DataFrame:
+    """Users ranked by their number of orders, with their busiest minute and the cumulative share."""
+    users = (
+        orders.groupBy("user_name", slot_start("event_time", "1 minute"))
+        .count()
+        .groupBy("user_name")
+        .agg(F.sum("count").alias("order_count"), F.max("count").alias("peak_minute_orders"))
+    )
+    scans = {"place": ordered.row_number(), "cumulative": ordered.running_sum(F.col("order_count"))}
+    ranked = ordered.scan_in_blocks(users, [], [F.desc("order_count"), F.asc_nulls_first("user_name")], scans)
+    share = F.col("cumulative") / orders.agg(F.count("*")).scalar()
+    return ranked.withColumn("cumulative_share", share).drop("cumulative")
+
+
+def _sum_or_zero(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))
