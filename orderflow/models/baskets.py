@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import utc_date
-from orderflow.workspace import cached, materialize
+from orderflow.workspace import cached, materialize, shuffle_partitions
 
 ITEM_SET_SCHEMA = "item_set string, set_size int, basket_count bigint, lift double"
 
@@ -53,7 +53,7 @@ def frequent_item_sets(orders: DataFrame, min_baskets: int = 5, one_basket_in: i
 
 
 def _mine(baskets: DataFrame, needed: int) -> DataFrame | None:
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(baskets.sparkSession)
     with cached(baskets):
         count = baskets.count()
         if not count:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.workspace import shuffle_partitions
+
 MIN_HOT_ROWS_SETTING = "spark.orderflow.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 _BUCKETS_PER_TASK = 16
@@ -43,7 +45,7 @@ def measure_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     A bucket is hot if it exceeds half a task's fair share, and is large enough to matter.
     """
     conf = rows.sparkSession.conf
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     buckets = max(_MIN_BUCKETS, tasks * _BUCKETS_PER_TASK)
     counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     total = sum(counts.values())

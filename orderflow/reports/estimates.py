@@ -12,13 +12,13 @@ from orderflow.functions.sketches import distinct_sketch
 from orderflow.functions.times import seconds_between, utc_date
 from orderflow.operators.skew import lookup
 from orderflow.reports.payments import first_order_times
+from orderflow.workspace import shuffle_partitions
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A quantile's rank is off by at most the row count divided by this.
 _QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch of m counters miscounts by at most this many m-ths of all rows.
 _MISCOUNT_FACTOR = 3.5
-_SKETCH_MERGE_GROUPS = 256
 
 
 def daily_user_sketches(orders: DataFrame) -> DataFrame:
@@ -69,13 +69,13 @@ def heavy_users(orders: DataFrame, min_share: float = 0.005, max_error: float =
     threshold = min_share - max_error
     most_users = math.ceil(1 / (threshold - max_error))
     counters = max(most_users, math.ceil(_MISCOUNT_FACTOR / max_error))
-    # The tasks' sketches are merged in two steps, so that no task receives all of them.
+    top = F.expr(f"approx_top_k(user_name, {most_users}, {counters})")
+    # One task merges all sketches, so their number follows the cluster's size, not the table's.
     return (
         orders.where(F.isnotnull("user_name"))
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(user_name, {counters})").alias("sketch"), F.count("*").alias("orders"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("orders").alias("total_orders"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_users})")), "total_orders")
+        .coalesce(shuffle_partitions(orders.sparkSession))
+        .agg(top.alias("top"), F.count("*").alias("total_orders"))
+        .select(F.inline("top"), "total_orders")
         .where(F.col("count") >= threshold * F.col("total_orders"))
         .select(F.col("item").alias("user_name"), F.col("count").alias("estimated_orders"), "total_orders")
     )

@@ -15,7 +15,7 @@ from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.topics import TopicSettings
-from orderflow.workspace import SHARED_FOLDER_SETTING, is_local
+from orderflow.workspace import SHARED_FOLDER_SETTING, is_local, shuffle_partitions
 
 AVAILABLE_NOW = "available-now"
 
@@ -143,7 +143,7 @@ def _checkpoint_dir(spark: SparkSession, settings: StreamSettings) -> str:
 
 
 def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     if is_local(spark):
         # Each state partition commits files every batch, and one process gains nothing from
         # more of them than it has cores.
