@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(configuration)
 
@@ -25,16 +27,24 @@ class FileSystem:
 
     def partition_numbers(self, folder: str, column: str) -> list[int]:
         """The numbers N of the ``column=N`` folders directly inside ``folder``, ascending."""
-        found = self._fs.globStatus(self._path(f"{folder}/{column}=*")) or []
-        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))
+
+    def touch(self, path: str) -> None:
+        """Create an empty file; fails if it exists."""
+        self._fs.create(self._path(path), False).close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._fs.create(self._path(path), False)
+        """Create a small file that appears whole or not at all; fails if it exists."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.move(draft, path)
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
@@ -45,5 +55,8 @@ class FileSystem:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
+        """Rename to a new path. Left to itself, Hadoop would replace a file or move into a folder."""
+        if self.exists(target):
+            raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

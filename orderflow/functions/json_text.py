@@ -57,9 +57,18 @@ def members(document: Column) -> Column:
 def json_type(value: Column | str) -> Column:
     """The JSON name for the type of a variant."""
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+    return names[_type_prefix(value)]
+
+
+def has_json_type(value: Column, name: str) -> Column:
+    """Whether a variant has the JSON type of this name."""
+    return _type_prefix(value).isin([prefix for prefix, json_name in _JSON_TYPES.items() if json_name == name])
 
 
 def to_json_bytes(*fields: Column | str) -> Column:
     """A UTF-8 JSON object. Null fields are omitted; times are ISO 8601, cut to milliseconds."""
     return F.to_json(F.struct(*fields), {**_UTC, "ignoreNullFields": "true"}).cast("binary")
+
+
+def _type_prefix(value: Column | str) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)

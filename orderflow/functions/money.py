@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STORED_TYPE = "decimal(10,2)"
+STORED_LIMIT = 1e8
 
 
 def order_value() -> Column:

@@ -11,7 +11,7 @@ from orderflow.operators import constraints
 from orderflow.operators.ranking import latest_per_key
 from orderflow.operators.windows import DEFAULT_WINDOW, TOTAL_KEY, order_totals
 from orderflow.reports.history import current_totals
-from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
+from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.history import REVISION_SCHEMA, MetricsHistory, quarantine_table, with_write_time
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.topics import RECORD_SCHEMA
@@ -19,7 +19,7 @@ from orderflow.workspace import cached
 
 _MERGED_SCHEMA = (
     "window_start timestamp, window_end timestamp, user_name string, order_count bigint, "
-    f"revenue {STORED_TYPE}, merge_action string"
+    f"revenue {STORED_TYPE}, merge_action string, merge_no bigint"
 )
 
 
@@ -66,6 +66,7 @@ def backfill_history(
 
 
 def merged_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Current totals, each with the number of the last merge that reached it and what that did."""
     return KeyedTable(spark, f"{output_dir}/merged_totals", _MERGED_SCHEMA, TOTAL_KEY)
 
 
@@ -73,7 +74,7 @@ def store_current_totals(history: DataFrame, output_dir: str) -> None:
     """Start the table that :func:`merge_backfill` maintains from a history, unless it has rows."""
     table = merged_totals_table(history.sparkSession, output_dir).create()
     if table.version() == 0:
-        table.upsert(current_totals(history).withColumn("merge_action", F.lit("kept")))
+        table.upsert(current_totals(history).withColumns({"merge_action": F.lit("kept"), "merge_no": F.lit(1)}))
 
 
 def merge_backfill(orders: DataFrame, output_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -84,16 +85,17 @@ def merge_backfill(orders: DataFrame, output_dir: str, window: str = DEFAULT_WIN
     """
     spark = orders.sparkSession
     table = merged_totals_table(spark, output_dir).create()
-    version = table.version() + 1
-    token = f"merge-{version}"
+    number = table.version() + 1
+    token = f"merge-{number}"
     values = F.struct("order_count", "revenue")
     before = table.read().select(*TOTAL_KEY, values.alias("before"))
     action = F.when(F.isnull("before"), "inserted").when(values == F.col("before"), "unchanged")
 
-    with cached(constraints.with_reasons(order_totals(orders, window))) as checked:
-        quarantine_table(spark, output_dir).append(with_write_time(constraints.refused(checked)), token)
-        merged = constraints.accepted(checked).join(before, list(TOTAL_KEY), "left")
-        table.upsert(merged.withColumn("merge_action", action.otherwise("updated")), token)
+    with cached(order_totals(orders, window)) as totals:
+        accepted, refused = constraints.split(totals)
+        quarantine_table(spark, output_dir).append(with_write_time(refused), token)
+        merged = accepted.join(before, list(TOTAL_KEY), "left")
+        table.upsert(merged.withColumns({"merge_action": action.otherwise("updated"), "merge_no": F.lit(number)}), token)
 
-    last_action = F.when(F.col(WRITE_ORDER) == version, F.col("merge_action")).otherwise("kept")
+    last_action = F.when(F.col("merge_no") == number, F.col("merge_action")).otherwise("kept")
     return table.read().select(*TOTAL_KEY, "order_count", "revenue", last_action.alias("merge_action"))

@@ -11,7 +11,6 @@ from orderflow.jobs.publish import PublishSettings, publish_outbox
 from orderflow.operators.enrichment import decode_enriched
 from orderflow.reports import serving
 from orderflow.streaming.enrichment import EnrichmentSettings, start_enrichment
-from orderflow.streaming.health import HealthLog
 from orderflow.streaming.metrics import MetricsSettings, read_history, start_metrics
 from orderflow.streaming.runtime import AVAILABLE_NOW, await_streams
 
@@ -20,11 +19,11 @@ from orderflow.streaming.runtime import AVAILABLE_NOW, await_streams
 class StreamPairSettings(MetricsSettings, EnrichmentSettings):
     """Each stream gets its own name and its own folder under ``checkpoint_dir``."""
 
-    name: str = "orders"
+    stream_name: str = "orders"
 
     def for_stream(self, stream: str) -> StreamPairSettings:
         checkpoint_dir = self.checkpoint_dir and f"{self.checkpoint_dir}/{stream}"
-        return replace(self, name=f"{self.name}_{stream}", checkpoint_dir=checkpoint_dir)
+        return replace(self, stream_name=f"{self.stream_name}_{stream}", checkpoint_dir=checkpoint_dir)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,16 +31,12 @@ class SystemSettings(StreamPairSettings, PublishSettings):
     trigger_interval: str = AVAILABLE_NOW
 
 
-def health_log(spark: SparkSession, output_dir: str) -> HealthLog:
-    return HealthLog(spark, f"{output_dir}/health")
-
-
 def run_streams(spark: SparkSession, settings: StreamPairSettings) -> None:
-    """Run metrics and enrichment side by side, recording their health; fail if either fails."""
+    """Run metrics and enrichment side by side; fail if either fails."""
     metrics = start_metrics(spark, settings.for_stream("metrics"))
     try:
         enrichment = start_enrichment(spark, settings.for_stream("enrichment"))
-        await_streams(metrics, enrichment, watch=health_log(spark, settings.output_dir).record)
+        await_streams(metrics, enrichment, health=settings.health_log(spark))
     finally:
         metrics.stop()
 

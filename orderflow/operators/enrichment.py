@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from orderflow import contracts
 from orderflow.operators import codec
 from orderflow.operators.interval_join import interval_join
+from orderflow.operators.skew import KeyLoad, lookup, spread
 
 DEFAULT_BOUND = "3 minutes"
 DEFAULT_LATENESS = "2 minutes"
-HOT_ORDER_PIECES = 64
 
 ENRICHED_SCHEMA = (
     contracts.ORDER.reader_schema.add("payment_id", "string")
@@ -24,17 +25,34 @@ ENRICHED_SCHEMA = (
 ENRICHED_COLUMNS = codec.column_names(ENRICHED_SCHEMA)
 
 
+class JoinLoad(NamedTuple):
+    """The hot order ids of each input. Tables need none: adaptive execution splits their skew."""
+
+    orders: KeyLoad = KeyLoad()
+    payments: KeyLoad = KeyLoad()
+
+
+EVEN_LOAD = JoinLoad()
+
+
 def pair_with_payments(
     orders: DataFrame,
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
+    load: JoinLoad = EVEN_LOAD,
     how: str = "inner",
-    keys: Sequence[str] = ("order_id",),
 ) -> DataFrame:
     """Each order beside each payment of the next ``bound``, with ``order_time`` and ``payment_time``."""
     orders = orders.withColumnRenamed("event_time", "order_time")
     payments = payments.withColumnRenamed("event_time", "payment_time")
+    keys = ["order_id"]
+    if load.orders.is_skewed:
+        orders, payments = spread(orders, payments, ["order_id"], load.orders, "order_piece")
+        keys.append("order_piece")
+    if load.payments.is_skewed:
+        payments, orders = spread(payments, orders, ["order_id"], load.payments, "payment_piece")
+        keys.append("payment_piece")
     return interval_join(orders, payments, keys, "order_time", "payment_time", bound, how, lateness)
 
 
@@ -43,21 +61,10 @@ def enrich_orders(
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
-    hot_order_ids: Sequence[str] = (),
+    load: JoinLoad = EVEN_LOAD,
 ) -> DataFrame:
-    """One enriched row per order and timely payment, whatever its status or amount.
-
-    On tables, adaptive execution splits whatever skew the time slices leave. Streams have no
-    such help, so ids known to flood single batches can be named in ``hot_order_ids``: their
-    payments are salted over many tasks, each of which gets a copy of the order.
-    """
-    keys = ["order_id"]
-    if hot_order_ids:
-        pieces = F.when(F.col("order_id").isin(list(hot_order_ids)), HOT_ORDER_PIECES).otherwise(1)
-        orders = orders.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        payments = payments.withColumn("piece", F.pmod(F.hash(*payments.columns), pieces))
-        keys.append("piece")
-    pairs = pair_with_payments(orders, payments, bound, lateness, keys=keys)
+    """One enriched row per order and timely payment, whatever its status or amount."""
+    pairs = pair_with_payments(orders, payments, bound, lateness, load)
     return pairs.withColumnRenamed("status", "payment_status").select(*ENRICHED_COLUMNS)
 
 
@@ -66,16 +73,37 @@ def unpaid_orders(
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
+    load: JoinLoad = EVEN_LOAD,
 ) -> DataFrame:
-    """Orders that no payment follows in time. A stream emits each once its wait is over."""
-    pairs = pair_with_payments(orders, payments.select("order_id", "event_time"), bound, lateness, "left")
-    unpaid = pairs.where(F.col("payment_time").isNull())
-    return unpaid.withColumnRenamed("order_time", "event_time").select(*orders.columns)
+    """Orders that no payment follows in time. A stream emits each once its wait is over.
+
+    Where ``load`` cuts an order's payments into pieces, each piece gives its own verdict. They all
+    come in the same batch, which :func:`unpaid_in_every_piece` reduces.
+    """
+    pairs = pair_with_payments(orders, payments.select("order_id", "event_time"), bound, lateness, load, "left")
+    unpaid = pairs.where(F.isnull("payment_time")).drop("payment_time", "order_piece")
+    return unpaid.withColumnRenamed("order_time", "event_time")
+
+
+def unpaid_in_every_piece(verdicts: DataFrame, load: JoinLoad) -> DataFrame:
+    """Each order of one batch of :func:`unpaid_orders` for which no piece held a payment."""
+    if not load.payments.is_skewed:
+        return verdicts
+    moment = ["order_id", "event_time"]
+    unanimous = (
+        verdicts.groupBy(*moment)
+        .agg(F.count_distinct("payment_piece").alias("pieces"))
+        .where(F.col("pieces") == load.payments.pieces(["order_id"]))
+    )
+    orders = verdicts.where(F.col("payment_piece") == 0).drop("payment_piece")
+    return lookup(orders, unanimous, moment).select(*orders.columns)
 
 
 def encode_enriched(enriched: DataFrame) -> DataFrame:
+    """Enriched rows as JSON records, keyed by order id and stamped with the order's time."""
     return codec.encode(enriched, ENRICHED_SCHEMA, key="order_id", time="order_time")
 
 
 def decode_enriched(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The rows that :func:`encode_enriched` wrote."""
     return codec.decode(records, ENRICHED_SCHEMA, "order_id", keep).drop("event_time")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import SECOND, floor_to, interval, micros
 from orderflow.operators.windows import watermarked
 
-# With slices this many bounds wide, one right row in four is needed in two slices.
-_BOUNDS_PER_SLICE = 4
+# With slices this many bounds wide, one right row in eight is needed in two slices.
+_BOUNDS_PER_SLICE = 8
 
 
 def interval_join(

@@ -11,5 +11,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter that it pushes below it, which
     would parse a payload once per predicate. Filters on a generator's output stay above it.
+    The value is projected first, because a generator may interpret what a projection compiles.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

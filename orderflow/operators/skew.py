@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +19,15 @@ _MIN_BUCKETS = 256
 
 @dataclass(frozen=True)
 class KeyLoad:
-    """How the rows of a table spread over hash buckets of a key.
+    """How the rows of a table spread over hash buckets of a key. By default: evenly.
 
-    ``hot_buckets`` maps each overloaded bucket to the number of pieces it should be cut into.
+    ``hot_buckets`` pairs each overloaded bucket with the number of pieces it should be cut into.
     It has at most two entries per shuffle partition, however large the table is.
     """
 
-    rows: int
-    buckets: int
-    hot_buckets: Mapping[int, int]
+    rows: int = 0
+    buckets: int = _MIN_BUCKETS
+    hot_buckets: Sequence[Sequence[int]] = ()
 
     @property
     def is_skewed(self) -> bool:
@@ -35,25 +35,43 @@ class KeyLoad:
 
     def pieces(self, keys: Sequence[str]) -> Column:
         """Into how many pieces a row's key is cut: 1 unless it is hot."""
-        plan = F.create_map(*[F.lit(number) for entry in self.hot_buckets.items() for number in entry])
+        plan = F.create_map(*[F.lit(number) for entry in self.hot_buckets for number in entry])
         return F.coalesce(plan[_bucket(keys, self.buckets)], F.lit(1))
 
 
-def measure_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
+def measure_load(rows: DataFrame, keys: Sequence[str], sampled_share: float = 1.0) -> KeyLoad:
     """Count rows per hash bucket of ``keys``: one pass over the key columns, with a tiny shuffle.
 
-    A bucket is hot if it exceeds half a task's fair share, and is large enough to matter.
+    A bucket is hot if it exceeds half a task's fair share, and is large enough to matter. If
+    ``rows`` is a sample, ``sampled_share`` says which part of the table it is.
     """
     conf = rows.sparkSession.conf
     tasks = shuffle_partitions(rows.sparkSession)
     buckets = max(_MIN_BUCKETS, tasks * _BUCKETS_PER_TASK)
-    counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
+    counted = rows.groupBy(_bucket(keys, buckets)).count().collect()
+    counts = {bucket: round(count / sampled_share) for bucket, count in counted}
     total = sum(counts.values())
     limit = max(int(conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))), total / (2 * tasks))
-    hot = {bucket: math.ceil(count / limit) for bucket, count in counts.items() if count > limit}
+    hot = [(bucket, math.ceil(count / limit)) for bucket, count in counts.items() if count > limit]
     return KeyLoad(total, buckets, hot)
 
 
+def spread(
+    busy: DataFrame, other: DataFrame, keys: Sequence[str], load: KeyLoad, piece: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with one more key, ``piece``, that cuts up the hot keys of ``busy``.
+
+    A row of ``busy`` goes to one piece of its key and a row of ``other`` to all of them, so every
+    pair still meets exactly once.
+    """
+    pieces = load.pieces(keys)
+    # The partition number separates exact copies. Unlike a random number, it is the same when
+    # a lost task is computed again.
+    numbered = busy.withColumn(piece, F.spark_partition_id())
+    salted = numbered.withColumn(piece, F.pmod(F.hash(*numbered.columns), pieces))
+    return salted, other.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,
@@ -71,11 +89,7 @@ def lookup(
     load = load or measure_load(facts, keys)
     if not load.is_skewed:
         return facts.join(details, list(keys), how)
-    # The partition number separates exact copies. Unlike a random number, it is the same when
-    # a lost task is computed again.
-    salted = facts.withColumn("_piece", F.spark_partition_id())
-    salted = salted.withColumn("_piece", F.pmod(F.hash(*salted.columns), load.pieces(keys)))
-    copies = details.withColumn("_piece", F.explode(F.sequence(F.lit(0), load.pieces(keys) - 1)))
+    salted, copies = spread(facts, details, keys, load, "_piece")
     return salted.join(copies, [*keys, "_piece"], how).drop("_piece")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,13 @@ RULES = ("kind", "json", "object", "required", "extra", "type", "min_length", "m
 _VALUE_TYPES = {"string": "string", "integer": "double", "number": "double", "boolean": "boolean"}
 
 
+class _Check(NamedTuple):
+    """A cheap test of part of a contract, and the costlier list of what is wrong if it fails."""
+
+    holds: Column
+    violations: Column
+
+
 def validate(rows: DataFrame, text: Column, contract: Contract) -> DataFrame:
     """Check JSON text against a contract, parsing it once.
 
@@ -26,15 +36,14 @@ def validate(rows: DataFrame, text: Column, contract: Contract) -> DataFrame:
     return _with_violations(rows, text, _violations(contract))
 
 
-def validate_by_kind(
-    rows: DataFrame, text: Column, kind: Column, contracts: Mapping[str, Contract]
-) -> DataFrame:
+def validate_by_kind(rows: DataFrame, text: Column, kind: Column, contracts: Mapping[str, Contract]) -> DataFrame:
     """Like :func:`validate` for mixed rows. A kind that has no contract breaks the rule ``kind``."""
     by_kind = [F.when(kind == name, _violations(contract)) for name, contract in contracts.items()]
     return _with_violations(rows, text, F.coalesce(*by_kind, _broken("kind")))
 
 
 def is_valid() -> Column:
+    """Whether a validated row breaks no rule."""
     return F.size("violations") == 0
 
 
@@ -55,25 +64,32 @@ def _with_violations(rows: DataFrame, text: Column, violations: Column) -> DataF
 
 
 def _violations(contract: Contract) -> Column:
+    """Nearly all payloads are valid, so a plain conjunction decides before any list is built."""
     members = F.col("members")
-    checks = [_field_violations(members[field.name], field) for field in contract.fields]
+    checks = [_check_field(members[field.name], field) for field in contract.fields]
     if not contract.allows_extra_keys:
-        extras = F.array_except(F.map_keys(members), F.lit(contract.field_names))
-        checks.append(F.transform(extras, lambda key: _violation(key, "extra")))
+        checks.append(_check_keys(members, contract))
     return (
-        F.when(members.isNotNull(), F.concat(*checks))
+        F.when(reduce(operator.and_, [check.holds for check in checks], members.isNotNull()), F.array())
+        .when(members.isNotNull(), F.concat(*[check.violations for check in checks]))
         .when(json_text.is_json(F.col("_document")), _broken("object"))
         .otherwise(_broken("json"))
     )
 
 
-def _field_violations(member: Column, field: Field) -> Column:
+def _check_keys(members: Column, contract: Contract) -> _Check:
+    declared = sum(members[name].isNotNull().cast("int") for name in contract.field_names)
+    extras = F.array_except(F.map_keys(members), F.lit(contract.field_names))
+    return _Check(F.size(members) == declared, F.transform(extras, lambda key: _violation(key, "extra")))
+
+
+def _check_field(member: Column, field: Field) -> _Check:
     """Limits are checked only on a field that is present and has the right type."""
     value = F.try_variant_get(member, "$", _VALUE_TYPES[field.json_type])
     if field.json_type == "integer":
-        has_type = (json_text.json_type(member) == "number") & (value == F.rint(value))
+        has_type = json_text.has_json_type(member, "number") & (value == F.rint(value))
     else:
-        has_type = json_text.json_type(member) == field.json_type
+        has_type = json_text.has_json_type(member, field.json_type)
 
     limits = {}
     if field.min_length is not None:
@@ -85,11 +101,13 @@ def _field_violations(member: Column, field: Field) -> Column:
 
     nothing = F.array()
     exceeded = [F.when(held, nothing).otherwise(_broken(rule, field.name)) for rule, held in limits.items()]
-    return (
+    violations = (
         F.when(member.isNull(), _broken("required", field.name) if field.required else nothing)
         .when(~has_type, _broken("type", field.name))
         .otherwise(F.concat(*exceeded) if exceeded else nothing)
     )
+    is_sound = reduce(operator.and_, limits.values(), has_type)
+    return _Check(is_sound if field.required else member.isNull() | is_sound, violations)
 
 
 def _broken(rule: str, field_name: str = "") -> Column:

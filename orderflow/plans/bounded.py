@@ -30,7 +30,7 @@ class BoundedRun:
         self._data_dir = data_dir
         self.folder = scratch_folder(spark, name)
         self._defaults = {
-            "name": self.folder.rpartition("/")[2],
+            "stream_name": self.folder.rpartition("/")[2],
             "output_dir": self.folder,
             "checkpoint_dir": f"{self.folder}/checkpoint",
             "trigger_interval": AVAILABLE_NOW,

@@ -32,7 +32,7 @@ def order_enrichment_restart(spark: SparkSession, data_dir: str, stop_at: str =
     replay.deliver(1)
     settings = run.catch_up(start_enrichment, EnrichmentSettings, idle_batches=True)
     published = FolderTopic(spark, settings.output_topic).table
-    run_no = F.when(F.col(WRITE_ORDER) <= max(published.writes(), default=0), 1).otherwise(2)
+    run_no = F.when(F.col(WRITE_ORDER) <= published.last_write(), 1).otherwise(2)
     replay.deliver(2)
     run.catch_up(start_enrichment, EnrichmentSettings)
     pairs = decode_enriched(published.read(), [run_no.alias("run_no")])

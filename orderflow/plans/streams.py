@@ -10,7 +10,8 @@ from orderflow.operators.codec import POSITION
 from orderflow.plans.bounded import HALF_HOUR, BoundedRun
 from orderflow.sources.replay import arrival_slot
 from orderflow.sources.tables import read_table, table_path
-from orderflow.streaming import archive, dashboards, hygiene, order_status, sessions
+from orderflow.streaming import archive, dashboards, hygiene, leaderboard, order_status, sessions
+from orderflow.streaming.health import HealthLog
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     table = order_status.order_status_table(spark, run.folder).create()
     for _ in run.replay(arrival_slot(HALF_HOUR), "order_topic", "payment_topic").deliveries():
         run.catch_up(order_status.start_order_status, order_status.OrderStatusSettings)
-    return table.read().select("order_id", "ordered_at", "attempts", "last_status", "last_payment_at", "order_state")
+    return table.read().drop("revisions")
 
 
 def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +62,10 @@ def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Both are resumed for each half hour of arrivals.
     """
     run = BoundedRun(spark, data_dir, "health")
+    health_dir = f"{run.folder}/health"
     for _ in run.replay(arrival_slot(HALF_HOUR), "order_topic", "payment_topic").deliveries():
-        system.run_streams(spark, run.settings(system.StreamPairSettings, console_rows=0))
-    batches = system.health_log(spark, run.folder).read()
+        system.run_streams(spark, run.settings(system.StreamPairSettings, console_rows=0, health_dir=health_dir))
+    batches = HealthLog(spark, health_dir).read()
     return batches.withColumn("stream_name", F.substring_index("stream_name", "_", -1))
 
 
@@ -83,9 +85,8 @@ def stream_top_items(spark: SparkSession, data_dir: str, places: int = 5) -> Dat
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top hundred users by running revenue after each half hour, with their previous places."""
     run = BoundedRun(spark, data_dir, "live_leaderboard")
-    run.by_half_hours(dashboards.start_live_leaderboard, dashboards.LiveLeaderboardSettings, batch_length=HALF_HOUR)
-    lists = dashboards.leaderboard_lists_table(spark, run.folder).read()
-    return lists.select("batch_start", "place", "user_name", "order_count", "revenue", "previous_place")
+    run.by_half_hours(leaderboard.start_live_leaderboard, leaderboard.LiveLeaderboardSettings, batch_length=HALF_HOUR)
+    return leaderboard.published_lists(spark, run.folder)
 
 
 def stream_payment_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

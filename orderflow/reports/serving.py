@@ -39,9 +39,14 @@ def create_latest_view(spark: SparkSession, history_path: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LATEST_VIEW} AS {_LATEST_QUERY.format(history=relation)}")
 
 
+def by_revenue() -> list[Column]:
+    """The order of every leaderboard: revenue descending, ties by name."""
+    return [F.desc("revenue"), F.asc("user_name")]
+
+
 def rank_by_revenue(standings: DataFrame) -> DataFrame:
-    """All users in order of ``place``: by revenue descending, ties by name."""
-    return rank_all(standings, _by_revenue()).orderBy("place")
+    """All users, numbered in ``place`` and delivered in that order."""
+    return rank_all(standings, by_revenue()).orderBy("place")
 
 
 def leaderboards_by_day(history: DataFrame, places: int = 10) -> DataFrame:
@@ -62,11 +67,11 @@ def leaderboards_by_day(history: DataFrame, places: int = 10) -> DataFrame:
         "days", lambda day: (day >= F.col("since")) & (F.isnull("until") | (day < F.col("until")))
     )
     daily = (
-        top_per_key(standings, ["since", "until"], _by_revenue(), places)
+        top_per_key(standings, ["since", "until"], by_revenue(), places)
         .withColumn("days", written.agg(F.collect_set("since")).scalar())
         .select(F.explode(days_held).alias("as_of_date"), "user_name", "window_start", "revenue")
     )
-    ranked = top_per_key(daily, ["as_of_date"], _by_revenue(), places)
+    ranked = top_per_key(daily, ["as_of_date"], by_revenue(), places)
     return ranked.select("as_of_date", "place", "user_name", "window_start", "revenue")
 
 
@@ -85,7 +90,3 @@ def revision_trail(history: DataFrame, user: str) -> DataFrame:
     change = F.coalesce(F.col("revenue") - F.col("before.revenue"), F.col("revenue"))
     trail = ordered.scan_groups(own, ["window_start"], ["id"], scans)
     return trail.withColumn("revenue_change", change).drop("before")
-
-
-def _by_revenue() -> list[Column]:
-    return [F.desc("revenue"), F.asc("user_name")]

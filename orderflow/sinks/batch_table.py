@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,13 +36,13 @@ class BatchTable:
         partition_by: Sequence[str] = (),
         number_column: str = WRITE_ORDER,
     ):
-        self.spark = spark
         self.path = path
+        self._spark = spark
         self._ddl = schema
         self._number_column = number_column
         self._partition_by = partition_by
         self._files = FileSystem(spark, path)
-        self._last_seen: int | None = None
+        self._last_written: int | None = None
 
     def create(self) -> BatchTable:
         """Create the table if it is absent."""
@@ -49,47 +50,50 @@ class BatchTable:
         return self
 
     def writes(self) -> list[int]:
+        """The numbers of all finished writes, ascending."""
         return self._files.partition_numbers(self.path, self._number_column)
 
-    def number_for(self, token: str) -> int:
-        """The number of the newest write if it has this token, else the next free number."""
-        last = self._last_write()
-        return last if self._has_token(last, token) else last + 1
+    def last_write(self) -> int:
+        """The number of the newest write, 0 if there is none.
+
+        The writer remembers it, so a long-running stream does not slow down as its table grows.
+        """
+        if self._last_written is None or self._files.exists(self._folder(self._last_written + 1)):
+            return max(self.writes(), default=0)
+        return self._last_written
 
     def holds(self, token: str) -> bool:
         """Whether the newest write, the only one that can be retried, has this token."""
-        return self._has_token(self._last_write(), token)
+        return self._has_token(self.last_write(), token)
 
     def append(self, rows: DataFrame, token: str | None = None, number: int | None = None) -> int:
         """Add ``rows`` unless this token's write is already there; return the write's number."""
         token = token or new_token()
-        number = number or self.number_for(token)
+        number = number or write_number([self], token)
         if not self._files.exists(self._folder(number)):
             attempt = f"{self.path}/_attempt-{new_token()}"
-            columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._ddl)]
-            rows.select(*columns).write.partitionBy(*self._partition_by).parquet(attempt)
-            self._files.write_text(f"{attempt}/_token-{token}", "")
+            rows.select(*self._columns).write.partitionBy(*self._partition_by).parquet(attempt)
+            self._files.touch(f"{attempt}/_token-{token}")
             self._files.move(attempt, self._folder(number))
         if not self._has_token(number, token):
             raise RuntimeError(f"another writer made write {number} of {self.path}")
-        self._last_seen = number
+        self._last_written = number
         return number
 
     def read(self, writes: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of the given writes, with the number of their write."""
         folders = [self.path] if writes is None else [self._folder(number) for number in writes]
-        reader = self.spark.read.schema(f"{self._ddl}, {self._number_column} bigint")
+        reader = self._spark.read.schema(f"{self._ddl}, {self._number_column} bigint")
         return reader.option("basePath", self.path).parquet(*folders)
 
     def read_newest(self) -> DataFrame:
         """The last write alone, for tables in which each write is a complete version."""
-        return self.read(self.writes()[-1:]).drop(self._number_column)
+        last = self.last_write()
+        return self.read([last] if last else []).drop(self._number_column)
 
-    def _last_write(self) -> int:
-        """Lists the table once, so that a long-running stream does not slow down as it grows."""
-        if self._last_seen is None or self._files.exists(self._folder(self._last_seen + 1)):
-            self._last_seen = max(self.writes(), default=0)
-        return self._last_seen
+    @cached_property
+    def _columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._ddl)]
 
     def _has_token(self, number: int, token: str) -> bool:
         return self._files.exists(f"{self._folder(number)}/_token-{token}")
@@ -98,10 +102,12 @@ class BatchTable:
         return f"{self.path}/{self._number_column}={number}"
 
 
-def shared_number(tables: Sequence[BatchTable], token: str) -> int:
-    """One write number for several tables, so that their rows can be ordered together.
+def write_number(tables: Sequence[BatchTable], token: str) -> int:
+    """One number for a write to all these tables, so that their rows can be ordered together.
 
     A retry gets the number of the attempt that reached some of the tables.
     """
-    reached = [table for table in tables if table.holds(token)]
-    return max(table.number_for(token) for table in reached or tables)
+    for table in tables:
+        if table.holds(token):
+            return table.last_write()
+    return max(table.last_write() for table in tables) + 1

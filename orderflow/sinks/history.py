@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.money import STORED_TYPE
 from orderflow.operators import constraints
 from orderflow.operators.windows import TOTAL_KEY, TOTAL_SCHEMA
-from orderflow.sinks.batch_table import BatchTable, new_token, shared_number
+from orderflow.sinks.batch_table import BatchTable, new_token, write_number
 
 REVISION_SCHEMA = (
     "window_start timestamp, window_end timestamp, user_name string, order_count bigint, "
@@ -49,13 +49,14 @@ class MetricsHistory:
         Files are sorted by window and user, so their statistics serve lookups as an index would.
         """
         token = token or new_token()
-        number = shared_number([self.revisions, self.quarantine], token)
-        checked = constraints.with_reasons(with_write_time(totals))
-        self.quarantine.append(constraints.refused(checked), token, number)
-        self.revisions.append(constraints.accepted(checked).sortWithinPartitions(*TOTAL_KEY), token, number)
+        number = write_number([self.revisions, self.quarantine], token)
+        accepted, refused = constraints.split(with_write_time(totals))
+        self.quarantine.append(refused, token, number)
+        self.revisions.append(accepted.sortWithinPartitions(*TOTAL_KEY), token, number)
 
     def last_id(self) -> int:
-        return max(self.revisions.writes(), default=0)
+        """The id of the newest revisions, 0 if there are none."""
+        return self.revisions.last_write()
 
     def read(self) -> DataFrame:
         """The stored revisions, in the shape that the serving reports take."""

@@ -10,49 +10,66 @@ from pyspark.sql import functions as F
 from orderflow.operators.ranking import latest_per_key
 from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
 
+# Part of the stored layout: a table must be read with the value that it was written with.
+FOLD_WIDTH = 32
+
 
 class KeyedTable:
-    """Upserts by merge-on-read: a snapshot, plus the changed rows written since.
+    """Upserts by merge-on-read: each one appends its rows, and a read keeps each key's newest.
 
-    An upsert costs as much as its own rows, not as much as the table, which matters when a
-    batch touches random keys every few seconds. Every ``fold_every`` upserts the changes are
-    folded into a new snapshot, which bounds the work of a read.
+    An upsert thus costs as much as its own rows, not as much as the table, which matters when a
+    batch touches random keys every few seconds. To keep reads short, every 32 upserts are folded
+    into one piece, every 32 of those into another, and so on. In a year of ten-second batches
+    that rewrites a row four times, and a read merges fewer than 130 pieces.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 360
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._keys = keys
-        self._fold_every = fold_every
         self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", f"{schema}, revisions bigint")
+        self._folds = BatchTable(spark, f"{path}/folds", f"{schema}, revisions bigint")
 
     def create(self) -> KeyedTable:
         """Create the table if it is absent."""
         self._changes.create()
-        self._snapshots.create()
+        self._folds.create()
         return self
 
     def version(self) -> int:
         """The number of upserts so far."""
-        return max(self._changes.writes(), default=0)
+        return self._changes.last_write()
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert or replace ``rows``, one per key, atomically. Repeating a token changes nothing."""
-        number = self._changes.append(rows, token)
-        if number % self._fold_every == 0:
-            self._snapshots.append(self.read(), f"through-{number}", number)
+        version = self._changes.append(rows, token)
+        if version % FOLD_WIDTH == 0:
+            self._folds.append(self._merge(version - _span(version), version), f"fold-{version}", version)
 
     def read(self) -> DataFrame:
-        """The current rows.
+        """The current rows, with ``revisions``: how many upserts touched each."""
+        return self._merge(0, self.version())
 
-        ``revisions`` counts the upserts that touched a row, and ``write_order`` is the last.
-        """
-        snapshot = self._snapshots.writes()[-1:]
-        changes = [number for number in self._changes.writes() if number > max(snapshot, default=0)]
+    def _merge(self, after: int, through: int) -> DataFrame:
+        """What the upserts numbered ``(after, through]`` wrote, from the fewest stored pieces."""
+        folded = set(self._folds.writes())
+        folds, changes = [], []
+        while through > after:
+            if through in folded:
+                folds.append(through)
+                through -= _span(through)
+            else:
+                changes.append(through)
+                through -= 1
         rows = self._changes.read(changes).withColumn("revisions", F.lit(1).cast("bigint"))
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if len(snapshot) + len(changes) <= 1:
-            return rows
-        return latest_per_key(rows, self._keys, [WRITE_ORDER], revisions=F.sum("revisions"))
+        if folds:
+            rows = rows.unionByName(self._folds.read(folds))
+        if len(folds) + len(changes) > 1:
+            rows = latest_per_key(rows, self._keys, [WRITE_ORDER], revisions=F.sum("revisions"))
+        return rows.drop(WRITE_ORDER)
+
+
+def _span(version: int) -> int:
+    """How many upserts the fold made at this version stands for."""
+    span = 1
+    while version % (span * FOLD_WIDTH) == 0:
+        span *= FOLD_WIDTH
+    return span

@@ -25,7 +25,7 @@ class ArchiveSettings(ReadsOrders):
     archive_dir: the dated archive, created if absent.
     """
 
-    name: str = "order_archiving"
+    stream_name: str = "order_archiving"
     archive_dir: str
 
 

@@ -1,50 +1,34 @@
-"""Streams behind live views: top dishes, top users, distinct buyers and payment failures."""
+"""Streams behind live views: top dishes, distinct buyers and payment failures."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions import money
 from orderflow.functions.sketches import distinct_sketch
-from orderflow.functions.times import slot_start
 from orderflow.operators.ranking import top_per_key
 from orderflow.operators.windows import DEFAULT_LATENESS, window_aggregate
-from orderflow.sinks.batch_table import BatchTable
-from orderflow.sinks.fan_out import Batch, fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.streaming.metrics import WindowSettings
-from orderflow.streaming.runtime import ReadsOrders, ReadsPayments, WritesTables, start_stream, start_upserts
+from orderflow.streaming.runtime import ReadsOrders, ReadsPayments, WritesTables, start_upserts
 
 
 @dataclass(frozen=True, kw_only=True)
 class ItemTotalsSettings(WindowSettings):
-    name: str = "item_totals"
+    stream_name: str = "item_totals"
     window_duration: str = "5 minutes"
 
 
 @dataclass(frozen=True, kw_only=True)
 class BuyerEstimateSettings(WindowSettings):
-    name: str = "buyer_estimates"
+    stream_name: str = "buyer_estimates"
     window_duration: str = "5 minutes"
 
 
-@dataclass(frozen=True, kw_only=True)
-class LiveLeaderboardSettings(ReadsOrders, WritesTables):
-    """Settings of the live leaderboard.
-
-    places: the length of each published list.
-    batch_length: a list is labelled with the start of the slot of this length in which its batch arrived.
-    """
-
-    name: str = "live_leaderboard"
-    places: int = 100
-    batch_length: str = "10 seconds"
-
-
 @dataclass(frozen=True, kw_only=True)
 class FailureRateSettings(ReadsPayments, WritesTables):
     """Settings of the payment failure monitor.
@@ -54,7 +38,7 @@ class FailureRateSettings(ReadsPayments, WritesTables):
     watermark_delay: how long after its end a window still takes payments.
     """
 
-    name: str = "payment_failures"
+    stream_name: str = "payment_failures"
     window_duration: str = "5 minutes"
     window_slide: str = "1 minute"
     watermark_delay: str | None = DEFAULT_LATENESS
@@ -80,6 +64,7 @@ def top_items(spark: SparkSession, output_dir: str, places: int = 5) -> DataFram
 
 
 def buyer_estimates_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The exact number of orders, and estimates of distinct buyers and ids, per window."""
     schema = "window_start timestamp, order_count bigint, buyers bigint, distinct_orders bigint"
     return KeyedTable(spark, f"{output_dir}/buyer_estimates", schema, ["window_start"])
 
@@ -97,52 +82,6 @@ def start_buyer_estimates(spark: SparkSession, settings: BuyerEstimateSettings)
     return start_upserts(estimates, buyer_estimates_table(spark, settings.output_dir), settings)
 
 
-def leaderboard_lists_table(spark: SparkSession, output_dir: str) -> BatchTable:
-    schema = (
-        "batch_start timestamp, place int, user_name string, order_count bigint, revenue double, "
-        "previous_place int, all_orders bigint"
-    )
-    return BatchTable(spark, f"{output_dir}/leaderboard_lists", schema)
-
-
-def start_live_leaderboard(spark: SparkSession, settings: LiveLeaderboardSettings) -> StreamingQuery:
-    """After each batch, store the top users by running revenue with their previous places.
-
-    Revenue can fall, which lifts users who did not order. So every list is drawn from all running
-    totals, each task offering its own top places.
-    """
-    lists = leaderboard_lists_table(spark, settings.output_dir).create()
-    totals = (
-        settings.orders(spark, "arrived_at")
-        .where(F.isnotnull("user_name"))
-        .groupBy("user_name")
-        .agg(
-            F.count("*").alias("order_count"),
-            money.finite_total(money.order_value()).alias("revenue"),
-            F.max("arrived_at").alias("arrived_at"),
-        )
-    )
-
-    def publish(batch: Batch) -> None:
-        all_orders, arrival = batch.rows.agg(F.sum("order_count"), F.unix_micros(F.max("arrived_at"))).first()
-        previous = lists.read_newest()
-        if not previous.where(F.col("all_orders") == all_orders).isEmpty():
-            return
-        order = [F.desc("revenue"), F.asc("user_name")]
-        top = batch.rows.orderBy(*order).limit(settings.places)
-        ranked = top.withColumns(
-            {
-                "place": F.row_number().over(Window.orderBy(*order)),
-                "batch_start": slot_start(F.timestamp_micros(F.lit(arrival)), settings.batch_length),
-                "all_orders": F.lit(all_orders),
-            }
-        )
-        places_before = previous.select("user_name", F.col("place").alias("previous_place"))
-        lists.append(ranked.join(places_before, "user_name", "left"), batch.token)
-
-    return start_stream(spark, fan_out(totals, publish), settings, "complete")
-
-
 def start_failure_rates(spark: SparkSession, settings: FailureRateSettings) -> StreamingQuery:
     """Keep payments and failures per sliding window, from which alerts are served."""
     counts = window_aggregate(

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.files import FileSystem
 from orderflow.functions import money
 from orderflow.operators import enrichment
 from orderflow.operators.codec import POSITION
+from orderflow.operators.skew import KeyLoad, measure_load
 from orderflow.operators.windows import DEFAULT_WINDOW, window_aggregate
 from orderflow.sinks.batch_table import BatchTable
+from orderflow.sinks.fan_out import fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.tables import POSITIONED_ORDER_SCHEMA
+from orderflow.sources.topics import Topic
 from orderflow.streaming.runtime import (
     ReadsOrders,
     ReadsPayments,
     StreamSettings,
     WritesTables,
-    start_appends,
     start_stream,
     start_upserts,
 )
 
 ENRICHED_TOPIC = "orders-enriched"
 
+# Hot ids are looked for in this share of the retained records. The join itself takes them all.
+_SAMPLED_SHARE = 0.02
+
 
 @dataclass(frozen=True, kw_only=True)
 class JoinSettings(ReadsOrders, ReadsPayments):
@@ -45,17 +52,15 @@ class EnrichmentSettings(JoinSettings):
     """Settings of the enrichment job.
 
     output_topic: the topic that gets the pairs.
-    hot_order_ids: ids whose payments are spread over many tasks; fixed for a checkpoint's life.
     """
 
-    name: str = "order_enrichment"
+    stream_name: str = "order_enrichment"
     output_topic: str = ENRICHED_TOPIC
-    hot_order_ids: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True, kw_only=True)
 class UnpaidOrderSettings(JoinSettings, WritesTables):
-    name: str = "unpaid_orders"
+    stream_name: str = "unpaid_orders"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,12 +72,26 @@ class PaidRevenueSettings(StreamSettings, WritesTables):
     watermark_delay: must exceed the join's bound plus its lateness; "none" never closes a window.
     """
 
-    name: str = "paid_revenue"
+    stream_name: str = "paid_revenue"
     enriched_topic: str = ENRICHED_TOPIC
     window_duration: str = DEFAULT_WINDOW
     watermark_delay: str | None = "10 minutes"
 
 
+def join_load(spark: SparkSession, settings: JoinSettings) -> enrichment.JoinLoad:
+    """The order ids that the join spreads over many tasks.
+
+    They are measured on the retained records at the first start and then kept in the checkpoint,
+    because rows that wait in the state could not follow a change.
+    """
+    path = f"{settings.checkpoint(spark)}/join_load.json"
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        topics = [settings.topic(spark, name) for name in (settings.orders_topic, settings.payments_topic)]
+        files.write_text(path, json.dumps([asdict(_order_id_load(topic)) for topic in topics]))
+    return enrichment.JoinLoad(*[KeyLoad(**side) for side in json.loads(files.read_text(path))])
+
+
 def start_enrichment(spark: SparkSession, settings: EnrichmentSettings) -> StreamingQuery:
     """Publish each order with each of its timely payments, as JSON keyed by order id.
 
@@ -84,25 +103,32 @@ def start_enrichment(spark: SparkSession, settings: EnrichmentSettings) -> Strea
         settings.payments(spark),
         settings.join_bound,
         settings.join_lateness,
-        settings.hot_order_ids,
+        join_load(spark, settings),
     )
     writer = settings.topic(spark, settings.output_topic).stream_writer(enrichment.encode_enriched(pairs))
     return start_stream(spark, writer, settings, "append")
 
 
 def unpaid_orders_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The order records whose wait for a payment ran out."""
     return BatchTable(spark, f"{output_dir}/unpaid_orders", POSITIONED_ORDER_SCHEMA)
 
 
 def start_unpaid_orders(spark: SparkSession, settings: UnpaidOrderSettings) -> StreamingQuery:
     """Report each order that got no payment within the bound, once both topics have passed it."""
-    unpaid = enrichment.unpaid_orders(
-        settings.orders(spark, *POSITION), settings.payments(spark), settings.join_bound, settings.join_lateness
+    table = unpaid_orders_table(spark, settings.output_dir).create()
+    load = join_load(spark, settings)
+    verdicts = enrichment.unpaid_orders(
+        settings.orders(spark, *POSITION), settings.payments(spark), settings.join_bound, settings.join_lateness, load
     )
-    return start_appends(unpaid, unpaid_orders_table(spark, settings.output_dir), settings)
+    writer = fan_out(
+        verdicts, lambda batch: table.append(enrichment.unpaid_in_every_piece(batch.rows, load), batch.token)
+    )
+    return start_stream(spark, writer, settings, "append")
 
 
 def paid_revenue_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Joined pairs and their amounts, per window of order time and payment status."""
     schema = "window_start timestamp, payment_status string, pair_count bigint, total_amount double"
     return KeyedTable(spark, f"{output_dir}/paid_revenue", schema, ["window_start", "payment_status"])
 
@@ -118,3 +144,9 @@ def start_paid_revenue(spark: SparkSession, settings: PaidRevenueSettings) -> St
         time="order_time",
     )
     return start_upserts(totals, paid_revenue_table(spark, settings.output_dir), settings)
+
+
+def _order_id_load(topic: Topic) -> KeyLoad:
+    order_id = F.get_json_object(F.col("record_value").cast("string"), "$.order_id").alias("order_id")
+    sample = topic.read().sample(_SAMPLED_SHARE, seed=1).select(order_id).dropna()
+    return measure_load(sample, ["order_id"], _SAMPLED_SHARE)

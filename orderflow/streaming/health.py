@@ -20,8 +20,8 @@ HEALTH_SCHEMA = (
 class HealthLog:
     """Spark's progress reports as JSON lines, written without running a Spark job.
 
-    Pass :meth:`record` to ``await_streams`` as its ``watch``. Late rows are counted where they
-    reach the state: records for a join, but partial totals for an aggregate.
+    ``await_streams`` keeps it up to date. Late rows are counted where they reach the state:
+    records for a join, but partial totals for an aggregate.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,12 +41,11 @@ class HealthLog:
         ]
         if batches:
             lines = "".join(json.dumps(_figures(progress)) + "\n" for progress in batches)
-            name = f"{query.runId}-{batches[0].batchId}.json"
-            self._files.write_text(f"{self._folder}/_{name}", lines)
-            self._files.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")
+            self._files.write_text(f"{self._folder}/{query.runId}-{batches[0].batchId}.json", lines)
             self._last_recorded[query.runId] = batches[-1].batchId
 
     def read(self) -> DataFrame:
+        """One row per stream and batch."""
         return self._spark.read.schema(HEALTH_SCHEMA).json(self._folder)
 
 

@@ -17,6 +17,7 @@ from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import Batch, fan_out
 from orderflow.sources.tables import POSITIONED_ORDER_SCHEMA, SCHEMAS
 from orderflow.sources.topics import RECORD_SCHEMA, FolderTopic, combine
+from orderflow.streaming.first_seen import aggregate_marking_new
 from orderflow.streaming.runtime import ReadsOrders, ReadsPayments, WritesTables, start_appends, start_stream
 
 HALF_A_CENT = 0.005
@@ -24,12 +25,12 @@ HALF_A_CENT = 0.005
 
 @dataclass(frozen=True, kw_only=True)
 class DeadLetterSettings(ReadsOrders, ReadsPayments, WritesTables, ContractSettings):
-    name: str = "dead_letters"
+    stream_name: str = "dead_letters"
 
 
 @dataclass(frozen=True, kw_only=True)
 class DeduplicationSettings(ReadsOrders, WritesTables):
-    name: str = "unique_orders"
+    stream_name: str = "unique_orders"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -39,7 +40,7 @@ class PriceCheckSettings(ReadsOrders, WritesTables):
     menu_path: Parquet table of item and list_price, as it is when the stream starts.
     """
 
-    name: str = "price_check"
+    stream_name: str = "price_check"
     menu_path: str
 
 
@@ -49,6 +50,7 @@ def dead_letter_table(spark: SparkSession, output_dir: str) -> BatchTable:
 
 
 def clean_topic(spark: SparkSession, output_dir: str, topic: str) -> FolderTopic:
+    """The valid records of ``orders`` or ``payments``, for other streams to read."""
     return FolderTopic(spark, f"{output_dir}/clean/{topic}")
 
 
@@ -76,28 +78,19 @@ def start_dead_letters(spark: SparkSession, settings: DeadLetterSettings) -> Str
 
 
 def unique_orders_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """One order record per id."""
     return BatchTable(spark, f"{output_dir}/unique_orders", POSITIONED_ORDER_SCHEMA)
 
 
 def start_deduplication(spark: SparkSession, settings: DeduplicationSettings) -> StreamingQuery:
     """Pass on the first record of each order id, and remove repeats however late they come.
 
-    ``dropDuplicates`` would keep an arbitrary record of a batch and send all copies to one task.
-    An aggregate picks the first by arrival and position, and merges copies before the shuffle.
-    An id is new when its first and last batch are the same. Every id stays in the state.
+    First means by arrival, then by position. No repeat is too old to be recognised, so every id
+    stays in the state.
     """
     orders = settings.orders(spark, "arrived_at", *POSITION)
-    batch_time = F.col("batch_time")
-    first_records = (
-        orders.withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(
-            F.min(F.struct(*orders.drop("order_id").columns)).alias("first"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-        )
-        .where("is_new")
-        .select("order_id", "first.*")
-    )
+    seen = aggregate_marking_new(orders, ["order_id"], first=F.min(F.struct(*orders.drop("order_id").columns)))
+    first_records = seen.where("is_new").select("order_id", "first.*")
     table = unique_orders_table(spark, settings.output_dir).create()
     writer = fan_out(first_records, lambda batch: table.append(batch.rows, batch.token))
     return start_stream(spark, writer, settings, "update")
@@ -116,6 +109,7 @@ def flag_prices(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def flagged_orders_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The orders that :func:`flag_prices` found, with the list price and the finding."""
     schema = f"{POSITIONED_ORDER_SCHEMA}, list_price double, finding string"
     return BatchTable(spark, f"{output_dir}/flagged_orders", schema)
 

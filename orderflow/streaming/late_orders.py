@@ -16,7 +16,7 @@ from orderflow.functions import money
 from orderflow.functions.times import floor_to, micros
 from orderflow.operators.codec import POSITION
 from orderflow.operators.windows import DEFAULT_LATENESS, TOTAL_SCHEMA, window_aggregate
-from orderflow.sinks.batch_table import BatchTable, shared_number
+from orderflow.sinks.batch_table import BatchTable, write_number
 from orderflow.sinks.fan_out import Batch, fan_out
 from orderflow.sources.tables import POSITIONED_ORDER_SCHEMA
 from orderflow.streaming.metrics import WindowSettings
@@ -25,7 +25,7 @@ from orderflow.streaming.runtime import start_stream
 
 @dataclass(frozen=True, kw_only=True)
 class LateOrderSettings(WindowSettings):
-    name: str = "late_orders"
+    stream_name: str = "late_orders"
     watermark_delay: str = DEFAULT_LATENESS
 
 
@@ -48,7 +48,7 @@ def start_late_order_capture(spark: SparkSession, settings: LateOrderSettings) -
         # Progress is written last, so its newest row belongs to this batch only once all is done.
         if progress.holds(batch.token):
             return
-        number = shared_number([late_orders, increments, progress], batch.token)
+        number = write_number([late_orders, increments, progress], batch.token)
         earlier = progress.read_newest().first()
         newest = F.lit(earlier.newest_micros if earlier else None).cast("bigint")
         window_end = floor_to(F.unix_micros("event_time"), window) + window

@@ -33,15 +33,17 @@ class MetricsSettings(WindowSettings):
     console_rows: how many of each batch's changed totals to print; 0 prints nothing.
     database_url: JDBC URL of a PostgreSQL or Derby database that holds the history instead of output_dir.
     database_table: the history table, created if absent.
+    database_view: the view of each user's latest totals, created with the table.
     database_user: the account to connect as.
     database_password: its password; prefer the environment to the command line.
     database_user_column: the table's name for the buyer column.
     """
 
-    name: str = "order_metrics"
+    stream_name: str = "order_metrics"
     console_rows: int = 20
     database_url: str | None = field(default=None, repr=False)
     database_table: str = "order_metrics"
+    database_view: str = "latest_metrics"
     database_user: str | None = None
     database_password: str | None = field(default=None, repr=False)
     database_user_column: str = "user_name"
@@ -51,6 +53,7 @@ class MetricsSettings(WindowSettings):
             spark,
             self.database_url,
             self.database_table,
+            view=self.database_view,
             user=self.database_user,
             password=self.database_password,
             user_column=self.database_user_column,
@@ -86,8 +89,8 @@ def _database_sink(spark: SparkSession, settings: MetricsSettings) -> Sink:
     quarantine = quarantine_table(spark, settings.output_dir).create()
 
     def store(batch: Batch) -> None:
-        checked = constraints.with_reasons(batch.rows, database.rules())
-        quarantine.append(with_write_time(constraints.refused(checked)), batch.token)
-        database.append(constraints.accepted(checked))
+        accepted, refused = constraints.split(batch.rows, database.rules())
+        quarantine.append(with_write_time(refused), batch.token)
+        database.append(accepted)
 
     return store

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.codec import POSITION
-from orderflow.sinks.fan_out import fan_out
 from orderflow.sinks.keyed_table import KeyedTable
-from orderflow.streaming.runtime import ReadsOrders, ReadsPayments, WritesTables, start_stream
+from orderflow.streaming.first_seen import aggregate_marking_new
+from orderflow.streaming.runtime import ReadsOrders, ReadsPayments, WritesTables, start_upserts
 
 STATUS_SCHEMA = (
     "order_id string, ordered_at timestamp, attempts bigint, last_status string, "
@@ -25,10 +25,11 @@ _CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.en
 
 @dataclass(frozen=True, kw_only=True)
 class OrderStatusSettings(ReadsOrders, ReadsPayments, WritesTables):
-    name: str = "order_status"
+    stream_name: str = "order_status"
 
 
 def order_status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """One row per order id seen in either topic."""
     return KeyedTable(spark, f"{output_dir}/order_status", STATUS_SCHEMA, ["order_id"])
 
 
@@ -38,18 +39,12 @@ def order_states(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Attempts are counted exactly without holding an order's payment ids in one state value: a
     first aggregate keeps one row per attempt, which counts only in the batch that created it.
     """
-    order_events = orders.select("order_id", F.col("event_time").alias("ordered_at"))
-    payment_events = payments.where(F.isnotnull("order_id")).select(
-        "order_id",
-        "payment_id",
-        F.struct("event_time", *POSITION, "status").alias("last_payment"),
-        F.col("status").eqNullSafe("success").alias("is_paid"),
+    attempts = aggregate_marking_new(
+        payments.where(F.isnotnull("order_id")),
+        ["order_id", "payment_id"],
+        last_payment=F.max(F.struct("event_time", *POSITION, "status")),
+        is_paid=F.bool_or(F.col("status") == "success"),
     )
-    facts = [
-        F.min("ordered_at").alias("ordered_at"),
-        F.max("last_payment").alias("last_payment"),
-        F.max("is_paid").alias("is_paid"),
-    ]
     state = (
         F.when(F.isnull("ordered_at"), "orphan")
         .when(F.col("attempts") == 0, "unpaid")
@@ -57,12 +52,15 @@ def order_states(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("open")
     )
     return (
-        order_events.unionByName(payment_events, allowMissingColumns=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id", "payment_id")
-        .agg(*facts, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        orders.select("order_id", F.col("event_time").alias("ordered_at"))
+        .unionByName(attempts, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(*facts, F.count_if(F.col("is_new") & F.isnotnull("payment_id")).alias("attempts"))
+        .agg(
+            F.min("ordered_at").alias("ordered_at"),
+            F.count_if("is_new").alias("attempts"),
+            F.max("last_payment").alias("last_payment"),
+            F.bool_or("is_paid").alias("is_paid"),
+        )
         .select(
             "order_id",
             "ordered_at",
@@ -76,7 +74,5 @@ def order_states(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def start_order_status(spark: SparkSession, settings: OrderStatusSettings) -> StreamingQuery:
     """Upsert the state of each order that a batch touches: orphan, unpaid, open or paid."""
-    table = order_status_table(spark, settings.output_dir).create()
     states = order_states(settings.orders(spark), settings.payments(spark, *POSITION))
-    writer = fan_out(states, lambda batch: table.upsert(batch.rows, batch.token))
-    return start_stream(spark, writer, settings, "update", _CHAINED_AGGREGATES)
+    return start_upserts(states, order_status_table(spark, settings.output_dir), settings, _CHAINED_AGGREGATES)

@@ -16,7 +16,7 @@ from orderflow.streaming.runtime import StreamSettings, start_stream
 
 @dataclass(frozen=True, kw_only=True)
 class OutboxRelaySettings(StreamSettings, PublishSettings):
-    name: str = "outbox_relay"
+    stream_name: str = "outbox_relay"
 
 
 def start_outbox_relay(spark: SparkSession, settings: OutboxRelaySettings) -> StreamingQuery:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +14,14 @@ from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.topics import TopicSettings
-from orderflow.workspace import SHARED_FOLDER_SETTING, is_local, shuffle_partitions
+from orderflow.streaming.health import HealthLog
+from orderflow.workspace import SHARED_FOLDER_SETTING, is_local, session_conf, shuffle_partitions
 
 AVAILABLE_NOW = "available-now"
+DEFAULT_TRIGGER = "10 seconds"
 
-# State lives on executor disks, not on their heaps, unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 1
 _starting = threading.Lock()
 
@@ -34,18 +30,30 @@ _starting = threading.Lock()
 class StreamSettings(TopicSettings):
     """Settings of every stream.
 
-    name: the stream's name, unique among those running in a session.
-    checkpoint_dir: shared folder to resume from; by default <spark.checkpoint.dir>/<name>.
+    stream_name: unique among the streams that run in a session.
+    checkpoint_dir: shared folder to resume from; by default <spark.checkpoint.dir>/<stream_name>.
     trigger_interval: time between batches, or "available-now" to catch up and then stop.
     state_partitions: fixed at the first start; by default the session's shuffle partitions.
     idle_batches: whether to close windows and evict state even when no new record comes.
+    health_dir: folder in which each batch's input, late drops, state size and duration are recorded.
     """
 
-    name: str
+    stream_name: str
     checkpoint_dir: str | None = None
-    trigger_interval: str = "10 seconds"
+    trigger_interval: str = DEFAULT_TRIGGER
     state_partitions: int | None = None
     idle_batches: bool = True
+    health_dir: str | None = None
+
+    def checkpoint(self, spark: SparkSession) -> str:
+        if self.checkpoint_dir:
+            return self.checkpoint_dir
+        if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
+            return f"{shared.rstrip('/')}/{self.stream_name}"
+        raise ValueError(f"stream {self.stream_name} needs checkpoint_dir or {SHARED_FOLDER_SETTING}")
+
+    def health_log(self, spark: SparkSession) -> HealthLog | None:
+        return HealthLog(spark, self.health_dir) if self.health_dir else None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -96,17 +104,20 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=settings.trigger_interval)
-    writer = writer.queryName(settings.name).outputMode(output_mode)
-    writer = writer.option("checkpointLocation", _checkpoint_dir(spark, settings))
+    writer = writer.queryName(settings.stream_name).outputMode(output_mode)
+    writer = writer.option("checkpointLocation", settings.checkpoint(spark))
+    # A stream copies the session's settings when it starts, after which they can be put back.
     with _starting, session_conf(spark, {**_stream_conf(spark, settings), **(conf or {})}):
         return writer.start()
 
 
-def start_upserts(changes: DataFrame, table: KeyedTable, settings: StreamSettings) -> StreamingQuery:
+def start_upserts(
+    changes: DataFrame, table: KeyedTable, settings: StreamSettings, conf: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""
     table.create()
     writer = fan_out(changes, lambda batch: table.upsert(batch.rows, batch.token))
-    return start_stream(changes.sparkSession, writer, settings, "update")
+    return start_stream(changes.sparkSession, writer, settings, "update", conf)
 
 
 def start_appends(rows: DataFrame, table: BatchTable, settings: StreamSettings) -> StreamingQuery:
@@ -116,32 +127,21 @@ def start_appends(rows: DataFrame, table: BatchTable, settings: StreamSettings)
     return start_stream(rows.sparkSession, writer, settings, "append")
 
 
-def await_streams(*queries: StreamingQuery, watch: Callable[[StreamingQuery], None] | None = None) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error.
-
-    ``watch`` is called with each stream about once a second, and after its end.
-    """
+def await_streams(*queries: StreamingQuery, health: HealthLog | None = None) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:
         while running:
             query = running.pop(0)
             if not query.awaitTermination(_POLL_SECONDS):
                 running.append(query)
-            if watch:
-                watch(query)
+            if health:
+                health.record(query)
     finally:
         for query in queries:
             query.stop()
 
 
-def _checkpoint_dir(spark: SparkSession, settings: StreamSettings) -> str:
-    if settings.checkpoint_dir:
-        return settings.checkpoint_dir
-    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
-        return f"{shared.rstrip('/')}/{settings.name}"
-    raise ValueError(f"stream {settings.name} needs checkpoint_dir or {SHARED_FOLDER_SETTING}")
-
-
 def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     partitions = shuffle_partitions(spark)
     if is_local(spark):
@@ -149,23 +149,22 @@ def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str
         # more of them than it has cores.
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
     return {
-        **{key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None},
+        **_state_defaults(spark, settings),
         "spark.sql.shuffle.partitions": str(settings.state_partitions or partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(settings.idle_batches).lower(),
     }
 
 
-@contextmanager
-def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, after which they can be put back."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _state_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    """State lives on executor disks, not on their heaps, unless the session has chosen otherwise."""
+    if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:
+        return {}
+    defaults = {
+        _STATE_PROVIDER: _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows held costs a read before every write, a third of a large join's time.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(bool(settings.health_dir)).lower(),
+        # One store per join partition instead of four, so a quarter of the checkpoint files.
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+    }
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -33,7 +33,7 @@ class SessionSettings(ReadsOrders, WritesTables):
     watermark_delay: how long after its end a slot still takes orders.
     """
 
-    name: str = "user_sessions"
+    stream_name: str = "user_sessions"
     session_gap: str = "5 minutes"
     watermark_delay: str | None = DEFAULT_LATENESS
 

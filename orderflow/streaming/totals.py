@@ -27,7 +27,7 @@ class CurrentTotalsSettings(WindowSettings):
     batch_length: a batch is labelled with the start of the slot of this length in which it arrived.
     """
 
-    name: str = "current_totals"
+    stream_name: str = "current_totals"
     batch_length: str = "10 seconds"
 
 
@@ -38,13 +38,13 @@ class AuditedTotalsSettings(CurrentTotalsSettings):
     console_rows: how many of each batch's changed totals to print.
     """
 
-    name: str = "audited_totals"
+    stream_name: str = "audited_totals"
     console_rows: int = 20
 
 
 @dataclass(frozen=True, kw_only=True)
 class ClosedWindowSettings(WindowSettings):
-    name: str = "closed_windows"
+    stream_name: str = "closed_windows"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -54,7 +54,7 @@ class SlidingTotalsSettings(WindowSettings):
     window_slide: the time between the starts of two windows.
     """
 
-    name: str = "sliding_totals"
+    stream_name: str = "sliding_totals"
     window_duration: str = "5 minutes"
     window_slide: str = "1 minute"
 

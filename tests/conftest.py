@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderflow.operators.skew import MIN_HOT_ROWS_SETTING
-from orderflow.streaming.runtime import session_conf
+from orderflow.workspace import session_conf
 
 
 @pytest.fixture(scope="session")
