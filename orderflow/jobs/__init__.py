@@ -1 +1 @@
-"""Batch jobs that write: publishing, backfills and compaction."""
+"""Jobs that run to an end: publishing, serving, backfills, compaction and the whole system."""

@@ -1,5 +1,6 @@
 """Named runs of the library over a folder of stored tables.
 
 Every public function of the modules here takes ``(spark, data_dir)`` and returns a DataFrame.
-Runs that write do so in a new folder under ``spark.checkpoint.dir`` and return what they stored.
+Runs that write return what they stored. Unless they are given a folder, they make a new one under
+``spark.checkpoint.dir``.
 """

@@ -55,10 +55,11 @@ def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reconcile(read_table(spark, data_dir, "order_metrics"), read_table(spark, data_dir, "order_archive"))
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one current total per window and user, by day, and return that table."""
     revisions = read_table(spark, data_dir, "order_metrics")
-    return maintenance.compact_history(revisions, scratch_folder(spark, "compaction")).drop("window_date")
+    folder = output_dir or scratch_folder(spark, "compaction")
+    return maintenance.compact_history(revisions, folder).drop("window_date")
 
 
 def window_metrics_backfill(spark: SparkSession, data_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -66,15 +67,15 @@ def window_metrics_backfill(spark: SparkSession, data_dir: str, window: str = DE
     return order_totals(read_table(spark, data_dir, "order_archive"), window)
 
 
-def metrics_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_table_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill a history from the archive, and return each rule that a quarantined total broke."""
     orders = read_table(spark, data_dir, "order_archive")
-    quarantine = maintenance.backfill_history(orders, scratch_folder(spark, "backfill")).quarantine
+    quarantine = maintenance.backfill_history(orders, output_dir or scratch_folder(spark, "backfill")).quarantine
     return quarantine.read().select(*TOTAL_KEY, F.explode("reasons").alias("rule_name"), "order_count")
 
 
-def metrics_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's current totals, merge the archive's into them, and return the result."""
-    folder = scratch_folder(spark, "merge")
+    folder = output_dir or scratch_folder(spark, "merge")
     maintenance.store_current_totals(read_table(spark, data_dir, "order_metrics"), folder)
     return maintenance.merge_backfill(read_table(spark, data_dir, "order_archive"), folder)

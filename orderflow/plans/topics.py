@@ -49,9 +49,10 @@ def contract_reader_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.reader_gaps(read_table(spark, data_dir, "order_topic"))
 
 
-def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last payment record of each key, and describe the records of that snapshot."""
-    snapshot = compact_topic(read_table(spark, data_dir, "payment_topic"), scratch_folder(spark, "topic-snapshot"))
+    folder = output_dir or scratch_folder(spark, "topic-snapshot")
+    snapshot = compact_topic(read_table(spark, data_dir, "payment_topic"), folder)
     value_bytes = F.length("record_value").cast("bigint").alias("value_bytes")
     return snapshot.select(*codec.POSITION, "record_time", value_bytes, "superseded")
 

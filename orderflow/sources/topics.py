@@ -156,7 +156,7 @@ class TopicSettings:
     """A topic setting that contains a slash is a folder; any other names a broker topic.
 
     bootstrap_servers: Kafka brokers as host:port, separated by commas.
-    broker_options: further connector options, such as maxOffsetsPerTrigger or minPartitions.
+    broker_options: a JSON object of further connector options, such as maxOffsetsPerTrigger or minPartitions.
     max_files_per_trigger: rate limit for folder topics.
     """
 

@@ -23,10 +23,12 @@ class ArchiveSettings(ReadsOrders):
     """Settings of the archiving stream.
 
     archive_dir: the dated archive, created if absent.
+    trigger_interval: long by default, since each batch reads its dates and adds files to them.
     """
 
     stream_name: str = "order_archiving"
     archive_dir: str
+    trigger_interval: str = "30 minutes"
 
 
 def import_orders(orders: DataFrame, archive_dir: str) -> None:

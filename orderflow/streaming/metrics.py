@@ -27,10 +27,9 @@ class WindowSettings(ReadsOrders, WritesTables):
 
 
 @dataclass(frozen=True, kw_only=True)
-class MetricsSettings(WindowSettings):
-    """Settings of the metrics job.
+class HistorySettings(WritesTables):
+    """Where the metrics history is kept: under ``output_dir``, or in a database.
 
-    console_rows: how many of each batch's changed totals to print; 0 prints nothing.
     database_url: JDBC URL of a PostgreSQL or Derby database that holds the history instead of output_dir.
     database_table: the history table, created if absent.
     database_view: the view of each user's latest totals, created with the table.
@@ -39,8 +38,6 @@ class MetricsSettings(WindowSettings):
     database_user_column: the table's name for the buyer column.
     """
 
-    stream_name: str = "order_metrics"
-    console_rows: int = 20
     database_url: str | None = field(default=None, repr=False)
     database_table: str = "order_metrics"
     database_view: str = "latest_metrics"
@@ -60,6 +57,17 @@ class MetricsSettings(WindowSettings):
         )
 
 
+@dataclass(frozen=True, kw_only=True)
+class MetricsSettings(WindowSettings, HistorySettings):
+    """Settings of the metrics job.
+
+    console_rows: how many of each batch's changed totals to print; 0 prints nothing.
+    """
+
+    stream_name: str = "order_metrics"
+    console_rows: int = 20
+
+
 def start_metrics(spark: SparkSession, settings: MetricsSettings) -> StreamingQuery:
     """Append each batch's changed window totals to the history, and show them on the console.
 
@@ -73,7 +81,7 @@ def start_metrics(spark: SparkSession, settings: MetricsSettings) -> StreamingQu
     return start_stream(spark, fan_out(totals, console(settings.console_rows), store), settings, "update")
 
 
-def read_history(spark: SparkSession, settings: MetricsSettings) -> DataFrame:
+def read_history(spark: SparkSession, settings: HistorySettings) -> DataFrame:
     """The revisions that the job with these settings has stored."""
     history = settings.database(spark) if settings.database_url else MetricsHistory(spark, settings.output_dir)
     return history.read()

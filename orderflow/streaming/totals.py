@@ -14,7 +14,7 @@ from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
 from orderflow.sinks.fan_out import Batch, console, fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.streaming.metrics import WindowSettings
-from orderflow.streaming.runtime import start_appends, start_stream, start_upserts
+from orderflow.streaming.runtime import DEFAULT_TRIGGER, start_appends, start_stream, start_upserts
 
 _STAMPED_SCHEMA = f"{TOTAL_SCHEMA}, batch_start timestamp"
 _RECEIPT_SCHEMA = "batch_start timestamp, rows_written bigint, orders_covered bigint"
@@ -28,7 +28,7 @@ class CurrentTotalsSettings(WindowSettings):
     """
 
     stream_name: str = "current_totals"
-    batch_length: str = "10 seconds"
+    batch_length: str = DEFAULT_TRIGGER
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -60,10 +60,12 @@ class SlidingTotalsSettings(WindowSettings):
 
 
 def current_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """One running total per window and user, with the batch that last changed it."""
     return KeyedTable(spark, f"{output_dir}/current_totals", _STAMPED_SCHEMA, TOTAL_KEY)
 
 
 def userless_totals_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The quarantine of :func:`start_current_totals`."""
     return BatchTable(spark, f"{output_dir}/userless_totals", _STAMPED_SCHEMA)
 
 
@@ -83,6 +85,7 @@ def start_current_totals(spark: SparkSession, settings: CurrentTotalsSettings) -
 
 
 def closed_windows_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """Final totals, each written once."""
     return BatchTable(spark, f"{output_dir}/closed_windows", TOTAL_SCHEMA)
 
 
@@ -93,6 +96,7 @@ def start_closed_windows(spark: SparkSession, settings: ClosedWindowSettings) ->
 
 
 def sliding_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """One running total per overlapping window and user."""
     return KeyedTable(spark, f"{output_dir}/sliding_totals", TOTAL_SCHEMA, TOTAL_KEY)
 
 
