@@ -6,15 +6,19 @@ from pyspark.sql import SparkSession
 
 from orderflow.operators.skew import MIN_HOT_ROWS_SETTING
 from orderflow.workspace import session_conf
+from tests import awkward, samples
+from tests.scenario import Scenario
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # Each task may fail once, so that tests can make it do so.
+        SparkSession.builder.master("local[*, 2]")
         .appName("orderflow-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the full hour, so that any use of the session's zone shows.
@@ -23,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -34,6 +38,18 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small tables full of ties, nulls, copies and one very busy key."""
+    return samples.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Every table, with no rows."""
+    return samples.write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Makes small inputs take the ways of large ones: hot keys, many blocks and no broadcasts."""
@@ -44,3 +60,9 @@ def as_if_large(spark):
     }
     with session_conf(spark, conf):
         yield
+
+
+@pytest.fixture
+def scenario(spark, tmp_path):
+    yield Scenario(spark, tmp_path)
+    assert not spark.streams.active
