@@ -15,6 +15,11 @@ class FileSystem:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(configuration)
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
+        return self._fs.getUri().getScheme()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

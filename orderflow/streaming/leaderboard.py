@@ -64,11 +64,11 @@ def start_live_leaderboard(spark: SparkSession, settings: LiveLeaderboardSetting
     def publish(batch: Batch) -> None:
         totals.upsert(batch.rows, batch.token)
         previous = lists.read_newest()
+        start_micros = batch.rows.agg(F.unix_micros(F.max("batch_start"))).first()[0]
         with cached(leaders(_surely_ahead(previous, batch.rows))) as known:
             top = known if known.count() >= settings.places else leaders(totals.read())
             ranked = _number(top, previous, settings.places)
-            batch_start = batch.rows.agg(F.max("batch_start")).scalar()
-            lists.append(ranked.withColumn("batch_start", batch_start), batch.token)
+            lists.append(ranked.withColumn("batch_start", F.timestamp_micros(F.lit(start_micros))), batch.token)
 
     return start_stream(spark, fan_out(changes, publish), settings, "update")
 
@@ -87,7 +87,8 @@ def _surely_ahead(previous: DataFrame, changed: DataFrame) -> DataFrame:
     last = previous.orderBy(F.desc("place")).first()
     if last is None:
         return changed
-    known = latest_per_key(previous.select(*_STANDING).union(changed.select(*_STANDING)), ["user_name"], ["order_count"])
+    standings = previous.select(*_STANDING).union(changed.select(*_STANDING))
+    known = latest_per_key(standings, ["user_name"], ["order_count"])
     revenue = F.col("revenue")
     return known.where((revenue > last.revenue) | ((revenue == last.revenue) & (F.col("user_name") <= last.user_name)))
 

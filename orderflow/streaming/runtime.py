@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderflow.files import FileSystem
 from orderflow.operators import codec
 from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
@@ -22,6 +23,7 @@ DEFAULT_TRIGGER = "10 seconds"
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _POLL_SECONDS = 1
 _starting = threading.Lock()
 
@@ -143,13 +145,18 @@ def await_streams(*queries: StreamingQuery, health: HealthLog | None = None) ->
 
 
 def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    """The stream's own settings, and defaults for those that the session leaves open."""
     partitions = shuffle_partitions(spark)
     if is_local(spark):
         # Each state partition commits files every batch, and one process gains nothing from
         # more of them than it has cores.
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    defaults = _state_defaults(spark, settings)
+    if FileSystem(spark, settings.checkpoint(spark)).scheme == "file":
+        # On a mounted disk, Spark's usual way to rename a file starts several shell commands.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     return {
-        **_state_defaults(spark, settings),
+        **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
         "spark.sql.shuffle.partitions": str(settings.state_partitions or partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(settings.idle_batches).lower(),
     }
@@ -159,7 +166,7 @@ def _state_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str,
     """State lives on executor disks, not on their heaps, unless the session has chosen otherwise."""
     if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:
         return {}
-    defaults = {
+    return {
         _STATE_PROVIDER: _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows held costs a read before every write, a third of a large join's time.
@@ -167,4 +174,3 @@ def _state_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str,
         # One store per join partition instead of four, so a quarter of the checkpoint files.
         "spark.sql.streaming.join.stateFormatVersion": "3",
     }
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
