@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from orderflow.jobs import publish, serve, system
+from orderflow.jobs import backfill, compaction, publish, serve, system
 from orderflow.streaming import (
     archive,
     dashboards,
@@ -36,7 +36,13 @@ JOBS = {
     "enrichment": Job(enrichment.start_enrichment, enrichment.EnrichmentSettings),
     "streams": Job(system.run_streams, system.StreamPairSettings),
     "system": Job(system.run_system, system.SystemSettings),
-    "serve": Job(serve.query_history, serve.ServeSettings),
+    "serve": Job(serve.run_query, serve.ServeSettings),
+    "backfill-metrics": Job(backfill.run_metrics_backfill, backfill.MetricsBackfillSettings),
+    "backfill-enrichment": Job(backfill.run_enrichment_backfill, backfill.EnrichmentBackfillSettings),
+    "merge-totals": Job(backfill.run_merge, backfill.MergeSettings),
+    "republish": Job(backfill.run_republication, backfill.RepublishSettings),
+    "compact-history": Job(compaction.run_history_compaction, metrics.HistorySettings),
+    "compact-topic": Job(compaction.run_topic_compaction, compaction.TopicCompactionSettings),
     "current-totals": Job(totals.start_current_totals, totals.CurrentTotalsSettings),
     "closed-windows": Job(totals.start_closed_windows, totals.ClosedWindowSettings),
     "sliding-totals": Job(totals.start_sliding_totals, totals.SlidingTotalsSettings),

@@ -1,28 +1,84 @@
-"""Answering SQL from the history that the metrics job keeps."""
+"""Answering SQL from the tables that the jobs keep."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.jobs import backfill, compaction, publish
 from orderflow.reports import serving
+from orderflow.sinks.history import quarantine_table
+from orderflow.streaming import (
+    dashboards,
+    enrichment,
+    hygiene,
+    late_orders,
+    leaderboard,
+    order_status,
+    sessions,
+    totals,
+)
 from orderflow.streaming.metrics import HistorySettings, read_history
 
+Reader = Callable[[SparkSession, HistorySettings], DataFrame]
+
+
+def _table(open_table: Callable) -> Reader:
+    return lambda spark, settings: open_table(spark, settings.output_dir).read()
+
+
+def _report(read: Callable[[SparkSession, str], DataFrame]) -> Reader:
+    return lambda spark, settings: read(spark, settings.output_dir)
+
+
+VIEWS: dict[str, Reader] = {
+    "order_metrics": read_history,
+    serving.LATEST_VIEW: lambda spark, settings: serving.latest_metrics(read_history(spark, settings)),
+    "quarantined_totals": _table(quarantine_table),
+    "compacted_history": _report(compaction.read_compacted_history),
+    "merged_totals": _table(backfill.merged_totals_table),
+    "current_totals": _table(totals.current_totals_table),
+    "closed_windows": _table(totals.closed_windows_table),
+    "sliding_totals": _table(totals.sliding_totals_table),
+    "sink_accounts": _report(totals.sink_accounts),
+    "late_orders": _table(late_orders.late_orders_table),
+    "timely_totals": _report(late_orders.timely_totals),
+    "unpaid_orders": _table(enrichment.unpaid_orders_table),
+    "paid_revenue": _table(enrichment.paid_revenue_table),
+    "order_status": _table(order_status.order_status_table),
+    "rejected_events": _table(publish.rejected_events_table),
+    "dead_letters": _table(hygiene.dead_letter_table),
+    "unique_orders": _table(hygiene.unique_orders_table),
+    "flagged_orders": _table(hygiene.flagged_orders_table),
+    "user_sessions": _report(sessions.read_sessions),
+    "top_items": _report(dashboards.top_items),
+    "buyer_estimates": _table(dashboards.buyer_estimates_table),
+    "failure_alerts": _report(dashboards.failure_alerts),
+    "leaderboard_lists": _report(leaderboard.published_lists),
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class ServeSettings(HistorySettings):
-    """Settings of a query on the history.
+    """Settings of a query on the jobs' output.
 
-    sql: Spark SQL over the views order_metrics and latest_metrics.
+    sql: Spark SQL over order_metrics, latest_metrics and the views of other jobs that write to output_dir.
     """
 
     sql: str = f"SELECT * FROM {serving.LATEST_VIEW} ORDER BY revenue DESC, user_name"
 
 
-def query_history(spark: SparkSession, settings: ServeSettings) -> DataFrame:
-    """Answer SQL over all revisions and each user's latest totals; by default, the leaderboard."""
-    history = read_history(spark, settings)
-    history.createOrReplaceTempView("order_metrics")
-    serving.latest_metrics(history).createOrReplaceTempView(serving.LATEST_VIEW)
+def register_views(spark: SparkSession, settings: HistorySettings, names: Iterable[str]) -> None:
+    """Create temporary views of what has been written so far. ``names`` are keys of ``VIEWS``."""
+    for name in names:
+        VIEWS[name](spark, settings).createOrReplaceTempView(name)
+
+
+def run_query(spark: SparkSession, settings: ServeSettings) -> DataFrame:
+    """Answer SQL over what the jobs have stored; by default, the leaderboard."""
+    # Only the jobs that have run have tables, so a view is opened only if the query mentions it.
+    register_views(spark, settings, VIEWS.keys() & re.findall(r"\w+", settings.sql.lower()))
     return spark.sql(settings.sql)

@@ -43,17 +43,18 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, users: DataFrame, segments: int = 5, seed: int = 1) -> SegmentModel:
+        """Learn from :func:`user_traits`. With too few distinct users, each kind is its own segment."""
         logs = [F.log1p(trait) for trait in TRAITS]
-        count, means, scales = users.agg(
-            F.count("*"),
+        means, scales = users.agg(
             F.array(*[F.coalesce(F.avg(log), F.lit(0.0)) for log in logs]),
             F.array(*[F.when(F.min(log) < F.max(log), 1 / F.stddev_pop(log)).otherwise(0.0) for log in logs]),
         ).first()
-        if not count:
-            return cls(means, scales, [[0.0] * len(TRAITS)])
-        points = users.select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
-        with cached(points):
-            fitted = KMeans(k=segments, seed=seed, maxIter=200, tol=0.002).fit(points)
+        points = users.select(F.array(*_point(means, scales)).alias("point"))
+        few = [row.point for row in points.distinct().take(segments + 1)]
+        if len(few) <= segments:
+            return cls(means, scales, sorted(few) or [[0.0] * len(TRAITS)])
+        with cached(points.select(array_to_vector("point").alias("features"))) as vectors:
+            fitted = KMeans(k=segments, seed=seed, maxIter=200, tol=0.002).fit(vectors)
         return cls(means, scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.jobs import maintenance
+from orderflow.jobs import backfill, compaction
 from orderflow.operators.windows import DEFAULT_WINDOW, TOTAL_KEY, order_totals
 from orderflow.reports import history, serving
 from orderflow.sources.tables import read_table, table_path
@@ -59,7 +59,7 @@ def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store one current total per window and user, by day, and return that table."""
     revisions = read_table(spark, data_dir, "order_metrics")
     folder = output_dir or scratch_folder(spark, "compaction")
-    return maintenance.compact_history(revisions, folder).drop("window_date")
+    return compaction.compact_history(revisions, folder).drop("window_date")
 
 
 def window_metrics_backfill(spark: SparkSession, data_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -70,12 +70,12 @@ def window_metrics_backfill(spark: SparkSession, data_dir: str, window: str = DE
 def metrics_table_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill a history from the archive, and return each rule that a quarantined total broke."""
     orders = read_table(spark, data_dir, "order_archive")
-    quarantine = maintenance.backfill_history(orders, output_dir or scratch_folder(spark, "backfill")).quarantine
+    quarantine = backfill.backfill_history(orders, output_dir or scratch_folder(spark, "backfill")).quarantine
     return quarantine.read().select(*TOTAL_KEY, F.explode("reasons").alias("rule_name"), "order_count")
 
 
 def metrics_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's current totals, merge the archive's into them, and return the result."""
     folder = output_dir or scratch_folder(spark, "merge")
-    maintenance.store_current_totals(read_table(spark, data_dir, "order_metrics"), folder)
-    return maintenance.merge_backfill(read_table(spark, data_dir, "order_archive"), folder)
+    backfill.store_current_totals(read_table(spark, data_dir, "order_metrics"), folder)
+    return backfill.merge_backfill(read_table(spark, data_dir, "order_archive"), folder)

@@ -72,7 +72,8 @@ def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits in the order topic: runs of orders with no pause of over five minutes."""
     run = BoundedRun(spark, data_dir, "user_sessions")
-    return sessions.read_sessions(spark, run.catch_up(sessions.start_sessions, sessions.SessionSettings))
+    run.catch_up(sessions.start_sessions, sessions.SessionSettings)
+    return sessions.read_sessions(spark, run.folder)
 
 
 def stream_top_items(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.jobs.maintenance import compact_topic
+from orderflow.jobs.compaction import compact_topic
 from orderflow.operators import codec
 from orderflow.reports import topics, tuning
 from orderflow.sources.tables import read_table, read_topics

@@ -15,7 +15,7 @@ from orderflow.sources.tables import ORDER_SCHEMA
 from orderflow.streaming.runtime import ReadsOrders, start_stream
 
 # Fingerprints take 8 bytes each, so a batch up to this size broadcasts a few dozen megabytes.
-_MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -61,7 +61,7 @@ def _missing_orders(batch: Batch, archive: DataFrame) -> DataFrame:
     orders = batch.rows.withColumn("event_date", utc_date("event_time"))
     dates = orders.agg(F.collect_set("event_date")).first()[0]
     held = archive.where(F.col("event_date").isin(dates))
-    if batch.size <= _MAX_BROADCAST_ROWS:
+    if batch.size <= MAX_BROADCAST_ROWS:
         fingerprint = F.xxhash64("order_id", "event_time")
         wanted = F.broadcast(orders.select(fingerprint.alias("wanted")))
         held = held.join(wanted, fingerprint == F.col("wanted"), "left_semi")

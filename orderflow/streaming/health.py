@@ -20,8 +20,9 @@ HEALTH_SCHEMA = (
 class HealthLog:
     """Spark's progress reports as JSON lines, written without running a Spark job.
 
-    ``await_streams`` keeps it up to date. Late rows are counted where they reach the state:
-    records for a join, but partial totals for an aggregate.
+    ``await_streams`` keeps it up to date. Late rows are counted where they reach the state. For
+    an aggregate those are partial totals. For the join they are records, and one that is needed
+    in two time slices or in several pieces of a hot id counts once for each.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -51,9 +51,11 @@ def order_states(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .when(F.col("is_paid"), "paid")
         .otherwise("open")
     )
+    placed = orders.select("order_id", F.col("event_time").alias("ordered_at"))
+    # The attempts come first. A batch without orders loses that side of the union, and Spark
+    # cannot cache a sorted batch whose first side is gone.
     return (
-        orders.select("order_id", F.col("event_time").alias("ordered_at"))
-        .unionByName(attempts, allowMissingColumns=True)
+        attempts.unionByName(placed, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
             F.min("ordered_at").alias("ordered_at"),

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions import money
-from orderflow.functions.times import micros
+from orderflow.functions.times import seconds_between
 from orderflow.operators.windows import DEFAULT_LATENESS, TOTAL_KEY, window_aggregate
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.streaming.runtime import ReadsOrders, WritesTables, start_upserts
 
 _SLOT_SCHEMA = (
-    "window_start timestamp, user_name string, first_order_at timestamp, last_order_at timestamp, "
-    "order_count bigint, revenue double"
+    "window_start timestamp, window_end timestamp, user_name string, first_order_at timestamp, "
+    "last_order_at timestamp, order_count bigint, revenue double"
 )
 
 
@@ -39,6 +39,7 @@ class SessionSettings(ReadsOrders, WritesTables):
 
 
 def activity_slots(orders: DataFrame, gap: str, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """Each named user's first and last order and totals, per slot of length ``gap``."""
     measures = {
         "first_order_at": F.min("event_time"),
         "last_order_at": F.max("event_time"),
@@ -49,12 +50,12 @@ def activity_slots(orders: DataFrame, gap: str, lateness: str | None = DEFAULT_L
     return window_aggregate(named, ["user_name"], measures, length=gap, lateness=lateness)
 
 
-def join_slots(slots: DataFrame, gap: str) -> DataFrame:
+def join_slots(slots: DataFrame) -> DataFrame:
     """One row per visit. A user has at most one row per slot, however much they order."""
     by_user = Window.partitionBy("user_name").orderBy("window_start")
-    pause = F.unix_micros("first_order_at") - F.unix_micros(F.lag("last_order_at").over(by_user))
+    pause = seconds_between(F.lag("last_order_at").over(by_user), "first_order_at")
     return (
-        slots.withColumn("starts_visit", pause > micros(gap))
+        slots.withColumn("starts_visit", pause > seconds_between("window_start", "window_end"))
         .withColumn("visit", F.count_if("starts_visit").over(by_user))
         .groupBy("user_name", "visit")
         .agg(
@@ -70,13 +71,13 @@ def join_slots(slots: DataFrame, gap: str) -> DataFrame:
 def start_sessions(spark: SparkSession, settings: SessionSettings) -> StreamingQuery:
     """Keep each user's activity up to date, from which their visits are served."""
     slots = activity_slots(settings.orders(spark), settings.session_gap, settings.watermark_delay)
-    return start_upserts(slots, _slot_table(spark, settings), settings)
+    return start_upserts(slots, _slot_table(spark, settings.output_dir), settings)
 
 
-def read_sessions(spark: SparkSession, settings: SessionSettings) -> DataFrame:
+def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """All visits so far, open ones included."""
-    return join_slots(_slot_table(spark, settings).read(), settings.session_gap)
+    return join_slots(_slot_table(spark, output_dir).read())
 
 
-def _slot_table(spark: SparkSession, settings: SessionSettings) -> KeyedTable:
-    return KeyedTable(spark, f"{settings.output_dir}/activity_slots", _SLOT_SCHEMA, TOTAL_KEY)
+def _slot_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/activity_slots", _SLOT_SCHEMA, TOTAL_KEY)
