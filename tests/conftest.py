@@ -41,6 +41,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    """Sample tables that are large enough to learn from."""
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables full of ties, nulls, copies and one very busy key."""
@@ -53,6 +59,11 @@ def empty_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Makes small inputs take the ways of large ones: hot keys, many blocks and no broadcasts."""

@@ -1,7 +1,9 @@
 """Building small inputs and reading results. All events are made up for the tests."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -76,6 +78,12 @@ def bag(*rows) -> Counter:
     return Counter(rows)
 
 
+def physical_plan(result) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))

@@ -1,7 +1,7 @@
 """Playing scripted events to streaming jobs."""
 
 from contextlib import contextmanager
-from dataclasses import fields
+from dataclasses import fields, replace
 from itertools import count
 from pathlib import Path
 
@@ -55,8 +55,9 @@ class Scenario:
         finally:
             query.stop()
 
-    def forget_last_commit(self) -> None:
-        """Leave the checkpoint as a crash would, just after the sinks had taken the last batch."""
+    def crash_after_catching_up(self, start, settings) -> None:
+        """Leave the checkpoint as a crash would, just after the sinks had taken the last records."""
+        self.catch_up(start, replace(settings, idle_batches=False))
         commits = self.folder / "checkpoint" / "commits"
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         (commits / str(last)).unlink()
