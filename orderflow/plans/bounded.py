@@ -9,10 +9,11 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.files import FileSystem
 from orderflow.sources.replay import Replay, arrival_slot
 from orderflow.sources.tables import read_table, table_path
 from orderflow.streaming.runtime import AVAILABLE_NOW, await_streams
-from orderflow.workspace import scratch_folder
+from orderflow.workspace import is_local, local_heap_bytes, scratch_folder
 
 HALF_HOUR = "30 minutes"
 
@@ -20,6 +21,9 @@ Settings = TypeVar("Settings")
 Start = Callable[[SparkSession, Settings], StreamingQuery]
 
 _TOPIC_SETTINGS = {"order_topic": "orders_topic", "payment_topic": "payments_topic"}
+# State takes about ten times the bytes of its Parquet input, so it fills a twelfth of the heap at most.
+_HEAP_BYTES_PER_INPUT_BYTE = 128
+_MIN_INPUT_BYTES_PER_PARTITION = 1 << 20
 
 
 class BoundedRun:
@@ -39,6 +43,7 @@ class BoundedRun:
             **{setting: table_path(data_dir, table) for table, setting in _TOPIC_SETTINGS.items()},
             # A run that is never resumed need not tidy its state after the last record.
             "idle_batches": False,
+            **_state_settings(spark, data_dir),
         }
 
     def settings(self, kind: type[Settings], **overrides: Any) -> Settings:
@@ -69,3 +74,15 @@ class BoundedRun:
         settings = self.settings(kind, trigger_interval="0 seconds", **overrides)
         replay.feed(start(self._spark, settings))
         return settings
+
+
+def _state_settings(spark: SparkSession, data_dir: str) -> dict[str, Any]:
+    """A bounded run knows its input. If that is small for one machine, the state needs no disk."""
+    if not is_local(spark):
+        return {}
+    files = FileSystem(spark, str(data_dir))
+    size = sum(files.size(table_path(data_dir, table)) for table in (*_TOPIC_SETTINGS, "event_outbox"))
+    if size * _HEAP_BYTES_PER_INPUT_BYTE > local_heap_bytes(spark):
+        return {}
+    partitions = min(max(2, size // _MIN_INPUT_BYTES_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    return {"state_on_heap": True, "state_partitions": partitions}

@@ -36,6 +36,7 @@ class StreamSettings(TopicSettings):
     checkpoint_dir: shared folder to resume from; by default <spark.checkpoint.dir>/<stream_name>.
     trigger_interval: time between batches, or "available-now" to catch up and then stop.
     state_partitions: fixed at the first start; by default the session's shuffle partitions.
+    state_on_heap: keep state in memory instead of RocksDB; faster, if it is known to fit. Fixed at the first start.
     idle_batches: whether to close windows and evict state even when no new record comes.
     health_dir: folder in which each batch's input, late drops, state size and duration are recorded.
     """
@@ -44,6 +45,7 @@ class StreamSettings(TopicSettings):
     checkpoint_dir: str | None = None
     trigger_interval: str = DEFAULT_TRIGGER
     state_partitions: int | None = None
+    state_on_heap: bool = False
     idle_batches: bool = True
     health_dir: str | None = None
 
@@ -163,14 +165,12 @@ def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str
 
 
 def _state_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
-    """State lives on executor disks, not on their heaps, unless the session has chosen otherwise."""
-    if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:
+    """State lives on executor disks, not on their heaps, unless the job or session says otherwise."""
+    if settings.state_on_heap or spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:
         return {}
     return {
         _STATE_PROVIDER: _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows held costs a read before every write, a third of a large join's time.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(bool(settings.health_dir)).lower(),
-        # One store per join partition instead of four, so a quarter of the checkpoint files.
-        "spark.sql.streaming.join.stateFormatVersion": "3",
     }

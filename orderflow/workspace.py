@@ -18,6 +18,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def local_heap_bytes(spark: SparkSession) -> int:
+    """The size of the heap that all tasks of a local session share."""
+    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session shares out a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,7 +73,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    # The rows are short-lived and mostly unique text, so looking for repeats only costs time.
+    with session_conf(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
