@@ -20,17 +20,17 @@ def frequent_item_sets(orders: DataFrame, min_baskets: int = 5, one_basket_in: i
     A basket is what one user ordered on one day. Rare dishes can be in no frequent set and are
     removed before baskets are gathered, which bounds even a walk-in account's basket.
     """
-    entries = (
-        orders.where(F.isnotnull("user_name") & F.isnotnull("item"))
-        .select("user_name", utc_date("event_time").alias("day"), "item")
-        .distinct()
+    entries = orders.select("user_name", utc_date("event_time").alias("day"), "item").dropna()
+    all_baskets = entries.select("user_name", "day").distinct().count()
+    needed = max(min_baskets, math.ceil(all_baskets / one_basket_in))
+    common = entries.groupBy("item").count().where(F.col("count") >= needed)
+    baskets = (
+        # Once it is stored, Spark knows the size of this side before it plans the join.
+        entries.join(materialize(common, "common-items"), "item", "left_semi")
+        .groupBy("user_name", "day")
+        .agg(F.collect_set("item").alias("items"))
     )
-    with cached(entries):
-        all_baskets = entries.select("user_name", "day").distinct().count()
-        needed = max(min_baskets, math.ceil(all_baskets / one_basket_in))
-        common = entries.groupBy("item").count().where(F.col("count") >= needed)
-        baskets = entries.join(common, "item", "left_semi").groupBy("user_name", "day").agg(F.collect_list("item"))
-        sets = _mine(baskets.toDF("user_name", "day", "items").select("items"), needed)
+    sets = _mine(baskets.select("items"), needed)
     if sets is None:
         return orders.sparkSession.createDataFrame([], ITEM_SET_SCHEMA)
 

@@ -13,6 +13,7 @@ from orderflow.operators import codec
 from orderflow.operators.interval_join import interval_join
 from orderflow.operators.skew import KeyLoad, lookup, spread
 
+# The timing of the join: how long after its order a payment counts, and the allowed lateness.
 DEFAULT_BOUND = "3 minutes"
 DEFAULT_LATENESS = "2 minutes"
 

@@ -87,31 +87,39 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per scan, computed along ``order`` within each group of ``keys``.
 
-    Groups are split only if one is measured to be hot. Where ``rows`` is costly to compute,
+    Only the groups that are measured to be hot are split. Where ``rows`` is costly to compute,
     pass the ``load`` of a cheaper table whose groups are at least as large.
     """
-    if (load or measure_load(rows, keys)).is_skewed:
-        return scan_in_blocks(rows, keys, order, scans)
+    load = load or measure_load(rows, keys)
     group = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: scan.within(group) for name, scan in scans.items()})
+    unsplit = {name: scan.within(group) for name, scan in scans.items()}
+    if not load.is_skewed:
+        return rows.withColumns(unsplit)
+    is_hot = load.is_hot(keys)
+    return rows.where(~is_hot).withColumns(unsplit).unionByName(scan_in_blocks(rows.where(is_hot), keys, order, scans))
 
 
-def scan_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
-) -> DataFrame:
-    """Like :func:`scan_groups`, but always split. Without keys the whole table is one group."""
+def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` cut into at most one ``_block`` per shuffle partition, numbered along ``order``.
+
+    Within a block, ``_position`` rises by one from row to row.
+    """
     # Range boundaries are sampled, so the layout is written down before it is read twice. The
     # source partition breaks ties, which lets a run of exact copies be split as well.
-    blocks = materialize(
+    laid_out = (
         rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*keys, *order, "_source")
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_block"),
-            F.monotonically_increasing_id().alias("_position"),
-        ),
-        "blocks",
+        .orderBy(*order, "_source")
+        .select(*rows.columns)
+        .withColumns({"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
+    return materialize(laid_out, "blocks")
+
+
+def scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """Like :func:`scan_groups`, but always split. Without keys the whole table is one group."""
+    blocks = sorted_blocks(rows, [*keys, *order])
     block_keys = [*keys, "_block"]
     group = Window.partitionBy(*keys)
     carried = [scan.carried(F.col(name), group.orderBy("_block")).alias(name) for name, scan in scans.items()]

@@ -31,7 +31,7 @@ def count_following(
     reaches = [seconds * SECOND for seconds in bounds_seconds]
     load = measure_load(timeline, [key])
     if load.is_skewed:
-        is_hot = load.pieces([key]) > 1
+        is_hot = load.is_hot([key])
         counted = _by_frames(timeline.where(~is_hot), key, reaches).unionByName(
             _by_probes(timeline.where(is_hot), key, reaches)
         )

@@ -40,4 +40,9 @@ def top_per_key(
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in ``place``, without moving them into one task."""
-    return ordered.scan_in_blocks(rows, [], order, {"place": ordered.row_number()})
+    blocks = ordered.sorted_blocks(rows, order)
+    last_place = F.sum(F.count("*")).over(Window.orderBy("_block"))
+    # One row per shuffle partition at most, so this is safe to sort in one task and to broadcast.
+    shifts = blocks.groupBy("_block").agg((last_place - F.max("_position")).alias("_shift"))
+    place = F.col("_position") + F.col("_shift")
+    return blocks.join(F.broadcast(shifts), "_block").select(*rows.columns, place.alias("place"))

@@ -33,6 +33,10 @@ class KeyLoad:
     def is_skewed(self) -> bool:
         return bool(self.hot_buckets)
 
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key lies in an overloaded bucket."""
+        return _bucket(keys, self.buckets).isin([bucket for bucket, _ in self.hot_buckets])
+
     def pieces(self, keys: Sequence[str]) -> Column:
         """Into how many pieces a row's key is cut: 1 unless it is hot."""
         plan = F.create_map(*[F.lit(number) for entry in self.hot_buckets for number in entry])

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import money
 
+# The timing of the metrics: window length, allowed lateness and time between batches.
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_LATENESS = "30 seconds"
+DEFAULT_TRIGGER = "10 seconds"
 
 TOTAL_KEY = ("window_start", "user_name")
 TOTAL_SCHEMA = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.reports import estimates, orders, payments, tuning
+from orderflow.reports import capacity, estimates, orders, payments
 from orderflow.sources.tables import read_archives, read_table
 from orderflow.workspace import materialize
 
@@ -36,12 +36,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly orders spread over users."""
-    return tuning.user_skew(read_table(spark, data_dir, "order_archive"))
+    return capacity.user_skew(read_table(spark, data_dir, "order_archive"))
 
 
 def join_bound_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders find a payment under waits from ten seconds to a day."""
-    return tuning.bound_tradeoff(*read_archives(spark, data_dir))
+    return capacity.bound_tradeoff(*read_archives(spark, data_dir))
 
 
 def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.jobs.compaction import compact_topic
 from orderflow.operators import codec
-from orderflow.reports import topics, tuning
+from orderflow.reports import capacity, lateness, topics
 from orderflow.sources.tables import read_table, read_topics
 from orderflow.sources.topics import combine
 from orderflow.workspace import scratch_folder
@@ -59,15 +59,29 @@ def topic_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def metrics_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals that ten-second batches over the order topic emit."""
-    return tuning.revision_log(codec.decode_orders(read_table(spark, data_dir, "order_topic"), ["arrived_at"]))
+    return lateness.revision_log(codec.decode_orders(read_table(spark, data_dir, "order_topic"), ["arrived_at"]))
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and revenue of the order topic that each watermark delay would lose."""
-    return tuning.lateness_tradeoff(codec.decode_orders(read_table(spark, data_dir, "order_topic"), ["arrived_at"]))
+    return lateness.lateness_tradeoff(codec.decode_orders(read_table(spark, data_dir, "order_topic"), ["arrived_at"]))
+
+
+def join_lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of order and payment that each lateness of the enrichment job would lose."""
+    records = read_topics(spark, data_dir)
+    keep = ["arrived_at"]
+    return lateness.join_lateness_tradeoff(
+        codec.decode_orders(records["orders"], keep), codec.decode_payments(records["payments"], keep)
+    )
+
+
+def rate_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog and delay that each limit on the size of a batch would cause on both topics."""
+    return capacity.rate_limit_tradeoff(combine(read_topics(spark, data_dir)))
 
 
 def join_state_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the enrichment job must hold at each minute of both topics."""
     records = read_topics(spark, data_dir)
-    return tuning.join_state(records["orders"], records["payments"])
+    return capacity.join_state(records["orders"], records["payments"])

@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions import money
 from orderflow.functions.times import slot_start
 from orderflow.operators.ranking import latest_per_key
+from orderflow.operators.windows import DEFAULT_TRIGGER
 from orderflow.reports.serving import by_revenue
 from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import Batch, fan_out
 from orderflow.sinks.keyed_table import KeyedTable
-from orderflow.streaming.runtime import DEFAULT_TRIGGER, ReadsOrders, WritesTables, start_stream
+from orderflow.streaming.runtime import ReadsOrders, WritesTables, start_stream
 from orderflow.workspace import cached
 
 _STANDING = ("user_name", "order_count", "revenue")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderflow.files import FileSystem
 from orderflow.operators import codec
+from orderflow.operators.windows import DEFAULT_TRIGGER
 from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sinks.keyed_table import KeyedTable
@@ -19,7 +20,6 @@ from orderflow.streaming.health import HealthLog
 from orderflow.workspace import SHARED_FOLDER_SETTING, is_local, session_conf, shuffle_partitions
 
 AVAILABLE_NOW = "available-now"
-DEFAULT_TRIGGER = "10 seconds"
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

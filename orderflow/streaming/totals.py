@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.times import slot_start
-from orderflow.operators.windows import TOTAL_KEY, TOTAL_SCHEMA, order_measures, order_totals, window_aggregate
+from orderflow.operators.windows import (
+    DEFAULT_TRIGGER,
+    TOTAL_KEY,
+    TOTAL_SCHEMA,
+    order_measures,
+    order_totals,
+    window_aggregate,
+)
 from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
 from orderflow.sinks.fan_out import Batch, console, fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.streaming.metrics import WindowSettings
-from orderflow.streaming.runtime import DEFAULT_TRIGGER, start_appends, start_stream, start_upserts
+from orderflow.streaming.runtime import start_appends, start_stream, start_upserts
 
 _STAMPED_SCHEMA = f"{TOTAL_SCHEMA}, batch_start timestamp"
 _RECEIPT_SCHEMA = "batch_start timestamp, rows_written bigint, orders_covered bigint"
