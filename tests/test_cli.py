@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from orderflow import cli
 from orderflow.jobs.catalog import JOBS
+from orderflow.jobs.serve import VIEWS
 from orderflow.plans.catalog import PLANS
 from orderflow.streaming.metrics import MetricsSettings
 from tests.samples import order
@@ -21,6 +24,12 @@ def test_every_command_explains_itself(capsys):
             assert f"orderflow {kind} {name}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("page", "names"), [("jobs.md", [*JOBS, *VIEWS]), ("plans.md", PLANS)])
+def test_every_command_and_view_is_documented(page, names):
+    text = (Path(__file__).parents[1] / "docs" / page).read_text(encoding="utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_defaults():
     settings = metrics_settings("--output-dir", "/data/metrics")
     assert (settings.orders_topic, settings.window_duration) == ("orders", "1 minute")
