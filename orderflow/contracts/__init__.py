@@ -37,6 +37,8 @@ class UnsupportedContract(ValueError):
 
 @dataclass(frozen=True)
 class Field:
+    """One top-level field and its limits."""
+
     name: str
     json_type: str
     required: bool

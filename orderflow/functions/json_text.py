@@ -6,11 +6,15 @@ parse the text inside a wrapper and check that the wrapper's end was reached.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _UTC = {"timeZone": "UTC"}
+# Random, so that no payload can get past the strict reader by imitating the wrapper's end.
+_END_KEY = f"end_{secrets.token_hex(8)}"
 
 # First letters of the variant types that parsed JSON can have, and their JSON names.
 _JSON_TYPES = {
@@ -41,12 +45,12 @@ def parse_leniently(text: Column, schema: StructType) -> Column:
 
 def parse_strictly(text: Column) -> Column:
     """A parsed document for :func:`is_json` and :func:`members`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"is_whole":true}]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]')))
 
 
 def is_json(document: Column) -> Column:
     """Whether the text was exactly one JSON value: no single quotes, bare NaN or trailing text."""
-    return F.try_variant_get(document, "$[1].is_whole", "boolean").isNotNull()
+    return F.try_variant_get(document, f"$[1].{_END_KEY}", "variant").isNotNull()
 
 
 def members(document: Column) -> Column:

@@ -66,12 +66,15 @@ def week_start(time: Column | str) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC date of ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of ``time``, from 0 to 23."""
     return (F.pmod(F.unix_micros(time), F.lit(DAY)) / HOUR).cast("int")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / SECOND

@@ -40,10 +40,16 @@ class PublishSettings(TopicSettings, ContractSettings, WritesTables):
 
 
 def rejected_events_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The invalid outbox rows, unchanged, with their most basic fault and all others."""
     return BatchTable(spark, f"{output_dir}/rejected_events", f"{OUTBOX_SCHEMA}, reason string, {_VIOLATIONS}")
 
 
-def judge_events(outbox: DataFrame, contracts: ContractSettings) -> DataFrame:
+def producer_stops_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """How far each producer got in each strict run."""
+    return BatchTable(spark, f"{output_dir}/producer_stops", _PRODUCER_SCHEMA)
+
+
+def check_events(outbox: DataFrame, contracts: ContractSettings) -> DataFrame:
     """Outbox rows with their ``violations``, a ``reason`` (null if valid) and their ``order_id``."""
     by_kind = {"order": contracts.order_contract(), "payment": contracts.payment_contract()}
     return validation.validate_by_kind(outbox, F.col("payload"), F.col("kind"), by_kind).select(
@@ -54,17 +60,17 @@ def judge_events(outbox: DataFrame, contracts: ContractSettings) -> DataFrame:
     )
 
 
-def route_events(judged: DataFrame, settings: PublishSettings, token: str | None) -> None:
-    """Publish the valid rows of a cached :func:`judge_events` result and quarantine the others."""
-    rejected = rejected_events_table(judged.sparkSession, settings.output_dir)
-    rejected.append(judged.where(F.isnotnull("reason")), token)
-    _send(judged.where(F.isnull("reason")), settings, token)
+def route_events(checked: DataFrame, settings: PublishSettings, token: str | None) -> None:
+    """Publish the valid rows of a cached :func:`check_events` result and quarantine the others."""
+    rejected = rejected_events_table(checked.sparkSession, settings.output_dir)
+    rejected.append(checked.where(F.isnotnull("reason")), token)
+    _send(checked.where(F.isnull("reason")), settings, token)
 
 
 def publish_outbox(spark: SparkSession, settings: PublishSettings) -> None:
     """Publish every valid event, keyed by its order id; quarantine the rest with a reason."""
-    with cached(_judged_outbox(spark, settings)) as judged:
-        route_events(judged, settings, settings.run_id)
+    with cached(_checked_outbox(spark, settings)) as checked:
+        route_events(checked, settings, settings.run_id)
 
 
 def publish_until_fault(spark: SparkSession, settings: PublishSettings) -> DataFrame:
@@ -74,14 +80,14 @@ def publish_until_fault(spark: SparkSession, settings: PublishSettings) -> DataF
     """
     turn = F.struct("created_at", "outbox_id")
     is_sent = F.isnull("stop") | (turn < F.col("stop.turn"))
-    report = BatchTable(spark, f"{settings.output_dir}/producer_stops", _PRODUCER_SCHEMA)
-    with cached(_judged_outbox(spark, settings)) as judged:
+    report = producer_stops_table(spark, settings.output_dir)
+    with cached(_checked_outbox(spark, settings)) as checked:
         stops = (
-            judged.where(F.isnotnull("reason"))
+            checked.where(F.isnotnull("reason"))
             .groupBy("producer_id")
             .agg(F.min(F.struct(turn.alias("turn"), "reason")).alias("stop"))
         )
-        events = lookup(judged, stops, ["producer_id"], "left")
+        events = lookup(checked, stops, ["producer_id"], "left")
         _send(events.where(is_sent), settings, settings.run_id)
         producers = events.groupBy("producer_id").agg(
             F.count_if(is_sent & (F.col("kind") == "order")).alias("orders_published"),
@@ -94,8 +100,8 @@ def publish_until_fault(spark: SparkSession, settings: PublishSettings) -> DataF
     return report.read_newest()
 
 
-def _judged_outbox(spark: SparkSession, settings: PublishSettings) -> DataFrame:
-    return judge_events(spark.read.schema(OUTBOX_SCHEMA).parquet(settings.outbox_path), settings)
+def _checked_outbox(spark: SparkSession, settings: PublishSettings) -> DataFrame:
+    return check_events(spark.read.schema(OUTBOX_SCHEMA).parquet(settings.outbox_path), settings)
 
 
 def _send(events: DataFrame, settings: PublishSettings, token: str | None) -> None:

@@ -50,6 +50,7 @@ VIEWS: dict[str, Reader] = {
     "paid_revenue": _table(enrichment.paid_revenue_table),
     "order_status": _table(order_status.order_status_table),
     "rejected_events": _table(publish.rejected_events_table),
+    "producer_stops": _table(publish.producer_stops_table),
     "dead_letters": _table(hygiene.dead_letter_table),
     "unique_orders": _table(hygiene.unique_orders_table),
     "flagged_orders": _table(hygiene.flagged_orders_table),

@@ -28,6 +28,8 @@ class StreamPairSettings(MetricsSettings, EnrichmentSettings):
 
 @dataclass(frozen=True, kw_only=True)
 class SystemSettings(StreamPairSettings, PublishSettings):
+    """Settings of the publisher and both streams, which by default stop once they have caught up."""
+
     trigger_interval: str = AVAILABLE_NOW
 
 

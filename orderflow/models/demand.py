@@ -34,7 +34,7 @@ def forecast_week(orders: DataFrame, menu: DataFrame, first_day: date) -> DataFr
     )
     past_totals = dict(counts.where(day < 0).groupBy(day).sum("count").collect())
     expected_totals = F.lit(daily_totals_ahead(past_totals))
-    weighted_total = sum(total * 2 ** (past / _HALF_LIFE_DAYS) for past, total in past_totals.items())
+    weighted_total = sum(total * 2 ** (past / _HALF_LIFE_DAYS) for past, total in sorted(past_totals.items()))
 
     recent = F.when(day.between(-_WEEK, _WEEK - 1), F.struct(day, count))
     dishes = counts.groupBy("item").agg(

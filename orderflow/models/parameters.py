@@ -16,4 +16,5 @@ def save_parameters(spark: SparkSession, folder: str, parameters: dict[str, Any]
 
 
 def load_parameters(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What :func:`save_parameters` stored."""
     return json.loads(FileSystem(spark, folder).read_text(f"{folder}/parameters.json"))

@@ -39,24 +39,22 @@ def recommend(orders: DataFrame, menu: DataFrame, places: int = 5, max_weights:
         "tastes",
     )
     width = max(1, max_weights // max(menu_size, 1))
-    blocks = [range(first, min(first + width, menu_size)) for first in range(0, max(menu_size, 1), width)]
+    blocks = [slice(first, min(first + width, menu_size)) for first in range(0, max(menu_size, 1), width)]
     best = [_best_untried(tastes, _walk_weights(tastes, menu_size, block), block, places) for block in blocks]
     ranked = top_per_key(reduce(DataFrame.unionByName, best), ["user_name"], [F.desc("score"), "dish"], places)
     return ranked.join(dishes, "dish").select("user_name", "place", "item")
 
 
-def _walk_weights(tastes: DataFrame, menu_size: int, block: range) -> np.ndarray:
+def _walk_weights(tastes: DataFrame, menu_size: int, block: slice) -> np.ndarray:
     """Row i holds the chances of stepping from dish i to each candidate of ``block``."""
-    width = len(block)
+    # The extra column counts each dish's buyers.
+    shape = (menu_size, block.stop - block.start + 1)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The extra column counts each dish's buyers.
-        sums = np.zeros((menu_size, width + 1))
-        for batch in batches:
-            for tried in batch["tried"]:
-                candidates = tried[(tried >= block.start) & (tried < block.stop)] - block.start
-                sums[tried[:, None], candidates] += 1 / len(tried)
-                sums[tried, width] += 1
+        sums = np.zeros(shape)
+        for _, has_tried in _taste_matrices(batches, menu_size):
+            sums[:, :-1] += has_tried.T @ _votes(has_tried)[:, block]
+            sums[:, -1] += has_tried.sum(axis=0)
         cells = np.flatnonzero(sums)
         yield pd.DataFrame({"cell": cells, "weight": sums.ravel()[cells]})
 
@@ -67,26 +65,41 @@ def _walk_weights(tastes: DataFrame, menu_size: int, block: range) -> np.ndarray
         .agg(F.sum("weight").alias("weight"))
         .toArrow()
     )
-    sums = np.zeros((menu_size, width + 1))
+    sums = np.zeros(shape)
     sums.ravel()[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-    return sums[:, :width] / np.maximum(sums[:, width:], 1)
+    return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
 
-def _best_untried(tastes: DataFrame, weights: np.ndarray, block: range, places: int) -> DataFrame:
+def _best_untried(tastes: DataFrame, weights: np.ndarray, block: slice, places: int) -> DataFrame:
     shared = tastes.sparkSession.sparkContext.broadcast(weights)
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = min(places, len(block))
-        for batch in batches:
-            best = np.empty((len(batch), kept), np.int32)
-            best_scores = np.empty((len(batch), kept))
-            for row, tried in enumerate(batch["tried"]):
-                # Rounding keeps ties, which go to the first dish, from depending on summation order.
-                scores = shared.value[tried].mean(axis=0).round(12)
-                scores[tried[(tried >= block.start) & (tried < block.stop)] - block.start] = -1
-                best[row] = np.argsort(-scores, kind="stable")[:kept]
-                best_scores[row] = scores[best[row]]
-            users = batch["user_name"].to_numpy().repeat(kept)
-            yield pd.DataFrame({"user_name": users, "dish": best.ravel() + block.start, "score": best_scores.ravel()})
+        for users, has_tried in _taste_matrices(batches, len(shared.value)):
+            # Rounding keeps ties, which go to the first dish, from depending on summation order.
+            scores = np.where(has_tried[:, block], -1, (_votes(has_tried) @ shared.value).round(12))
+            best = np.argsort(-scores, kind="stable")[:, :places]
+            yield pd.DataFrame(
+                {
+                    "user_name": users["user_name"].to_numpy().repeat(best.shape[1]),
+                    "dish": best.ravel() + block.start,
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+            )
 
     return tastes.mapInPandas(choose, "user_name string, dish int, score double").where(F.col("score") >= 0)
+
+
+def _taste_matrices(batches: Iterator[pd.DataFrame], menu_size: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Some users at a time, with a matrix that holds 1 for each dish that each has tried."""
+    step = max(1, _MAX_WEIGHTS // max(menu_size, 1))
+    for batch in batches:
+        for first in range(0, len(batch), step):
+            users = batch.iloc[first : first + step]
+            has_tried = np.zeros((len(users), menu_size))
+            owners = np.arange(len(users)).repeat(users["tried"].map(len))
+            has_tried[owners, np.concatenate(users["tried"].to_list())] = 1
+            yield users, has_tried
+
+
+def _votes(has_tried: np.ndarray) -> np.ndarray:
+    return has_tried / has_tried.sum(axis=1, keepdims=True)

@@ -49,10 +49,12 @@ def try_decode(
 
 
 def decode_orders(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The orders among raw records: those that have an order id."""
     return decode(records, contracts.ORDER.reader_schema, "order_id", keep)
 
 
 def decode_payments(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The payments among raw records: those that have a payment id, with or without an order id."""
     return decode(records, contracts.PAYMENT.reader_schema, "payment_id", keep)
 
 
@@ -67,8 +69,10 @@ def encode(rows: DataFrame, schema: StructType, key: str, time: str) -> DataFram
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:
+    """Typed orders as records of the order topic."""
     return encode(orders, contracts.ORDER.reader_schema, key="order_id", time="event_time")
 
 
 def encode_payments(payments: DataFrame) -> DataFrame:
+    """Typed payments as records of the payment topic, keyed like the orders that they pay for."""
     return encode(payments, contracts.PAYMENT.reader_schema, key="order_id", time="event_time")

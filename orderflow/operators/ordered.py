@@ -44,6 +44,7 @@ def running_sum(value: Column) -> Scan:
 
 
 def row_number() -> Scan:
+    """The position of each row in its group, from 1."""
     return running_sum(F.lit(1))
 
 

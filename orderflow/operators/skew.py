@@ -43,14 +43,15 @@ class KeyLoad:
         return F.coalesce(plan[_bucket(keys, self.buckets)], F.lit(1))
 
 
-def measure_load(rows: DataFrame, keys: Sequence[str], sampled_share: float = 1.0) -> KeyLoad:
+def measure_load(rows: DataFrame, keys: Sequence[str], sampled_share: float = 1.0, tasks: int | None = None) -> KeyLoad:
     """Count rows per hash bucket of ``keys``: one pass over the key columns, with a tiny shuffle.
 
     A bucket is hot if it exceeds half a task's fair share, and is large enough to matter. If
-    ``rows`` is a sample, ``sampled_share`` says which part of the table it is.
+    ``rows`` is a sample, ``sampled_share`` says which part of the table it is. ``tasks`` defaults
+    to the session's shuffle partitions.
     """
     conf = rows.sparkSession.conf
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
     buckets = max(_MIN_BUCKETS, tasks * _BUCKETS_PER_TASK)
     counted = rows.groupBy(_bucket(keys, buckets)).count().collect()
     counts = {bucket: round(count / sampled_share) for bucket, count in counted}

@@ -61,12 +61,14 @@ def _converter(annotation: Any) -> Callable[[str], Any]:
 
 
 def boolean(text: str) -> bool:
+    """The value of an option that is ``true`` or ``false``."""
     if text.lower() not in ("true", "false"):
         raise ValueError(text)
     return text.lower() == "true"
 
 
 def json_object(text: str) -> dict[str, str]:
+    """The value of an option that holds connector options, which Spark takes as text."""
     parsed = json.loads(text)
     if not isinstance(parsed, dict):
         raise ValueError(text)

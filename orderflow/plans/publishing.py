@@ -34,8 +34,8 @@ def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which producers send invalid events, for which reasons and how often."""
-    judged = publish.judge_events(read_table(spark, data_dir, "event_outbox"), contracts.ContractSettings())
-    return outbox.producer_faults(judged)
+    checked = publish.check_events(read_table(spark, data_dir, "event_outbox"), contracts.ContractSettings())
+    return outbox.producer_faults(checked)
 
 
 def validated_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +86,18 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return system.run_system(spark, run.settings(system.SystemSettings))
 
 
-def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_broker_jobs(spark: SparkSession, data_dir: str, topic_prefix: str = "trial-") -> DataFrame:
     """Load the retained records and the outbox into topics, run both streams, and count each stage's rows.
 
-    The topics are those of the Kafka brokers that ``spark.orderflow.bootstrapServers`` names.
-    Without that setting they are folders. ``transport`` says which it was.
+    The topics are on the Kafka brokers that ``spark.orderflow.bootstrapServers`` names, where
+    ``topic_prefix`` keeps them apart from the live ones. Without that setting they are folders.
+    ``transport`` says which it was.
     """
     run = BoundedRun(spark, data_dir, "live_jobs").use_new_topics()
     servers = spark.conf.get(BROKERS_SETTING, None)
     topics = {"orders_topic": "orders", "payments_topic": "payments", "output_topic": ENRICHED_TOPIC}
-    settings = run.settings(system.SystemSettings, bootstrap_servers=servers, **(topics if servers else {}))
+    on_brokers = {setting: topic_prefix + name for setting, name in topics.items()} if servers else {}
+    settings = run.settings(system.SystemSettings, bootstrap_servers=servers, **on_brokers)
     inputs = {
         "orders": settings.topic(spark, settings.orders_topic),
         "payments": settings.topic(spark, settings.payments_topic),

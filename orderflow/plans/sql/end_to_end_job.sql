@@ -1,5 +1,5 @@
 WITH published AS MATERIALIZED (
-    SELECT kind, payload, created_at AS event_time FROM $judged_outbox WHERE reason IS NULL
+    SELECT kind, payload, created_at AS event_time FROM $checked_outbox WHERE reason IS NULL
 ), placed AS (
     SELECT payload ->> 'order_id' AS order_id, payload ->> 'user' AS user_name, event_time,
            CASE WHEN json_type(payload, 'quantity') <> 'DOUBLE'

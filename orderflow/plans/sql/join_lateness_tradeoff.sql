@@ -12,13 +12,13 @@ WITH events AS (
     )
 ), delays AS (
     SELECT unnest([0, 10, 30, 60, 120, 300, 900]) AS delay_seconds
-), judged AS (
+), checked AS (
     SELECT *, event_time + to_seconds(delay_seconds) <= newest_order
               AND event_time + to_seconds(delay_seconds) <= newest_payment AS is_late
     FROM timed, delays
 ), pairs AS (
     SELECT delay_seconds, coalesce(o.is_late OR p.is_late, false) AS is_lost
-    FROM judged o JOIN judged p USING (order_id, delay_seconds)
+    FROM checked o JOIN checked p USING (order_id, delay_seconds)
     WHERE o.is_order AND NOT p.is_order
       AND p.event_time BETWEEN o.event_time AND o.event_time + INTERVAL 3 MINUTE
 )

@@ -1,6 +1,6 @@
 WITH events AS (
     SELECT *, count(reason) OVER (PARTITION BY producer_id ORDER BY created_at, outbox_id) AS faults
-    FROM $judged_outbox
+    FROM $checked_outbox
 )
 SELECT producer_id,
        count(*) FILTER (faults = 0 AND kind = 'order') AS orders_published,

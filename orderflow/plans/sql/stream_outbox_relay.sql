@@ -1,2 +1,2 @@
 SELECT outbox_id, CASE WHEN reason IS NULL THEN kind || 's' ELSE 'quarantine' END AS destination, reason
-FROM $judged_outbox
+FROM $checked_outbox

@@ -15,9 +15,9 @@ def violations(outbox: DataFrame, kind: str, contract: Contract) -> DataFrame:
     return checked.select("outbox_id", F.inline("violations"))
 
 
-def producer_faults(judged: DataFrame) -> DataFrame:
+def producer_faults(checked: DataFrame) -> DataFrame:
     """Per producer and reason: how many events were rejected, their share, and the first of them."""
-    by_reason = judged.groupBy("producer_id", "reason").agg(
+    by_reason = checked.groupBy("producer_id", "reason").agg(
         F.count("*").alias("event_count"), F.min("outbox_id").alias("example_outbox_id")
     )
     all_events = F.sum("event_count").over(Window.partitionBy("producer_id"))

@@ -121,9 +121,9 @@ def reader_gaps(order_records: DataFrame, contract: contracts.Contract = contrac
     """How often the producer's contract, the lenient reader and the metrics table disagree."""
     checked = validation.validate(order_records, json_text.utf8_text(F.col("record_value")), contract)
     schema = contract.reader_schema
-    judged = codec.try_decode(checked, schema, "order_id", [validation.is_valid().alias("is_valid")])
+    decoded = codec.try_decode(checked, schema, "order_id", [validation.is_valid().alias("is_valid")])
     has_null = F.greatest(*[F.isnull(column) for column in codec.column_names(schema)])
     read_result = F.when(~F.col("is_kept"), "dropped").when(has_null, "partial").otherwise("complete")
-    return judged.groupBy(
+    return decoded.groupBy(
         "is_valid", read_result.alias("read_result"), (F.col("is_kept") & user_fits()).alias("user_fits")
     ).agg(F.count("*").alias("record_count"))

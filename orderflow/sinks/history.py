@@ -23,6 +23,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def with_write_time(rows: DataFrame) -> DataFrame:
+    """Add ``written_at``, the time by the clock."""
     return rows.withColumn("written_at", F.current_timestamp())
 
 

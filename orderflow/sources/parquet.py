@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.files import FileSystem
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | None = None, **options) -> DataFrame:
     """Stream one file, or all present and future files under a folder, ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if FileSystem(spark, path).is_file(path):

@@ -29,6 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

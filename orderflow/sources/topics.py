@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sources.parquet import stream_files
+from orderflow.workspace import shuffle_partitions
 
 RECORD_SCHEMA = (
     "record_key binary, record_value binary, topic string, partition_id bigint, record_offset bigint, "
@@ -63,7 +64,8 @@ class FolderTopic:
         return self._spark.read.schema(RECORD_SCHEMA).parquet(self._path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
-        return stream_files(self._spark, self._path, RECORD_SCHEMA, self._max_files)
+        """Files that retention removes before they are read are skipped, as lost offsets are."""
+        return stream_files(self._spark, self._path, RECORD_SCHEMA, self._max_files, ignoreMissingFiles=True)
 
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         """Record columns that the writer supplies are kept. A folder assigns no offsets."""
@@ -93,6 +95,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             # Offsets lost to retention are skipped; the offset gap report shows them.
             "failOnDataLoss": "false",
+            # Offset ranges are split by size, so a busy partition is read by many tasks.
+            "minPartitions": str(shuffle_partitions(spark)),
             **connection,
             "subscribe": name,
             "includeHeaders": "true",

@@ -14,17 +14,21 @@ from orderflow.operators.ranking import top_per_key
 from orderflow.operators.windows import DEFAULT_LATENESS, window_aggregate
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.streaming.metrics import WindowSettings
-from orderflow.streaming.runtime import ReadsOrders, ReadsPayments, WritesTables, start_upserts
+from orderflow.streaming.runtime import ReadsPayments, WritesTables, start_upserts
 
 
 @dataclass(frozen=True, kw_only=True)
 class ItemTotalsSettings(WindowSettings):
+    """Settings of the totals per dish."""
+
     stream_name: str = "item_totals"
     window_duration: str = "5 minutes"
 
 
 @dataclass(frozen=True, kw_only=True)
 class BuyerEstimateSettings(WindowSettings):
+    """Settings of the estimates of distinct buyers."""
+
     stream_name: str = "buyer_estimates"
     window_duration: str = "5 minutes"
 

@@ -60,6 +60,8 @@ class EnrichmentSettings(JoinSettings):
 
 @dataclass(frozen=True, kw_only=True)
 class UnpaidOrderSettings(JoinSettings, WritesTables):
+    """Settings of the report of unpaid orders."""
+
     stream_name: str = "unpaid_orders"
 
 
@@ -88,7 +90,8 @@ def join_load(spark: SparkSession, settings: JoinSettings) -> enrichment.JoinLoa
     files = FileSystem(spark, path)
     if not files.exists(path):
         topics = [settings.topic(spark, name) for name in (settings.orders_topic, settings.payments_topic)]
-        files.write_text(path, json.dumps([asdict(_order_id_load(topic)) for topic in topics]))
+        loads = [_order_id_load(topic, settings.partitions(spark)) for topic in topics]
+        files.write_text(path, json.dumps([asdict(load) for load in loads]))
     return enrichment.JoinLoad(*[KeyLoad(**side) for side in json.loads(files.read_text(path))])
 
 
@@ -146,7 +149,7 @@ def start_paid_revenue(spark: SparkSession, settings: PaidRevenueSettings) -> St
     return start_upserts(totals, paid_revenue_table(spark, settings.output_dir), settings)
 
 
-def _order_id_load(topic: Topic) -> KeyLoad:
+def _order_id_load(topic: Topic, tasks: int) -> KeyLoad:
     order_id = F.get_json_object(F.col("record_value").cast("string"), "$.order_id").alias("order_id")
     sample = topic.read().sample(_SAMPLED_SHARE, seed=1).select(order_id).dropna()
-    return measure_load(sample, ["order_id"], _SAMPLED_SHARE)
+    return measure_load(sample, ["order_id"], _SAMPLED_SHARE, tasks)

@@ -25,11 +25,15 @@ HALF_A_CENT = 0.005
 
 @dataclass(frozen=True, kw_only=True)
 class DeadLetterSettings(ReadsOrders, ReadsPayments, WritesTables, ContractSettings):
+    """Settings of the routing of malformed records."""
+
     stream_name: str = "dead_letters"
 
 
 @dataclass(frozen=True, kw_only=True)
 class DeduplicationSettings(ReadsOrders, WritesTables):
+    """Settings of the removal of redelivered orders."""
+
     stream_name: str = "unique_orders"
 
 
@@ -57,14 +61,14 @@ def clean_topic(spark: SparkSession, output_dir: str, topic: str) -> FolderTopic
 def start_dead_letters(spark: SparkSession, settings: DeadLetterSettings) -> StreamingQuery:
     """Route every record unchanged: to a clean topic if it meets its contract, else to the dead letters."""
 
-    def judged(topic: str, contract: Contract) -> DataFrame:
+    def with_reasons(topic: str, contract: Contract) -> DataFrame:
         records = settings.topic(spark, topic).read_stream()
         checked = validation.validate(records, utf8_text(F.col("record_value")), contract)
         return checked.select(*records.columns, validation.reason().alias("reason"))
 
     topics = {
-        "orders": judged(settings.orders_topic, settings.order_contract()),
-        "payments": judged(settings.payments_topic, settings.payment_contract()),
+        "orders": with_reasons(settings.orders_topic, settings.order_contract()),
+        "payments": with_reasons(settings.payments_topic, settings.payment_contract()),
     }
     dead_letters = dead_letter_table(spark, settings.output_dir).create()
     clean = {name: clean_topic(spark, settings.output_dir, name).create() for name in topics}

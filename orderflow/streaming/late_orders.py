@@ -25,11 +25,17 @@ from orderflow.streaming.runtime import start_stream
 
 @dataclass(frozen=True, kw_only=True)
 class LateOrderSettings(WindowSettings):
+    """Settings of the capture of late orders.
+
+    watermark_delay: how long after its end a window still takes orders.
+    """
+
     stream_name: str = "late_orders"
     watermark_delay: str = DEFAULT_LATENESS
 
 
 def late_orders_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The orders whose window had closed, with the mark that closed it."""
     return BatchTable(spark, f"{output_dir}/late_orders", f"{POSITIONED_ORDER_SCHEMA}, mark_time timestamp")
 
 

@@ -25,6 +25,8 @@ _CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.en
 
 @dataclass(frozen=True, kw_only=True)
 class OrderStatusSettings(ReadsOrders, ReadsPayments, WritesTables):
+    """Settings of the table of payment states."""
+
     stream_name: str = "order_status"
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.jobs.publish import PublishSettings, judge_events, rejected_events_table, route_events
+from orderflow.jobs.publish import PublishSettings, check_events, rejected_events_table, route_events
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sources.parquet import stream_files
 from orderflow.sources.tables import OUTBOX_SCHEMA
@@ -16,6 +16,8 @@ from orderflow.streaming.runtime import StreamSettings, start_stream
 
 @dataclass(frozen=True, kw_only=True)
 class OutboxRelaySettings(StreamSettings, PublishSettings):
+    """Settings of the continuous publisher. Its checkpoint takes the place of ``run_id``."""
+
     stream_name: str = "outbox_relay"
 
 
@@ -26,6 +28,6 @@ def start_outbox_relay(spark: SparkSession, settings: OutboxRelaySettings) -> St
         settings.topic(spark, topic).create()
     outbox = stream_files(spark, settings.outbox_path, OUTBOX_SCHEMA, settings.max_files_per_trigger)
     writer = fan_out(
-        judge_events(outbox, settings), lambda batch: route_events(batch.rows, settings, batch.token)
+        check_events(outbox, settings), lambda batch: route_events(batch.rows, settings, batch.token)
     )
     return start_stream(spark, writer, settings, "append")

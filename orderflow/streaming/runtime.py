@@ -56,6 +56,15 @@ class StreamSettings(TopicSettings):
             return f"{shared.rstrip('/')}/{self.stream_name}"
         raise ValueError(f"stream {self.stream_name} needs checkpoint_dir or {SHARED_FOLDER_SETTING}")
 
+    def partitions(self, spark: SparkSession) -> int:
+        if self.state_partitions:
+            return self.state_partitions
+        if is_local(spark):
+            # Each state partition commits files every batch, and one process gains nothing from
+            # more of them than it has cores.
+            return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return shuffle_partitions(spark)
+
     def health_log(self, spark: SparkSession) -> HealthLog | None:
         return HealthLog(spark, self.health_dir) if self.health_dir else None
 
@@ -148,18 +157,13 @@ def await_streams(*queries: StreamingQuery, health: HealthLog | None = None) ->
 
 def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     """The stream's own settings, and defaults for those that the session leaves open."""
-    partitions = shuffle_partitions(spark)
-    if is_local(spark):
-        # Each state partition commits files every batch, and one process gains nothing from
-        # more of them than it has cores.
-        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     defaults = _state_defaults(spark, settings)
     if FileSystem(spark, settings.checkpoint(spark)).scheme == "file":
         # On a mounted disk, Spark's usual way to rename a file starts several shell commands.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     return {
         **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
-        "spark.sql.shuffle.partitions": str(settings.state_partitions or partitions),
+        "spark.sql.shuffle.partitions": str(settings.partitions(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(settings.idle_batches).lower(),
     }
 

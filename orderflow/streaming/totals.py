@@ -51,6 +51,8 @@ class AuditedTotalsSettings(CurrentTotalsSettings):
 
 @dataclass(frozen=True, kw_only=True)
 class ClosedWindowSettings(WindowSettings):
+    """Settings of the table of final totals."""
+
     stream_name: str = "closed_windows"
 
 

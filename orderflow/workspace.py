@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CACHE_CONF = {
+    # The rows are short-lived and mostly unique text, so looking for repeats only costs time.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise even a tiny aggregate is kept, read and written as one piece per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs inside one process."""
@@ -73,8 +80,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost blocks are computed again."""
-    # The rows are short-lived and mostly unique text, so looking for repeats only costs time.
-    with session_conf(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with session_conf(rows.sparkSession, _CACHE_CONF):
         try:
             yield rows.persist()
         finally:

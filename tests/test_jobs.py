@@ -166,7 +166,7 @@ def test_the_latest_view_sees_new_revisions_and_the_leaderboard_comes_in_order(s
     path = str(tmp_path / "it's `here`")
 
     def write(*revisions):
-        rows = [(number, at(start), at(start + 60), user, 1, revenue, None) for number, start, user, revenue in revisions]
+        rows = [(no, at(start), at(start + 60), user, 1, revenue, None) for no, start, user, revenue in revisions]
         frame(spark, SCHEMAS["order_metrics"], rows).write.mode("append").parquet(path)
 
     def leaders():

@@ -67,6 +67,17 @@ def test_a_batch_that_is_retried_after_a_crash_counts_once(spark, scenario):
     )
 
 
+def test_records_lost_to_retention_are_skipped(spark, scenario):
+    settings = scenario.settings(MetricsSettings)
+    scenario.send("orders", ("no JSON", 0))
+    scenario.crash_after_catching_up(start_metrics, settings)
+    [expired] = (scenario.folder / "orders").iterdir()
+    expired.unlink()
+    scenario.send("orders", bought("a", 1, 2))
+    scenario.catch_up(start_metrics, settings)
+    assert rows_of(read_history(spark, settings), *TOTAL) == [(at(0), "a", 1, 2)]
+
+
 def test_a_replay_into_the_same_history_supersedes_older_revisions(spark, scenario, tmp_path):
     settings = scenario.settings(MetricsSettings)
     for batch in ([bought("a", 0, 1), bought("b", 600, 1)], [bought("a", 1, 2)]):
@@ -75,7 +86,8 @@ def test_a_replay_into_the_same_history_supersedes_older_revisions(spark, scenar
     assert (at(0), "a", 1, 1) in bag_of(current_totals(read_history(spark, settings)), *TOTAL)
 
     scenario.catch_up(start_metrics, scenario.settings(MetricsSettings, checkpoint_dir=str(tmp_path / "fresh")))
-    assert bag_of(current_totals(read_history(spark, settings)), *TOTAL) == bag((at(0), "a", 2, 3), (at(600), "b", 1, 1))
+    replayed = current_totals(read_history(spark, settings))
+    assert bag_of(replayed, *TOTAL) == bag((at(0), "a", 2, 3), (at(600), "b", 1, 1))
 
 
 def test_a_retry_repeats_revisions_in_a_database_but_changes_no_total(spark, scenario):

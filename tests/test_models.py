@@ -41,7 +41,7 @@ def test_item_sets_equal_those_of_a_level_by_level_search(spark, data_dir):
     total = len(set().union(*holders.values()))
     expected, level = {}, {(item,): baskets for item, baskets in holders.items()}
     while level:
-        grown = {(*items, item): level[items] & holders[item] for items in level for item in holders if item > items[-1]}
+        grown = {(*items, new): level[items] & holders[new] for items in level for new in holders if new > items[-1]}
         level = {items: baskets for items, baskets in grown.items() if len(baskets) >= max(5, total / 400)}
         for items, baskets in level.items():
             lift = len(baskets) / total / math.prod(len(holders[item]) / total for item in items)
@@ -166,7 +166,7 @@ def test_recommendations_follow_the_random_walk(spark, awkward_dir, max_weights)
     assert bag_of(recommendations.recommend(orders, menu, 2, max_weights)) == expected
 
 
-def test_an_order_is_judged_by_its_own_users_habits(spark):
+def test_an_order_is_checked_by_its_own_users_habits(spark):
     usual = [(f"{user}{n}", user, price + n % 3) for user, price in (("ann", 5.0), ("firm", 900.0)) for n in range(300)]
     placed = [*usual, ("splurge", "ann", 900.0), ("stuck", "firm", 900.0), ("unpriced", None, NAN)]
     orders = [(order_id, user, "tea", 1, price, at(0)) for order_id, user, price in placed]

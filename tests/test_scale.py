@@ -49,7 +49,8 @@ def test_busy_keys_are_reduced_before_the_shuffle(plan_of, name):
 def test_filters_and_projections_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_start", plan_of("history_range_lookup"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of("metrics_reconciliation"))
-    assert "struct<user_name:string,quantity:int,price:double,event_time:timestamp>" in plan_of("window_metrics_backfill")
+    needed = "struct<user_name:string,quantity:int,price:double,event_time:timestamp>"
+    assert f"ReadSchema: {needed}" in plan_of("window_metrics_backfill")
 
 
 def with_lost_tasks(rows):

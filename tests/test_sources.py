@@ -44,6 +44,7 @@ def test_broker_topics_start_at_the_earliest_offset_and_skip_lost_ones(spark):
         "subscribe": "orders",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": "8",
         "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }

@@ -26,6 +26,7 @@ VERDICTS = {
     "bare NaN": ("order", order(price=NAN), NOT_JSON),
     "text after the object": ("order", order() + " and more", NOT_JSON),
     "two objects": ("order", f"{order()}, {order()}", NOT_JSON),
+    "imitated end marker": ("order", order() + ', {"is_whole": true, "end": true}] and more', NOT_JSON),
     "stray bracket": ("order", order() + "]", NOT_JSON),
     "array": ("order", f"[{order()}]", [("", "object")]),
     "JSON null": ("order", "null", [("", "object")]),
@@ -49,8 +50,8 @@ def verdicts(spark):
     rows = [(case, kind, payload) for case, (kind, payload, _) in VERDICTS.items()]
     events = frame(spark, "name string, kind string, payload string", rows)
     by_kind = {"order": contracts.ORDER, "payment": contracts.PAYMENT}
-    judged = validation.validate_by_kind(events, F.col("payload"), F.col("kind"), by_kind)
-    return {case: verdict for case, *verdict in rows_of(judged, "name", "violations", validation.reason())}
+    checked = validation.validate_by_kind(events, F.col("payload"), F.col("kind"), by_kind)
+    return {case: verdict for case, *verdict in rows_of(checked, "name", "violations", validation.reason())}
 
 
 @pytest.mark.parametrize("case", VERDICTS)
