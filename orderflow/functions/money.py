@@ -46,10 +46,10 @@ def money_sum(amount: Column) -> Column:
 
 
 def total(amount: Column) -> Column:
-    """Aggregate: the sum in cents. Null if all amounts are null, NaN if any is NaN."""
+    """Aggregate: the sum, rounded to cents. Null if all amounts are null, NaN if any is NaN."""
     return to_cents(money_sum(amount))
 
 
 def finite_total(amount: Column) -> Column:
-    """Aggregate: the sum of the finite amounts in cents, 0 if there are none."""
+    """Aggregate: the sum of the finite amounts, rounded to cents; 0 if there are none."""
     return F.coalesce(total(finite(amount)), F.lit(0.0))

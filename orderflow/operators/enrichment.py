@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderflow import contracts
 from orderflow.operators import codec
 from orderflow.operators.interval_join import interval_join
-from orderflow.operators.skew import KeyLoad, lookup, spread
+from orderflow.operators.skew import KeyLoad, lookup, measure_load, spread
 
 # The timing of the join: how long after its order a payment counts, and the allowed lateness.
 DEFAULT_BOUND = "3 minutes"
@@ -27,7 +27,7 @@ ENRICHED_COLUMNS = codec.column_names(ENRICHED_SCHEMA)
 
 
 class JoinLoad(NamedTuple):
-    """The hot order ids of each input. Tables need none: adaptive execution splits their skew."""
+    """The hot order ids of each input."""
 
     orders: KeyLoad = KeyLoad()
     payments: KeyLoad = KeyLoad()
@@ -41,10 +41,14 @@ def pair_with_payments(
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
-    load: JoinLoad = EVEN_LOAD,
+    load: JoinLoad | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Each order beside each payment of the next ``bound``, with ``order_time`` and ``payment_time``."""
+    """Each order beside each payment of the next ``bound``, with ``order_time`` and ``payment_time``.
+
+    Without ``load``, tables are measured and streams are taken to be even.
+    """
+    load = load or JoinLoad(_order_id_load(orders), _order_id_load(payments))
     orders = orders.withColumnRenamed("event_time", "order_time")
     payments = payments.withColumnRenamed("event_time", "payment_time")
     keys = ["order_id"]
@@ -62,7 +66,7 @@ def enrich_orders(
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
-    load: JoinLoad = EVEN_LOAD,
+    load: JoinLoad | None = None,
 ) -> DataFrame:
     """One enriched row per order and timely payment, whatever its status or amount."""
     pairs = pair_with_payments(orders, payments, bound, lateness, load)
@@ -81,9 +85,9 @@ def unpaid_orders(
     Where ``load`` cuts an order's payments into pieces, each piece gives its own verdict. They all
     come in the same batch, which :func:`unpaid_in_every_piece` reduces.
     """
-    pairs = pair_with_payments(orders, payments.select("order_id", "event_time"), bound, lateness, load, "left")
-    unpaid = pairs.where(F.isnull("payment_time")).drop("payment_time", "order_piece")
-    return unpaid.withColumnRenamed("order_time", "event_time")
+    pairs = pair_with_payments(orders, payments, bound, lateness, load, "left")
+    unpaid = pairs.where(F.isnull("payment_time")).withColumnRenamed("order_time", "event_time")
+    return unpaid.select(*orders.columns, *(["payment_piece"] if load.payments.is_skewed else []))
 
 
 def unpaid_in_every_piece(verdicts: DataFrame, load: JoinLoad) -> DataFrame:
@@ -108,3 +112,7 @@ def encode_enriched(enriched: DataFrame) -> DataFrame:
 def decode_enriched(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The rows that :func:`encode_enriched` wrote."""
     return codec.decode(records, ENRICHED_SCHEMA, "order_id", keep).drop("event_time")
+
+
+def _order_id_load(rows: DataFrame) -> KeyLoad:
+    return KeyLoad() if rows.isStreaming else measure_load(rows.where(F.isnotnull("order_id")), ["order_id"])

@@ -97,19 +97,23 @@ def scan_groups(
     if not load.is_skewed:
         return rows.withColumns(unsplit)
     is_hot = load.is_hot(keys)
-    return rows.where(~is_hot).withColumns(unsplit).unionByName(scan_in_blocks(rows.where(is_hot), keys, order, scans))
+    split = scan_in_blocks(rows.where(is_hot), keys, order, scans, load.hot_pieces)
+    return rows.where(~is_hot).withColumns(unsplit).unionByName(split)
 
 
-def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``rows`` cut into at most one ``_block`` per shuffle partition, numbered along ``order``.
+def sorted_blocks(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
+    """``rows`` cut into ``count`` ranges, numbered in ``_block`` along ``order``.
 
-    Within a block, ``_position`` rises by one from row to row.
+    Within a block, ``_position`` rises by one from row to row. By default Spark chooses the count
+    from the size of the rows, up to one block per shuffle partition.
     """
     # Range boundaries are sampled, so the layout is written down before it is read twice. The
     # source partition breaks ties, which lets a run of exact copies be split as well.
+    ranges = [*order, "_source"] if count is None else [count, *order, "_source"]
     laid_out = (
         rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*order, "_source")
+        .repartitionByRange(*ranges)
+        .sortWithinPartitions(*order)
         .select(*rows.columns)
         .withColumns({"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
@@ -117,15 +121,19 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def scan_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    scans: Mapping[str, Scan],
+    block_count: int | None = None,
 ) -> DataFrame:
     """Like :func:`scan_groups`, but always split. Without keys the whole table is one group."""
-    blocks = sorted_blocks(rows, [*keys, *order])
+    blocks = sorted_blocks(rows, [*keys, *order], block_count)
     block_keys = [*keys, "_block"]
     group = Window.partitionBy(*keys)
     carried = [scan.carried(F.col(name), group.orderBy("_block")).alias(name) for name, scan in scans.items()]
     # Only a block's first and last group can reach into another block, so this holds at most
-    # two rows per shuffle partition and is safe to broadcast.
+    # two rows per block and is safe to broadcast.
     carries = (
         blocks.groupBy(*block_keys)
         .agg(*[scan.summary.alias(name) for name, scan in scans.items()])

@@ -33,7 +33,7 @@ def count_following(
     if load.is_skewed:
         is_hot = load.is_hot([key])
         counted = _by_frames(timeline.where(~is_hot), key, reaches).unionByName(
-            _by_probes(timeline.where(is_hot), key, reaches)
+            _by_probes(timeline.where(is_hot), key, reaches, load.hot_pieces)
         )
     else:
         counted = _by_frames(timeline, key, reaches)
@@ -51,7 +51,7 @@ def _by_frames(timeline: DataFrame, key: str, reaches: Sequence[int]) -> DataFra
     return seen.where(F.col("events") == 0).select(key, "at", F.lit(1).alias("copies"), _differences(reaches))
 
 
-def _by_probes(timeline: DataFrame, key: str, reaches: Sequence[int]) -> DataFrame:
+def _by_probes(timeline: DataFrame, key: str, reaches: Sequence[int], block_count: int) -> DataFrame:
     """Each anchor reads the running count through probe rows, so a timeline can be cut anywhere."""
     offsets = [_JUST_BEFORE, *reaches]
     moments = timeline.groupBy(key, "at").agg(
@@ -65,7 +65,7 @@ def _by_probes(timeline: DataFrame, key: str, reaches: Sequence[int]) -> DataFra
     read_at = F.col("at") + F.coalesce("offset", F.lit(0))
     seen = F.array(*[F.max(F.when(F.col("offset") == offset, F.col("running"))) for offset in offsets])
     return (
-        ordered.scan_in_blocks(points, [key], [read_at, is_probe], {"running": running})
+        ordered.scan_in_blocks(points, [key], [read_at, is_probe], {"running": running}, block_count)
         .where(is_probe)
         .groupBy(key, "at", "copies")
         .agg(seen.alias("seen"))

@@ -1,4 +1,9 @@
-"""Finding keys that are too busy for one task, and joining on them."""
+"""Finding keys that are too busy for one task, and joining on them.
+
+Adaptive execution is not enough for that. It is off in stateful streams, it cannot split a join
+whose other side is an aggregate on the same key, and it goes by compressed bytes, in which a
+million copies of one row look small.
+"""
 
 from __future__ import annotations
 
@@ -33,6 +38,11 @@ class KeyLoad:
     def is_skewed(self) -> bool:
         return bool(self.hot_buckets)
 
+    @property
+    def hot_pieces(self) -> int:
+        """How many tasks the hot buckets need together."""
+        return sum(pieces for _, pieces in self.hot_buckets)
+
     def is_hot(self, keys: Sequence[str]) -> Column:
         """Whether a row's key lies in an overloaded bucket."""
         return _bucket(keys, self.buckets).isin([bucket for bucket, _ in self.hot_buckets])
@@ -70,10 +80,10 @@ def spread(
     pair still meets exactly once.
     """
     pieces = load.pieces(keys)
-    # The partition number separates exact copies. Unlike a random number, it is the same when
+    # The partition number deals out exact copies. Unlike a random number, it is the same when
     # a lost task is computed again.
-    numbered = busy.withColumn(piece, F.spark_partition_id())
-    salted = numbered.withColumn(piece, F.pmod(F.hash(*numbered.columns), pieces))
+    salt = F.hash(*busy.columns).cast("bigint") + F.spark_partition_id()
+    salted = busy.withColumn(piece, F.pmod(salt, pieces).cast("int"))
     return salted, other.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
@@ -86,8 +96,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``details``, which has one row per key, salting the hot keys.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate on the same
-    key, which is the usual shape of ``details``. ``load`` spares the measuring pass.
+    ``load`` spares the measuring pass over ``facts``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is 'inner' or 'left', not {how!r}")

@@ -10,91 +10,157 @@ from orderflow.workspace import materialize
 
 
 def amount_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of every archived order, in flight and at rest."""
+    """The price of every archived order, in flight and at rest.
+
+    ``amount_due`` is quantity times price, rounded to cents. ``amount_stored`` is null where a money
+    column could not hold it.
+    """
     return orders.amounts_due(read_table(spark, data_dir, "order_archive"))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order ids delivered more than once, and whether their copies conflict."""
+    """Order ids delivered more than once, and whether their copies conflict.
+
+    Identical and restamped copies can safely be dropped. Conflicting ones differ in content and
+    need a decision.
+    """
     return orders.duplicate_deliveries(read_table(spark, data_dir, "order_archive"))
 
 
 def item_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by day and dish, with subtotals and a grand total."""
+    """Sales by day and dish, with subtotals and a grand total.
+
+    Distinct buyers cannot be added up, so each ``grain`` is counted exactly on its own.
+    """
     return orders.revenue_cube(read_table(spark, data_dir, "order_archive"))
 
 
 def minute_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per minute, with bursts and silences flagged."""
+    """Orders per minute, with bursts and silences flagged.
+
+    A burst is ten or more orders and over five times the mean of the hour before. A silence is an
+    empty minute where that mean is two or more.
+    """
     return orders.traffic_alerts(read_table(spark, data_dir, "order_archive"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new users come back in later weeks."""
+    """How many of each week's new users come back in later weeks.
+
+    It separates growth from churn. A user belongs to the week of their first order, and weeks start
+    on Monday.
+    """
     return orders.cohort_retention(read_table(spark, data_dir, "order_archive"))
 
 
 def user_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly orders spread over users."""
+    """How unevenly orders spread over users.
+
+    It shows which accounts are hot keys, and how many orders one window of theirs can get.
+    """
     return capacity.user_skew(read_table(spark, data_dir, "order_archive"))
 
 
 def join_bound_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders find a payment under waits from ten seconds to a day."""
+    """How many orders find a payment under waits from ten seconds to a day.
+
+    It is for choosing ``join_bound``: a longer wait matches more orders, but holds each for longer.
+    """
     return capacity.bound_tradeoff(*read_archives(spark, data_dir))
 
 
 def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order was due and what was collected for it."""
+    """What each order was due and what was collected for it.
+
+    This closes the books. Only successful payments count, each payment id once per order, however
+    late it came.
+    """
     return payments.settlement(*read_archives(spark, data_dir))
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that the three-minute join leaves out, and why."""
+    """The payments that the three-minute join leaves out, and why.
+
+    A payment has no order id, has an unknown one, or is early or late. For the last two,
+    ``order_time`` is that of the order it missed.
+    """
     return payments.unmatched(*read_archives(spark, data_dir))
 
 
 def payment_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined payments whose amount is not what their order was due."""
+    """Joined payments whose amount is not what their order was due.
+
+    The join does not look at amounts, so tips, split payments and wrong units show only here. One
+    cent is enough.
+    """
     return payments.amount_mismatches(*read_archives(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders charged the same amount more than once, for refunds."""
+    """Orders charged the same amount more than once, for refunds.
+
+    It takes two different payment ids, so a redelivered payment is no double charge. ``excess`` is
+    what to refund.
+    """
     return payments.double_charges(read_table(spark, data_dir, "payment_archive"))
 
 
 def daily_payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the way from order to attempt to payment."""
+    """Per day, the way from order to attempt to payment.
+
+    It shows at which step orders are lost. ``recovered`` counts orders that were paid after a
+    failure.
+    """
     return payments.daily_funnel(*read_archives(spark, data_dir))
 
 
 def payment_retry_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What follows a failed, pending or successful attempt."""
+    """What follows a failed, pending or successful attempt.
+
+    It shows whether retries help and how soon they come. An order's last attempt leads to ``end``.
+    """
     return payments.retry_transitions(read_table(spark, data_dir, "payment_archive"))
 
 
 def user_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's daily charges, credits and balance."""
+    """Each user's daily charges, credits and balance.
+
+    The balance is what the user owes at the end of the day. Redelivered orders and payments are
+    booked once.
+    """
     return payments.running_balance(*read_archives(spark, data_dir))
 
 
 def settlement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of orders that shared payments tie together."""
+    """The groups of orders that shared payments tie together.
+
+    An order in such a group cannot be reconciled alone. A group is named after its least order id.
+    """
     return payments.settlement_groups(read_table(spark, data_dir, "payment_archive"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's users, and estimate daily and weekly active users from them."""
+    """Store a sketch of each day's users, and estimate daily and weekly active users from them.
+
+    Sketches can be merged, so any range of days is answered without reading the orders again. The
+    standard error is about 1%.
+    """
     sketches = estimates.daily_user_sketches(read_table(spark, data_dir, "order_archive"))
     return estimates.active_users(materialize(sketches, "daily-user-sketches"))
 
 
 def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail of the delay from order to payment, per day."""
+    """Estimated median and tail of the delay from order to payment, per day.
+
+    A growing tail warns that payments will start to miss the join. An estimate is within 0.05% of
+    its rank.
+    """
     return estimates.payment_delay_quantiles(*read_archives(spark, data_dir))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with at least one order in two hundred, from a sketch."""
+    """The accounts with at least one order in two hundred, from a sketch.
+
+    It finds hot keys in one pass, without the shuffle by user that ``user_skew_profile`` needs.
+    """
     return estimates.heavy_users(read_table(spark, data_dir, "order_archive"))

@@ -17,15 +17,25 @@ from orderflow.streaming.enrichment import EnrichmentSettings, start_enrichment
 
 
 def order_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics into the enriched topic, and return its records decoded."""
+    """Stream both topics into the enriched topic, and return its records decoded.
+
+    A record pairs an order with one payment stamped up to three minutes after it, whatever its
+    status, so that consumers need no join of their own.
+    """
     settings = BoundedRun(spark, data_dir, "order_enrichment").catch_up(start_enrichment, EnrichmentSettings)
     key = F.col("record_key").cast("string").alias("record_key")
     return decode_enriched(FolderTopic(spark, settings.output_topic).read(), [key])
 
 
 def order_enrichment_restart(spark: SparkSession, data_dir: str, stop_at: str = DEFAULT_STOP) -> DataFrame:
-    """Stop the enrichment job at an arrival time and resume it; return the pairs that each run published."""
+    """Stop the enrichment job at an arrival time and resume it; return the pairs that each run published.
+
+    It shows that records waiting at the stop still find their partners, and that no pair goes out
+    twice.
+    """
     run = BoundedRun(spark, data_dir, "order_enrichment_restart")
+    # Hot ids are settled at the first start, so they are measured while all records are in view.
+    enrichment.join_load(spark, run.settings(EnrichmentSettings))
     replay = run.replay(F.when(F.col("arrived_at") < instant(stop_at), 1).otherwise(2), "order_topic", "payment_topic")
 
     # Spark starts to drop by a watermark only after a batch has run with it, hence the idle batch.
@@ -40,19 +50,30 @@ def order_enrichment_restart(spark: SparkSession, data_dir: str, stop_at: str =
 
 
 def enrichment_backfill(spark: SparkSession, data_dir: str, bound: str = DEFAULT_BOUND) -> DataFrame:
-    """Every archived order beside each archived payment that followed it within the bound."""
+    """Every archived order beside each archived payment that followed it within the bound.
+
+    It gives the enrichment job's rows for times that the topics no longer hold, and loses nothing
+    to lateness.
+    """
     return enrich_orders(*read_archives(spark, data_dir), bound)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed orders whose wait for a payment has run out."""
+    """The streamed orders whose wait for a payment has run out.
+
+    They are the ones to chase. An order is reported only when both topics have moved past its three
+    minutes and the allowed lateness.
+    """
     run = BoundedRun(spark, data_dir, "unpaid_orders")
     run.catch_up(enrichment.start_unpaid_orders, enrichment.UnpaidOrderSettings, idle_batches=True)
     return enrichment.unpaid_orders_table(spark, run.folder).read().drop(WRITE_ORDER)
 
 
 def stream_paid_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment amounts per order minute and status, kept by a stream that follows the enriched topic."""
+    """Payment amounts per order minute and status, kept by a stream that follows the enriched topic.
+
+    The metrics job counts what was ordered; this counts what was charged for it.
+    """
     producer = BoundedRun(spark, data_dir, "order_enrichment")
     consumer = BoundedRun(spark, data_dir, "paid_revenue")
     topic = producer.settings(EnrichmentSettings).output_topic

@@ -13,69 +13,113 @@ from orderflow.workspace import scratch_folder
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's most recent window, through the SQL view of the same name."""
+    """Each user's most recent window, through the SQL view of the same name.
+
+    The view is computed when it is queried. Of a window's revisions the last one written counts,
+    even if it is lower.
+    """
     serving.create_latest_view(spark, table_path(data_dir, "order_metrics"))
     return spark.table(serving.LATEST_VIEW)
 
 
 def revenue_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All users ranked by the revenue of their most recent window."""
+    """All users ranked by the revenue of their most recent window.
+
+    Rows come in order of ``place``. Ties go by name, so the ranking is the same on every run.
+    """
     return serving.rank_by_revenue(latest_metrics(spark, data_dir))
 
 
 def leaderboard_as_of(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The top of the leaderboard as it stood at the end of each day."""
+    """The top of the leaderboard as it stood at the end of each day.
+
+    It answers what a dashboard showed back then, so it goes by write time and ignores revisions
+    without one.
+    """
     return serving.leaderboards_by_day(read_table(spark, data_dir, "order_metrics"), places)
 
 
 def history_range_lookup(
     spark: SparkSession, data_dir: str, start: str = "2025-02-26", end: str = "2025-02-27"
 ) -> DataFrame:
-    """All revisions of the windows from ``start`` up to, but not including, ``end``."""
+    """All revisions of the windows from ``start`` up to, but not including, ``end``.
+
+    It is for looking into an incident. Superseded revisions are included; ``is_current`` marks the
+    others.
+    """
     return serving.revisions_between(read_table(spark, data_dir, "order_metrics"), start, end)
 
 
 def history_user_lookup(spark: SparkSession, data_dir: str, user: str = "canteen-orvulo") -> DataFrame:
-    """One user's revisions, with what each one changed."""
+    """One user's revisions, with what each one changed.
+
+    It explains how a disputed total came about. The changes of a window add up to its current
+    revenue.
+    """
     return serving.revision_trail(read_table(spark, data_dir, "order_metrics"), user)
 
 
 def history_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retried writes, regressions and the overcount of a plain sum, per day."""
+    """Retried writes, regressions and the overcount of a plain sum, per day.
+
+    A revision equal to the one before is a retry. One with fewer orders points to a replay or to
+    overlapping writers.
+    """
     return history.write_audit(read_table(spark, data_dir, "order_metrics"))
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current minute totals rolled up to hours, days and weeks."""
+    """The current minute totals rolled up to hours, days and weeks.
+
+    Summing the history itself would count every superseded revision again. Weeks start on Monday.
+    """
     return history.rollup(read_table(spark, data_dir, "order_metrics"))
 
 
 def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals that disagree with the archived orders."""
+    """The stored totals that disagree with the archived orders.
+
+    They show where the stream lost or doubled orders. Only the span that both tables cover is
+    compared.
+    """
     return history.reconcile(read_table(spark, data_dir, "order_metrics"), read_table(spark, data_dir, "order_archive"))
 
 
 def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one current total per window and user, by day, and return that table."""
+    """Store one current total per window and user, by day, and return that table.
+
+    The result is smaller than the log and can be summed safely. The log is left as it is.
+    """
     revisions = read_table(spark, data_dir, "order_metrics")
     folder = output_dir or scratch_folder(spark, "compaction")
     return compaction.compact_history(revisions, folder).drop("window_date")
 
 
 def window_metrics_backfill(spark: SparkSession, data_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
-    """Order count and revenue per window and user over the whole order archive."""
+    """Order count and revenue per window and user over the whole order archive.
+
+    It gives the metrics job's totals for times that the topic no longer holds. Orders count whether
+    paid or not, repeats included.
+    """
     return order_totals(read_table(spark, data_dir, "order_archive"), window)
 
 
 def metrics_table_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill a history from the archive, and return each rule that a quarantined total broke."""
+    """Backfill a history from the archive, and return each rule that a quarantined total broke.
+
+    In a database any one of these totals would fail its whole batch, on every retry.
+    """
     orders = read_table(spark, data_dir, "order_archive")
     quarantine = backfill.backfill_history(orders, output_dir or scratch_folder(spark, "backfill")).quarantine
     return quarantine.read().select(*TOTAL_KEY, F.explode("reasons").alias("rule_name"), "order_count")
 
 
 def metrics_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history's current totals, merge the archive's into them, and return the result."""
+    """Store the history's current totals, merge the archive's into them, and return the result.
+
+    This repairs what ``metrics_reconciliation`` finds. ``merge_action`` says what happened to each
+    row, and a second merge changes no total.
+    """
     folder = output_dir or scratch_folder(spark, "merge")
     backfill.store_current_totals(read_table(spark, data_dir, "order_metrics"), folder)
     return backfill.merge_backfill(read_table(spark, data_dir, "order_archive"), folder)

@@ -16,12 +16,19 @@ DEFAULT_CUTOFF = "2025-04-07"
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dishes that users often order on the same day, as candidates for bundles."""
+    """Dishes that users often order on the same day, as candidates for bundles.
+
+    A set must lie in five baskets and in one of every 400. A ``lift`` above 1 means that it is more
+    common than chance.
+    """
     return baskets.frequent_item_sets(read_table(spark, data_dir, "order_archive"))
 
 
 def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit and store five segments, and assign every user with the stored model."""
+    """Fit and store five segments, and assign every user with the stored model.
+
+    Users are grouped by how often, how much and how lately they order, so that offers can be aimed.
+    """
     model_dir = model_dir or scratch_folder(spark, "segment-model")
     users = segments.user_traits(read_table(spark, data_dir, "order_archive"))
     segments.SegmentModel.fit(users).save(spark, model_dir)
@@ -31,24 +38,40 @@ def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = No
 def payment_failure_model(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """The predicted risk and the outcome of each later order's first payment."""
+    """The predicted risk and the outcome of each later order's first payment.
+
+    The model is fitted before the cutoff, stored, and scores from its stored copy, so the result
+    shows how it would do in use.
+    """
     model_dir = model_dir or scratch_folder(spark, "failure-model")
     return payment_failure.backtest(*read_archives(spark, data_dir), cutoff, model_dir)
 
 
 def item_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Each dish's forecast for the week from the cutoff, beside what was ordered."""
+    """Each dish's forecast for the week from the cutoff, beside what was ordered.
+
+    It is for planning stock. ``baseline_orders``, the figure of a week before, is what the forecast
+    has to beat.
+    """
     orders, menu = read_table(spark, data_dir, "order_archive"), read_table(spark, data_dir, "menu_prices")
     return demand.forecast_week(orders, menu, date.fromisoformat(cutoff))
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Store five untried dishes for each user, and return that table."""
+    """Store five untried dishes for each user, and return that table.
+
+    They are the dishes that users with the same tastes order, learned from the orders before the
+    cutoff.
+    """
     orders = read_table(spark, data_dir, "order_archive").where(F.col("event_time") < instant(cutoff))
     recommended = recommendations.recommend(orders, read_table(spark, data_dir, "menu_prices"))
     return write_table(recommended, scratch_folder(spark, "recommendations"))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders ranked by how far they and their payments are from their user's habits."""
+    """All orders ranked by how far they and their payments are from their user's habits.
+
+    The top of the list is what to check for fraud or faults. ``main_signal`` names the trait that
+    stands out most.
+    """
     return anomalies.score_orders(*read_archives(spark, data_dir))

@@ -23,23 +23,38 @@ BROKERS_SETTING = "spark.orderflow.bootstrapServers"
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way in which each order of the outbox breaks the order contract."""
+    """Every way in which each order of the outbox breaks the order contract.
+
+    One row per field and rule tells a producer all that it must fix. Text that is no JSON object
+    gives a single row with an empty field name.
+    """
     return outbox.violations(read_table(spark, data_dir, "event_outbox"), "order", contracts.ORDER)
 
 
 def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way in which each payment of the outbox breaks the payment contract."""
+    """Every way in which each payment of the outbox breaks the payment contract.
+
+    The rules are those of ``validate_orders``, plus the list of known statuses.
+    """
     return outbox.violations(read_table(spark, data_dir, "event_outbox"), "payment", contracts.PAYMENT)
 
 
 def producer_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which producers send invalid events, for which reasons and how often."""
+    """Which producers send invalid events, for which reasons and how often.
+
+    It shows which producers to fix first. ``event_share`` is the share of all that producer's
+    events.
+    """
     checked = publish.check_events(read_table(spark, data_dir, "event_outbox"), contracts.ContractSettings())
     return outbox.producer_faults(checked)
 
 
 def validated_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox's valid events, and return both topics read back."""
+    """Publish the outbox's valid events, and return both topics read back.
+
+    Payloads go out unchanged, keyed by order id. Invalid ones are kept from all consumers and
+    stored with their faults.
+    """
     settings = BoundedRun(spark, data_dir, "publish").use_new_topics().settings(publish.PublishSettings)
     publish.publish_outbox(spark, settings)
     return _published(spark, settings).select(
@@ -52,7 +67,11 @@ def validated_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox as a stream, and return where each event went and, if rejected, why."""
+    """Publish the outbox as a stream, and return where each event went and, if rejected, why.
+
+    The relay suits an outbox that keeps growing, since its checkpoint remembers which files are
+    done.
+    """
     run = BoundedRun(spark, data_dir, "outbox_relay").use_new_topics()
     settings = run.catch_up(start_outbox_relay, OutboxRelaySettings)
     sent = _published(spark, settings).select(
@@ -65,13 +84,21 @@ def stream_outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each producer's events up to its first invalid one, and return how far each got."""
+    """Publish each producer's events up to its first invalid one, and return how far each got.
+
+    This is for producers whose later events make no sense after a gap. ``withheld`` counts the
+    invalid event and all after it.
+    """
     settings = BoundedRun(spark, data_dir, "strict_publish").use_new_topics().settings(publish.PublishSettings)
     return publish.publish_until_fault(spark, settings).drop("broken_rule")
 
 
 def encode_keyed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the archived orders as keyed JSON, and return the topic read back."""
+    """Republish the archived orders as keyed JSON, and return the topic read back.
+
+    Records keep their original times, so any stream can process the archive as if it were live.
+    ``field_names`` lists the keys that a record has; null fields have none.
+    """
     topic = FolderTopic(spark, f"{scratch_folder(spark, 'republish')}/orders")
     topic.publish(codec.encode_orders(read_table(spark, data_dir, "order_archive")))
     records = topic.read().select(
@@ -81,7 +108,11 @@ def encode_keyed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the outbox, through both streams, to the leaderboard with each user's enriched records."""
+    """From the outbox, through both streams, to the leaderboard with each user's enriched records.
+
+    One set of settings drives all stages, and the result is served from what they stored. If either
+    stream fails, so does the run.
+    """
     run = BoundedRun(spark, data_dir, "end_to_end").use_new_topics()
     return system.run_system(spark, run.settings(system.SystemSettings))
 

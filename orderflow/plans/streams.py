@@ -11,11 +11,16 @@ from orderflow.plans.bounded import HALF_HOUR, BoundedRun
 from orderflow.sources.replay import arrival_slot
 from orderflow.sources.tables import read_table, table_path
 from orderflow.streaming import archive, dashboards, hygiene, leaderboard, order_status, sessions
+from orderflow.streaming.enrichment import join_load
 from orderflow.streaming.health import HealthLog
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route both topics by their contracts, and return the dead letters with their reasons."""
+    """Route both topics by their contracts, and return the dead letters with their reasons.
+
+    It protects consumers from producers that skip validation. A letter keeps its original bytes, so
+    it can be repaired and sent again.
+    """
     run = BoundedRun(spark, data_dir, "dead_letters")
     run.catch_up(hygiene.start_dead_letters, hygiene.DeadLetterSettings)
     letters = hygiene.dead_letter_table(spark, run.folder).read()
@@ -23,7 +28,11 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first record of each order id, as a stream of half-hour batches passes it on."""
+    """The first record of each order id, as a stream of half-hour batches passes it on.
+
+    Brokers deliver at least once, and every repeat would inflate counts and revenue. First means by
+    arrival, then by position.
+    """
     run = BoundedRun(spark, data_dir, "unique_orders")
     run.by_half_hours(hygiene.start_deduplication, hygiene.DeduplicationSettings)
     orders = hygiene.unique_orders_table(spark, run.folder).read()
@@ -31,7 +40,10 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed orders that name an unknown dish or a wrong price."""
+    """The streamed orders that name an unknown dish or a wrong price.
+
+    They point to tills with an outdated menu. A price within half a cent of the list price passes.
+    """
     run = BoundedRun(spark, data_dir, "price_check")
     run.catch_up(hygiene.start_price_check, hygiene.PriceCheckSettings, menu_path=table_path(data_dir, "menu_prices"))
     flagged = hygiene.flagged_orders_table(spark, run.folder).read()
@@ -39,7 +51,11 @@ def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dated copy of the order archive after the order topic has been streamed into it."""
+    """A dated copy of the order archive after the order topic has been streamed into it.
+
+    Only orders that differ from every stored row are added, so resent orders and retried batches do
+    no harm. ``is_new`` marks them.
+    """
     run = BoundedRun(spark, data_dir, "order_archiving")
     archive_dir = f"{run.folder}/archive"
     archive.import_orders(read_table(spark, data_dir, "order_archive"), archive_dir)
@@ -48,7 +64,11 @@ def stream_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's payment state, kept by a stream that is resumed for each half hour of arrivals."""
+    """Every order's payment state, kept by a stream that is resumed for each half hour of arrivals.
+
+    Unlike the join, it has no time bound, so it can answer whether an order was ever paid. A
+    payment whose order has not come makes an ``orphan``.
+    """
     run = BoundedRun(spark, data_dir, "order_status")
     table = order_status.order_status_table(spark, run.folder).create()
     for _ in run.replay(arrival_slot(HALF_HOUR), "order_topic", "payment_topic").deliveries():
@@ -59,10 +79,13 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input, late drops, state, event time and duration per batch of the metrics and enrichment jobs.
 
-    Both are resumed for each half hour of arrivals.
+    It shows whether they keep up, lose records or hoard state. Both are resumed for each half hour
+    of arrivals.
     """
     run = BoundedRun(spark, data_dir, "health")
     health_dir = f"{run.folder}/health"
+    # Hot ids are settled at the first start, so they are measured while all records are in view.
+    join_load(spark, run.settings(system.StreamPairSettings).for_stream("enrichment"))
     for _ in run.replay(arrival_slot(HALF_HOUR), "order_topic", "payment_topic").deliveries():
         system.run_streams(spark, run.settings(system.StreamPairSettings, console_rows=0, health_dir=health_dir))
     batches = HealthLog(spark, health_dir).read()
@@ -70,35 +93,53 @@ def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits in the order topic: runs of orders with no pause of over five minutes."""
+    """Each user's visits in the order topic: runs of orders with no pause of over five minutes.
+
+    Users order several dishes seconds apart, so a visit is closer to a purchase than an order is.
+    Open visits are included.
+    """
     run = BoundedRun(spark, data_dir, "user_sessions")
     run.catch_up(sessions.start_sessions, sessions.SessionSettings)
     return sessions.read_sessions(spark, run.folder)
 
 
 def stream_top_items(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """The most ordered dishes of every five minutes of the order topic."""
+    """The most ordered dishes of every five minutes of the order topic.
+
+    It tells the kitchen what is in demand. Ties go by name, and open windows are included.
+    """
     run = BoundedRun(spark, data_dir, "item_totals")
     run.catch_up(dashboards.start_item_totals, dashboards.ItemTotalsSettings)
     return dashboards.top_items(spark, run.folder, places)
 
 
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top hundred users by running revenue after each half hour, with their previous places."""
+    """The top hundred users by running revenue after each half hour, with their previous places.
+
+    It ranks all revenue so far, whereas ``revenue_leaderboard`` ranks each user's latest minute.
+    """
     run = BoundedRun(spark, data_dir, "live_leaderboard")
     run.by_half_hours(leaderboard.start_live_leaderboard, leaderboard.LiveLeaderboardSettings, batch_length=HALF_HOUR)
     return leaderboard.published_lists(spark, run.folder)
 
 
 def stream_payment_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute windows of the payment topic in which over a fifth of the payments failed."""
+    """The five-minute windows of the payment topic in which over a fifth of the payments failed.
+
+    About one in ten fails as a rule, so twice that suggests an outage. Windows with fewer than ten
+    payments say too little to raise an alert.
+    """
     run = BoundedRun(spark, data_dir, "payment_failures")
     run.catch_up(dashboards.start_failure_rates, dashboards.FailureRateSettings)
     return dashboards.failure_alerts(spark, run.folder)
 
 
 def stream_approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers and orders for every five minutes of the order topic."""
+    """Estimated distinct buyers and orders for every five minutes of the order topic.
+
+    Exact counts would hold every name in the state. The estimates have a standard error of about
+    1%.
+    """
     run = BoundedRun(spark, data_dir, "buyer_estimates")
     run.catch_up(dashboards.start_buyer_estimates, dashboards.BuyerEstimateSettings)
     estimates = dashboards.buyer_estimates_table(spark, run.folder).read()

@@ -14,43 +14,72 @@ from orderflow.workspace import scratch_folder
 
 
 def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order topic as typed rows, read leniently."""
+    """The order topic as typed rows, read leniently.
+
+    These are the orders that every stream sees: JSON objects with an order id. A mistyped field is
+    null and spoils no other.
+    """
     return codec.decode_orders(read_table(spark, data_dir, "order_topic"), codec.POSITION)
 
 
 def decode_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment topic as typed rows, read leniently."""
+    """The payment topic as typed rows, read leniently.
+
+    A payment needs its own id. It stays even without an order id, or with an unknown status.
+    """
     return codec.decode_payments(read_table(spark, data_dir, "payment_topic"), codec.POSITION)
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How records and bytes spread over the partitions of both topics."""
+    """How records and bytes spread over the partitions of both topics.
+
+    An uneven share points to a poor choice of key, or to a producer that sends none.
+    """
     return topics.partition_load(combine(read_topics(spark, data_dir)))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offsets missing from both topics, which the streams skip."""
+    """The offsets missing from both topics, which the streams skip.
+
+    Each gap comes with the times of the records around it, from which a backfill can be planned.
+    """
     return topics.offset_gaps(combine(read_topics(spark, data_dir)))
 
 
 def key_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with a missing or wrong key, and payments apart from their order."""
+    """Records with a missing or wrong key, and payments apart from their order.
+
+    Spark reshuffles and does not mind, but such records break compaction and consumers that rely on
+    the order within a partition.
+    """
     records = read_topics(spark, data_dir)
     return topics.key_audit(records["orders"], records["payments"])
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that really occur in both topics."""
+    """The fields and JSON types that really occur in both topics.
+
+    Readers ignore new fields and null mistyped ones silently, so this is where a producer's change
+    shows, and since when.
+    """
     return topics.field_profile(combine(read_topics(spark, data_dir)))
 
 
 def contract_reader_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order records counted by what the contract, the reader and the metrics table make of them."""
+    """Order records counted by what the contract, the reader and the metrics table make of them.
+
+    The three do not agree: a quantity of 2.0 is valid but is read as null, and a long name is valid
+    but cannot be stored.
+    """
     return topics.reader_gaps(read_table(spark, data_dir, "order_topic"))
 
 
 def topic_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the last payment record of each key, and describe the records of that snapshot."""
+    """Store the last payment record of each key, and describe the records of that snapshot.
+
+    A new consumer can start from the snapshot instead of the whole topic. The greatest offset wins,
+    and a null value deletes its key.
+    """
     folder = output_dir or scratch_folder(spark, "topic-snapshot")
     snapshot = compact_topic(read_table(spark, data_dir, "payment_topic"), folder)
     value_bytes = F.length("record_value").cast("bigint").alias("value_bytes")
@@ -58,17 +87,28 @@ def topic_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def metrics_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals that ten-second batches over the order topic emit."""
+    """The running totals that ten-second batches over the order topic emit.
+
+    One batch job rebuilds what hours of streaming would write, to restore a history or to size the
+    load on its table.
+    """
     return lateness.revision_log(codec.decode_orders(read_table(spark, data_dir, "order_topic"), ["arrived_at"]))
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and revenue of the order topic that each watermark delay would lose."""
+    """The orders and revenue of the order topic that each watermark delay would lose.
+
+    It is for choosing the metrics job's ``watermark_delay``: a longer one loses less, but keeps
+    windows open longer.
+    """
     return lateness.lateness_tradeoff(codec.decode_orders(read_table(spark, data_dir, "order_topic"), ["arrived_at"]))
 
 
 def join_lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of order and payment that each lateness of the enrichment job would lose."""
+    """The pairs of order and payment that each lateness of the enrichment job would lose.
+
+    It is for choosing ``join_lateness``, which trades lost pairs against the size of the state.
+    """
     records = read_topics(spark, data_dir)
     keep = ["arrived_at"]
     return lateness.join_lateness_tradeoff(
@@ -77,11 +117,18 @@ def join_lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog and delay that each limit on the size of a batch would cause on both topics."""
+    """The backlog and delay that each limit on the size of a batch would cause on both topics.
+
+    It is for choosing a limit, or a cluster, that gets through a rush. Limits are multiples of the
+    mean arrival rate.
+    """
     return capacity.rate_limit_tradeoff(combine(read_topics(spark, data_dir)))
 
 
 def join_state_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the enrichment job must hold at each minute of both topics."""
+    """What the enrichment job must hold at each minute of both topics.
+
+    The peak sizes the state store. An order waits five minutes and a payment two, matched or not.
+    """
     records = read_topics(spark, data_dir)
     return capacity.join_state(records["orders"], records["payments"])

@@ -12,7 +12,7 @@ _MINUTES_PER_HOUR = HOUR // MINUTE
 
 
 def amounts_due(orders: DataFrame) -> DataFrame:
-    """Each order's value in cents, as a double and, where it fits, as money at rest."""
+    """Each order's value rounded to cents, as a double and, where it fits, as money at rest."""
     priced = orders.select("order_id", "event_time", money.to_cents(money.order_value()).alias("amount_due"))
     return priced.withColumn("amount_stored", money.to_stored(F.col("amount_due")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ class BatchTable:
         if not self._files.exists(self._folder(number)):
             attempt = f"{self.path}/_attempt-{new_token()}"
             rows.select(*self._columns).write.partitionBy(*self._partition_by).parquet(attempt)
-            self._files.touch(f"{attempt}/_token-{token}")
+            self._files.touch(_token_file(attempt, token))
             self._files.move(attempt, self._folder(number))
         if not self._has_token(number, token):
             raise RuntimeError(f"another writer made write {number} of {self.path}")
@@ -96,7 +97,7 @@ class BatchTable:
         return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._ddl)]
 
     def _has_token(self, number: int, token: str) -> bool:
-        return self._files.exists(f"{self._folder(number)}/_token-{token}")
+        return self._files.exists(_token_file(self._folder(number), token))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{self._number_column}={number}"
@@ -111,3 +112,7 @@ def write_number(tables: Sequence[BatchTable], token: str) -> int:
         if table.holds(token):
             return table.last_write()
     return max(table.last_write() for table in tables) + 1
+
+
+def _token_file(folder: str, token: str) -> str:
+    return f"{folder}/_token-{quote(token, safe='')}"

@@ -87,6 +87,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on live brokers. Writes are at-least-once. Needs Spark's Kafka connector."""
 
+    FORMAT = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         connection = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -107,18 +109,18 @@ class KafkaTopic:
         return self
 
     def read(self) -> DataFrame:
-        messages = self._spark.read.format("kafka").options(**self.read_options).load()
+        messages = self._spark.read.format(self.FORMAT).options(**self.read_options).load(startingOffsets="earliest")
         return from_kafka(messages, arrived_at=F.col("timestamp"))
 
     def read_stream(self) -> DataFrame:
-        messages = self._spark.readStream.format("kafka").options(**self.read_options).load()
+        messages = self._spark.readStream.format(self.FORMAT).options(**self.read_options).load()
         return from_kafka(messages, arrived_at=F.current_timestamp())
 
     def publish(self, records: DataFrame, token: str | None = None) -> None:
-        to_kafka(records).write.format("kafka").options(**self.write_options).mode("append").save()
+        to_kafka(records).write.format(self.FORMAT).options(**self.write_options).mode("append").save()
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return to_kafka(records).writeStream.format("kafka").options(**self.write_options)
+        return to_kafka(records).writeStream.format(self.FORMAT).options(**self.write_options)
 
 
 def from_kafka(messages: DataFrame, arrived_at: Column) -> DataFrame:

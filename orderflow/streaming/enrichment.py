@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,10 +41,17 @@ class JoinSettings(ReadsOrders, ReadsPayments):
 
     join_bound: how long after its order a payment may be stamped.
     join_lateness: how far behind the slower topic a record may be and still be joined.
+    spread_hot_ids: whether the first start scans the retained records for ids that are too busy for one task.
     """
 
     join_bound: str = enrichment.DEFAULT_BOUND
     join_lateness: str = enrichment.DEFAULT_LATENESS
+    spread_hot_ids: bool = True
+
+    def sides(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Orders and payments with their offsets, by which even exact copies can be spread."""
+        payments = self.payments(spark, "record_offset").withColumnRenamed("record_offset", "payment_offset")
+        return self.orders(spark, *POSITION), payments
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -90,7 +97,8 @@ def join_load(spark: SparkSession, settings: JoinSettings) -> enrichment.JoinLoa
     files = FileSystem(spark, path)
     if not files.exists(path):
         topics = [settings.topic(spark, name) for name in (settings.orders_topic, settings.payments_topic)]
-        loads = [_order_id_load(topic, settings.partitions(spark)) for topic in topics]
+        tasks = settings.partitions(spark)
+        loads = [_sampled_load(topic, tasks) if settings.spread_hot_ids else KeyLoad() for topic in topics]
         files.write_text(path, json.dumps([asdict(load) for load in loads]))
     return enrichment.JoinLoad(*[KeyLoad(**side) for side in json.loads(files.read_text(path))])
 
@@ -101,13 +109,8 @@ def start_enrichment(spark: SparkSession, settings: EnrichmentSettings) -> Strea
     A pair goes out as soon as both records are there. Records that can no longer match are
     forgotten: orders after the bound plus the lateness, payments after the lateness.
     """
-    pairs = enrichment.enrich_orders(
-        settings.orders(spark),
-        settings.payments(spark),
-        settings.join_bound,
-        settings.join_lateness,
-        join_load(spark, settings),
-    )
+    load = join_load(spark, settings)
+    pairs = enrichment.enrich_orders(*settings.sides(spark), settings.join_bound, settings.join_lateness, load)
     writer = settings.topic(spark, settings.output_topic).stream_writer(enrichment.encode_enriched(pairs))
     return start_stream(spark, writer, settings, "append")
 
@@ -121,9 +124,7 @@ def start_unpaid_orders(spark: SparkSession, settings: UnpaidOrderSettings) -> S
     """Report each order that got no payment within the bound, once both topics have passed it."""
     table = unpaid_orders_table(spark, settings.output_dir).create()
     load = join_load(spark, settings)
-    verdicts = enrichment.unpaid_orders(
-        settings.orders(spark, *POSITION), settings.payments(spark), settings.join_bound, settings.join_lateness, load
-    )
+    verdicts = enrichment.unpaid_orders(*settings.sides(spark), settings.join_bound, settings.join_lateness, load)
     writer = fan_out(
         verdicts, lambda batch: table.append(enrichment.unpaid_in_every_piece(batch.rows, load), batch.token)
     )
@@ -149,7 +150,7 @@ def start_paid_revenue(spark: SparkSession, settings: PaidRevenueSettings) -> St
     return start_upserts(totals, paid_revenue_table(spark, settings.output_dir), settings)
 
 
-def _order_id_load(topic: Topic, tasks: int) -> KeyLoad:
+def _sampled_load(topic: Topic, tasks: int) -> KeyLoad:
     order_id = F.get_json_object(F.col("record_value").cast("string"), "$.order_id").alias("order_id")
     sample = topic.read().sample(_SAMPLED_SHARE, seed=1).select(order_id).dropna()
     return measure_load(sample, ["order_id"], _SAMPLED_SHARE, tasks)

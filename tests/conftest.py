@@ -20,9 +20,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        # Tiny inputs never repay the optimising compiler, or compiling each stream's code anew.
+        # Tiny inputs never repay the optimising compiler, or compiling the same code again.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the full hour, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

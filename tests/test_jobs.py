@@ -47,7 +47,7 @@ def archived(spark, *orders):
 
 
 def test_publishing_splits_the_outbox_and_a_repeated_run_adds_nothing(spark, scenario, outbox_path):
-    settings = scenario.settings(publish.PublishSettings, outbox_path=outbox_path, run_id="monday")
+    settings = scenario.settings(publish.PublishSettings, outbox_path=outbox_path, run_id="daily/at=12:00")
     for _ in range(2):
         publish.publish_outbox(spark, settings)
     orders = settings.topic(spark, settings.orders_topic).read().orderBy("record_offset")

@@ -177,3 +177,12 @@ def test_an_order_is_checked_by_its_own_users_habits(spark):
     assert len(ranking) == len(placed)
     assert {row[:2] for row in ranking[:2]} == {("splurge", "order_value"), ("stuck", "payment_attempts")}
     assert all(score < 1 for _, _, score in ranking[2:])
+
+
+def test_every_order_id_gets_a_finite_score_and_a_place(spark, data_dir):
+    order_ids = {order_id for (order_id,) in rows_of(read_table(spark, data_dir, "order_archive"), "order_id")}
+    ranking = sorted(rows_of(learning.order_anomaly_scores(spark, data_dir), "place", "anomaly_score", "order_id"))
+    places, scores, ranked_ids = zip(*ranking)
+    assert (places, set(ranked_ids)) == (tuple(range(1, len(order_ids) + 1)), order_ids)
+    assert list(scores) == sorted(scores, reverse=True)
+    assert 0 <= scores[-1] < scores[0] < math.inf

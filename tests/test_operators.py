@@ -144,6 +144,11 @@ def test_exact_copies_of_a_hot_key_are_spread(spark):
     assert max(bag_of(salted).values()) < 30_000 / 8
 
 
+def test_exact_copies_are_cut_into_blocks_however_well_they_compress(spark):
+    blocks = ordered.sorted_blocks(spark.range(0, 40_000, 1, 40).select(F.lit("busy").alias("key")), ["key"], 4)
+    assert max(bag_of(blocks, "_block").values()) < 40_000 / 3
+
+
 def test_small_tables_have_no_hot_keys(spark):
     assert not skew.measure_load(spark.range(1_000).select(F.lit(1).alias("key")), ["key"]).is_skewed
 

@@ -46,6 +46,10 @@ def test_busy_keys_are_reduced_before_the_shuffle(plan_of, name):
     assert plan.index("partial_") < re.search(r"\(\d+\) Exchange", plan).start()
 
 
+def test_the_join_of_tables_salts_their_hot_ids(plan_of):
+    assert re.search(r"hashpartitioning\(order_id#\d+, order_piece#\d+, payment_piece", plan_of("enrichment_backfill"))
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_start", plan_of("history_range_lookup"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of("metrics_reconciliation"))
