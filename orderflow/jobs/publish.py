@@ -63,7 +63,7 @@ def check_events(outbox: DataFrame, contracts: ContractSettings) -> DataFrame:
 def route_events(checked: DataFrame, settings: PublishSettings, token: str | None) -> None:
     """Publish the valid rows of a cached :func:`check_events` result and quarantine the others."""
     rejected = rejected_events_table(checked.sparkSession, settings.output_dir)
-    rejected.append(checked.where(F.isnotnull("reason")), token)
+    rejected.append_if_any(checked.where(F.isnotnull("reason")), token)
     _send(checked.where(F.isnull("reason")), settings, token)
 
 

@@ -7,11 +7,13 @@ everything spreads its vote thinly, so it cannot drown out real tastes.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from orderflow.workspace import materialize
 # scored in several blocks of candidates.
 _MAX_WEIGHTS = 4_000_000
 
+# The helpers below travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def recommend(orders: DataFrame, menu: DataFrame, places: int = 5, max_weights: int = _MAX_WEIGHTS) -> DataFrame:
     """The best ``places`` untried menu dishes for each user who has ordered from the menu."""

@@ -81,6 +81,13 @@ class BatchTable:
         self._last_written = number
         return number
 
+    def append_if_any(self, rows: DataFrame, token: str | None = None, number: int | None = None) -> None:
+        """For side outputs of cached rows, which most batches leave empty and need no folder for."""
+        if rows.isEmpty():
+            self.create()
+        else:
+            self.append(rows, token, number)
+
     def read(self, writes: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of the given writes, with the number of their write."""
         folders = [self.path] if writes is None else [self._folder(number) for number in writes]

@@ -45,14 +45,14 @@ class MetricsHistory:
         return self
 
     def append(self, totals: DataFrame, token: str | None = None) -> None:
-        """Store the totals that fit and quarantine the rest. ``totals`` is read twice.
+        """Store the totals that fit and quarantine the rest. ``totals`` should be cached.
 
         Files are sorted by window and user, so their statistics serve lookups as an index would.
         """
         token = token or new_token()
         number = write_number([self.revisions, self.quarantine], token)
         accepted, refused = constraints.split(with_write_time(totals))
-        self.quarantine.append(refused, token, number)
+        self.quarantine.append_if_any(refused, token, number)
         self.revisions.append(accepted.sortWithinPartitions(*TOTAL_KEY), token, number)
 
     def last_id(self) -> int:

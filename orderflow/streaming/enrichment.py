@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.files import FileSystem
 from orderflow.functions import money
 from orderflow.operators import enrichment
 from orderflow.operators.codec import POSITION
@@ -25,6 +23,7 @@ from orderflow.streaming.runtime import (
     ReadsPayments,
     StreamSettings,
     WritesTables,
+    settled_at_first_start,
     start_stream,
     start_upserts,
 )
@@ -93,14 +92,16 @@ def join_load(spark: SparkSession, settings: JoinSettings) -> enrichment.JoinLoa
     They are measured on the retained records at the first start and then kept in the checkpoint,
     because rows that wait in the state could not follow a change.
     """
-    path = f"{settings.checkpoint(spark)}/join_load.json"
-    files = FileSystem(spark, path)
-    if not files.exists(path):
-        topics = [settings.topic(spark, name) for name in (settings.orders_topic, settings.payments_topic)]
-        tasks = settings.partitions(spark)
-        loads = [_sampled_load(topic, tasks) if settings.spread_hot_ids else KeyLoad() for topic in topics]
-        files.write_text(path, json.dumps([asdict(load) for load in loads]))
-    return enrichment.JoinLoad(*[KeyLoad(**side) for side in json.loads(files.read_text(path))])
+
+    def measure(topic: str) -> dict:
+        if not settings.spread_hot_ids:
+            return asdict(KeyLoad())
+        return asdict(_sampled_load(settings.topic(spark, topic), settings.partitions(spark)))
+
+    sides = settled_at_first_start(
+        spark, settings, "join_load", lambda: [measure(settings.orders_topic), measure(settings.payments_topic)]
+    )
+    return enrichment.JoinLoad(*[KeyLoad(**side) for side in sides])
 
 
 def start_enrichment(spark: SparkSession, settings: EnrichmentSettings) -> StreamingQuery:

@@ -74,7 +74,7 @@ def start_dead_letters(spark: SparkSession, settings: DeadLetterSettings) -> Str
     clean = {name: clean_topic(spark, settings.output_dir, name).create() for name in topics}
 
     def route(batch: Batch) -> None:
-        dead_letters.append(batch.rows.where(F.isnotnull("reason")), batch.token)
+        dead_letters.append_if_any(batch.rows.where(F.isnotnull("reason")), batch.token)
         for name, topic in clean.items():
             topic.publish(batch.rows.where(F.isnull("reason") & (F.col("topic") == name)), batch.token)
 

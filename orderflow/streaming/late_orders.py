@@ -61,7 +61,7 @@ def start_late_order_capture(spark: SparkSession, settings: LateOrderSettings) -
         is_late = F.coalesce(window_end <= newest - delay, F.lit(False))
 
         late = batch.rows.where(is_late).withColumn("mark_time", F.timestamp_micros(newest - delay))
-        late_orders.append(late, batch.token, number)
+        late_orders.append_if_any(late, batch.token, number)
         measures = {"order_count": F.count("*"), "revenue": money.money_sum(money.order_value())}
         counted = window_aggregate(
             batch.rows.where(~is_late), ["user_name"], measures, length=settings.window_duration

@@ -98,7 +98,7 @@ def _database_sink(spark: SparkSession, settings: MetricsSettings) -> Sink:
 
     def store(batch: Batch) -> None:
         accepted, refused = constraints.split(batch.rows, database.rules())
-        quarantine.append(with_write_time(refused), batch.token)
+        quarantine.append_if_any(with_write_time(refused), batch.token)
         database.append(accepted)
 
     return store

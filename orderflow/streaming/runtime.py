@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderflow.files import FileSystem
+from orderflow.functions.times import micros
 from orderflow.operators import codec
 from orderflow.operators.windows import DEFAULT_TRIGGER
 from orderflow.sinks.batch_table import BatchTable
@@ -24,6 +27,8 @@ AVAILABLE_NOW = "available-now"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# These shape the keys of the state. Spark would accept a change to one and give wrong results.
+_FIXED_DURATIONS = ("window_duration", "window_slide", "session_gap", "join_bound")
 _POLL_SECONDS = 1
 _starting = threading.Lock()
 
@@ -113,6 +118,7 @@ def start_stream(
     conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a named stream that resumes from its checkpoint. ``conf`` applies to it alone."""
+    _refuse_changed_durations(spark, settings)
     if settings.trigger_interval == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
@@ -155,6 +161,23 @@ def await_streams(*queries: StreamingQuery, health: HealthLog | None = None) ->
             query.stop()
 
 
+def settled_at_first_start(spark: SparkSession, settings: StreamSettings, name: str, settle: Callable[[], Any]) -> Any:
+    """The JSON value that ``settle`` gave when the stream first started, kept in its checkpoint."""
+    path = f"{settings.checkpoint(spark)}/{name}.json"
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        files.write_text(path, json.dumps(settle()))
+    return json.loads(files.read_text(path))
+
+
+def _refuse_changed_durations(spark: SparkSession, settings: StreamSettings) -> None:
+    durations = {name: getattr(settings, name) for name in _FIXED_DURATIONS if hasattr(settings, name)}
+    lengths = {name: micros(duration) for name, duration in durations.items()}
+    for name, first in settled_at_first_start(spark, settings, "durations", lambda: durations).items():
+        if name in lengths and lengths[name] != micros(first):
+            raise ValueError(f"{name} was {first!r} when this checkpoint was made; to change it, start a new one")
+
+
 def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     """The stream's own settings, and defaults for those that the session leaves open."""
     defaults = _state_defaults(spark, settings)

@@ -87,7 +87,7 @@ def start_current_totals(spark: SparkSession, settings: CurrentTotalsSettings) -
     quarantine = userless_totals_table(spark, settings.output_dir).create()
     writer = fan_out(
         _stamped_totals(spark, settings),
-        lambda batch: quarantine.append(batch.rows.where(F.isnull("user_name")), batch.token),
+        lambda batch: quarantine.append_if_any(batch.rows.where(F.isnull("user_name")), batch.token),
         lambda batch: table.upsert(batch.rows.where(F.isnotnull("user_name")), batch.token),
     )
     return start_stream(spark, writer, settings, "update")

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tests.scenario import Scenario
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         # Each task may fail once, so that tests can make it do so.
         SparkSession.builder.master("local[*, 2]")
         .appName("orderflow-tests")
@@ -29,8 +30,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
     )
+    # Away from the repository, tasks cannot import the package, as on executors that lack it.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

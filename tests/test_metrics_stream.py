@@ -53,7 +53,8 @@ def test_the_console_shows_whole_cells_and_empty_batches_are_skipped(spark, scen
     shown = capsys.readouterr().out
     assert "long-" * 15 in shown
     assert shown.count("Batch") == caplog.text.count("wrote 1 rows") == 1
-    assert MetricsHistory(spark, scenario.output_dir).revisions.writes() == [1]
+    history = MetricsHistory(spark, scenario.output_dir)
+    assert (history.revisions.writes(), history.quarantine.writes()) == ([1], [])
 
 
 def test_a_batch_that_is_retried_after_a_crash_counts_once(spark, scenario):
@@ -67,6 +68,17 @@ def test_a_batch_that_is_retried_after_a_crash_counts_once(spark, scenario):
     )
 
 
+def test_a_checkpoint_takes_another_lateness_but_no_other_window_length(scenario):
+    def run(**changes):
+        scenario.send("orders", bought("a", 0, 1))
+        scenario.catch_up(start_metrics, scenario.settings(MetricsSettings, **changes))
+
+    run()
+    run(window_duration="60 seconds", watermark_delay="1 hour")
+    with pytest.raises(ValueError, match="window_duration was '1 minute'"):
+        run(window_duration="5 minutes")
+
+
 def test_records_lost_to_retention_are_skipped(spark, scenario):
     settings = scenario.settings(MetricsSettings)
     scenario.send("orders", ("no JSON", 0))

@@ -105,6 +105,15 @@ def test_a_crash_between_quarantine_and_history_is_made_good(spark, tmp_path, mo
     assert bag_of(history.read_with_quarantine(), "user_name", "id") == bag(("ann", 1), (None, 1))
 
 
+def test_a_quarantine_that_skips_clean_batches_stays_in_step_with_the_history(spark, tmp_path):
+    history = MetricsHistory(spark, str(tmp_path))
+    for number, revenue in enumerate([1.0, 2e8, 3.0, 4.0, 5e8]):
+        for _ in range(2):
+            history.append(totals(spark, (0, "ann", revenue)), f"batch-{number}")
+    stored = rows_of(history.read_with_quarantine().orderBy("id"), "id", "is_stored")
+    assert stored == [(1, True), (2, False), (3, True), (4, True), (5, False)]
+
+
 def test_the_database_numbers_and_stamps_revisions_and_keeps_names_intact(spark, database):
     names = ["ann", "Ann", "ann ", "o'hara", "🥟" * 100]
     database.create().append(totals(spark, *[(0, name, 1.25) for name in names]))
