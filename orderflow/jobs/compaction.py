@@ -59,6 +59,7 @@ def keyless_records_table(spark: SparkSession, output_dir: str) -> BatchTable:
 def compact_topic(records: DataFrame, output_dir: str) -> DataFrame:
     """Store the last record of each key and partition, and return that snapshot.
 
+    Last means by offset or, in a folder topic that has none, by arrival and then by time.
     A null value deletes its key. Records without a key cannot be compacted and are set aside.
     """
     spark = records.sparkSession
@@ -67,7 +68,7 @@ def compact_topic(records: DataFrame, output_dir: str) -> DataFrame:
     winners = latest_per_key(
         records.where(F.isnotnull("record_key")),
         ["record_key", "partition_id"],
-        ["record_offset"],
+        ["record_offset", "arrived_at", "record_time"],
         superseded=F.count("*") - 1,
     )
     snapshot.append(winners.where(F.isnotnull("record_value")))

@@ -162,6 +162,13 @@ def test_topic_compaction_keeps_winners_whole_and_keyless_records_aside(spark, s
     assert rows_of(compaction.keyless_records_table(spark, scenario.output_dir).read_newest()) == [keyless]
 
 
+def test_a_topic_without_offsets_is_compacted_by_arrival_and_then_by_time(spark, tmp_path):
+    versions = [("first write", 9, 10), ("last", 5, 20), ("same write", 4, 20)]
+    records = [record(value, seconds, None, arrived, key=b"k") for value, seconds, arrived in versions]
+    snapshot = compaction.compact_topic(frame(spark, RECORD_SCHEMA, records), str(tmp_path))
+    assert rows_of(snapshot, "record_value", "superseded") == [(b"last", 2)]
+
+
 def test_the_latest_view_sees_new_revisions_and_the_leaderboard_comes_in_order(spark, tmp_path):
     path = str(tmp_path / "it's `here`")
 
