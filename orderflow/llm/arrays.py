@@ -57,11 +57,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of numbers below 2^31, in ascending order."""
+def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2^31, in ascending order, and how often each occurs."""
     pairs = np.sort(first.astype(np.int64) << 32 | second)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    starts = run_starts(pairs)
+    return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
 def extend_hashes(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:

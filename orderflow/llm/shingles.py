@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import distinct_pairs, extend_hashes, offsets_of, owners_of, places_in
+from orderflow.llm.arrays import count_pairs, extend_hashes, offsets_of, owners_of, places_in
 from orderflow.llm.counting import BlockedCorpus, TotalsOf
 from orderflow.llm.words import Tape, text_or_empty
 from orderflow.operators.components import connected_components
@@ -98,4 +98,4 @@ def _shingles(tape: Tape, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for word in range(1, words):
         hashes = extend_hashes(hashes, spaced[word:][starts])
     distinct, index = np.unique(hashes, return_inverse=True)
-    return distinct, *distinct_pairs(owners, index)
+    return distinct, *count_pairs(owners, index)[:2]

@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 This is the scheme of Wang and Manning (2012). An n-gram's ratio says how much likelier it is in a
-toxic text than in a clean one. A text's features are the ratios of the n-grams that it contains, so
-the regression starts from what naive Bayes knows, and only has to correct it.
+toxic text than in a clean one. A text's features are its log-damped n-gram counts times those
+ratios, so the regression starts from what naive Bayes knows, and only has to correct it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import distinct_pairs, offsets_of, owners_of, text_blocks
+from orderflow.llm.arrays import count_pairs, offsets_of, owners_of, text_blocks
 from orderflow.llm.words import text_or_empty
 from orderflow.operators.ranking import top_per_key
 from orderflow.workspace import cached, shuffle_partitions
@@ -31,13 +31,18 @@ _STEPS = 300
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``examples_per_class`` bounds the labelled sample, and ``features`` the n-grams that the model keeps."""
+    """``examples_per_class`` bounds the labelled sample, and ``features`` the n-grams that the model keeps.
+
+    A ratio is reckoned as if its n-gram had also been in ``smoothing`` typical texts, which draws those
+    of rare n-grams to 0.
+    """
 
     shortest_ngram: int = 3
     longest_ngram: int = 5
     examples_per_class: int = 10_000
     features: int = 4096
-    penalty: float = 0.1
+    smoothing: float = 16.0
+    penalty: float = 0.03
 
 
 @dataclass(frozen=True)
@@ -59,9 +64,8 @@ class ToxicityModel:
             for texts in batches:
                 margins = [np.zeros(0)]
                 for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
-                    rows, features = _features(block["text"], numbers, self.settings)
-                    values = _scaled(rows, self.ratios[features]) * self.weights[features]
-                    margins.append(np.bincount(rows, values, len(block)))
+                    rows, features, values = _features(block["text"], numbers, self.ratios, self.settings)
+                    margins.append(np.bincount(rows, values * self.weights[features], len(block)))
                 yield pa.array(_sigmoid(np.concatenate(margins) + self.bias))
 
         return toxicity(text_or_empty(text))
@@ -80,10 +84,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
     )
-    sample = top_per_key(known, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], settings.examples_per_class)
+    chosen = top_per_key(known, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], settings.examples_per_class)
     if 2 * settings.examples_per_class <= _MAX_BROADCAST_IDS:
-        sample = F.broadcast(sample)
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(sample, "doc_id")
+        chosen = F.broadcast(chosen)
+    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(chosen, "doc_id")
     examples = (
         texts.groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
@@ -93,8 +97,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     )
     with cached(examples):
         buckets, ratios = _log_count_ratios(examples, settings)
-        rows, features, toxic = _collect_features(examples, buckets, settings)
-    weights, bias = _fit_logistic(rows, features, _scaled(rows, ratios[features]), toxic, len(buckets), settings.penalty)
+        sample = _collect_features(examples, buckets, ratios, settings)
+    weights, bias = _fit_logistic(sample, len(buckets), settings.penalty)
     return ToxicityModel(settings, buckets, ratios, weights, bias)
 
 
@@ -119,7 +123,7 @@ def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _BUCKET_BITS, np.int32)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            rows, buckets = distinct_pairs(*map(np.concatenate, zip(*_ngrams(block["text"], settings))))
+            rows, buckets, _ = count_pairs(*map(np.concatenate, zip(*_ngrams(block["text"], settings))))
             np.add.at(counts, buckets << 1 | block["toxic"].to_numpy()[rows], np.int32(1))
         clean, toxic = counts.reshape(-1, 2).T
         buckets = np.flatnonzero(clean | toxic)
@@ -128,12 +132,15 @@ def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[
     texts = {0: 0, 1: 0} | dict(examples.groupBy("toxic").count().collect())
     if not all(texts.values()):
         return np.zeros(0, np.int64), np.zeros(0)
-    toxic_share = texts[1] / (texts[0] + texts[1])
-    # Each class's count is smoothed in proportion to the class, so that an unseen n-gram has the ratio 0.
-    toxic, clean = F.sum("toxic") + 2 * toxic_share, F.sum("clean") + 2 * (1 - toxic_share)
-    expected = toxic + clean
-    ratio = F.log(toxic / toxic_share) - F.log(clean / (1 - toxic_share))
-    evidence = toxic * F.log(toxic / (expected * toxic_share)) + clean * F.log(clean / (expected * (1 - toxic_share)))
+    shares = {"clean": texts[0] / sum(texts.values()), "toxic": texts[1] / sum(texts.values())}
+
+    def smoothed(label: str, extra_texts: float) -> Column:
+        return F.sum(label) / shares[label] + extra_texts
+
+    ratio = F.log(smoothed("toxic", settings.smoothing) / smoothed("clean", settings.smoothing))
+    # The log-likelihood ratio against an n-gram that is independent of the label.
+    overall = F.sum("toxic") + F.sum("clean") + 2
+    evidence = sum(share * smoothed(label, 2) * F.log(smoothed(label, 2) / overall) for label, share in shares.items())
     chosen = (
         examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
         .groupBy("bucket")
@@ -146,32 +153,31 @@ def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[
 
 
 def _collect_features(
-    examples: DataFrame, buckets: np.ndarray, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample as pairs of an example and a feature that it has, and the examples' labels."""
+    examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, settings: ToxicitySettings
+) -> pa.Table:
+    """The bounded sample in a fixed order: each example's label, its ``features`` and their ``values``."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _feature_numbers(buckets)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            rows, features = _features(block["text"], numbers, settings)
+            rows, features, values = _features(block["text"], numbers, ratios, settings)
             offsets = offsets_of(np.bincount(rows, minlength=len(block)))
-            lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
-            yield block.drop_columns("text").append_column("features", lists)
+            described = block.drop_columns("text")
+            for name, column in {"features": features.astype(np.int32), "values": values.astype(np.float32)}.items():
+                described = described.append_column(name, pa.ListArray.from_arrays(offsets, column))
+            yield described
 
-    described = examples.select(F.xxhash64("text").alias("digest"), "toxic", "text").mapInArrow(
-        describe, "digest bigint, toxic int, features array<int>"
-    )
-    sample = described.toArrow().sort_by("digest")
-    rows = owners_of(pc.list_value_length(sample["features"]).to_numpy())
-    return rows, pc.list_flatten(sample["features"]).to_numpy(), sample["toxic"].to_numpy()
+    schema = "digest bigint, toxic int, features array<int>, values array<float>"
+    sample = examples.select(F.xxhash64("text").alias("digest"), "toxic", "text").mapInArrow(describe, schema)
+    return sample.toArrow().sort_by("digest")
 
 
-def _fit_logistic(
-    rows: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float
-) -> tuple[np.ndarray, float]:
+def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and bias with a squared penalty, by Nesterov's accelerated gradient descent."""
+    rows = owners_of(pc.list_value_length(sample["features"]).to_numpy())
+    features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
     # One empty clean text is always among the examples, so the model leans to clean where it knows nothing.
-    labels = np.append(labels, 0)
+    labels = np.append(sample["toxic"].to_numpy(), 0)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = _sigmoid(np.bincount(rows, values * point[features], len(labels)) + point[-1]) - labels
@@ -206,19 +212,18 @@ def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _features(texts: pa.Array, numbers: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a feature that it has."""
+def _features(
+    texts: pa.Array, numbers: np.ndarray, ratios: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Triples of a text, a feature and its value. No text's values have a length above 1, however long it is."""
     found = []
     for rows, buckets in _ngrams(texts, settings):
         features = numbers.take(buckets)
         kept = np.flatnonzero(features >= 0)
         found.append((rows[kept], features[kept]))
-    return distinct_pairs(*map(np.concatenate, zip(*found)))
-
-
-def _scaled(rows: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The ratios of each text, scaled to a length of at most 1 so that long texts do not score higher."""
-    return ratios / np.sqrt(np.bincount(rows, ratios**2) + _LENGTH_FLOOR)[rows]
+    rows, features, counts = count_pairs(*map(np.concatenate, zip(*found)))
+    values = (1 + np.log(counts)) * ratios[features]
+    return rows, features, values / np.sqrt(np.bincount(rows, values**2) + _LENGTH_FLOOR)[rows]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
