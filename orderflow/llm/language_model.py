@@ -210,7 +210,7 @@ class _Automaton:
         ``memory`` tokens, so a lane that starts that much earlier reaches its own part in the right one.
         """
         lanes = math.ceil(len(tokens) / _LANE_TOKENS)
-        padded = np.pad(tokens, (self.memory, lanes * _LANE_TOKENS - len(tokens)), constant_values=_START)
+        padded = np.pad(tokens, (self.memory, lanes * _LANE_TOKENS - len(tokens)), constant_values=_END)
         states = np.full(lanes, _ROOT, np.int64)
         gathered = np.zeros((self.memory + _LANE_TOKENS, lanes))
         for step, weight in enumerate(gathered):
