@@ -41,9 +41,11 @@ def fit_quantiser(sample: np.ndarray, key_bits: int, threshold: float, recall: f
     """
     random = np.random.default_rng(seed)
     sample = unit_vectors(sample)
-    mean = sample.mean(axis=0)
-    left, right = (side - mean for side in _trial_pairs(sample, threshold, random))
-    rotations = _rotations(sample - mean, random)
+    # A rotation moves its own points away from the bit boundaries, so recall is tried on the other half.
+    fitted, held_out = sample[::2], sample[1::2] if len(sample) > 1 else sample
+    mean = fitted.mean(axis=0)
+    left, right = (side - mean for side in _trial_pairs(held_out, threshold, random))
+    rotations = _rotations(fitted - mean, random)
     projection, differs = np.zeros((len(mean), 0)), np.zeros((_TRIAL_PAIRS, 0), dtype=bool)
     for bits in range(key_bits, 0, -1):
         met = np.zeros(_TRIAL_PAIRS, dtype=bool)
