@@ -7,6 +7,7 @@ ratios, so the regression starts from what naive Bayes knows, and only has to co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from orderflow.llm.arrays import count_pairs, offsets_of, owners_of, text_blocks
 from orderflow.llm.words import text_or_empty
 from orderflow.operators.ranking import top_per_key
-from orderflow.workspace import cached, shuffle_partitions
+from orderflow.workspace import cached
 
 _BUCKET_BITS = 22
 _BLOCK_BYTES = 1 << 18
+_EXAMPLES_PER_TASK = 1_000
 _MAX_BROADCAST_IDS = 2_000_000
 # Added to a text's squared feature length, so that a few weak n-grams are not scaled up to look like strong ones.
 _LENGTH_FLOOR = 100.0
@@ -91,9 +93,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     examples = (
         texts.groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .repartition(shuffle_partitions(docs.sparkSession), "text")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .coalesce(math.ceil(2 * settings.examples_per_class / _EXAMPLES_PER_TASK))
     )
     with cached(examples):
         buckets, ratios = _log_count_ratios(examples, settings)
