@@ -10,11 +10,13 @@ import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 _UTC = {"timeZone": "UTC"}
-# Random, so that no payload can get past the strict reader by imitating the wrapper's end.
+# Random, so that no payload can get past a reader by imitating the wrapper's end.
 _END_KEY = f"end_{secrets.token_hex(8)}"
+# Spark also reads these strings as numbers. Only "Infinity", "-Infinity" and "NaN" are.
+_OTHER_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 # First letters of the variant types that parsed JSON can have, and their JSON names.
 _JSON_TYPES = {
@@ -35,17 +37,31 @@ def utf8_text(data: Column) -> Column:
 
 
 def parse_leniently(text: Column, schema: StructType) -> Column:
-    """A struct of ``value`` and ``is_whole``, which is true only for one complete JSON value.
+    """A parsed document for :func:`is_whole` and :func:`lenient_field`.
 
     Unknown keys are ignored, and a missing or mistyped field is null without spoiling others.
     """
-    wrapper = StructType().add("value", schema).add("is_whole", "boolean")
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}')), wrapper, _UTC)
+    return F.from_json(_wrapped(text), ArrayType(StructType([*schema]).add(_END_KEY, "boolean")), _UTC)
+
+
+def is_whole(document: Column) -> Column:
+    """Whether the text of a leniently parsed document was exactly one JSON value."""
+    return F.get(document, 1)[_END_KEY].isNotNull()
+
+
+def lenient_field(document: Column, text: Column, field: StructField) -> Column:
+    """A top-level field of the leniently parsed ``text``."""
+    value = F.get(document, 0)[field.name]
+    if not isinstance(field.dataType, DoubleType):
+        return value
+    # Infinite values are rare, so the text is seldom read a second time.
+    spelling = F.when(F.abs(value) == float("inf"), F.get_json_object(text, f"$['{field.name}']"))
+    return F.when(spelling.isin(*_OTHER_INFINITIES), F.lit(None)).otherwise(value)
 
 
 def parse_strictly(text: Column) -> Column:
     """A parsed document for :func:`is_json` and :func:`members`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]')))
+    return F.try_parse_json(_wrapped(text))
 
 
 def is_json(document: Column) -> Column:
@@ -69,10 +85,23 @@ def has_json_type(value: Column, name: str) -> Column:
     return _type_prefix(value).isin([prefix for prefix, json_name in _JSON_TYPES.items() if json_name == name])
 
 
+def is_whole_number(value: Column) -> Column:
+    """Whether a variant is a number without a fraction.
+
+    That is exact for up to 38 digits. A number with more, or with an exponent, was parsed as a double.
+    """
+    kind, number = F.schema_of_variant(value), F.try_variant_get(value, "$", "double")
+    return (kind == "BIGINT") | kind.like("DECIMAL(%,0)") | ((kind == "DOUBLE") & (number == F.rint(number)))
+
+
 def to_json_bytes(*fields: Column | str) -> Column:
     """A UTF-8 JSON object. Null fields are omitted; times are ISO 8601, cut to milliseconds."""
     return F.to_json(F.struct(*fields), {**_UTC, "ignoreNullFields": "true"}).cast("binary")
 
 
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+
+
 def _type_prefix(value: Column | str) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)

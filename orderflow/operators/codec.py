@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow import contracts
-from orderflow.functions.json_text import parse_leniently, to_json_bytes, utf8_text
+from orderflow.functions.json_text import is_whole, lenient_field, parse_leniently, to_json_bytes, utf8_text
 from orderflow.operators.projection import with_column_once
 
 POSITION = ("partition_id", "record_offset")
@@ -38,13 +38,13 @@ def try_decode(
     records: DataFrame, schema: StructType, id_field: str, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
     """One row for every record, with ``is_kept`` saying whether :func:`decode` keeps it."""
-    payload = parse_leniently(utf8_text(F.col("record_value")), schema)
-    value = F.col("_payload.value")
-    return with_column_once(records, "_payload", payload).select(
+    text, payload = utf8_text(F.col("record_value")), F.col("_payload")
+    fields = {field.name: lenient_field(payload, text, field) for field in schema}
+    return with_column_once(records, "_payload", parse_leniently(text, schema)).select(
         *keep,
-        *[value[field].alias(column) for field, column in zip(schema.names, column_names(schema))],
+        *[value.alias(column) for value, column in zip(fields.values(), column_names(schema))],
         F.col("record_time").alias("event_time"),
-        (F.isnotnull("_payload.is_whole") & value[id_field].isNotNull()).alias("is_kept"),
+        (is_whole(payload) & fields[id_field].isNotNull()).alias("is_kept"),
     )
 
 

@@ -87,7 +87,7 @@ def _check_field(member: Column, field: Field) -> _Check:
     """Limits are checked only on a field that is present and has the right type."""
     value = F.try_variant_get(member, "$", _VALUE_TYPES[field.json_type])
     if field.json_type == "integer":
-        has_type = json_text.has_json_type(member, "number") & (value == F.rint(value))
+        has_type = json_text.is_whole_number(member)
     else:
         has_type = json_text.has_json_type(member, field.json_type)
 

@@ -62,6 +62,18 @@ def test_lenient_reading(readings, case):
     assert readings.get(case) == READINGS[case][1]
 
 
+@pytest.mark.parametrize(
+    ("decode", "event", "money"), [(codec.decode_orders, order, "price"), (codec.decode_payments, payment, "amount")]
+)
+def test_no_payload_can_pass_for_whole_and_only_three_strings_are_numbers(spark, decode, event, money):
+    broken = [f'{event()},"x":1', f'{event()},"is_whole":true}} junk', f'7,"value":{event()}']
+    broken += [f"{event()},{event()}", f"{event()},{{}}] junk", f"{event()}]", f"7,{event()}", f"{event()},7"]
+    spelled = [event(**{money: text}) for text in ("+INF", "-INF", "+Infinity", "Infinity", "-Infinity", "NaN")]
+    spelled += [text.replace('"', "'") for text in spelled]
+    records = frame(spark, RECORD_SCHEMA, [record(value) for value in broken + spelled])
+    assert rows_of(decode(records), money) == [(None,), (None,), (None,), (INFINITY,), (-INFINITY,), ("NaN",)] * 2
+
+
 def test_a_payment_needs_its_own_id_but_no_order_id(spark):
     values = [payment(payment_id=None), payment(order_id=None, status="refunded")]
     records = frame(spark, RECORD_SCHEMA, [record(value, seconds=5, arrived=9) for value in values])

@@ -11,13 +11,24 @@ from tests.samples import NAN, frame, order, payment, rows_of
 VALID = []
 NOT_JSON = [("", "json")]
 
+
+def with_quantity(literal):
+    return order().replace('"quantity": 1', f'"quantity": {literal}')
+
+
 # Events made up for the test, most of them deliberately corrupted, and the rules that each breaks.
 VERDICTS = {
     "sound order": ("order", order(), VALID),
     "at the limits": ("order", order(order_id="", user=" ", quantity=1, price=0), VALID),
     "whole quantity with a point": ("order", order(quantity=2.0), VALID),
     "huge quantity": ("order", order(quantity=10**45), VALID),
-    "quantity with an exponent": ("order", order().replace('"quantity": 1', '"quantity": 1e2'), VALID),
+    "quantity with an exponent": ("order", with_quantity("1e2"), VALID),
+    "whole quantity with many zeros": ("order", with_quantity("1200.000000000000000000"), VALID),
+    "quantity beyond 64 bits": ("order", order(quantity=10**25), VALID),
+    "zero with a point": ("order", with_quantity("0.00"), [("quantity", "minimum")]),
+    "tiny fraction": ("order", with_quantity("1.0000000000000000001"), [("quantity", "type")]),
+    "fraction of a large number": ("order", with_quantity("9007199254740992.5"), [("quantity", "type")]),
+    "fraction with an exponent": ("order", with_quantity("15e-1"), [("quantity", "type")]),
     "escaped key": ("order", order().replace("user", "\\u0075ser"), VALID),
     "null payload": ("order", None, NOT_JSON),
     "empty payload": ("order", "", NOT_JSON),
