@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(configuration)
 
@@ -20,16 +22,17 @@ class FileSystem:
         """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
         return self._fs.getUri().getScheme()
 
+    @property
+    def address(self) -> str:
+        """The same for all locations between which files can be renamed."""
+        return self._fs.getUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or under a folder, 0 if it is absent."""
-        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
-
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
@@ -38,8 +41,15 @@ class FileSystem:
         """The numbers N of the ``column=N`` folders directly inside ``folder``, ascending."""
         if not self.exists(folder):
             return []
+        # The listing crosses from the JVM as one string, not as several calls per folder.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)(?:,|}}$)", listing)))
+
+    def names(self, folder: str) -> list[str]:
+        """The files and folders directly inside a small folder, but for those that Spark takes as hidden."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def touch(self, path: str) -> None:
         """Create an empty file; fails if it exists."""

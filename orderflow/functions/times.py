@@ -50,7 +50,7 @@ def instant(moment: datetime | date | str) -> Column:
     return F.timestamp_micros(F.lit((moment - _EPOCH) // timedelta(microseconds=1)))
 
 
-def floor_to(number: Column, step: int, origin: int = 0) -> Column:
+def floor_to(number: Column, step: int, origin: Column | int = 0) -> Column:
     """The greatest ``origin + k * step`` that does not exceed an integer."""
     return number - F.pmod(number - origin, F.lit(step))
 

@@ -12,7 +12,7 @@ from orderflow.operators.ranking import latest_per_key
 from orderflow.operators.windows import TOTAL_KEY
 from orderflow.reports.history import current_totals
 from orderflow.sinks.batch_table import BatchTable
-from orderflow.sinks.history import REVISION_SCHEMA
+from orderflow.sinks.history import REVISION_SCHEMA, MetricsHistory
 from orderflow.sources.topics import RECORD_SCHEMA, TopicSettings
 from orderflow.streaming.metrics import HistorySettings, read_history
 from orderflow.streaming.runtime import WritesTables
@@ -28,6 +28,21 @@ class TopicCompactionSettings(TopicSettings, WritesTables):
     source_topic: str
 
 
+@dataclass(frozen=True, kw_only=True)
+class FoldSettings(WritesTables):
+    """Settings of a fold of the metrics history. The metrics job must not be folding it meanwhile.
+
+    fold_through: the number of the last write to fold; by default the newest.
+    """
+
+    fold_through: int | None = None
+
+
+def run_history_fold(spark: SparkSession, settings: FoldSettings) -> None:
+    """Gather the history's small writes by window date, keeping every revision, so that lookups stay cheap."""
+    MetricsHistory(spark, settings.output_dir).revisions.fold(settings.fold_through)
+
+
 def run_history_compaction(spark: SparkSession, settings: HistorySettings) -> DataFrame:
     """Store the current totals of the metrics job's history, by day, beside that history."""
     return compact_history(read_history(spark, settings), settings.output_dir)

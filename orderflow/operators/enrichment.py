@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow import contracts
 from orderflow.operators import codec
-from orderflow.operators.interval_join import interval_join
+from orderflow.operators.interval_join import grid_interval_join, interval_join
 from orderflow.operators.skew import KeyLoad, lookup, measure_load, spread
 
 # The timing of the join: how long after its order a payment counts, and the allowed lateness.
 DEFAULT_BOUND = "3 minutes"
 DEFAULT_LATENESS = "2 minutes"
+# Into how many pieces a stream cuts the orders, and the payments, of every id. Its state grows by this factor.
+DEFAULT_PIECES = 2
 
 ENRICHED_SCHEMA = (
     contracts.ORDER.reader_schema.add("payment_id", "string")
@@ -26,39 +27,30 @@ ENRICHED_SCHEMA = (
 ENRICHED_COLUMNS = codec.column_names(ENRICHED_SCHEMA)
 
 
-class JoinLoad(NamedTuple):
-    """The hot order ids of each input."""
-
-    orders: KeyLoad = KeyLoad()
-    payments: KeyLoad = KeyLoad()
-
-
-EVEN_LOAD = JoinLoad()
-
-
 def pair_with_payments(
     orders: DataFrame,
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
-    load: JoinLoad | None = None,
-    how: str = "inner",
+    pieces: int = DEFAULT_PIECES,
 ) -> DataFrame:
     """Each order beside each payment of the next ``bound``, with ``order_time`` and ``payment_time``.
 
-    Without ``load``, tables are measured and streams are taken to be even.
+    Tables are measured, and only their hot ids are cut up. A stream cannot know which ids will turn
+    hot, so it cuts all into ``pieces``.
     """
-    load = load or JoinLoad(_order_id_load(orders), _order_id_load(payments))
-    orders = orders.withColumnRenamed("event_time", "order_time")
-    payments = payments.withColumnRenamed("event_time", "payment_time")
+    if orders.isStreaming or payments.isStreaming:
+        return _pair_on_grid(orders, payments, bound, lateness, pieces, "inner").drop("payment_piece")
+    orders, payments = _with_own_times(orders, payments)
+    order_load, payment_load = _order_id_load(orders), _order_id_load(payments)
     keys = ["order_id"]
-    if load.orders.is_skewed:
-        orders, payments = spread(orders, payments, ["order_id"], load.orders, "order_piece")
+    if order_load.is_skewed:
+        orders, payments = spread(orders, payments, ["order_id"], order_load, "order_piece")
         keys.append("order_piece")
-    if load.payments.is_skewed:
-        payments, orders = spread(payments, orders, ["order_id"], load.payments, "payment_piece")
+    if payment_load.is_skewed:
+        payments, orders = spread(payments, orders, ["order_id"], payment_load, "payment_piece")
         keys.append("payment_piece")
-    return interval_join(orders, payments, keys, "order_time", "payment_time", bound, how, lateness)
+    return interval_join(orders, payments, keys, "order_time", "payment_time", bound)
 
 
 def enrich_orders(
@@ -66,39 +58,38 @@ def enrich_orders(
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
-    load: JoinLoad | None = None,
+    pieces: int = DEFAULT_PIECES,
 ) -> DataFrame:
     """One enriched row per order and timely payment, whatever its status or amount."""
-    pairs = pair_with_payments(orders, payments, bound, lateness, load)
+    pairs = pair_with_payments(orders, payments, bound, lateness, pieces)
     return pairs.withColumnRenamed("status", "payment_status").select(*ENRICHED_COLUMNS)
 
 
-def unpaid_orders(
+def unpaid_by_piece(
     orders: DataFrame,
     payments: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str | None = DEFAULT_LATENESS,
-    load: JoinLoad = EVEN_LOAD,
+    pieces: int = DEFAULT_PIECES,
 ) -> DataFrame:
-    """Orders that no payment follows in time. A stream emits each once its wait is over.
+    """Each order, once for every ``payment_piece`` in which no payment follows it in time.
 
-    Where ``load`` cuts an order's payments into pieces, each piece gives its own verdict. They all
-    come in the same batch, which :func:`unpaid_in_every_piece` reduces.
+    A stream emits these verdicts when the order's wait is over, all in one batch, which
+    :func:`unpaid_in_every_piece` reduces.
     """
-    pairs = pair_with_payments(orders, payments, bound, lateness, load, "left")
+    pairs = _pair_on_grid(orders, payments, bound, lateness, pieces, "left")
     unpaid = pairs.where(F.isnull("payment_time")).withColumnRenamed("order_time", "event_time")
-    return unpaid.select(*orders.columns, *(["payment_piece"] if load.payments.is_skewed else []))
+    return unpaid.select(*orders.columns, "payment_piece")
 
 
-def unpaid_in_every_piece(verdicts: DataFrame, load: JoinLoad) -> DataFrame:
-    """Each order of one batch of :func:`unpaid_orders` for which no piece held a payment."""
-    if not load.payments.is_skewed:
-        return verdicts
+def unpaid_in_every_piece(verdicts: DataFrame, pieces: int = DEFAULT_PIECES) -> DataFrame:
+    """Each order of one batch of :func:`unpaid_by_piece` for which no piece held a payment."""
+    # A payment's piece depends on that payment alone, so orders of one id and time get the same verdicts.
     moment = ["order_id", "event_time"]
     unanimous = (
         verdicts.groupBy(*moment)
-        .agg(F.count_distinct("payment_piece").alias("pieces"))
-        .where(F.col("pieces") == load.payments.pieces(["order_id"]))
+        .agg(F.size(F.collect_set("payment_piece")).alias("pieces"))
+        .where(F.col("pieces") == pieces)
     )
     orders = verdicts.where(F.col("payment_piece") == 0).drop("payment_piece")
     return lookup(orders, unanimous, moment).select(*orders.columns)
@@ -114,5 +105,17 @@ def decode_enriched(records: DataFrame, keep: Sequence[Column | str] = ()) -> Da
     return codec.decode(records, ENRICHED_SCHEMA, "order_id", keep).drop("event_time")
 
 
+def _with_own_times(orders: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return orders.withColumnRenamed("event_time", "order_time"), payments.withColumnRenamed("event_time", "payment_time")
+
+
+def _pair_on_grid(
+    orders: DataFrame, payments: DataFrame, bound: str, lateness: str | None, pieces: int, how: str
+) -> DataFrame:
+    sides = _with_own_times(orders, payments)
+    pairs = grid_interval_join(*sides, ["order_id"], "order_time", "payment_time", bound, pieces, how, lateness)
+    return pairs.withColumnRenamed("right_piece", "payment_piece")
+
+
 def _order_id_load(rows: DataFrame) -> KeyLoad:
-    return KeyLoad() if rows.isStreaming else measure_load(rows.where(F.isnotnull("order_id")), ["order_id"])
+    return measure_load(rows.where(F.isnotnull("order_id")), ["order_id"])

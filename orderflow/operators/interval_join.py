@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import SECOND, floor_to, interval, micros
@@ -12,6 +12,8 @@ from orderflow.operators.windows import watermarked
 
 # With slices this many bounds wide, one right row in eight is needed in two slices.
 _BOUNDS_PER_SLICE = 8
+# In a grid, the slices of each left piece start this many bounds after those of the piece before.
+_BOUNDS_PER_STAGGER = 4
 
 
 def interval_join(
@@ -31,31 +33,52 @@ def interval_join(
     Time is cut into slices that join as one more key. A busy key is thereby spread over tasks,
     and a row is compared only with its neighbours in time, not with the key's whole past.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"an interval join is 'inner' or 'left', not {how!r}")
-    if not keys:
-        raise ValueError("an interval join needs at least one key")
     width = max(micros(bound) * _BOUNDS_PER_SLICE, SECOND)
-    right_columns = [name for name in right.columns if name not in keys]
-
-    # The right keys pass through the generator. Otherwise the join's not-null filter would be
-    # pushed below the watermark, and rows without a key would no longer advance event time.
-    right_keys = [F.col(key).alias(f"_right_{key}") for key in keys]
     first = floor_to(F.unix_micros(right_time) - micros(bound), width)
     last = floor_to(F.unix_micros(right_time), width)
-    in_first, in_last = (F.struct(*right_keys, start.alias("_right_slice")) for start in (first, last))
-    slices = F.when(first == last, F.array(in_last)).otherwise(F.array(in_first, in_last))
-    sliced_right = watermarked(right, right_time, lateness).select(*right_columns, F.inline(slices))
-    sliced_left = watermarked(left, left_time, lateness).withColumn(
-        "_slice", floor_to(F.unix_micros(left_time), width)
-    )
+    in_first, in_last = (_right_copy(keys, start) for start in (first, last))
+    copies = F.when(first == last, F.array(in_last)).otherwise(F.array(in_first, in_last))
+    left_slice = floor_to(F.unix_micros(left_time), width)
+    left, right = watermarked(left, left_time, lateness), watermarked(right, right_time, lateness)
+    return _join_slices(left, left_slice, right, copies, keys, _follows(left_time, right_time, bound), how)
 
-    conditions = [
-        *(F.col(key) == F.col(f"_right_{key}") for key in keys),
-        F.col("_slice") == F.col("_right_slice"),
-        F.col(right_time).between(F.col(left_time), F.col(left_time) + interval(bound)),
-    ]
-    return sliced_left.join(sliced_right, conditions, how).select(*left.columns, *right_columns)
+
+def grid_interval_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_time: str,
+    right_time: str,
+    bound: str,
+    pieces: int,
+    how: str = "inner",
+    lateness: str | None = None,
+) -> DataFrame:
+    """Like :func:`interval_join`, with every key cut into ``pieces`` on both sides. It adds ``right_piece``.
+
+    This needs no look at the data, so it also spreads a key that turns hot while a stream runs. Rows
+    are dealt to pieces by their own columns, and each is held exactly ``pieces`` times: once for every
+    piece of the other side. A left join gives a left row's verdict for each right piece apart.
+
+    Every left piece cuts time into slices at moments of its own. A left row whose bound would cross
+    into the next slice moves to the next piece, so no right row is needed in two slices of one piece.
+    """
+    if pieces < 1:
+        raise ValueError("a grid needs at least one piece")
+    stagger = max(micros(bound) * _BOUNDS_PER_STAGGER, SECOND)
+
+    def slice_of(time: Column, piece: Column) -> Column:
+        return floor_to(time, stagger * pieces, piece.cast("bigint") * stagger) if pieces > 1 else F.lit(0)
+
+    start, dealt = F.unix_micros(left_time), F.pmod(F.xxhash64(*left.columns), F.lit(pieces))
+    fits = slice_of(start, dealt) == slice_of(start + micros(bound), dealt)
+    left_slice = slice_of(start, F.when(fits, dealt).otherwise(dealt + 1))
+    left = watermarked(left, left_time, lateness).withColumn("right_piece", F.explode(F.lit(list(range(pieces)))))
+    right_piece = F.pmod(F.xxhash64(*right.columns), F.lit(pieces)).cast("int")
+    right = watermarked(right, right_time, lateness).withColumn("right_piece", right_piece)
+    cell = [*keys, "right_piece"]
+    copies = F.array(*[_right_copy(cell, slice_of(F.unix_micros(right_time), F.lit(piece))) for piece in range(pieces)])
+    return _join_slices(left, left_slice, right, copies, cell, _follows(left_time, right_time, bound), how)
 
 
 def thin_repeats(rows: DataFrame, time: str, bound: str) -> DataFrame:
@@ -68,3 +91,36 @@ def thin_repeats(rows: DataFrame, time: str, bound: str) -> DataFrame:
     slot = floor_to(F.unix_micros(time), max(micros(bound), 1))
     ends = rows.groupBy(*others, slot).agg(F.array(F.min(time), F.max(time)).alias("_ends"))
     return ends.select(*others, F.explode(F.array_distinct("_ends")).alias(time))
+
+
+def _follows(left_time: str, right_time: str, bound: str) -> Column:
+    return F.col(right_time).between(F.col(left_time), F.col(left_time) + interval(bound))
+
+
+def _right_copy(keys: Sequence[str], time_slice: Column) -> Column:
+    # The right keys pass through the generator. Otherwise the join's not-null filter would be
+    # pushed below the watermark, and rows without a key would no longer advance event time.
+    return F.struct(*[F.col(key).alias(f"_right_{key}") for key in keys], time_slice.alias("_right_slice"))
+
+
+def _join_slices(
+    left: DataFrame,
+    left_slice: Column,
+    right: DataFrame,
+    right_copies: Column,
+    keys: Sequence[str],
+    is_in_time: Column,
+    how: str,
+) -> DataFrame:
+    if how not in ("inner", "left"):
+        raise ValueError(f"an interval join is 'inner' or 'left', not {how!r}")
+    if not keys:
+        raise ValueError("an interval join needs at least one key")
+    right_columns = [name for name in right.columns if name not in keys]
+    conditions = [
+        *(F.col(key) == F.col(f"_right_{key}") for key in keys),
+        F.col("_slice") == F.col("_right_slice"),
+        is_in_time,
+    ]
+    pairs = left.withColumn("_slice", left_slice).join(right.select(*right_columns, F.inline(right_copies)), conditions, how)
+    return pairs.select(*left.columns, *right_columns)

@@ -105,19 +105,18 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str], count: int | N
     """``rows`` cut into ``count`` ranges, numbered in ``_block`` along ``order``.
 
     Within a block, ``_position`` rises by one from row to row. By default Spark chooses the count
-    from the size of the rows, up to one block per shuffle partition.
+    from the size of the rows, up to one block per shuffle partition. Range boundaries are sampled,
+    so the result must be stored before it is read twice.
     """
-    # Range boundaries are sampled, so the layout is written down before it is read twice. The
-    # source partition breaks ties, which lets a run of exact copies be split as well.
+    # The source partition breaks ties, which lets a run of exact copies be split as well.
     ranges = [*order, "_source"] if count is None else [count, *order, "_source"]
-    laid_out = (
+    return (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*ranges)
         .sortWithinPartitions(*order)
         .select(*rows.columns)
         .withColumns({"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
-    return materialize(laid_out, "blocks")
 
 
 def scan_in_blocks(
@@ -128,7 +127,7 @@ def scan_in_blocks(
     block_count: int | None = None,
 ) -> DataFrame:
     """Like :func:`scan_groups`, but always split. Without keys the whole table is one group."""
-    blocks = sorted_blocks(rows, [*keys, *order], block_count)
+    blocks = materialize(sorted_blocks(rows, [*keys, *order], block_count), "blocks")
     block_keys = [*keys, "_block"]
     group = Window.partitionBy(*keys)
     carried = [scan.carried(F.col(name), group.orderBy("_block")).alias(name) for name, scan in scans.items()]

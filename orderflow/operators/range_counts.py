@@ -15,7 +15,7 @@ _JUST_BEFORE = -1
 
 
 def count_following(
-    anchors: DataFrame, events: DataFrame, key: str, time: str, bounds_seconds: Sequence[int]
+    anchors: DataFrame, events: DataFrame, key: str, time: str, bounds_seconds: Sequence[float]
 ) -> DataFrame:
     """For each anchor, ``counts``: per bound, the events of its key in ``[time, time + bound]``.
 
@@ -28,7 +28,7 @@ def count_following(
         return rows.select(key, F.unix_micros(time).alias("at"), F.lit(weight).alias("events"))
 
     timeline = points(anchors, 0).unionByName(points(events.where(F.isnotnull(key)), 1))
-    reaches = [seconds * SECOND for seconds in bounds_seconds]
+    reaches = [round(seconds * SECOND) for seconds in bounds_seconds]
     load = measure_load(timeline, [key])
     if load.is_skewed:
         is_hot = load.is_hot([key])

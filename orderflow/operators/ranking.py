@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators import ordered
+from orderflow.workspace import checkpointed
 
 
 def latest_per_key(
@@ -39,8 +40,8 @@ def top_per_key(
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in ``place``, without moving them into one task."""
-    blocks = ordered.sorted_blocks(rows, order)
+    """Number all rows from 1 in ``place`` and deliver them in that order, by one sort over many tasks."""
+    blocks = checkpointed(ordered.sorted_blocks(rows, order))
     last_place = F.sum(F.count("*")).over(Window.orderBy("_block"))
     # One row per shuffle partition at most, so this is safe to sort in one task and to broadcast.
     shifts = blocks.groupBy("_block").agg((last_place - F.max("_position")).alias("_shift"))

@@ -34,8 +34,6 @@ def order_enrichment_restart(spark: SparkSession, data_dir: str, stop_at: str =
     twice.
     """
     run = BoundedRun(spark, data_dir, "order_enrichment_restart")
-    # Hot ids are settled at the first start, so they are measured while all records are in view.
-    enrichment.join_load(spark, run.settings(EnrichmentSettings))
     replay = run.replay(F.when(F.col("arrived_at") < instant(stop_at), 1).otherwise(2), "order_topic", "payment_topic")
 
     # Spark starts to drop by a watermark only after a batch has run with it, hence the idle batch.

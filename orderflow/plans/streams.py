@@ -11,7 +11,6 @@ from orderflow.plans.bounded import HALF_HOUR, BoundedRun
 from orderflow.sources.replay import arrival_slot
 from orderflow.sources.tables import read_table, table_path
 from orderflow.streaming import archive, dashboards, hygiene, leaderboard, order_status, sessions
-from orderflow.streaming.enrichment import join_load
 from orderflow.streaming.health import HealthLog
 
 
@@ -77,15 +76,13 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Input, late drops, state, event time and duration per batch of the metrics and enrichment jobs.
+    """Input, late records, state, event time and duration per batch of the metrics and enrichment jobs.
 
     It shows whether they keep up, lose records or hoard state. Both are resumed for each half hour
     of arrivals.
     """
     run = BoundedRun(spark, data_dir, "health")
     health_dir = f"{run.folder}/health"
-    # Hot ids are settled at the first start, so they are measured while all records are in view.
-    join_load(spark, run.settings(system.StreamPairSettings).for_stream("enrichment"))
     for _ in run.replay(arrival_slot(HALF_HOUR), "order_topic", "payment_topic").deliveries():
         system.run_streams(spark, run.settings(system.StreamPairSettings, console_rows=0, health_dir=health_dir))
     batches = HealthLog(spark, health_dir).read()

@@ -13,7 +13,7 @@ from orderflow.functions import money
 from orderflow.functions.times import SECOND, micros, seconds_between, utc_date
 from orderflow.operators import ordered
 from orderflow.operators.components import connected_components
-from orderflow.operators.enrichment import DEFAULT_BOUND, EVEN_LOAD, pair_with_payments
+from orderflow.operators.enrichment import DEFAULT_BOUND, pair_with_payments
 from orderflow.operators.interval_join import thin_repeats
 from orderflow.operators.skew import lookup, measure_load
 from orderflow.workspace import materialize
@@ -85,13 +85,12 @@ def amount_mismatches(orders: DataFrame, payments: DataFrame, bound: str = DEFAU
 
     def amounts(rows: DataFrame, amount: Column, name: str, *ids: str) -> DataFrame:
         priced = rows.where(money.is_finite(amount)).select(*ids, money.to_cents(amount).alias(name), "event_time")
-        return thin_repeats(priced, "event_time", bound)
+        return materialize(thin_repeats(priced, "event_time", bound), name)
 
     due = amounts(orders, money.order_value(), "amount_due", "order_id")
     charged = amounts(payments, F.col("amount"), "amount_charged", "order_id", "payment_id")
-    # No copies are left after thinning, so adaptive execution sees any skew that remains.
     return (
-        pair_with_payments(due, charged, bound, load=EVEN_LOAD)
+        pair_with_payments(due, charged, bound)
         .where(F.col("amount_due") != F.col("amount_charged"))
         .select("order_id", "payment_id", "amount_due", "amount_charged")
         .distinct()

@@ -46,7 +46,7 @@ def by_revenue() -> list[Column]:
 
 def rank_by_revenue(standings: DataFrame) -> DataFrame:
     """All users, numbered in ``place`` and delivered in that order."""
-    return rank_all(standings, by_revenue()).orderBy("place")
+    return rank_all(standings, by_revenue())
 
 
 def leaderboards_by_day(history: DataFrame, places: int = 10) -> DataFrame:
@@ -78,6 +78,9 @@ def leaderboards_by_day(history: DataFrame, places: int = 10) -> DataFrame:
 def revisions_between(history: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
     """All revisions of the windows starting in ``[start, end)``; ``is_current`` marks the newest."""
     revisions = history.where((F.col("window_start") >= instant(start)) & (F.col("window_start") < instant(end)))
+    if "window_date" in history.columns:
+        last_moment = F.timestamp_micros(F.unix_micros(instant(end)) - 1)
+        revisions = revisions.where(F.col("window_date").between(utc_date(instant(start)), utc_date(last_moment)))
     newest = revisions.groupBy(*TOTAL_KEY).agg(F.max("id").alias("id"), F.lit(True).alias("is_current"))
     marked = revisions.join(newest, [*TOTAL_KEY, "id"], "left")
     return marked.select(*history.columns, F.isnotnull("is_current").alias("is_current"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from urllib.parse import quote
 
@@ -50,6 +50,10 @@ class BatchTable:
         self._files.make_folder(self.path)
         return self
 
+    def folder(self, number: int) -> str:
+        """Where the write of this number lies."""
+        return f"{self.path}/{self._number_column}={number}"
+
     def writes(self) -> list[int]:
         """The numbers of all finished writes, ascending."""
         return self._files.partition_numbers(self.path, self._number_column)
@@ -59,7 +63,7 @@ class BatchTable:
 
         The writer remembers it, so a long-running stream does not slow down as its table grows.
         """
-        if self._last_written is None or self._files.exists(self._folder(self._last_written + 1)):
+        if self._last_written is None or self._files.exists(self.folder(self._last_written + 1)):
             return max(self.writes(), default=0)
         return self._last_written
 
@@ -69,17 +73,16 @@ class BatchTable:
 
     def append(self, rows: DataFrame, token: str | None = None, number: int | None = None) -> int:
         """Add ``rows`` unless this token's write is already there; return the write's number."""
-        token = token or new_token()
-        number = number or write_number([self], token)
-        if not self._files.exists(self._folder(number)):
-            attempt = f"{self.path}/_attempt-{new_token()}"
+
+        def write(attempt: str) -> None:
             rows.select(*self._columns).write.partitionBy(*self._partition_by).parquet(attempt)
-            self._files.touch(_token_file(attempt, token))
-            self._files.move(attempt, self._folder(number))
-        if not self._has_token(number, token):
-            raise RuntimeError(f"another writer made write {number} of {self.path}")
-        self._last_written = number
-        return number
+
+        return self._commit(write, token, number)
+
+    def adopt(self, folder: str, token: str | None = None) -> int:
+        """Like :meth:`append` for a folder of Parquet files on the same file system, which is moved, not read."""
+        self.create()
+        return self._commit(lambda attempt: self._files.move(folder, attempt), token, None)
 
     def append_if_any(self, rows: DataFrame, token: str | None = None, number: int | None = None) -> None:
         """For side outputs of cached rows, which most batches leave empty and need no folder for."""
@@ -90,7 +93,7 @@ class BatchTable:
 
     def read(self, writes: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of the given writes, with the number of their write."""
-        folders = [self.path] if writes is None else [self._folder(number) for number in writes]
+        folders = [self.path] if writes is None else [self.folder(number) for number in writes]
         reader = self._spark.read.schema(f"{self._ddl}, {self._number_column} bigint")
         return reader.option("basePath", self.path).parquet(*folders)
 
@@ -99,15 +102,25 @@ class BatchTable:
         last = self.last_write()
         return self.read([last] if last else []).drop(self._number_column)
 
+    def _commit(self, fill: Callable[[str], None], token: str | None, number: int | None) -> int:
+        token = token or new_token()
+        number = number or write_number([self], token)
+        if not self._files.exists(self.folder(number)):
+            attempt = f"{self.path}/_attempt-{new_token()}"
+            fill(attempt)
+            self._files.touch(_token_file(attempt, token))
+            self._files.move(attempt, self.folder(number))
+            self._last_written = number
+        if not self._has_token(number, token):
+            raise RuntimeError(f"another writer made write {number} of {self.path}")
+        return number
+
     @cached_property
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._ddl)]
 
     def _has_token(self, number: int, token: str) -> bool:
-        return self._files.exists(_token_file(self._folder(number), token))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self._number_column}={number}"
+        return self._files.exists(_token_file(self.folder(number), token))
 
 
 def write_number(tables: Sequence[BatchTable], token: str) -> int:

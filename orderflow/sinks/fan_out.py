@@ -6,8 +6,10 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderflow.workspace import cached
@@ -52,12 +54,26 @@ def fan_out(stream: DataFrame, *sinks: Sink) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(deliver)
 
 
-def console(max_rows: int) -> Sink:
-    """Print each batch's size and first ``max_rows`` rows, with no cell truncated."""
+class Printed(NamedTuple):
+    """How many totals reached the console, and how many orders they stand for."""
 
-    def show(batch: Batch) -> None:
-        if max_rows:
-            print(f"Batch {batch.id}: {batch.size} changed rows")
-            batch.rows.show(max_rows, truncate=False)
+    rows: int
+    orders: int
 
-    return show
+
+def print_totals(batch: Batch, max_rows: int | None = None) -> Printed:
+    """Print a batch's totals, one line of JSON each, with no cell truncated.
+
+    All are printed unless ``max_rows`` limits them; 0 prints nothing. They are fetched one partition
+    at a time, so a large batch takes long but is never held whole.
+    """
+    if max_rows == 0:
+        return Printed(0, 0)
+    print(f"Batch {batch.id}: {batch.size} changed rows")
+    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    lines = batch.rows.select(as_json, "order_count")
+    rows = orders = 0
+    for line, order_count in (lines if max_rows is None else lines.limit(max_rows)).toLocalIterator():
+        print(line)
+        rows, orders = rows + 1, orders + order_count
+    return Printed(rows, orders)

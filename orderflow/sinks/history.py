@@ -9,12 +9,15 @@ from orderflow.functions.money import STORED_TYPE
 from orderflow.operators import constraints
 from orderflow.operators.windows import TOTAL_KEY, TOTAL_SCHEMA
 from orderflow.sinks.batch_table import BatchTable, new_token, write_number
+from orderflow.sinks.folded_table import FoldedTable
 
 REVISION_SCHEMA = (
     "window_start timestamp, window_end timestamp, user_name string, order_count bigint, "
     f"revenue {STORED_TYPE}, written_at timestamp"
 )
 QUARANTINE_SCHEMA = f"{TOTAL_SCHEMA}, reasons array<string>, written_at timestamp"
+# Twenty minutes of ten-second batches.
+DEFAULT_FOLD_EVERY = 120
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -32,10 +35,12 @@ class MetricsHistory:
 
     A window and user appear once per write that changed them, so sums over the log overcount.
     The write order serves as a revision's ``id``: the greatest id is the current total.
+    Every ``fold_every`` writes are folded by date, so a read never opens more write folders than that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.revisions = BatchTable(spark, f"{folder}/history", REVISION_SCHEMA, number_column="id")
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int | None = DEFAULT_FOLD_EVERY):
+        self._fold_every = fold_every
+        self.revisions = FoldedTable(spark, f"{folder}/history", f"{REVISION_SCHEMA}, own_id bigint", "id")
         self.quarantine = quarantine_table(spark, folder)
 
     def create(self) -> MetricsHistory:
@@ -52,19 +57,33 @@ class MetricsHistory:
         token = token or new_token()
         number = write_number([self.revisions, self.quarantine], token)
         accepted, refused = constraints.split(with_write_time(totals))
+        self.revisions.append(accepted.withColumn("own_id", F.lit(None)).sortWithinPartitions(*TOTAL_KEY), token, number)
         self.quarantine.append_if_any(refused, token, number)
-        self.revisions.append(accepted.sortWithinPartitions(*TOTAL_KEY), token, number)
+        if self._fold_every and number % self._fold_every == 0:
+            self.revisions.fold(number)
+
+    def load(self, revisions: DataFrame, number: int) -> None:
+        """Store revisions of another history, with their own ids and write times, as the write of this number.
+
+        Loading a number again adds nothing. Such ids need not be in step with the write numbers, so
+        a loaded history is for serving, not for a stream to continue.
+        """
+        if number > self.last_id() + 1:
+            raise ValueError(f"write {number} would leave a gap after write {self.last_id()}")
+        if number > self.revisions.folded_through():
+            self.revisions.append(revisions.withColumnRenamed("id", "own_id"), f"load-{number}", number)
 
     def last_id(self) -> int:
         """The id of the newest revisions, 0 if there are none."""
         return self.revisions.last_write()
 
     def read(self) -> DataFrame:
-        """The stored revisions, in the shape that the serving reports take."""
-        return self.revisions.read()
+        """The stored revisions, in the shape that the serving reports take, with ``window_date`` and ``is_folded``."""
+        return self.revisions.read_by_date().withColumn("id", F.coalesce("own_id", "id")).drop("own_id")
 
     def read_with_quarantine(self) -> DataFrame:
         """All revisions, stored or not (``is_stored``), with revenue as a double."""
-        stored = self.read().withColumns({"revenue": F.col("revenue").cast("double"), "is_stored": F.lit(True)})
+        stored = self.read().drop("window_date", "is_folded")
+        stored = stored.withColumns({"revenue": F.col("revenue").cast("double"), "is_stored": F.lit(True)})
         refused = self.quarantine.read().drop("reasons")
         return stored.unionByName(refused.withColumn("is_stored", F.lit(False)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions import money
 from orderflow.operators import enrichment
 from orderflow.operators.codec import POSITION
-from orderflow.operators.skew import KeyLoad, measure_load
 from orderflow.operators.windows import DEFAULT_WINDOW, window_aggregate
 from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.tables import POSITIONED_ORDER_SCHEMA
-from orderflow.sources.topics import Topic
+from orderflow.streaming.health import observe_copies
 from orderflow.streaming.runtime import (
     ReadsOrders,
     ReadsPayments,
     StreamSettings,
     WritesTables,
-    settled_at_first_start,
     start_stream,
     start_upserts,
 )
 
 ENRICHED_TOPIC = "orders-enriched"
 
-# Hot ids are looked for in this share of the retained records. The join itself takes them all.
-_SAMPLED_SHARE = 0.02
-
 
 @dataclass(frozen=True, kw_only=True)
 class JoinSettings(ReadsOrders, ReadsPayments):
@@ -40,17 +35,18 @@ class JoinSettings(ReadsOrders, ReadsPayments):
 
     join_bound: how long after its order a payment may be stamped.
     join_lateness: how far behind the slower topic a record may be and still be joined.
-    spread_hot_ids: whether the first start scans the retained records for ids that are too busy for one task.
+    join_pieces: into how many pieces each id's records are cut; state grows alike. Fixed at the first start.
     """
 
     join_bound: str = enrichment.DEFAULT_BOUND
     join_lateness: str = enrichment.DEFAULT_LATENESS
-    spread_hot_ids: bool = True
+    join_pieces: int = enrichment.DEFAULT_PIECES
 
     def sides(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Orders and payments with their offsets, by which even exact copies can be spread."""
         payments = self.payments(spark, "record_offset").withColumnRenamed("record_offset", "payment_offset")
-        return self.orders(spark, *POSITION), payments
+        orders = self.orders(spark, *POSITION)
+        return observe_copies(orders, self.join_pieces) if self.health_dir else orders, payments
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -86,32 +82,14 @@ class PaidRevenueSettings(StreamSettings, WritesTables):
     watermark_delay: str | None = "10 minutes"
 
 
-def join_load(spark: SparkSession, settings: JoinSettings) -> enrichment.JoinLoad:
-    """The order ids that the join spreads over many tasks.
-
-    They are measured on the retained records at the first start and then kept in the checkpoint,
-    because rows that wait in the state could not follow a change.
-    """
-
-    def measure(topic: str) -> dict:
-        if not settings.spread_hot_ids:
-            return asdict(KeyLoad())
-        return asdict(_sampled_load(settings.topic(spark, topic), settings.partitions(spark)))
-
-    sides = settled_at_first_start(
-        spark, settings, "join_load", lambda: [measure(settings.orders_topic), measure(settings.payments_topic)]
-    )
-    return enrichment.JoinLoad(*[KeyLoad(**side) for side in sides])
-
-
 def start_enrichment(spark: SparkSession, settings: EnrichmentSettings) -> StreamingQuery:
     """Publish each order with each of its timely payments, as JSON keyed by order id.
 
     A pair goes out as soon as both records are there. Records that can no longer match are
     forgotten: orders after the bound plus the lateness, payments after the lateness.
     """
-    load = join_load(spark, settings)
-    pairs = enrichment.enrich_orders(*settings.sides(spark), settings.join_bound, settings.join_lateness, load)
+    orders, payments = settings.sides(spark)
+    pairs = enrichment.enrich_orders(orders, payments, settings.join_bound, settings.join_lateness, settings.join_pieces)
     writer = settings.topic(spark, settings.output_topic).stream_writer(enrichment.encode_enriched(pairs))
     return start_stream(spark, writer, settings, "append")
 
@@ -124,10 +102,10 @@ def unpaid_orders_table(spark: SparkSession, output_dir: str) -> BatchTable:
 def start_unpaid_orders(spark: SparkSession, settings: UnpaidOrderSettings) -> StreamingQuery:
     """Report each order that got no payment within the bound, once both topics have passed it."""
     table = unpaid_orders_table(spark, settings.output_dir).create()
-    load = join_load(spark, settings)
-    verdicts = enrichment.unpaid_orders(*settings.sides(spark), settings.join_bound, settings.join_lateness, load)
+    pieces = settings.join_pieces
+    verdicts = enrichment.unpaid_by_piece(*settings.sides(spark), settings.join_bound, settings.join_lateness, pieces)
     writer = fan_out(
-        verdicts, lambda batch: table.append(enrichment.unpaid_in_every_piece(batch.rows, load), batch.token)
+        verdicts, lambda batch: table.append(enrichment.unpaid_in_every_piece(batch.rows, pieces), batch.token)
     )
     return start_stream(spark, writer, settings, "append")
 
@@ -149,9 +127,3 @@ def start_paid_revenue(spark: SparkSession, settings: PaidRevenueSettings) -> St
         time="order_time",
     )
     return start_upserts(totals, paid_revenue_table(spark, settings.output_dir), settings)
-
-
-def _sampled_load(topic: Topic, tasks: int) -> KeyLoad:
-    order_id = F.get_json_object(F.col("record_value").cast("string"), "$.order_id").alias("order_id")
-    sample = topic.read().sample(_SAMPLED_SHARE, seed=1).select(order_id).dropna()
-    return measure_load(sample, ["order_id"], _SAMPLED_SHARE, tasks)

@@ -3,26 +3,44 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from orderflow.files import FileSystem
+from orderflow.functions.times import SECOND, floor_to, micros
 
-HEALTH_SCHEMA = (
-    "stream_name string, batch_id bigint, started_at timestamp, input_rows bigint, "
-    "late_rows_dropped bigint, state_rows bigint, state_rows_evicted bigint, state_bytes bigint, "
-    "newest_event_time timestamp, watermark timestamp, duration_ms bigint"
+_STORED_SCHEMA = (
+    "stream_id string, stream_name string, batch_id bigint, started_at timestamp, input_rows bigint, "
+    "late_records bigint, state_inputs_dropped bigint, state_rows bigint, state_rows_evicted bigint, "
+    "state_bytes bigint, newest_event_time timestamp, watermark timestamp, duration_ms bigint, "
+    "ended_windows array<struct<end_micros: bigint, records: bigint>>"
 )
+# Records are counted exactly as long as a batch touches no more windows than this.
+_WINDOWS_COUNTED = 10_000
+
+
+def observe_windows(records: DataFrame, window: str) -> DataFrame:
+    """Have each batch report its records per window, from which the log tells how many were late."""
+    end = floor_to(F.unix_micros("event_time"), micros(window)) + micros(window)
+    counts = F.call_function("approx_top_k", end, F.lit(_WINDOWS_COUNTED), F.lit(_WINDOWS_COUNTED))
+    return records.observe("windows", F.to_json(counts).alias("counts"))
+
+
+def observe_copies(records: DataFrame, copies: int) -> DataFrame:
+    """Have each batch report how many rows of state stand for one record."""
+    return records.observe("copies", F.lit(copies).alias("per_record"))
 
 
 class HealthLog:
     """Spark's progress reports as JSON lines, written without running a Spark job.
 
-    ``await_streams`` keeps it up to date. Late rows are counted where they reach the state. For
-    an aggregate those are partial totals. For the join they are records, and one that is needed
-    in two time slices or in several pieces of a hot id counts once for each.
+    ``await_streams`` keeps it up to date. ``state_inputs_dropped`` is what Spark counts as late:
+    partial totals of an aggregate, or copies of a record in the join. ``late_records`` counts the
+    records themselves, for the metrics job and the joins; other streams leave it null.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,17 +65,31 @@ class HealthLog:
 
     def read(self) -> DataFrame:
         """One row per stream and batch."""
-        return self._spark.read.schema(HEALTH_SCHEMA).json(self._folder)
+        # Spark drops a batch's input by the watermark of the batch before.
+        before = F.lag("watermark").over(Window.partitionBy("stream_id").orderBy("batch_id"))
+        closed = F.filter("ended_windows", lambda window: window["end_micros"] <= F.unix_micros("closed_by"))
+        in_closed_windows = F.aggregate(closed["records"], F.lit(0).cast("bigint"), lambda total, more: total + more)
+        return (
+            self._spark.read.schema(_STORED_SCHEMA)
+            .json(self._folder)
+            .withColumn("closed_by", before)
+            .withColumn("late_records", F.coalesce("late_records", in_closed_windows))
+            .drop("stream_id", "ended_windows", "closed_by")
+        )
 
 
 def _figures(progress: StreamingQueryProgress) -> dict:
-    state = progress.stateOperators
+    state, observed = progress.stateOperators, progress.observedMetrics
+    dropped = sum(operator.numRowsDroppedByWatermark for operator in state)
     return {
+        "stream_id": str(progress.id),
         "stream_name": progress.name,
         "batch_id": progress.batchId,
         "started_at": progress.timestamp,
         "input_rows": progress.numInputRows,
-        "late_rows_dropped": sum(operator.numRowsDroppedByWatermark for operator in state),
+        "late_records": dropped // observed["copies"]["per_record"] if "copies" in observed else None,
+        "ended_windows": _ended_windows(progress) if "windows" in observed else None,
+        "state_inputs_dropped": dropped,
         "state_rows": sum(operator.numRowsTotal for operator in state),
         "state_rows_evicted": sum(operator.numRowsRemoved for operator in state),
         "state_bytes": sum(operator.memoryUsedBytes for operator in state),
@@ -65,3 +97,12 @@ def _figures(progress: StreamingQueryProgress) -> dict:
         "watermark": progress.eventTime.get("watermark"),
         "duration_ms": progress.durationMs["triggerExecution"],
     }
+
+
+def _ended_windows(progress: StreamingQueryProgress) -> list[dict]:
+    """The windows that got records in this batch although the watermark has reached their end."""
+    if "watermark" not in progress.eventTime:
+        return []
+    watermark = round(datetime.fromisoformat(progress.eventTime["watermark"]).timestamp() * SECOND)
+    counts = json.loads(progress.observedMetrics["windows"]["counts"])
+    return [{"end_micros": each["item"], "records": each["count"]} for each in counts if each["item"] <= watermark]

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import constraints, windows
 from orderflow.sinks.database import MetricsDatabase
-from orderflow.sinks.fan_out import Batch, Sink, console, fan_out
-from orderflow.sinks.history import MetricsHistory, quarantine_table, with_write_time
+from orderflow.sinks.fan_out import Batch, Sink, fan_out, print_totals
+from orderflow.sinks.history import DEFAULT_FOLD_EVERY, MetricsHistory, quarantine_table, with_write_time
+from orderflow.streaming.health import observe_windows
 from orderflow.streaming.runtime import ReadsOrders, WritesTables, start_stream
 
 
@@ -32,7 +33,7 @@ class HistorySettings(WritesTables):
 
     database_url: JDBC URL of a PostgreSQL or Derby database that holds the history instead of output_dir.
     database_table: the history table, created if absent.
-    database_view: the view of each user's latest totals, created with the table.
+    database_view: the view of each user's latest totals, created if absent.
     database_user: the account to connect as.
     database_password: its password; prefer the environment to the command line.
     database_user_column: the table's name for the buyer column.
@@ -61,11 +62,13 @@ class HistorySettings(WritesTables):
 class MetricsSettings(WindowSettings, HistorySettings):
     """Settings of the metrics job.
 
-    console_rows: how many of each batch's changed totals to print; 0 prints nothing.
+    console_rows: print at most this many of each batch's changed totals; by default all. Use 0 for large runs.
+    fold_every: after how many writes the history under output_dir is folded by date; "none" leaves that to a job.
     """
 
     stream_name: str = "order_metrics"
-    console_rows: int = 20
+    console_rows: int | None = None
+    fold_every: int | None = DEFAULT_FOLD_EVERY
 
 
 def start_metrics(spark: SparkSession, settings: MetricsSettings) -> StreamingQuery:
@@ -74,11 +77,13 @@ def start_metrics(spark: SparkSession, settings: MetricsSettings) -> StreamingQu
     One stream feeds both, so the topic is read and the state is kept once. Totals that the
     history cannot hold are quarantined under ``output_dir`` instead of failing the job.
     """
-    totals = windows.order_totals(
-        settings.orders(spark), settings.window_duration, lateness=settings.watermark_delay
-    )
+    orders = settings.orders(spark)
+    if settings.health_dir:
+        orders = observe_windows(orders, settings.window_duration)
+    totals = windows.order_totals(orders, settings.window_duration, lateness=settings.watermark_delay)
     store = _database_sink(spark, settings) if settings.database_url else _history_sink(spark, settings)
-    return start_stream(spark, fan_out(totals, console(settings.console_rows), store), settings, "update")
+    writer = fan_out(totals, lambda batch: print_totals(batch, settings.console_rows), store)
+    return start_stream(spark, writer, settings, "update")
 
 
 def read_history(spark: SparkSession, settings: HistorySettings) -> DataFrame:
@@ -88,7 +93,7 @@ def read_history(spark: SparkSession, settings: HistorySettings) -> DataFrame:
 
 
 def _history_sink(spark: SparkSession, settings: MetricsSettings) -> Sink:
-    history = MetricsHistory(spark, settings.output_dir).create()
+    history = MetricsHistory(spark, settings.output_dir, settings.fold_every).create()
     return lambda batch: history.append(batch.rows, batch.token)
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,7 +27,14 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 # These shape the keys of the state. Spark would accept a change to one and give wrong results.
-_FIXED_DURATIONS = ("window_duration", "window_slide", "session_gap", "join_bound")
+_FIXED_SETTINGS = {
+    "window_duration": micros,
+    "window_slide": micros,
+    "session_gap": micros,
+    "join_bound": micros,
+    "join_pieces": int,
+}
+_FIXED_SETTINGS_FILE = "fixed_settings.json"
 _POLL_SECONDS = 1
 _starting = threading.Lock()
 
@@ -43,7 +49,7 @@ class StreamSettings(TopicSettings):
     state_partitions: fixed at the first start; by default the session's shuffle partitions.
     state_on_heap: keep state in memory instead of RocksDB; faster, if it is known to fit. Fixed at the first start.
     idle_batches: whether to close windows and evict state even when no new record comes.
-    health_dir: folder in which each batch's input, late drops, state size and duration are recorded.
+    health_dir: folder in which each batch's input, late records, state size and duration are recorded.
     """
 
     stream_name: str
@@ -118,7 +124,7 @@ def start_stream(
     conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a named stream that resumes from its checkpoint. ``conf`` applies to it alone."""
-    _refuse_changed_durations(spark, settings)
+    _refuse_changed_settings(spark, settings)
     if settings.trigger_interval == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
@@ -161,20 +167,21 @@ def await_streams(*queries: StreamingQuery, health: HealthLog | None = None) ->
             query.stop()
 
 
-def settled_at_first_start(spark: SparkSession, settings: StreamSettings, name: str, settle: Callable[[], Any]) -> Any:
-    """The JSON value that ``settle`` gave when the stream first started, kept in its checkpoint."""
-    path = f"{settings.checkpoint(spark)}/{name}.json"
-    files = FileSystem(spark, path)
-    if not files.exists(path):
-        files.write_text(path, json.dumps(settle()))
-    return json.loads(files.read_text(path))
+def fixed_settings(spark: SparkSession, checkpoint: str) -> dict[str, str | int]:
+    """The settings that shaped the state in a checkpoint, as they were at the stream's first start."""
+    return json.loads(FileSystem(spark, checkpoint).read_text(f"{checkpoint}/{_FIXED_SETTINGS_FILE}"))
 
 
-def _refuse_changed_durations(spark: SparkSession, settings: StreamSettings) -> None:
-    durations = {name: getattr(settings, name) for name in _FIXED_DURATIONS if hasattr(settings, name)}
-    lengths = {name: micros(duration) for name, duration in durations.items()}
-    for name, first in settled_at_first_start(spark, settings, "durations", lambda: durations).items():
-        if name in lengths and lengths[name] != micros(first):
+def _refuse_changed_settings(spark: SparkSession, settings: StreamSettings) -> None:
+    """The first start notes the fixed settings in the checkpoint, and later ones must agree with them."""
+    fixed = {name: getattr(settings, name) for name in _FIXED_SETTINGS if hasattr(settings, name)}
+    meanings = {name: _FIXED_SETTINGS[name](value) for name, value in fixed.items()}
+    path = f"{settings.checkpoint(spark)}/{_FIXED_SETTINGS_FILE}"
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        files.write_text(path, json.dumps(fixed))
+    for name, first in fixed_settings(spark, settings.checkpoint(spark)).items():
+        if name in meanings and meanings[name] != _FIXED_SETTINGS[name](first):
             raise ValueError(f"{name} was {first!r} when this checkpoint was made; to change it, start a new one")
 
 

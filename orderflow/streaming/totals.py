@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from orderflow.operators.windows import (
     window_aggregate,
 )
 from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
-from orderflow.sinks.fan_out import Batch, console, fan_out
+from orderflow.sinks.fan_out import Batch, fan_out, print_totals
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.streaming.metrics import WindowSettings
 from orderflow.streaming.runtime import start_appends, start_stream, start_upserts
@@ -42,11 +42,11 @@ class CurrentTotalsSettings(WindowSettings):
 class AuditedTotalsSettings(CurrentTotalsSettings):
     """Settings of the audited fan-out.
 
-    console_rows: how many of each batch's changed totals to print.
+    console_rows: print at most this many of each batch's changed totals; by default all.
     """
 
     stream_name: str = "audited_totals"
-    console_rows: int = 20
+    console_rows: int | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -120,14 +120,13 @@ def start_sliding_totals(spark: SparkSession, settings: SlidingTotalsSettings) -
 def start_audited_totals(spark: SparkSession, settings: AuditedTotalsSettings) -> StreamingQuery:
     """Send all changed totals to the console and a log, and keep account of what each sink got.
 
-    The console keeps nothing, so a receipt is stored for it. See :func:`sink_accounts`.
+    The console keeps nothing, so a receipt of what it printed is stored. See :func:`sink_accounts`.
     """
     log, receipts = (table.create() for table in _audit_tables(spark, settings.output_dir))
-    show = console(settings.console_rows)
 
     def show_with_receipt(batch: Batch) -> None:
-        show(batch)
-        receipts.append(_account(batch.rows), batch.token)
+        printed = print_totals(batch, settings.console_rows)
+        receipts.append(batch.rows.agg(*_account(F.lit(printed.rows), F.lit(printed.orders))), batch.token)
 
     writer = fan_out(
         _stamped_totals(spark, settings), show_with_receipt, lambda batch: log.append(batch.rows, batch.token)
@@ -139,7 +138,8 @@ def sink_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Totals and orders per batch and sink, from the receipts and from the log as it was stored."""
     log, receipts = _audit_tables(spark, output_dir)
     shown = receipts.read().withColumn("sink_name", F.lit("console"))
-    stored = _account(log.read(), WRITE_ORDER).withColumn("sink_name", F.lit("history"))
+    stored = log.read().groupBy(WRITE_ORDER).agg(*_account(F.count("*"), F.sum("order_count")))
+    stored = stored.withColumn("sink_name", F.lit("history"))
     return shown.unionByName(stored).select("batch_start", "sink_name", "rows_written", "orders_covered")
 
 
@@ -150,12 +150,8 @@ def _audit_tables(spark: SparkSession, output_dir: str) -> tuple[BatchTable, Bat
     )
 
 
-def _account(totals: DataFrame, *keys: str) -> DataFrame:
-    return totals.groupBy(*keys).agg(
-        F.max("batch_start").alias("batch_start"),
-        F.count("*").alias("rows_written"),
-        F.sum("order_count").alias("orders_covered"),
-    )
+def _account(rows: Column, orders: Column) -> list[Column]:
+    return [F.max("batch_start").alias("batch_start"), rows.alias("rows_written"), orders.alias("orders_covered")]
 
 
 def _stamped_totals(spark: SparkSession, settings: CurrentTotalsSettings) -> DataFrame:

@@ -25,11 +25,6 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The size of the heap that all tasks of a local session share."""
-    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session shares out a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -56,14 +51,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may go without that setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -77,6 +65,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeps the partitions and their order, which a read of files does not."""
+    context = rows.sparkSession.sparkContext
+    folder = _shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost blocks are computed again."""
@@ -85,3 +82,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             yield rows.persist()
         finally:
             rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
+    return context.getCheckpointDir()

@@ -1,6 +1,7 @@
 """The streams that bring orders and payments together, batch by batch."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.operators.enrichment import decode_enriched
 from orderflow.streaming import enrichment, order_status
@@ -40,9 +41,9 @@ def test_the_slower_topic_decides_what_is_late_and_what_is_forgotten(spark, scen
         health.record(query)
 
     assert published(spark, scenario.settings(EnrichmentSettings)) == bag(("o1", "first"), ("o1", "in time"))
-    figures = rows_of(health.read().orderBy("batch_id"), "state_rows", "late_rows_dropped", "watermark")
-    # A slice of the join starts at noon, so the late payment is dropped from that one and the one before.
-    assert figures[-1] == (1, 2, at(1_080))
+    last_batch = health.read().orderBy(F.desc("batch_id")).limit(1)
+    # The waiting order is held, and the late payment dropped, once for each of two pieces.
+    assert rows_of(last_batch, "state_rows", "state_inputs_dropped", "late_records", "watermark") == [(2, 2, 1, at(1_080))]
 
 
 def test_a_crash_publishes_no_pair_twice(spark, scenario):
@@ -55,20 +56,36 @@ def test_a_crash_publishes_no_pair_twice(spark, scenario):
     assert published(spark, settings) == bag(("o1", "p1"), ("o1", "p2"))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_hot_ids_stay_spread_in_the_same_way_after_a_restart(spark, scenario):
-    settings = scenario.settings(EnrichmentSettings)
-    scenario.send("orders", (order("stuck"), 0), *[(order("resent"), 0)] * 500)
-    scenario.send("payments", *[(payment("stuck", "again"), 1)] * 500)
+def test_ids_that_turn_hot_after_the_first_start_are_spread_and_paired_exactly(spark, scenario):
+    settings = scenario.settings(EnrichmentSettings, state_partitions=6, join_pieces=3)
     scenario.catch_up(start_enrichment, settings)
-    load = enrichment.join_load(spark, settings)
-    assert load.orders.is_skewed and load.payments.is_skewed
 
-    scenario.send("orders", (order("stuck"), 0.5), (order("new"), 0))
-    scenario.send("payments", (payment("resent", "once"), 2), *[(payment("new", "again"), 1)] * 2_000)
+    others = range(600)
+    scenario.send("orders", (order("stuck"), 60), *[(order("resent"), 60)] * 300, *[(order(f"o{n}"), 0) for n in others])
+    scenario.send("payments", *[(payment("stuck", "again"), 61)] * 300, *[(payment(f"x{n}"), 0) for n in others])
+    scenario.catch_up(start_enrichment, settings)
+    for side, hot_id in {"left": "resent", "right": "stuck"}.items():
+        state = spark.read.format("statestore").option("joinSide", side).load(settings.checkpoint_dir)
+        held = state.where(F.col("key.field0") == hot_id)
+        cells = bag_of(held, "key")
+        assert len(cells) == 9 and cells.total() == 900 and max(cells.values()) < 150
+        assert len(bag_of(held, "partition_id")) >= 3
+
+    scenario.send("orders", (order("stuck"), 60.5))
+    scenario.send("payments", (payment("resent", "once"), 62))
     scenario.catch_up(start_enrichment, settings)
-    assert enrichment.join_load(spark, settings) == load
-    assert published(spark, settings) == {("stuck", "again"): 1_000, ("resent", "once"): 500, ("new", "again"): 2_000}
+    assert published(spark, settings) == {("stuck", "again"): 600, ("resent", "once"): 300}
+    with pytest.raises(ValueError, match="join_pieces was 3"):
+        start_enrichment(spark, scenario.settings(EnrichmentSettings, join_pieces=2))
+
+
+@pytest.mark.parametrize("pieces", [1, 2, 4])
+def test_copies_of_a_paid_order_are_never_reported(spark, scenario, pieces):
+    scenario.send("orders", *[(order("paid"), 0)] * 20, *[(order("unpaid"), 0)] * 20, (order("later"), 900))
+    scenario.send("payments", (payment("paid"), 5), (payment("other"), 900))
+    settings = scenario.settings(enrichment.UnpaidOrderSettings, join_pieces=pieces)
+    scenario.catch_up(enrichment.start_unpaid_orders, settings)
+    assert bag_of(enrichment.unpaid_orders_table(spark, scenario.output_dir).read(), "order_id") == {("unpaid",): 20}
 
 
 @pytest.mark.usefixtures("as_if_large")

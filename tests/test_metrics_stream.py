@@ -57,6 +57,25 @@ def test_the_console_shows_whole_cells_and_empty_batches_are_skipped(spark, scen
     assert (history.revisions.writes(), history.quarantine.writes()) == ([1], [])
 
 
+@pytest.mark.parametrize(("console_rows", "printed"), [(None, 30), (7, 7), (0, 0)])
+def test_the_consoles_receipt_counts_the_lines_that_were_printed(spark, scenario, capsys, console_rows, printed):
+    scenario.send("orders", *[bought(f"user-{number}", 0, 1) for number in range(30)] * 2)
+    settings = scenario.settings(totals.AuditedTotalsSettings, console_rows=console_rows)
+    scenario.catch_up(totals.start_audited_totals, settings)
+    assert sum("user-" in line for line in capsys.readouterr().out.splitlines()) == printed
+    accounts = bag_of(totals.sink_accounts(spark, scenario.output_dir), "sink_name", "rows_written", "orders_covered")
+    assert accounts == bag(("console", printed, 2 * printed), ("history", 30, 60))
+
+
+def test_the_job_folds_its_history_and_a_retry_of_a_folded_batch_adds_nothing(spark, scenario):
+    settings = scenario.settings(MetricsSettings, fold_every=2)
+    for run in (scenario.catch_up, scenario.crash_after_catching_up, scenario.catch_up):
+        scenario.send("orders", bought("a", 0, 1))
+        run(start_metrics, settings)
+    history = bag_of(read_history(spark, settings), "id", "order_count", "is_folded")
+    assert history == bag((1, 1, True), (2, 2, True), (3, 3, False))
+
+
 def test_a_batch_that_is_retried_after_a_crash_counts_once(spark, scenario):
     settings = scenario.settings(MetricsSettings)
     scenario.send("orders", bought("a", 0, 1), bought(None, 0, 7))
@@ -119,11 +138,12 @@ def test_a_retry_repeats_revisions_in_a_database_but_changes_no_total(spark, sce
 
 def test_health_shows_late_drops_and_the_eviction_of_closed_windows(spark, scenario, tmp_path):
     settings = scenario.settings(MetricsSettings, health_dir=str(tmp_path / "health"))
-    for batch in ([bought("a", 0, 1), bought("b", 0, 1), bought("a", 600, 1)], [bought("c", 1, 1)]):
+    for batch in ([bought("a", 0, 1), bought("b", 0, 1), bought("a", 600, 1)], [bought("c", 1, 1)] * 3):
         scenario.send("orders", *batch)
         scenario.catch_up(start_metrics, settings)
     health = settings.health_log(spark).read().orderBy("batch_id")
-    assert rows_of(health, "input_rows", "state_rows", "late_rows_dropped") == [(3, 3, 0), (0, 1, 0), (1, 1, 1)]
+    figures = rows_of(health, "input_rows", "state_rows", "state_inputs_dropped", "late_records")
+    assert figures == [(3, 3, 0, 0), (0, 1, 0, 0), (3, 1, 1, 3)]
     assert rows_of(health, "watermark")[-1] == (at(570),)
 
 

@@ -7,9 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import ordered, ranking, skew
+from orderflow.operators import enrichment, ordered, ranking, skew
 from orderflow.operators.components import connected_components
-from orderflow.operators.interval_join import interval_join, thin_repeats
+from orderflow.operators.interval_join import grid_interval_join, interval_join, thin_repeats
 from orderflow.operators.range_counts import count_following
 from tests.samples import at, bag_of, frame, rows_of
 
@@ -55,6 +55,20 @@ def test_interval_join(spark, how):
     assert bag_of(joined, "left_id", "right_id") == expected
 
 
+@pytest.mark.parametrize("pieces", [1, 2, 3, 7])
+def test_a_grid_changes_neither_the_pairs_nor_who_is_unpaid(spark, pieces):
+    left, right = events(1), events(2, count=60)
+    lefts, rights = sides(spark, left, right)
+    joined = grid_interval_join(lefts, rights, ["key"], "left_time", "right_time", "10 seconds", pieces)
+    pairs = [(row[1], other[1]) for row in left for other in right if follows(row, other)]
+    assert bag_of(joined, "left_id", "right_id") == Counter(pairs)
+
+    orders, payments = (side.toDF("order_id", side.columns[1], "event_time") for side in (lefts.dropna(), rights))
+    verdicts = enrichment.unpaid_by_piece(orders, payments, "10 seconds", pieces=pieces)
+    unpaid = [(row[1],) for row in left if row[0] and not any(follows(row, other) for other in right)]
+    assert bag_of(enrichment.unpaid_in_every_piece(verdicts, pieces), "left_id") == Counter(unpaid)
+
+
 @pytest.mark.parametrize(("keys", "how"), [([], "inner"), (["key"], "full")])
 def test_interval_join_refuses_what_it_cannot_slice(spark, keys, how):
     with pytest.raises(ValueError, match="an interval join"):
