@@ -69,12 +69,16 @@ def heavy_users(orders: DataFrame, min_share: float = 0.005, max_error: float =
     threshold = min_share - max_error
     most_users = math.ceil(1 / (threshold - max_error))
     counters = max(most_users, math.ceil(_MISCOUNT_FACTOR / max_error))
-    top = F.expr(f"approx_top_k(user_name, {most_users}, {counters})")
-    # One task merges all sketches, so their number follows the cluster's size, not the table's.
+    sketch = F.expr(f"approx_top_k_accumulate(user_name, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_users})")
+    # Every scanning task makes a sketch. They are merged in groups first, so that the last task
+    # gets one per shuffle partition however large the table is.
     return (
         orders.where(F.isnotnull("user_name"))
-        .coalesce(shuffle_partitions(orders.sparkSession))
-        .agg(top.alias("top"), F.count("*").alias("total_orders"))
+        .groupBy(F.spark_partition_id() % shuffle_partitions(orders.sparkSession))
+        .agg(sketch.alias("sketch"), F.count("*").alias("orders"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("orders").alias("total_orders"))
         .select(F.inline("top"), "total_orders")
         .where(F.col("count") >= threshold * F.col("total_orders"))
         .select(F.col("item").alias("user_name"), F.col("count").alias("estimated_orders"), "total_orders")

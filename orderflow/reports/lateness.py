@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from orderflow.functions import money
 from orderflow.functions.times import SECOND, micros, slot_start
 from orderflow.operators.choices import compare_choices, sum_or_zero
-from orderflow.operators.enrichment import DEFAULT_BOUND, pair_with_payments
+from orderflow.operators.enrichment import DEFAULT_BOUND
+from orderflow.operators.range_counts import count_following
+from orderflow.operators.skew import lookup
 from orderflow.operators.windows import DEFAULT_LATENESS, DEFAULT_TRIGGER, DEFAULT_WINDOW, TOTAL_KEY
 from orderflow.sources.topics import combine
 from orderflow.workspace import materialize
@@ -72,10 +74,13 @@ def join_lateness_tradeoff(
     """The pairs that the enrichment job loses under each choice of its lateness.
 
     The slower topic sets the watermark. A pair is lost if either record arrives at or behind it.
+    Spark starts to drop by a watermark one batch later, so this is an upper bound on the job's losses.
+    The pairs that survive each choice are counted along each id's timeline, and never formed.
     """
 
     def outcome(delay: int) -> dict[str, Column]:
-        return {"total_pairs": F.count("*"), "lost_pairs": F.count_if(_is_lost(delay * SECOND))}
+        total, kept = (sum_or_zero(F.when(F.col("delay").eqNullSafe(each), F.col("pairs"))) for each in (None, delay))
+        return {"total_pairs": total, "lost_pairs": total - kept}
 
     columns = ("order_id", "event_time", slot_start("arrived_at", trigger).alias("batch_start"))
     events = materialize(combine({"orders": orders.select(*columns), "payments": payments.select(*columns)}), "events")
@@ -83,12 +88,16 @@ def join_lateness_tradeoff(
     by_orders, by_payments = _reached_before(F.when(is_order, time)), _reached_before(F.when(~is_order, time))
     slower = F.when(by_orders.isNotNull() & by_payments.isNotNull(), F.least(by_orders, by_payments))
     timed = _with_batch_figure(events, "progress", slower)
-    overdue = F.col("progress") - time
-    pairs = pair_with_payments(
-        timed.where(is_order).select("order_id", "event_time", overdue.alias("order_overdue")),
-        timed.where(~is_order).select("order_id", "event_time", overdue.alias("payment_overdue")),
-        bound,
-    ).withColumn("overdue", F.greatest("order_overdue", "payment_overdue"))
+    # Under a null delay nothing is lost.
+    surviving = (
+        timed.where(F.isnotnull("order_id"))
+        .withColumn("delay", F.explode(F.lit([None, *set(delays_seconds)]).cast("array<bigint>")))
+        .where(F.coalesce(F.col("progress") - time < F.col("delay") * SECOND, F.lit(True)))
+        .withColumn("trial", F.struct("order_id", "delay"))
+    )
+    sides = surviving.where(is_order), surviving.where(~is_order)
+    partners = count_following(*sides, "trial", "event_time", [micros(bound) / SECOND])
+    pairs = partners.select("trial.delay", (F.col("copies") * F.col("counts")[0]).alias("pairs"))
     return compare_choices(pairs, "delay_seconds", delays_seconds, outcome)
 
 
@@ -123,11 +132,11 @@ def _reached_before(time: Column) -> Column:
 def _with_batch_figure(rows: DataFrame, name: str, figure: Column) -> DataFrame:
     """Each row with an aggregate of its batch.
 
-    The figures are stored first. Spark then knows their size, and need not shuffle ``rows`` by
-    batch, of which the one in a rush may be huge.
+    The figures are stored first. Spark then knows whether they are few enough to broadcast. If not,
+    the huge batches of a rush are split.
     """
     figures = materialize(rows.groupBy("batch_start").agg(figure.alias(name)), "batch-figures")
-    return rows.join(figures, "batch_start")
+    return lookup(rows, figures, ["batch_start"])
 
 
 def _is_lost(delay_micros: int) -> Column:

@@ -50,6 +50,15 @@ def test_the_join_of_tables_salts_their_hot_ids(plan_of):
     assert re.search(r"hashpartitioning\(order_id#\d+, order_piece#\d+, payment_piece", plan_of("enrichment_backfill"))
 
 
+def test_heavy_users_are_sketched_by_every_scanning_task_and_merged_in_two_steps(plan_of):
+    plan = plan_of("approx_heavy_users")
+    assert "Coalesce" not in plan and len(re.findall(r"\(\d+\) Exchange", plan)) == 2
+
+
+def test_the_leaderboard_is_not_sorted_a_second_time(plan_of):
+    assert "rangepartitioning" not in plan_of("revenue_leaderboard")
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_start", plan_of("history_range_lookup"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of("metrics_reconciliation"))
