@@ -23,7 +23,7 @@ def frequent_item_sets(orders: DataFrame, min_baskets: int = 5, one_basket_in: i
     entries = orders.select("user_name", utc_date("event_time").alias("day"), "item").dropna()
     all_baskets = entries.select("user_name", "day").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets / one_basket_in))
-    common = entries.groupBy("item").count().where(F.col("count") >= needed)
+    common = entries.distinct().groupBy("item").count().where(F.col("count") >= needed)
     baskets = (
         # Once it is stored, Spark knows the size of this side before it plans the join.
         entries.join(materialize(common, "common-items"), "item", "left_semi")
@@ -56,7 +56,7 @@ def _mine(baskets: DataFrame, needed: int) -> DataFrame | None:
     tasks = shuffle_partitions(baskets.sparkSession)
     with cached(baskets):
         count = baskets.count()
-        if not count:
+        if count < needed:
             return None
         # FP-growth takes a share and rounds the count up, so half a basket less is exact.
         model = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=tasks).fit(baskets)

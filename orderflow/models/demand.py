@@ -18,6 +18,7 @@ from orderflow.workspace import materialize
 
 _WEEK = 7
 _HALF_LIFE_DAYS = 28
+_FITTING_PASSES = 20
 
 
 def forecast_week(orders: DataFrame, menu: DataFrame, first_day: date) -> DataFrame:
@@ -58,15 +59,21 @@ def forecast_week(orders: DataFrame, menu: DataFrame, first_day: date) -> DataFr
 def daily_totals_ahead(past_totals: Mapping[int, int]) -> list[float]:
     """All orders expected on days 0 to 6, from the totals of days -1, -2 and so on.
 
-    The totals of whole weeks are extended by a straight line that trusts recent weeks most, and
-    the result is shared out by weekday.
+    A day's total is its weekday's factor times its week's level, and the levels lie on a straight
+    line. Both are fitted in turn to all days, trusting recent ones most. Under three weeks show no
+    trend, and a weekday that has not been seen gets the average factor.
     """
-    weeks = max(1, -min(past_totals, default=0) // _WEEK)
-    totals = np.array([past_totals.get(day, 0) for day in range(-weeks * _WEEK, 0)], float).reshape(weeks, _WEEK)
+    days = np.arange(min(past_totals, default=0), 0)
+    totals = np.array([past_totals.get(day, 0) for day in days], float)
     if not totals.any():
         return [0.0] * _WEEK
-    ages = np.arange(-weeks, 0)
-    trust = 2 ** (ages * _WEEK / _HALF_LIFE_DAYS)
-    line = np.polyfit(ages, totals.sum(axis=1), deg=1 if weeks > 2 else 0, w=np.sqrt(trust))
-    by_weekday = trust @ totals
-    return (max(line[-1], 0.0) * by_weekday / by_weekday.sum()).tolist()
+    weeks, weekdays = np.divmod(days, _WEEK)
+    trust = 2 ** (days / _HALF_LIFE_DAYS)
+    terms = np.vander(weeks, 2 if len(days) >= 3 * _WEEK else 1)
+    levels = np.ones(len(days))
+    for _ in range(_FITTING_PASSES):
+        ordered, expected = (np.bincount(weekdays, trust * values, _WEEK) for values in (totals, levels))
+        factors = np.divide(ordered, expected, out=np.full(_WEEK, ordered.sum() / expected.sum()), where=expected > 0)
+        line = np.linalg.lstsq(terms.T * (trust * factors[weekdays]) @ terms, terms.T @ (trust * totals))[0]
+        levels = np.maximum(terms @ line, 0)
+    return (max(line[-1], 0.0) * factors).tolist()

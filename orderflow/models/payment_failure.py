@@ -23,8 +23,10 @@ from orderflow.reports.payments import STATUSES
 from orderflow.workspace import cached
 
 _HOURS = 24
-# Larger values are bulk orders or typing errors, and say no more about risk than this one.
-_MAX_VALUE = 200.0
+# Values above this quantile of the training orders are bulk orders or typing errors, and count as it does.
+_CAP_QUANTILE = 0.99
+# The cap is rounded up to one of this many steps per unit of log value.
+_CAP_STEPS = 10
 # The inverse of the variance of user effects, in log-odds.
 _USER_PRECISION = 3.0
 
@@ -32,7 +34,7 @@ _USER_PRECISION = 3.0
 def order_features(orders: DataFrame) -> DataFrame:
     """One row per order id. ``log_value`` is 0 where the order has no usable price."""
     value = money.finite(money.order_value())
-    log_value = F.when(value > 0, F.log1p(F.least(value, F.lit(_MAX_VALUE)))).otherwise(0.0)
+    log_value = F.when(value > 0, F.log1p(value)).otherwise(0.0)
     return (
         orders.groupBy("order_id")
         .agg(
@@ -54,7 +56,9 @@ def first_outcomes(payments: DataFrame) -> DataFrame:
 def train(orders: DataFrame, payments: DataFrame, model_dir: str) -> None:
     """Fit the model on the given rows and store it in a new folder."""
     with cached(order_features(orders).join(first_outcomes(payments), "order_id").drop("order_id")) as examples:
-        weights = _fit_weights(examples)
+        cap = _learn_cap(examples)
+        weights = _fit_weights(examples.withColumn("log_value", F.least("log_value", F.lit(cap))))
+        weights["max_log_value"] = cap
         risk = _sigmoid(_log_odds(weights))
         # One Newton step from zero, under a normal prior.
         effect = F.sum(F.col("did_fail").cast("int") - risk) / (F.sum(risk * (1 - risk)) + _USER_PRECISION)
@@ -84,6 +88,12 @@ def backtest(orders: DataFrame, payments: DataFrame, cutoff: datetime | str, mod
     return scored.select("order_id", "did_fail", "failure_probability")
 
 
+def _learn_cap(examples: DataFrame) -> float:
+    """A double's logarithm has only a few thousand steps, so the exact quantile takes little memory."""
+    steps = F.ceil(F.col("log_value") * _CAP_STEPS)
+    return math.ceil(examples.agg(F.percentile(steps, _CAP_QUANTILE)).first()[0] or 0) / _CAP_STEPS
+
+
 def _fit_weights(examples: DataFrame) -> dict:
     """Orders are first counted in a few thousand cells, so the optimiser never rereads them."""
     log_value = F.col("log_value")
@@ -107,7 +117,7 @@ def _fit_weights(examples: DataFrame) -> dict:
 
 
 def _log_odds(weights: dict) -> Column:
-    log_value = F.col("log_value")
+    log_value = F.least("log_value", F.lit(weights["max_log_value"]))
     by_value = F.when(log_value == 0, weights["unpriced"]).otherwise(log_value * weights["log_value"])
     return weights["intercept"] + by_value + F.lit(weights["hours"])[F.col("hour")]
 

@@ -7,34 +7,24 @@ everything spreads its vote thinly, so it cannot drown out real tastes.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.ranking import rank_all, top_per_key
 from orderflow.workspace import materialize
 
-# The most dish-to-dish weights that are held at once (32 MB). A menu of over 2,000 dishes is
-# scored in several blocks of candidates.
-_MAX_WEIGHTS = 4_000_000
-
-# The helpers below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Up to this many dish-to-dish weights, about 50 MB, are broadcast. More are joined by a shuffle.
+_MAX_BROADCAST_WEIGHTS = 1_000_000
 
 
-def recommend(orders: DataFrame, menu: DataFrame, places: int = 5, max_weights: int = _MAX_WEIGHTS) -> DataFrame:
+def recommend(
+    orders: DataFrame, menu: DataFrame, places: int = 5, max_broadcast_weights: int = _MAX_BROADCAST_WEIGHTS
+) -> DataFrame:
     """The best ``places`` untried menu dishes for each user who has ordered from the menu."""
     dishes = materialize(
         rank_all(menu.select("item"), ["item"]).select("item", (F.col("place") - 1).cast("int").alias("dish")),
         "dishes",
     )
-    menu_size = dishes.count()
     # A user's set is never larger than the menu.
     tastes = materialize(
         orders.where(F.isnotnull("user_name"))
@@ -43,68 +33,37 @@ def recommend(orders: DataFrame, menu: DataFrame, places: int = 5, max_weights:
         .agg(F.collect_set("dish").alias("tried")),
         "tastes",
     )
-    width = max(1, max_weights // max(menu_size, 1))
-    blocks = [slice(first, min(first + width, menu_size)) for first in range(0, max(menu_size, 1), width)]
-    best = [_best_untried(tastes, _walk_weights(tastes, menu_size, block), block, places) for block in blocks]
-    ranked = top_per_key(reduce(DataFrame.unionByName, best), ["user_name"], [F.desc("score"), "dish"], places)
+    weights = materialize(_walk_weights(tastes), "walk-weights")
+    if weights.count() <= max_broadcast_weights:
+        weights = F.broadcast(weights)
+    scores = _untried_scores(tastes, weights, dishes.count(), places)
+    ranked = top_per_key(scores, ["user_name"], [F.desc("score"), "dish"], places)
     return ranked.join(dishes, "dish").select("user_name", "place", "item")
 
 
-def _walk_weights(tastes: DataFrame, menu_size: int, block: slice) -> np.ndarray:
-    """Row i holds the chances of stepping from dish i to each candidate of ``block``."""
-    # The extra column counts each dish's buyers.
-    shape = (menu_size, block.stop - block.start + 1)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(shape)
-        for _, has_tried in _taste_matrices(batches, menu_size):
-            sums[:, :-1] += has_tried.T @ _votes(has_tried)[:, block]
-            sums[:, -1] += has_tried.sum(axis=0)
-        cells = np.flatnonzero(sums)
-        yield pd.DataFrame({"cell": cells, "weight": sums.ravel()[cells]})
-
-    cells = (
-        tastes.select("tried")
-        .mapInPandas(add_up, "cell bigint, weight double")
-        .groupBy("cell")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
+def _walk_weights(tastes: DataFrame) -> DataFrame:
+    """The chance of stepping from a ``source`` dish to a ``target``, for the pairs that share a buyer."""
+    sources = tastes.select(F.explode("tried").alias("source"), "tried")
+    votes = (
+        sources.select("source", F.explode("tried").alias("target"), (1 / F.size("tried")).alias("vote"))
+        .groupBy("source", "target")
+        .agg(F.sum("vote").alias("votes"))
     )
-    sums = np.zeros(shape)
-    sums.ravel()[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-    return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-
-
-def _best_untried(tastes: DataFrame, weights: np.ndarray, block: slice, places: int) -> DataFrame:
-    shared = tastes.sparkSession.sparkContext.broadcast(weights)
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for users, has_tried in _taste_matrices(batches, len(shared.value)):
-            # Rounding keeps ties, which go to the first dish, from depending on summation order.
-            scores = np.where(has_tried[:, block], -1, (_votes(has_tried) @ shared.value).round(12))
-            best = np.argsort(-scores, kind="stable")[:, :places]
-            yield pd.DataFrame(
-                {
-                    "user_name": users["user_name"].to_numpy().repeat(best.shape[1]),
-                    "dish": best.ravel() + block.start,
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-
-    return tastes.mapInPandas(choose, "user_name string, dish int, score double").where(F.col("score") >= 0)
-
-
-def _taste_matrices(batches: Iterator[pd.DataFrame], menu_size: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Some users at a time, with a matrix that holds 1 for each dish that each has tried."""
-    step = max(1, _MAX_WEIGHTS // max(menu_size, 1))
-    for batch in batches:
-        for first in range(0, len(batch), step):
-            users = batch.iloc[first : first + step]
-            has_tried = np.zeros((len(users), menu_size))
-            owners = np.arange(len(users)).repeat(users["tried"].map(len))
-            has_tried[owners, np.concatenate(users["tried"].to_list())] = 1
-            yield users, has_tried
-
-
-def _votes(has_tried: np.ndarray) -> np.ndarray:
-    return has_tried / has_tried.sum(axis=1, keepdims=True)
+    buyers = sources.groupBy("source").count()
+    return votes.join(buyers, "source").select("source", "target", (F.col("votes") / F.col("count")).alias("weight"))
+
+
+def _untried_scores(tastes: DataFrame, weights: DataFrame, menu_size: int, places: int) -> DataFrame:
+    """The ``score`` of each ``dish`` that a user's walks reach, and 0 for enough others to fill all places."""
+    first_dishes = F.sequence(F.lit(0), F.least(F.size("tried") + places, F.lit(menu_size)) - 1)
+    # Once users are partitioned, steps along broadcast weights are summed and ranked with no further shuffle.
+    steps = (
+        tastes.repartition("user_name")
+        .withColumn("start", F.explode(F.array_union("tried", first_dishes)))
+        .withColumn("source", F.when(F.array_contains("tried", F.col("start")), F.col("start")))
+        .join(weights, "source", "left")
+        .withColumn("dish", F.coalesce("target", "start"))
+        .where(~F.array_contains("tried", F.col("dish")))
+    )
+    # Rounding keeps ties, which go to the first dish, from depending on summation order.
+    return steps.groupBy("user_name", "dish").agg(F.round(F.coalesce(F.sum("weight"), F.lit(0.0)), 10).alias("score"))

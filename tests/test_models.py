@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.models import anomalies, demand, payment_failure, recommendations, segments
+from orderflow.models import anomalies, baskets, demand, payment_failure, recommendations, segments
+from orderflow.models.parameters import load_parameters
 from orderflow.plans import learning
 from orderflow.sources.tables import ORDER_SCHEMA, PAYMENT_SCHEMA, read_archives, read_table
 from tests.samples import NAN, at, bag_of, frame, rows_of
@@ -50,6 +51,16 @@ def test_item_sets_equal_those_of_a_level_by_level_search(spark, data_dir):
     assert {name: figures for name, *figures in rows_of(learning.frequent_item_sets(spark, data_dir))} == expected
 
 
+def test_repeated_orders_change_no_item_set(spark, awkward_dir):
+    assert baskets.frequent_item_sets(frame(spark, ORDER_SCHEMA, [("o", "ann", "tea", 1, 1.0, at(0))] * 5)).isEmpty()
+    orders = read_table(spark, awkward_dir, "order_archive")
+    once, twice = (
+        bag_of(baskets.frequent_item_sets(rows), "item_set", "basket_count", F.round("lift", 9))
+        for rows in (orders, orders.union(orders))
+    )
+    assert once and once == twice
+
+
 def test_segments_are_tight_and_users_lie_nearest_to_their_own(spark, sample_dir):
     users = learning.user_segments(spark, sample_dir).toPandas()
     points = np.log1p(users[list(segments.TRAITS)].to_numpy(float))
@@ -102,6 +113,15 @@ def test_every_later_order_is_scored_without_a_look_at_later_payments(spark, awk
     assert scored and all(0 < risk < 1 and risk == pytest.approx(blind[order_id]) for order_id, _, risk in scored)
 
 
+@pytest.mark.parametrize("usual_price", [10.0, 10_000.0])
+def test_the_cap_on_order_value_is_learned_and_stored(spark, tmp_path, usual_price):
+    prices = [usual_price] * 200 + [1e12]
+    orders = frame(spark, ORDER_SCHEMA, [(f"o{n}", "ann", "tea", 1, price, at(0)) for n, price in enumerate(prices)])
+    payments = frame(spark, PAYMENT_SCHEMA, [("p", f"o{n}", 1.0, "success", at(1)) for n in range(len(prices))])
+    payment_failure.train(orders, payments, str(tmp_path / "model"))
+    assert usual_price <= math.expm1(load_parameters(spark, str(tmp_path / "model"))["max_log_value"]) < 1.2 * usual_price
+
+
 def test_the_forecast_beats_last_weeks_figures(spark, sample_dir):
     ordered = Counter((item, time.date()) for _, item, time in purchases(spark, sample_dir))
     rows = rows_of(learning.item_demand_forecast(spark, sample_dir))
@@ -133,6 +153,14 @@ def test_a_trend_and_a_weekday_pattern_are_carried_forward():
     assert demand.daily_totals_ahead({}) == [0] * 7
 
 
+@pytest.mark.parametrize("days", [3, 10, 25])
+def test_the_oldest_day_counts_although_it_completes_no_week(days):
+    steady = dict.fromkeys(range(-days, 0), 10)
+    assert demand.daily_totals_ahead(steady) == pytest.approx([10] * 7)
+    changed = demand.daily_totals_ahead(steady | {-days: 20})
+    assert changed[-days % 7] > changed[(1 - days) % 7]
+
+
 def test_recommendations_beat_the_most_popular_dishes(spark, sample_dir):
     tried, later = tastes(spark, sample_dir)
     recommended = defaultdict(set)
@@ -147,7 +175,8 @@ def test_recommendations_beat_the_most_popular_dishes(spark, sample_dir):
     assert hits > popular_hits
 
 
-@pytest.mark.parametrize("max_weights", [1_000, 8], ids=["whole menu", "in blocks"])
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("max_weights", [1_000, 8], ids=["broadcast", "shuffled"])
 def test_recommendations_follow_the_random_walk(spark, awkward_dir, max_weights):
     tried, _ = tastes(spark, awkward_dir)
 
