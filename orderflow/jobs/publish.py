@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.contracts import ContractSettings
+from orderflow.files import FileSystem
 from orderflow.operators import validation
 from orderflow.operators.skew import lookup
-from orderflow.sinks.batch_table import BatchTable
+from orderflow.sinks.batch_table import BatchTable, new_token
 from orderflow.sources.tables import OUTBOX_SCHEMA
-from orderflow.sources.topics import TopicSettings
+from orderflow.sources.topics import FolderTopic, Topic, TopicSettings, with_record_defaults
 from orderflow.streaming.runtime import WritesTables
-from orderflow.workspace import cached
+from orderflow.workspace import cached, materialize, session_conf
 
+_REJECTED = "rejected"
 _VIOLATIONS = "violations array<struct<field_name: string, rule_name: string>>"
 _PRODUCER_SCHEMA = (
     "producer_id bigint, orders_published bigint, payments_published bigint, stopped_at_id bigint, "
@@ -38,6 +40,10 @@ class PublishSettings(TopicSettings, ContractSettings, WritesTables):
     payments_topic: str = "payments"
     run_id: str | None = None
 
+    def topics(self, spark: SparkSession) -> dict[str, Topic]:
+        """The topic for each kind of event."""
+        return {"order": self.topic(spark, self.orders_topic), "payment": self.topic(spark, self.payments_topic)}
+
 
 def rejected_events_table(spark: SparkSession, output_dir: str) -> BatchTable:
     """The invalid outbox rows, unchanged, with their most basic fault and all others."""
@@ -61,16 +67,25 @@ def check_events(outbox: DataFrame, contracts: ContractSettings) -> DataFrame:
 
 
 def route_events(checked: DataFrame, settings: PublishSettings, token: str | None) -> None:
-    """Publish the valid rows of a cached :func:`check_events` result and quarantine the others."""
+    """Publish the valid rows of a cached or stored :func:`check_events` result and quarantine the others."""
     rejected = rejected_events_table(checked.sparkSession, settings.output_dir)
     rejected.append_if_any(checked.where(F.isnotnull("reason")), token)
     _send(checked.where(F.isnull("reason")), settings, token)
 
 
 def publish_outbox(spark: SparkSession, settings: PublishSettings) -> None:
-    """Publish every valid event, keyed by its order id; quarantine the rest with a reason."""
-    with cached(_checked_outbox(spark, settings)) as checked:
-        route_events(checked, settings, settings.run_id)
+    """Publish every valid event, keyed by its order id; quarantine the rest with a reason.
+
+    The outbox is read and checked once. Where all three destinations are folders of one file system,
+    that pass also writes them. Otherwise they are served from a stored copy of the checked events.
+    """
+    checked, topics = _checked_outbox(spark, settings), settings.topics(spark)
+    home = FileSystem(spark, settings.output_dir).address
+    folders = [topic.table.path for topic in topics.values() if isinstance(topic, FolderTopic)]
+    if len(folders) == len(topics) and all(FileSystem(spark, folder).address == home for folder in folders):
+        _write_folders(checked, topics, settings)
+    else:
+        route_events(materialize(checked, "checked-outbox"), settings, settings.run_id)
 
 
 def publish_until_fault(spark: SparkSession, settings: PublishSettings) -> DataFrame:
@@ -104,13 +119,43 @@ def _checked_outbox(spark: SparkSession, settings: PublishSettings) -> DataFrame
     return check_events(spark.read.schema(OUTBOX_SCHEMA).parquet(settings.outbox_path), settings)
 
 
+def _write_folders(checked: DataFrame, topics: dict[str, FolderTopic], settings: PublishSettings) -> None:
+    """Write one folder per destination, and then move each into its table."""
+    spark = checked.sparkSession
+    destination = F.when(F.isnull("reason"), F.col("kind")).otherwise(_REJECTED)
+    is_rejected = F.col("destination") == _REJECTED
+    # Each row fills only the columns of its own table. Parquet stores next to nothing for the others.
+    routed = checked.withColumn("destination", destination).select(
+        "destination",
+        *[F.when(is_rejected, F.col(name)).alias(name) for name in checked.drop("order_id").columns],
+        *[F.when(~is_rejected, value).alias(name) for name, value in _record_columns().items()],
+    )
+    topic_name = F.coalesce(*[F.when(F.col("destination") == kind, topic.name) for kind, topic in topics.items()])
+    tables = {kind: topic.table for kind, topic in topics.items()}
+    tables[_REJECTED] = rejected_events_table(spark, settings.output_dir)
+    token = settings.run_id or new_token()
+    due = {name: table for name, table in tables.items() if not table.create().holds(token)}
+    records = with_record_defaults(routed, topic_name).where(F.col("destination").isin(list(due)))
+
+    attempt = f"{settings.output_dir}/_attempt-{new_token()}"
+    # With a writer open for each destination, tasks need not sort their rows first.
+    with session_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+        records.write.partitionBy("destination").parquet(attempt)
+    for folder in FileSystem(spark, attempt).names(attempt):
+        due[folder.removeprefix("destination=")].adopt(f"{attempt}/{folder}", token)
+
+
 def _send(events: DataFrame, settings: PublishSettings, token: str | None) -> None:
+    columns = [value.alias(name) for name, value in _record_columns().items()]
+    for kind, topic in settings.topics(events.sparkSession).items():
+        topic.publish(events.where(F.col("kind") == kind).select(*columns), token)
+
+
+def _record_columns() -> dict[str, Column]:
     """Payloads go out unchanged. In a folder topic, the outbox id becomes the record's offset."""
-    for kind, topic in (("order", settings.orders_topic), ("payment", settings.payments_topic)):
-        records = events.where(F.col("kind") == kind).select(
-            F.col("order_id").cast("binary").alias("record_key"),
-            F.col("payload").cast("binary").alias("record_value"),
-            F.col("outbox_id").alias("record_offset"),
-            F.col("created_at").alias("record_time"),
-        )
-        settings.topic(events.sparkSession, topic).publish(records, token)
+    return {
+        "record_key": F.col("order_id").cast("binary"),
+        "record_value": F.col("payload").cast("binary"),
+        "record_offset": F.col("outbox_id"),
+        "record_time": F.col("created_at"),
+    }

@@ -54,6 +54,7 @@ class FolderTopic:
         self._spark = spark
         self._path = path.rstrip("/")
         self._max_files = max_files_per_trigger
+        self.name = self._path.rpartition("/")[2]
         self.table = BatchTable(spark, self._path, RECORD_SCHEMA)
 
     def create(self) -> FolderTopic:
@@ -69,15 +70,7 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         """Record columns that the writer supplies are kept. A folder assigns no offsets."""
-        defaults = {
-            "topic": F.lit(self._path.rpartition("/")[2]),
-            "partition_id": F.lit(0),
-            "record_offset": F.lit(None),
-            "time_type": F.lit(_SET_BY_SENDER),
-            "arrived_at": F.current_timestamp(),
-        }
-        missing = {name: value for name, value in defaults.items() if name not in records.columns}
-        self.table.append(records.withColumns(missing), token)
+        self.table.append(with_record_defaults(records, F.lit(self.name)), token)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         self.create()
@@ -123,6 +116,18 @@ class KafkaTopic:
         return to_kafka(records).writeStream.format(self.FORMAT).options(**self.write_options)
 
 
+def with_record_defaults(records: DataFrame, topic: Column) -> DataFrame:
+    """Add those columns of a folder topic's records that the writer has not supplied."""
+    defaults = {
+        "topic": topic,
+        "partition_id": F.lit(0).cast("bigint"),
+        "record_offset": F.lit(None).cast("bigint"),
+        "time_type": F.lit(_SET_BY_SENDER),
+        "arrived_at": F.current_timestamp(),
+    }
+    return records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
+
+
 def from_kafka(messages: DataFrame, arrived_at: Column) -> DataFrame:
     """Records for rows of the Kafka source. Without a time header, the message's timestamp counts."""
     header = F.get(F.filter("headers", lambda entry: entry["key"] == TIME_HEADER), 0)

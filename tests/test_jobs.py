@@ -12,6 +12,7 @@ from orderflow.jobs import backfill, compaction, publish, serve, system
 from orderflow.operators.enrichment import decode_enriched
 from orderflow.reports import serving
 from orderflow.reports.history import current_totals
+from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.history import MetricsHistory
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.tables import ORDER_SCHEMA, OUTBOX_SCHEMA, SCHEMAS, read_table, table_path
@@ -58,6 +59,27 @@ def test_publishing_splits_the_outbox_and_a_repeated_run_adds_nothing(spark, sce
     assert rejected[:7] == (*OUTBOX[2], "minimum", (("quantity", "minimum"),))
 
 
+def test_publishing_to_folders_takes_one_pass_and_can_be_finished_after_a_crash(spark, scenario, outbox_path, monkeypatch):
+    adopted = []
+
+    def adopt_one(table, *arguments, adopt=BatchTable.adopt):
+        if adopted:
+            raise OSError("lost the disk")
+        adopted.append(adopt(table, *arguments))
+
+    settings = scenario.settings(publish.PublishSettings, outbox_path=outbox_path, run_id="nightly")
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("the outbox was cached"))
+    jobs_before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the disk"):
+        patch.setattr(BatchTable, "adopt", adopt_one)
+        publish.publish_outbox(spark, settings)
+    assert len(set(spark.sparkContext.statusTracker().getJobIdsForGroup()) - jobs_before) <= 1
+    publish.publish_outbox(spark, settings)
+    assert keys_in(spark, settings, settings.orders_topic) == [b"o1", b"o3", b"o4"]
+    assert keys_in(spark, settings, settings.payments_topic) == [b"o1"]
+    assert publish.rejected_events_table(spark, scenario.output_dir).read().count() == 1
+
+
 def test_publishing_takes_its_contracts_from_the_settings(spark, scenario, outbox_path, tmp_path):
     document = json.loads(resources.files(contracts).joinpath("order.schema.json").read_text())
     document["properties"]["quantity"]["minimum"] = 2
