@@ -91,13 +91,14 @@ def test_the_history_quarantines_what_it_cannot_hold(spark, tmp_path):
     assert all(written >= started for (written,) in rows_of(history.read_with_quarantine(), "written_at"))
 
 
-def test_a_crash_between_quarantine_and_history_is_made_good(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("failing", ["revisions", "quarantine"])
+def test_a_crash_between_quarantine_and_history_is_made_good(spark, tmp_path, monkeypatch, failing):
     def crash(*_):
         raise OSError("lost the disk")
 
     batch = totals(spark, (0, "ann", 1.0), (0, None, 2.0))
     interrupted = MetricsHistory(spark, str(tmp_path)).create()
-    monkeypatch.setattr(interrupted.revisions, "append", crash)
+    monkeypatch.setattr(getattr(interrupted, failing), "append", crash)
     with pytest.raises(OSError, match="lost the disk"):
         interrupted.append(batch, "batch")
     history = MetricsHistory(spark, str(tmp_path))
@@ -129,6 +130,22 @@ def test_the_database_view_shows_the_last_revision_of_the_newest_window(spark, d
     assert bag_of(view, "user", "window_start", "revenue") == bag(("ann", at(60), 3), ("bob", at(0), 40))
 
 
+def test_an_existing_table_is_given_what_it_lacks_and_keeps_its_rows(spark, database):
+    database.execute(database.definition()[0], f'CREATE INDEX own_{database.table} ON {database.table} ("user")')
+    database.append(totals(spark, (0, "ann", 1.0), (1, "ann ", 2.0), (1, "", 3.0), (1, " ", 4.0)))
+    before = bag_of(database.read())
+    for _ in range(2):
+        database.create()
+    assert database.indexed_columns() == {"id", "user", "window_start"}
+    latest = bag_of(database.read_latest(), "user_name", "revenue")
+    assert latest == bag(("ann", 1), ("ann ", 2), ("", 3), (" ", 4))
+
+    database.execute(f"DROP VIEW {database.view}", f'CREATE VIEW {database.view} AS SELECT "id" FROM {database.table}')
+    assert database.create().read_latest().columns == ["id"]
+    assert bag_of(database.create(replace_view=True).read_latest(), "user_name", "revenue") == latest
+    assert bag_of(database.read()) == before
+
+
 @pytest.mark.parametrize(
     ("user", "revenue", "complaint"),
     [("bob", None, "cannot accept a NULL"), ("bob", 1e8, "outside the range"), ("x" * 201, 1.0, "truncation")],
