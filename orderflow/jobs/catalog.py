@@ -5,7 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from orderflow.jobs import backfill, compaction, publish, serve, system
+from orderflow.jobs import (
+    backfill,
+    compaction,
+    database_setup,
+    publish,
+    redrive,
+    repair,
+    repartition,
+    serve,
+    state_export,
+    system,
+)
 from orderflow.streaming import (
     archive,
     dashboards,
@@ -43,6 +54,12 @@ JOBS = {
     "republish": Job(backfill.run_republication, backfill.RepublishSettings),
     "compact-history": Job(compaction.run_history_compaction, metrics.HistorySettings),
     "compact-topic": Job(compaction.run_topic_compaction, compaction.TopicCompactionSettings),
+    "fold-history": Job(compaction.run_history_fold, compaction.FoldSettings),
+    "set-up-database": Job(database_setup.set_up_database, metrics.HistorySettings),
+    "repair-enriched": Job(repair.repair_enriched_topic, repair.RepairSettings),
+    "repartition-topics": Job(repartition.repartition_topics, repartition.RepartitionSettings),
+    "redrive": Job(redrive.redrive_dead_letters, redrive.RedriveSettings),
+    "export-state": Job(state_export.export_state, state_export.StateExportSettings),
     "current-totals": Job(totals.start_current_totals, totals.CurrentTotalsSettings),
     "closed-windows": Job(totals.start_closed_windows, totals.ClosedWindowSettings),
     "sliding-totals": Job(totals.start_sliding_totals, totals.SlidingTotalsSettings),

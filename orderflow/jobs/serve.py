@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.jobs import backfill, compaction, publish
+from orderflow.jobs import backfill, compaction, publish, redrive, repartition, state_export
 from orderflow.reports import serving
 from orderflow.sinks.history import quarantine_table
 from orderflow.streaming import (
@@ -52,6 +52,9 @@ VIEWS: dict[str, Reader] = {
     "rejected_events": _table(publish.rejected_events_table),
     "producer_stops": _table(publish.producer_stops_table),
     "dead_letters": _table(hygiene.dead_letter_table),
+    "parked_letters": _report(redrive.parked_letters),
+    "position_map": _report(repartition.position_map),
+    "held_state": _report(state_export.held_state),
     "unique_orders": _table(hygiene.unique_orders_table),
     "flagged_orders": _table(hygiene.flagged_orders_table),
     "user_sessions": _report(sessions.read_sessions),
