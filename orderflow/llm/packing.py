@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from orderflow.llm.arrays import offsets_of
 from orderflow.llm.tokens import ID_BYTES, id_bytes, token_ids
 from orderflow.operators.ordered import running_sum, scan_in_blocks
-from orderflow.workspace import materialize, session_conf
+from orderflow.workspace import materialize, session_conf, shuffle_partitions
 
 _WEIGHT_STEPS = 10**9
-_CUT_SCHEMA = "row bigint, start bigint, length bigint, sequence_id bigint, offset bigint"
+_CUT_SCHEMA = "row bigint, copy bigint, start bigint, length bigint, sequence_id bigint, offset bigint"
 
 
 @dataclass(frozen=True)
@@ -74,14 +74,14 @@ def pack_documents(docs: DataFrame, settings: PackingSettings) -> DataFrame:
     """Cut the rows of ``docs`` (``doc_id``, ``source``, ``text``) into the pieces that make up the sequences.
 
     A document is its text's ids and then the end id, and each id lies in exactly one piece. Returns
-    per piece: ``doc_id``, ``source``, ``doc_tokens``, ``start`` (in the document), ``length``,
-    ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (little-endian unsigned 32-bit
-    integers). All sequences but the last are full. Within a source, documents are shuffled by the
-    seed; their order and partitioning in ``docs`` do not matter. Other columns are ignored.
+    per piece: ``doc_id``, ``source``, ``doc_tokens``, ``copy``, ``start`` (in the document),
+    ``length``, ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (little-endian unsigned
+    32-bit integers). All sequences but the last are full. Within a source, documents are shuffled by
+    the seed; their order and partitioning in ``docs`` do not matter. Other columns are ignored.
 
     A null or empty text is just the end id, and a long one runs over many sequences. Null is a source
-    like any other, and null ids are passed on. Repeated rows are each packed, at unrelated places.
-    No rows give no rows.
+    like any other, and null ids are passed on. Repeated rows are each packed, at unrelated places,
+    and ``copy`` numbers them from 1. No rows give no rows.
     """
     if min(settings.sequence_length, settings.max_queues, settings.sequences_per_task) < 1:
         raise ValueError("the sequence length, the queues and the sequences per task must be positive")
@@ -162,7 +162,7 @@ def _line_up(documents: DataFrame, seed: int) -> DataFrame:
     numbered = scan_in_blocks(documents, ["digest"], ["row"], {"copy": running_sum(F.lit(1))})
     order = [F.xxhash64("digest", "copy", F.lit(seed)), "digest", "copy"]
     lined_up = scan_in_blocks(numbered, ["queue"], order, {"end": running_sum(F.col("doc_tokens"))})
-    return lined_up.select("row", "queue", "doc_tokens", (F.col("end") - F.col("doc_tokens")).alias("position"))
+    return lined_up.withColumn("position", F.col("end") - F.col("doc_tokens")).drop("digest", "end")
 
 
 def _schedule(queued: DataFrame, sizes: list[int], weights: list[int], settings: PackingSettings) -> DataFrame:
@@ -189,7 +189,10 @@ def _schedule(queued: DataFrame, sizes: list[int], weights: list[int], settings:
 
     last_position = F.col("position") + F.col("doc_tokens") - 1
     reached = F.sequence(stretch_of("queue", "position"), stretch_of("queue", last_position))
-    return queued.withColumn("stretch", F.explode(reached)).groupBy("stretch").applyInArrow(fill, _CUT_SCHEMA)
+    # A stretch is few rows in and many out. Left to go by its input, Spark would merge too many into a task.
+    tasks = min(stretches, shuffle_partitions(queued.sparkSession))
+    dealt = queued.withColumn("stretch", F.explode(reached.cast("array<int>"))).repartitionById(tasks, "stretch")
+    return dealt.groupBy("stretch").applyInArrow(fill, _CUT_SCHEMA)
 
 
 def _cut(documents: pa.Table, served_before: np.ndarray, turns: np.ndarray, first_sequence: int) -> pa.Table:
@@ -209,6 +212,7 @@ def _cut(documents: pa.Table, served_before: np.ndarray, turns: np.ndarray, firs
     return pa.table(
         {
             "row": documents["row"].take(document),
+            "copy": documents["copy"].take(document),
             "start": starts - origins[document],
             "length": np.diff(bounds),
             "sequence_id": first_sequence + turn % len(turns),

@@ -143,7 +143,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, PackingSettings(tokenizer_path, END_ID, sequence_length=2048))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "copy")
 
 
 def _in_fold(fold: int, of: int) -> Column:
