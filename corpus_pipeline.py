@@ -7,12 +7,15 @@ the columns that they were given, whatever those are called, and an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import plans
 from orderflow.llm.jaccard_join import drop_near_duplicates
 from orderflow.llm.mixing import mix_documents
+from orderflow.llm.packing import assemble_sequences
 from orderflow.llm.secret_scan import redact_secrets
 from orderflow.llm.tables import read_table
 from orderflow.llm.toxicity import drop_toxic
@@ -54,9 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all rows, repeats included, into sequences of 2048 tokens that each hold the whole mix.
 
-    Returns one row per piece. A null or empty text is one end token, and a long one has many pieces.
+    Returns each piece with its ids. A null or empty text is one end token, and a long one has many pieces.
     """
-    return plans.packing_manifest(docs)
+    return plans.pack_with_checksums(docs)
 
 
 STAGES = [
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write its training sequences, one per row."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

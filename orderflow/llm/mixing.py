@@ -16,7 +16,6 @@ import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +49,8 @@ def plan_mixture(
     Rows equal in id, source and text are drawn as one, and so taken equally often. No rows give no rows.
     """
     sizes, draws = _draw(docs, weights, total_share, max_repeats, seed, piece_size)
-    return lookup(sizes, draws, ["unit"]).select(
-        "unit.doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
-    )
+    plan = lookup(sizes, draws, ["unit"]).withColumn("taken", F.col("size") * F.col("copies"))
+    return plan.select("unit.doc_id", "source", "size", "source_size", "target", "copies", "taken")
 
 
 def mix_documents(
@@ -117,7 +115,11 @@ def fly(chances: list[float], balances: Sequence[tuple[int, int]], draws: Sequen
 def _null_direction(*balances: tuple[int, int]) -> tuple[int, int, int]:
     """A change to three chances that alters neither sum: the cross product of the two constraints."""
     (rows_a, words_a), (rows_b, words_b), (rows_c, words_c) = balances
-    cross = (rows_b * words_c - rows_c * words_b, rows_c * words_a - rows_a * words_c, rows_a * words_b - rows_b * words_a)
+    cross = (
+        rows_b * words_c - rows_c * words_b,
+        rows_c * words_a - rows_a * words_c,
+        rows_a * words_b - rows_b * words_a,
+    )
     # For documents of one size, both constraints say the same.
     return cross if any(cross) else (rows_b, -rows_a, 0)
 
@@ -126,9 +128,9 @@ def _land(chances: list[float], balances: Sequence[tuple[int, int]], flying: lis
     """Round the last chances so as to miss the words least, and then the documents."""
 
     def misses(outcome: tuple[float, ...]) -> tuple[float, float]:
-        changes = [(end - chances[one], balances[one]) for one, end in zip(flying, outcome)]
-        rows, words = (abs(sum(change * balance[which] for change, balance in changes)) for which in range(_CONSTRAINTS))
-        return words, rows
+        changes = [(end - chances[one], *balances[one]) for one, end in zip(flying, outcome)]
+        extra_words = sum(change * words for change, _, words in changes)
+        return abs(extra_words), abs(sum(change * rows for change, rows, _ in changes))
 
     for one, end in zip(flying, min(itertools.product((0.0, 1.0), repeat=len(flying)), key=misses)):
         chances[one] = end

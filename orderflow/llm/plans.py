@@ -106,7 +106,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return pack_with_checksums(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +138,13 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return ranked.select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum of its ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of ``docs``, each with its ids and their CRC-32. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, PackingSettings(tokenizer_path, END_ID, sequence_length=2048))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "copy")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "copy", "ids"
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -46,7 +46,7 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlVocabulary:
-    """One ``strict`` term blocks a URL. So do ``min_soft_terms`` distinct ``soft`` ones that weigh ``min_soft_weight``."""
+    """One ``strict`` term blocks a URL, as do ``min_soft_terms`` distinct ``soft`` ones of ``min_soft_weight``."""
 
     strict: frozenset[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
