@@ -61,4 +61,5 @@ def _lacking(due: DataFrame, present: DataFrame) -> DataFrame:
     )
     chunks = balance.withColumn("first", F.explode(F.sequence(F.lit(1), "owed", F.lit(_COPIES_PER_CHUNK))))
     last = F.least(F.col("first") + _COPIES_PER_CHUNK - 1, "owed")
-    return chunks.repartition(*chunks.columns).withColumn("copy", F.explode(F.sequence("first", last))).select(*due.columns)
+    copies = chunks.repartition(*chunks.columns).withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.select(*due.columns)

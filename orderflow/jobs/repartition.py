@@ -63,12 +63,17 @@ def repartition_topics(spark: SparkSession, settings: RepartitionSettings) -> No
     old = {name: settings.topic(spark, topic).read() for name, topic in sources.items()}
     partitions = settings.new_partitions or max(1, 2 * combine(old).select("partition_id").distinct().count())
     records = combine({name: _with_new_key(rows, name) for name, rows in old.items()})
-    records = records.withColumn("new_partition", F.pmod(F.coalesce(F.crc32("new_key"), "partition_id"), F.lit(partitions)))
+    key_number = F.coalesce(F.crc32("new_key"), "partition_id")
+    records = records.withColumn("new_partition", F.pmod(key_number, F.lit(partitions)))
     placed = ordered.scan_in_blocks(
         records, ["topic", "new_partition"], ["arrived_at", *codec.POSITION], {"place": ordered.row_number()}
     ).withColumn("new_offset", F.col("place") - 1)
 
-    moved = {"record_key": F.col("new_key"), "partition_id": F.col("new_partition"), "record_offset": F.col("new_offset")}
+    moved = {
+        "record_key": F.col("new_key"),
+        "partition_id": F.col("new_partition"),
+        "record_offset": F.col("new_offset"),
+    }
     for name, topic in new_topics.items():
         topic.publish(placed.where(F.col("topic") == name).withColumns(moved), _TOKEN)
     positions.append(placed.withColumn("is_rekeyed", ~F.col("new_key").eqNullSafe(F.col("record_key"))), _TOKEN)

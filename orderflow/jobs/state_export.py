@@ -71,7 +71,8 @@ def _waiting(spark: SparkSession, checkpoint: str) -> Iterator[DataFrame]:
         copies = spark.read.format("statestore").option("joinSide", side).load(checkpoint)
         time = f"value.{kind}_time"
         # The order id is the first of the join's keys.
-        yield copies.where(_is_after(F.col(time) + interval(wait), mark)).select(_held(kind, "key.field0", time, mark)).distinct()
+        waiting = copies.where(_is_after(F.col(time) + interval(wait), mark))
+        yield waiting.select(*_held(kind, "key.field0", time, mark)).distinct()
 
 
 def _watermark(spark: SparkSession, checkpoint: str) -> Column | None:

@@ -106,7 +106,8 @@ def decode_enriched(records: DataFrame, keep: Sequence[Column | str] = ()) -> Da
 
 
 def _with_own_times(orders: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return orders.withColumnRenamed("event_time", "order_time"), payments.withColumnRenamed("event_time", "payment_time")
+    timed_orders = orders.withColumnRenamed("event_time", "order_time")
+    return timed_orders, payments.withColumnRenamed("event_time", "payment_time")
 
 
 def _pair_on_grid(

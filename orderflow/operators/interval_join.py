@@ -122,5 +122,6 @@ def _join_slices(
         F.col("_slice") == F.col("_right_slice"),
         is_in_time,
     ]
-    pairs = left.withColumn("_slice", left_slice).join(right.select(*right_columns, F.inline(right_copies)), conditions, how)
+    copies = right.select(*right_columns, F.inline(right_copies))
+    pairs = left.withColumn("_slice", left_slice).join(copies, conditions, how)
     return pairs.select(*left.columns, *right_columns)

@@ -52,9 +52,8 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
         records = settings.topic(spark, topic).read()
         return records.select(*POSITION, "record_time", F.lit("republished").alias("outcome"), key, value, money)
 
-    sent = combine(
-        {"orders": republished(settings.orders_topic, "price"), "payments": republished(settings.payments_topic, "amount")}
-    )
+    orders, payments = republished(settings.orders_topic, "price"), republished(settings.payments_topic, "amount")
+    sent = combine({"orders": orders, "payments": payments})
     parked = redrive.parked_letters(spark, run.folder).select("topic", *POSITION, "record_time")
     return parked.withColumn("outcome", F.lit("parked")).unionByName(sent, allowMissingColumns=True)
 

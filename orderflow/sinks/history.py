@@ -57,7 +57,8 @@ class MetricsHistory:
         token = token or new_token()
         number = write_number([self.revisions, self.quarantine], token)
         accepted, refused = constraints.split(with_write_time(totals))
-        self.revisions.append(accepted.withColumn("own_id", F.lit(None)).sortWithinPartitions(*TOTAL_KEY), token, number)
+        accepted = accepted.withColumn("own_id", F.lit(None)).sortWithinPartitions(*TOTAL_KEY)
+        self.revisions.append(accepted, token, number)
         self.quarantine.append_if_any(refused, token, number)
         if self._fold_every and number % self._fold_every == 0:
             self.revisions.fold(number)

@@ -89,7 +89,9 @@ def start_enrichment(spark: SparkSession, settings: EnrichmentSettings) -> Strea
     forgotten: orders after the bound plus the lateness, payments after the lateness.
     """
     orders, payments = settings.sides(spark)
-    pairs = enrichment.enrich_orders(orders, payments, settings.join_bound, settings.join_lateness, settings.join_pieces)
+    pairs = enrichment.enrich_orders(
+        orders, payments, settings.join_bound, settings.join_lateness, settings.join_pieces
+    )
     writer = settings.topic(spark, settings.output_topic).stream_writer(enrichment.encode_enriched(pairs))
     return start_stream(spark, writer, settings, "append")
 

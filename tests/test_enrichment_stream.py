@@ -43,7 +43,8 @@ def test_the_slower_topic_decides_what_is_late_and_what_is_forgotten(spark, scen
     assert published(spark, scenario.settings(EnrichmentSettings)) == bag(("o1", "first"), ("o1", "in time"))
     last_batch = health.read().orderBy(F.desc("batch_id")).limit(1)
     # The waiting order is held, and the late payment dropped, once for each of two pieces.
-    assert rows_of(last_batch, "state_rows", "state_inputs_dropped", "late_records", "watermark") == [(2, 2, 1, at(1_080))]
+    figures = rows_of(last_batch, "state_rows", "state_inputs_dropped", "late_records", "watermark")
+    assert figures == [(2, 2, 1, at(1_080))]
 
 
 def test_a_crash_publishes_no_pair_twice(spark, scenario):
@@ -61,7 +62,8 @@ def test_ids_that_turn_hot_after_the_first_start_are_spread_and_paired_exactly(s
     scenario.catch_up(start_enrichment, settings)
 
     others = range(600)
-    scenario.send("orders", (order("stuck"), 60), *[(order("resent"), 60)] * 300, *[(order(f"o{n}"), 0) for n in others])
+    scenario.send("orders", (order("stuck"), 60))
+    scenario.send("orders", *[(order("resent"), 60)] * 300, *[(order(f"o{n}"), 0) for n in others])
     scenario.send("payments", *[(payment("stuck", "again"), 61)] * 300, *[(payment(f"x{n}"), 0) for n in others])
     scenario.catch_up(start_enrichment, settings)
     for side, hot_id in {"left": "resent", "right": "stuck"}.items():

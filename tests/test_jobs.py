@@ -59,7 +59,7 @@ def test_publishing_splits_the_outbox_and_a_repeated_run_adds_nothing(spark, sce
     assert rejected[:7] == (*OUTBOX[2], "minimum", (("quantity", "minimum"),))
 
 
-def test_publishing_to_folders_takes_one_pass_and_can_be_finished_after_a_crash(spark, scenario, outbox_path, monkeypatch):
+def test_publishing_to_folders_takes_one_pass_and_survives_a_crash(spark, scenario, outbox_path, monkeypatch):
     adopted = []
 
     def adopt_one(table, *arguments, adopt=BatchTable.adopt):

@@ -119,7 +119,8 @@ def test_the_cap_on_order_value_is_learned_and_stored(spark, tmp_path, usual_pri
     orders = frame(spark, ORDER_SCHEMA, [(f"o{n}", "ann", "tea", 1, price, at(0)) for n, price in enumerate(prices)])
     payments = frame(spark, PAYMENT_SCHEMA, [("p", f"o{n}", 1.0, "success", at(1)) for n in range(len(prices))])
     payment_failure.train(orders, payments, str(tmp_path / "model"))
-    assert usual_price <= math.expm1(load_parameters(spark, str(tmp_path / "model"))["max_log_value"]) < 1.2 * usual_price
+    cap = math.expm1(load_parameters(spark, str(tmp_path / "model"))["max_log_value"])
+    assert usual_price <= cap < 1.2 * usual_price
 
 
 def test_the_forecast_beats_last_weeks_figures(spark, sample_dir):

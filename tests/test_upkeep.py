@@ -53,10 +53,12 @@ def test_a_repair_adds_just_the_missing_copies_and_a_second_one_nothing(spark, s
 @pytest.mark.usefixtures("as_if_large")
 def test_records_are_placed_by_their_order_id_and_numbered_by_arrival(spark, awkward_dir):
     expected, next_offsets = Counter(), Counter()
-    for (topic, records), decode in zip(read_topics(spark, awkward_dir).items(), (codec.decode_orders, codec.decode_payments)):
+    for topic, decode in {"orders": codec.decode_orders, "payments": codec.decode_payments}.items():
+        records = read_topics(spark, awkward_dir)[topic]
         decoded = rows_of(decode(records, codec.POSITION).dropna(subset="order_id"), *codec.POSITION, "order_id")
         order_ids = {(partition, offset): order_id.encode() for partition, offset, order_id in decoded}
-        for _, partition, offset, key, value in sorted(rows_of(records, "arrived_at", *codec.POSITION, "record_key", "record_value")):
+        arrivals = sorted(rows_of(records, "arrived_at", *codec.POSITION, "record_key", "record_value"))
+        for _, partition, offset, key, value in arrivals:
             new_key = order_ids.get((partition, offset), key)
             new = (partition if new_key is None else zlib.crc32(new_key)) % 6
             size = None if value is None else len(value)
@@ -124,7 +126,8 @@ def test_exported_state_is_what_the_jobs_then_resume_with(spark, scenario):
     scenario.send("orders", (order("forgotten"), 0), (order("waiting"), 400), (order("new", price=2.5), 1_000))
     scenario.send("payments", (payment("old"), 880), (payment("new"), 1_001))
     system.run_streams(spark, streams)
-    assert bag_of(state_export.export_state(spark, scenario.settings(state_export.StateExportSettings, **checkpoints))) == bag(
+    held = state_export.export_state(spark, scenario.settings(state_export.StateExportSettings, **checkpoints))
+    assert bag_of(held) == bag(
         ("total", "ann", at(960), at(970), 1, 2.5),
         ("order", "waiting", at(400), at(880), None, None),
         ("order", "new", at(1_000), at(880), None, None),
@@ -132,4 +135,5 @@ def test_exported_state_is_what_the_jobs_then_resume_with(spark, scenario):
     )
     scenario.send("payments", (payment("waiting"), 990))
     system.run_streams(spark, streams)
-    assert bag_of(decode_enriched(FolderTopic(spark, streams.output_topic).read()), "order_id") == bag(("new",), ("waiting",))
+    pairs = decode_enriched(FolderTopic(spark, streams.output_topic).read())
+    assert bag_of(pairs, "order_id") == bag(("new",), ("waiting",))
