@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import ROW_BYTES, compress, decompress, run_starts, text_blocks
 from orderflow.llm.words import Tape
-from orderflow.workspace import shuffle_partitions
+from orderflow.workspace import materialize, session_conf, shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
 
@@ -51,7 +51,7 @@ class BlockedCorpus:
         self._docs = docs.sortWithinPartitions(*docs.drop("text").columns, "text")
 
     def count(self, keys_of: KeysOf) -> DataFrame:
-        """The answers to all blocks. ``keys_of`` gives a block's keys, and how much it adds to each.
+        """The stored answers to all blocks. ``keys_of`` gives a block's keys, and how much it adds to each.
 
         Odd keys are marked: over all answers, ``marked_total`` sums to their total count, and
         ``marked_keys`` to the number of them whose count is not 0.
@@ -63,7 +63,9 @@ class BlockedCorpus:
                 yield _requests(name, *keys_of(rows, tape), shards)
 
         requests = self._docs.mapInArrow(ask, _REQUEST_SCHEMA).repartitionById(self._tasks, "shard")
-        return requests.groupBy("shard").applyInArrow(_answers, _ANSWER_SCHEMA)
+        # The requests are by far the largest shuffle. Once the answers are stored, Spark may free it.
+        with session_conf(requests.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            return materialize(requests.groupBy("shard").applyInArrow(_answers, _ANSWER_SCHEMA), "totals")
 
     def map(
         self, answers: DataFrame, function: Callable[[pa.RecordBatch, Tape, TotalsOf], pa.Table], schema: str

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from orderflow.llm.arrays import extend_hashes, offsets_of, places_in
 from orderflow.llm.counting import BLOCK_BYTES, BlockedCorpus, TotalsOf
 from orderflow.llm.words import Tape, text_or_empty
-from orderflow.workspace import cached, materialize
 
 _START, _END = 0, 1
 _ROOT = 0
@@ -77,28 +76,27 @@ def score_documents(
         trie = _Trie.build(rows, tape, order)
         return trie.keys, trie.counts
 
-    with cached(corpus.count(ngrams_of)) as answers:
-        train_tokens, kinds = (total or 0 for total in answers.agg(F.sum("marked_total"), F.sum("marked_keys")).first())
-
-        def score(rows: pa.RecordBatch, tape: Tape, totals_of: TotalsOf) -> pa.Table:
-            trie = _Trie.build(rows, tape, order)
-            counts = totals_of(trie.keys)
-            automaton = _Automaton.build(trie, counts, train_tokens + kinds + 1, smoothing)
-            starts = np.flatnonzero(trie.tokens == _START)
-            is_known = (counts[trie.levels[0]][trie.tokens] > 0) & (trie.tokens != _START)
-            return pa.table(
-                {
-                    "doc_id": rows["doc_id"],
-                    "trained": rows["trained"],
-                    "n_tokens": tape.lengths + 1,
-                    "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
-                    "unigram_score": np.add.reduceat(automaton.weights[trie.tokens], starts),
-                    "score": np.add.reduceat(automaton.traverse(trie.tokens), starts),
-                }
-            )
-
-        scores = materialize(corpus.map(answers, score, _SCORE_SCHEMA), "scores")
-    return scores.withColumns(
+    answers = corpus.count(ngrams_of)
+    train_tokens, kinds = (total or 0 for total in answers.agg(F.sum("marked_total"), F.sum("marked_keys")).first())
+
+    def score(rows: pa.RecordBatch, tape: Tape, totals_of: TotalsOf) -> pa.Table:
+        trie = _Trie.build(rows, tape, order)
+        counts = totals_of(trie.keys)
+        automaton = _Automaton.build(trie, counts, train_tokens + kinds + 1, smoothing)
+        starts = np.flatnonzero(trie.tokens == _START)
+        is_known = (counts[trie.levels[0]][trie.tokens] > 0) & (trie.tokens != _START)
+        return pa.table(
+            {
+                "doc_id": rows["doc_id"],
+                "trained": rows["trained"],
+                "n_tokens": tape.lengths + 1,
+                "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
+                "unigram_score": np.add.reduceat(automaton.weights[trie.tokens], starts),
+                "score": np.add.reduceat(automaton.traverse(trie.tokens), starts),
+            }
+        )
+
+    return corpus.map(answers, score, _SCORE_SCHEMA).withColumns(
         {
             "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),
             "train_tokens": F.lit(train_tokens).cast("bigint"),
