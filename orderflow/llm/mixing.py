@@ -13,9 +13,9 @@ together, so the whole source still lands only once.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from orderflow.workspace import materialize
 
 _CONSTRAINTS = 2
 _TOLERANCE = 1e-9
+# A unit of whose push the constraints leave less than this is not moved first, as rounding errors would grow.
+_LEAST_MOBILITY = 1e-4
 
 
 def plan_mixture(
@@ -89,62 +91,61 @@ def source_targets(sources: DataFrame, weights: DataFrame, total_share: float, m
         per_weight = raised
 
 
-def fly(chances: list[float], balances: Sequence[tuple[int, int]], draws: Sequence[float]) -> list[int]:
-    """Move ``chances`` to 0 or 1 in place, keeping both weighted sums; returns the at most two left between.
+def fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Move all ``chances`` but at most two to 0 or 1, keeping the expected ``rows`` and ``words``.
 
-    Each unit brings its two weights in ``balances``, and a uniform number in ``draws``. Every step
-    is a fair bet, so each unit ends at 1 with the chance that it started with.
+    Each step uses one of the uniform ``draws`` and decides a unit at least. It is a fair bet, so every
+    unit ends at 1 with the chance that it started with. Earlier units tend to be decided first.
     """
-    flying: list[int] = []
-    for unit, draw in enumerate(draws):
-        if 0 < chances[unit] < 1:
-            flying.append(unit)
+    chances = chances.copy()
+    for draw in draws:
+        flying = np.flatnonzero((chances > 0) & (chances < 1))
         if len(flying) <= _CONSTRAINTS:
-            continue
-        moves = [(one, pace) for one, pace in zip(flying, _null_direction(*(balances[one] for one in flying))) if pace]
-        forward = min(((pace > 0) - chances[one]) / pace for one, pace in moves)
-        backward = min((chances[one] - (pace < 0)) / pace for one, pace in moves)
-        step = forward if draw * (forward + backward) < backward else -backward
-        for one, pace in moves:
-            moved = chances[one] + step * pace
-            chances[one] = moved if _TOLERANCE < moved < 1 - _TOLERANCE else float(round(moved))
-        flying = [one for one in flying if 0 < chances[one] < 1]
-    return flying
-
-
-def _null_direction(*balances: tuple[int, int]) -> tuple[int, int, int]:
-    """A change to three chances that alters neither sum: the cross product of the two constraints."""
-    (rows_a, words_a), (rows_b, words_b), (rows_c, words_c) = balances
-    cross = (
-        rows_b * words_c - rows_c * words_b,
-        rows_c * words_a - rows_a * words_c,
-        rows_a * words_b - rows_b * words_a,
-    )
-    # For documents of one size, both constraints say the same.
-    return cross if any(cross) else (rows_b, -rows_a, 0)
+            break
+        chance = chances[flying]
+        direction = _null_direction(rows[flying], words[flying], freedom=chance * (1 - chance))
+        rising, falling = direction / (1 - chance), direction / chance
+        forward, backward = 1 / max(rising.max(), -falling.min()), 1 / max(falling.max(), -rising.min())
+        moved = chance + direction * (forward if draw * (forward + backward) < backward else -backward)
+        chances[flying] = np.where(np.abs(moved - 0.5) < 0.5 - _TOLERANCE, moved, moved > 0.5)
+    return chances
 
 
-def _land(chances: list[float], balances: Sequence[tuple[int, int]], flying: list[int]) -> None:
-    """Round the last chances so as to miss the words least, and then the documents."""
+def _null_direction(rows: np.ndarray, words: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """A push on the first unit that can move, projected onto the null space of both constraints.
 
-    def misses(outcome: tuple[float, ...]) -> tuple[float, float]:
-        changes = [(end - chances[one], *balances[one]) for one, end in zip(flying, outcome)]
-        extra_words = sum(change * words for change, _, words in changes)
-        return abs(extra_words), abs(sum(change * rows for change, rows, _ in changes))
+    All other units give way by their ``freedom``, so together they can make up even for a long document.
+    """
+    axes = [rows / np.sqrt(freedom @ rows**2)]
+    excess = words - axes[0] * (freedom @ (axes[0] * words))
+    # For documents of one size, both constraints say the same.
+    if np.abs(excess).max() > _TOLERANCE * words.max():
+        axes.append(excess / np.sqrt(freedom @ excess**2))
+    is_pinned = freedom * sum(axis**2 for axis in axes) > 1 - _LEAST_MOBILITY
+    lead = is_pinned.argmin()
+    direction = -freedom[lead] * sum(axis[lead] * axis for axis in axes)
+    direction[lead] += 1
+    return freedom * direction
 
-    for one, end in zip(flying, min(itertools.product((0.0, 1.0), repeat=len(flying)), key=misses)):
-        chances[one] = end
+
+def _land(chances: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Round the last chances so as to miss the words least, and then the documents."""
+    flying = np.flatnonzero((chances > 0) & (chances < 1))
+    outcomes = np.array(list(itertools.product((0.0, 1.0), repeat=len(flying))))
+    changes = outcomes - chances[flying]
+    landed = chances.copy()
+    landed[flying] = outcomes[np.lexsort((np.abs(changes @ rows[flying]), np.abs(changes @ words[flying])))[0]]
+    return landed
 
 
 def _fly_piece(piece: pa.Table) -> pa.Table:
     # Long documents go first, so that the landing is left with short ones.
     piece = piece.sort_by([("words", "descending"), ("draw", "ascending")])
-    chances = piece["chance"].to_pylist()
-    balances = list(zip(piece["rows"].to_pylist(), piece["words"].to_pylist()))
-    flying = fly(chances, balances, piece["draw"].to_pylist())
+    chances, rows, words, draws = (piece[name].to_numpy().astype(float) for name in ("chance", "rows", "words", "draw"))
+    chances = fly(chances, rows, words, draws)
     if piece["pieces"][0].as_py() == 1:
-        _land(chances, balances, flying)
-    return piece.drop_columns(["piece", "draw", "chance"]).append_column("chance", pa.array(chances, pa.float64()))
+        chances = _land(chances, rows, words)
+    return piece.drop_columns(["piece", "draw", "chance"]).append_column("chance", pa.array(chances))
 
 
 def _unit() -> Column:
