@@ -63,9 +63,10 @@ def with_lost_tasks(rows):
 
 def classes_of(ids, is_linked):
     """By brute force, each row's number of links and the smallest id that they lead to."""
-    partners = [[other for other in range(len(ids)) if other != row and is_linked(row, other)] for row in range(len(ids))]
+    rows = range(len(ids))
+    partners = [[other for other in rows if other != row and is_linked(row, other)] for row in rows]
     components = {}
-    for row in range(len(ids)):
+    for row in rows:
         if row not in components:
             reached, waiting = {row}, [row]
             while waiting:
@@ -73,4 +74,4 @@ def classes_of(ids, is_linked):
                 reached |= new
                 waiting += new
             components |= dict.fromkeys(reached, min(ids[member] for member in reached))
-    return [(len(partners[row]), components[row]) for row in range(len(ids))]
+    return [(len(partners[row]), components[row]) for row in rows]

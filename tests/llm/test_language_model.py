@@ -20,10 +20,11 @@ def plain_scores(rows, trains, order, smoothing=Smoothing()):
         tokens = (START, *words_of(text), END) if trains(doc_id) else ()
         counts.update(tokens[at : at + n] for n in range(1, order + 1) for at in range(len(tokens) - n + 1))
     singles = [count for gram, count in counts.items() if len(gram) == 1 and gram != (START,)]
+    total = sum(singles)
 
     def probability(gram):
         if len(gram) == 1:
-            return (counts[gram] + 1) / (sum(singles) + len(singles) + 1)
+            return (counts[gram] + 1) / (total + len(singles) + 1)
         seen = counts[gram[:-1]]
         reserve = smoothing.strength * seen**smoothing.growth if seen else 1
         return (counts[gram] + reserve * probability(gram[1:])) / (seen + reserve)
@@ -33,7 +34,7 @@ def plain_scores(rows, trains, order, smoothing=Smoothing()):
         grams = [tokens[max(0, end - order) : end] for end in range(2, len(tokens) + 1)]
         scores = (sum(math.log10(probability(gram[-n:])) for gram in grams) for n in (1, order))
         known = sum(counts[gram[-1:]] > 0 for gram in grams)
-        yield doc_id, trains(doc_id), len(grams), known, sum(singles), *scores
+        yield doc_id, trains(doc_id), len(grams), known, total, *scores
 
 
 def assert_same_scores(result, expected):

@@ -22,7 +22,8 @@ def rows():
     sources = ["busy"] * 600 + ["middling"] * 100 + ["scarce"] * 4 + [None] * 60 + ["unwanted"] * 20
     rows = [(number, "word " * int(draw.lognormvariate(3, 1)), source) for number, source in enumerate(sources)]
     rows += [(1_000 + number, text, "middling") for number, text in enumerate(ODD_TEXTS)]
-    odd = [(2_000, "word " * 20_000, "busy"), (2_001, None, "wordless"), (None, "no id", "busy"), (0, "same id", "busy")]
+    odd = [(2_000, "word " * 20_000, "busy"), (2_001, None, "wordless")]
+    odd += [(None, "no id", "busy"), (0, "same id", "busy")]
     return rows + odd + rows[:3]
 
 
@@ -32,7 +33,8 @@ def plan(spark, rows):
 
 
 def test_every_row_is_decided_and_every_source_meets_its_target(rows, plan):
-    assert bag_of(plan, "doc_id", "source", "size") == Counter((own, src, len(words_of(text))) for own, text, src in rows)
+    sizes = Counter((doc_id, source, len(words_of(text))) for doc_id, text, source in rows)
+    assert bag_of(plan, "doc_id", "source", "size") == sizes
     by_source = defaultdict(list)
     for row in plan.collect():
         by_source[row.source].append(row)
@@ -43,7 +45,8 @@ def test_every_row_is_decided_and_every_source_meets_its_target(rows, plan):
         assert all(abs(row.copies - rate) < 1 and row.taken == row.size * row.copies for row in own)
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 3
-    assert [{row.copies for row in by_source[source]} for source in ("scarce", "unwanted", "wordless")] == [{3}, {0}, {1}]
+    for source, copies in {"scarce": 3, "unwanted": 0, "wordless": 1}.items():
+        assert {row.copies for row in by_source[source]} == {copies}
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -61,7 +64,8 @@ def test_the_mix_follows_the_plan_whatever_the_order_partitioning_or_lost_tasks(
 )
 def test_the_excess_of_full_sources_is_shared_again(spark, total_share, expected):
     sources = frame(spark, "source string, source_size bigint", {"a": 10, "b": 100, "c": 800, "d": 90}.items())
-    targets = dict(rows_of(source_targets(sources, weights(spark, dict.fromkeys("abc", 1.0)), total_share, 3), "source", "target"))
+    equal_weights = weights(spark, dict.fromkeys("abc", 1.0))
+    targets = dict(rows_of(source_targets(sources, equal_weights, total_share, 3), "source", "target"))
     assert {source: targets[source] for source in expected} == pytest.approx(expected)
 
 
@@ -69,11 +73,10 @@ def test_the_flight_keeps_both_totals_and_every_chance():
     random_numbers = np.random.default_rng(2)
     balances = [(1, 90), (2, 60), (1, 20), (1, 20), (1, 20), (1, 7), (3, 3), (1, 0), (1, 0), (1, 0)]
     start = [0.3, 0.5, 0.9, 0.1, 1.0, 0.7, 0.2, 0.4, 0.0, 0.6]
-    outcomes = [list(start) for _ in range(3_000)]
-    for chances in outcomes:
-        left = fly(chances, balances, random_numbers.random(len(start)).tolist())
-        assert len(left) <= 2 and left == [unit for unit, chance in enumerate(chances) if chance not in (0, 1)]
-    assert np.allclose(np.array(outcomes) @ balances, np.array(start) @ balances)
+    rows, words = np.array(balances, float).T
+    outcomes = np.array([fly(np.array(start), rows, words, random_numbers.random(len(start))) for _ in range(3_000)])
+    assert (~np.isin(outcomes, (0, 1))).sum(axis=1).max() <= 2
+    assert np.allclose(outcomes @ balances, np.array(start) @ balances)
     assert np.mean(outcomes, axis=0) == pytest.approx(start, abs=0.03)
 
 

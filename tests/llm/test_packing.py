@@ -1,3 +1,4 @@
+import json
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -16,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_lost_tasks
 from tests.samples import bag_of, frame, rows_of
 
 LENGTH = 64
+FRAGMENTS = [*"aB7.'é語🥟  \n\n\t\r\x1c\x7f\x85\xa0 　", "'s", "<|endoftext|>"]
 
 quickly = hypothesis_settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
@@ -30,11 +32,17 @@ def tokenizer(settings):
     return Tokenizer.from_file(settings.tokenizer_path)
 
 
+@pytest.fixture(scope="module")
+def token_bytes(tokenizer):
+    return tokens._token_bytes(json.loads(tokenizer.to_str()))
+
+
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(1)
     texts = [*[prose(draw, draw.randrange(50)) for _ in range(100)], *ODD_TEXTS, prose(draw, 3_000)]
-    rows = [(number, text, draw.choice(["busy"] * 4 + ["news", "news", "rare", None])) for number, text in enumerate(texts)]
+    sources = ["busy"] * 4 + ["news", "news", "rare", None]
+    rows = [(number, text, draw.choice(sources)) for number, text in enumerate(texts)]
     return [*rows, rows[0], rows[0], (None, "no id", "news")]
 
 
@@ -61,8 +69,10 @@ def test_every_id_lies_in_exactly_one_piece(rows, pieces, tokenizer):
         expected.update((doc_id, source, len(ids), *entry) for entry in enumerate(ids))
     for piece in pieces.collect():
         assert piece.length == len(ids_in(piece.ids)) > 0
-        found.update((piece.doc_id, piece.source, piece.doc_tokens, *entry) for entry in enumerate(ids_in(piece.ids), piece.start))
+        placed = enumerate(ids_in(piece.ids), piece.start)
+        found.update((piece.doc_id, piece.source, piece.doc_tokens, *entry) for entry in placed)
     assert found == expected
+    assert max(bag_of(pieces, "doc_id", "copy", "start").values()) == 1
 
 
 def test_pieces_fill_the_sequences_without_gaps(pieces):
@@ -93,7 +103,8 @@ def test_given_weights_hold_until_a_source_runs_out_and_small_sources_share_a_qu
     sizes = {"large": 499, "favoured": 95, "small": 20, "tiny": 10}
     docs = documents(spark, [(number, " a" * size, source) for number, (source, size) in enumerate(sizes.items())])
     weighed = replace(settings, weights={"large": 2, "favoured": 4, "small": 1, "tiny": 1}, max_queues=2)
-    shares = [(each["large"], each["favoured"], each["small"] + each["tiny"]) for each in tokens_by_sequence(pack_documents(docs, weighed))]
+    sequences = tokens_by_sequence(pack_documents(docs, weighed))
+    shares = [(each["large"], each["favoured"], each["small"] + each["tiny"]) for each in sequences]
     assert shares == [(16, 32, 16), (16, 32, 16), (32, 32, 0), *[(64, 0, 0)] * 6, (52, 0, 0)]
 
 
@@ -125,15 +136,11 @@ def test_serving_many_rounds_at_once_equals_serving_them_in_turn(queues, room):
 
 
 @quickly
-@given(
-    st.lists(
-        st.lists(st.sampled_from([*"aB7.'é語🥟  \n\n\t\r\x1c\x7f\x85\xa0\u2003\u3000", "'s", "<|endoftext|>"])).map("".join),
-        min_size=1,
-    )
-)
-def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, texts):
-    encoded = tokens._encode_by_words(tokenizer, pa.array(texts))
-    assert list(map(ids_in, encoded.to_pylist())) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, token_bytes, texts):
+    encoded = tokens._encode_by_words(tokenizer, pa.array(texts), token_bytes)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(ids_in, encoded.to_pylist())) == expected
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark, tokenizer_dir):

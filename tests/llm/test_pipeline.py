@@ -25,7 +25,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     # The password is made up for the test.
     texts |= {300: texts[1], 301: f"{texts[2]} w1", 302: f"{message(draw, False)} password=soupspoon"}
     texts |= {303: message(draw, False, 5_000), **dict(enumerate(ODD_TEXTS, 310)), None: "no id"}
-    rows = [(doc_id, text, draw.choice(["a", "a", "b", "c", None])) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, draw.choice(["a", "b", "c", "c", None])) for doc_id, text in texts.items()]
     folder = write_folder(spark, tmp_path, labels=[(number, 1, int(number % 5 == 0)) for number in range(250)])
 
     docs = documents(spark, [*rows, rows[3]]).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -37,7 +37,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 
     assert civil == Counter(row for row in given.elements() if row[0] not in range(0, 300, 5))
     assert distinct == Counter(row for row in civil if row[0] not in (300, 301))
-    assert redacted == Counter((own, text and text.replace("soupspoon", "[SECRET]"), src) for own, text, src in distinct)
+    texts[302] = texts[302].replace("soupspoon", "[SECRET]")
+    assert redacted == Counter((doc_id, texts[doc_id], source) for doc_id, _, source in distinct)
     assert results[3].where("n_chars <> length(text)").isEmpty()
 
     assert set(mixed) <= set(redacted) and max(mixed.values()) <= 3
@@ -53,5 +54,6 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path))
-    assert pieces.isEmpty() and "sequence_id" in pieces.columns
+    corpus_pipeline.main([write_folder(spark, tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sequences.isEmpty() and sequences.columns == ["sequence_id", "ids", "n_tokens", "offsets"]
