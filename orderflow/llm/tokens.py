@@ -6,6 +6,7 @@ import itertools
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,8 @@ from orderflow.llm.words import text_or_empty
 ID_BYTES = 4
 
 _WORD_BLOCK_BYTES = 20 << 20
-_ENCODE_BYTES = 1 << 18
+_ENCODE_BYTES = 1 << 15
+_WORDS_PER_RUN = 100
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -32,7 +34,7 @@ def token_ids(text: Column | str, tokenizer_path: str) -> Column:
     ``tokenizer_path`` is a file of the ``tokenizers`` library on the machine that submits the job.
     """
     definition = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
-    encode = _encode_by_words if _splits_at_spaces(definition) else _encode
+    encode = partial(_encode_by_words, token_bytes=_token_bytes(definition)) if _is_byte_level(definition) else _encode
     serialised = json.dumps(definition | {"truncation": None, "padding": None})
 
     @F.arrow_udf("binary")
@@ -51,20 +53,28 @@ def id_bytes(token_id: int) -> Column:
     return F.lit(token_id.to_bytes(ID_BYTES, "little"))
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is a byte-level tokenizer, whose ids for a word and its leading space depend on nothing else."""
-    splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
+def _is_byte_level(definition: dict) -> bool:
+    """Whether tokens stand for bytes of the text, and those of a word and its leading space depend on nothing else."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    lengths = {token_id: len(token) for token, token_id in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)], np.int32)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     parts = []
     for block in _blocks(texts, _ENCODE_BYTES):
@@ -74,22 +84,36 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return _joined(parts)
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray) -> pa.Array:
     """The same ids as :func:`_encode`, but each distinct word goes through the tokenizer only once."""
     texts = texts.cast(pa.string())
-    bounds = _offsets(texts)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[: bounds[-1]]
-    # No token spans a space before a visible character, or a line break after one.
-    is_visible = np.arange(256) > ord(" ")
-    is_visible[list(_WIDE_SPACE_LEADS)] = False
-    is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & is_visible[data[1:]]
-    is_cut[1:-1] |= (data[1:] == ord("\n")) & (data[:-1].view(np.int8) > ord(" "))
-    is_cut[bounds] = True
+    is_cut = _token_gaps(texts)
+    is_cut[_offsets(texts)] = True
     cuts = np.flatnonzero(is_cut)
     words = pc.dictionary_encode(_cut(texts.buffers()[2], cuts, pa.string()))
-    ids = _encode(tokenizer, words.dictionary).take(words.indices)
-    return _cut(ids.buffers()[2], _offsets(ids)[np.searchsorted(cuts, bounds)], pa.binary())
+    ids = _encode_in_runs(tokenizer, words.dictionary, token_bytes).take(words.indices)
+    return _cut(ids.buffers()[2], _offsets(ids)[np.searchsorted(cuts, _offsets(texts))], pa.binary())
+
+
+def _encode_in_runs(tokenizer: Tokenizer, words: pa.Array, token_bytes: np.ndarray) -> pa.Array:
+    """A call per word would cost more than its encoding, so runs of words are encoded as one text and cut apart."""
+    starts = _offsets(words)
+    opens_run = ~_token_gaps(words)[starts]
+    opens_run[::_WORDS_PER_RUN] = True
+    runs = _encode(tokenizer, _cut(words.buffers()[2], starts[opens_run], pa.string()))
+    ids = _data(runs).view("<u4")
+    return _cut(runs.buffers()[2], np.searchsorted(offsets_of(token_bytes[ids]), starts) * ID_BYTES, pa.binary())
+
+
+def _token_gaps(texts: pa.Array) -> np.ndarray:
+    """The byte positions that no token spans: a space before a visible character, or a line break after one."""
+    data = _data(texts)
+    is_visible = np.arange(256) > ord(" ")
+    is_visible[list(_WIDE_SPACE_LEADS)] = False
+    is_gap = np.zeros(len(data) + 1, dtype=bool)
+    is_gap[:-2] = (data[:-1] == ord(" ")) & is_visible[data[1:]]
+    is_gap[1:-1] |= (data[1:] == ord("\n")) & (data[:-1].view(np.int8) > ord(" "))
+    return is_gap
 
 
 def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
@@ -100,6 +124,10 @@ def _offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
 
 
+def _data(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[2], np.uint8)[: _offsets(values)[-1]]
+
+
 def _cut(data: pa.Buffer, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The bytes between successive ``offsets``, without a copy."""
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])
