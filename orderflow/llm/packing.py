@@ -26,6 +26,12 @@ from orderflow.operators.ordered import running_sum, scan_in_blocks
 from orderflow.workspace import materialize, session_conf, shuffle_partitions
 
 _WEIGHT_STEPS = 10**9
+_TOKENIZING_CONF = {
+    # Tokenizing a batch takes about ten times its size in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    # Half the bytes of an id are zero, which only an entropy coder makes use of.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _CUT_SCHEMA = "row bigint, copy bigint, start bigint, length bigint, sequence_id bigint, offset bigint"
 
 
@@ -128,8 +134,7 @@ def _tokenize(docs: DataFrame, settings: PackingSettings) -> DataFrame:
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("bigint"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    # Half the bytes of an id are zero, which only an entropy coder makes use of.
-    with session_conf(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with session_conf(docs.sparkSession, _TOKENIZING_CONF):
         return materialize(tokenized, "tokens")
 
 
