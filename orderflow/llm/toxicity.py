@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import count_pairs, offsets_of, owners_of, text_blocks
 from orderflow.llm.words import text_or_empty
-from orderflow.operators.ranking import top_per_key
 from orderflow.workspace import cached
 
 _BUCKET_BITS = 22
@@ -86,7 +85,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
     )
-    chosen = top_per_key(known, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], settings.examples_per_class)
+    clean, toxic = (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.examples_per_class)
+        for label in (0, 1)
+    )
+    chosen = clean.union(toxic)
     if 2 * settings.examples_per_class <= _MAX_BROADCAST_IDS:
         chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(chosen, "doc_id")
