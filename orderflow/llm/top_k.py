@@ -55,7 +55,7 @@ def search_top_k(
     lists = _ScoreLists(queries, rows, slices, block_size, exclude_self)
 
     heads = top_per_key(lists.heads(k), ["query_id"], [F.desc("partial"), "vec_id"], _NOMINEES_PER_RESULT * k)
-    nominees = lists.resolve(_pool(heads))
+    nominees = lists.resolve(materialize(_pool(heads), "nominees"))
     bars = materialize(_kth_score(nominees, k, "bar"), "bars")
 
     # The least whole number that is at least bar / m. A slice that stays silent has less than that.
@@ -103,7 +103,7 @@ class _ScoreLists:
         return self._entries(self._queries.join(cutoffs, "query_id", "left"), high_enough)
 
     def resolve(self, pooled: DataFrame) -> DataFrame:
-        """Complete each pooled ``score`` by the slices that have not reported."""
+        """Complete each ``score`` of a stored pool by the slices that have not reported."""
         silent = F.array_except(F.sequence(F.lit(0), F.lit(self._slices - 1)), "slices")
         looked_up = (
             pooled.select("query_id", "vec_id", F.explode(silent).alias("slice"))
