@@ -3,6 +3,7 @@
 Each stage takes the documents that the one before it kept. Its result is written to shared storage
 and read back, so a lost executor repeats part of one stage at most. All stages but the last return
 the columns that they were given, whatever those are called, and an empty table stays empty.
+Unless the session has chosen a size for Arrow batches, the stages set a small one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import plans
 from orderflow.llm.jaccard_join import drop_near_duplicates
+from orderflow.llm.memory import prefer_small_batches
 from orderflow.llm.mixing import mix_documents
 from orderflow.llm.packing import assemble_sequences
 from orderflow.llm.secret_scan import redact_secrets
@@ -27,6 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only the text counts, whole however long; null counts as empty. Repeated rows share their fate.
     """
+    prefer_small_batches(spark)
     return drop_toxic(docs, plans.toxicity_model(docs, sf_dir))
 
 
@@ -43,6 +46,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, repeated ones too. A null text is left as it is, with its ``n_chars``.
     """
+    prefer_small_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 

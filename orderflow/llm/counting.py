@@ -26,11 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import ROW_BYTES, compress, decompress, run_starts, text_blocks
+from orderflow.llm.memory import SMALL_BATCHES, release_memory, releasing
 from orderflow.llm.words import Tape
 from orderflow.workspace import materialize, session_conf, shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
 
+# The requests are by far the largest shuffle. Once the answers are stored, Spark may free it.
+_FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _REQUEST_SCHEMA = "block string, shard int, gaps binary, counts binary"
 _ANSWER_SCHEMA = "block string, shard int, totals binary, marked_total bigint, marked_keys bigint"
 _TAPE_SCHEMA = "block string, rows binary, vocabulary binary, words binary, lengths binary"
@@ -63,8 +66,7 @@ class BlockedCorpus:
                 yield _requests(name, *keys_of(rows, tape), shards)
 
         requests = self._docs.mapInArrow(ask, _REQUEST_SCHEMA).repartitionById(self._tasks, "shard")
-        # The requests are by far the largest shuffle. Once the answers are stored, Spark may free it.
-        with session_conf(requests.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        with session_conf(requests.sparkSession, SMALL_BATCHES | _FREE_SHUFFLE):
             return materialize(requests.groupBy("shard").applyInArrow(_answers, _ANSWER_SCHEMA), "totals")
 
     def map(
@@ -87,14 +89,16 @@ class BlockedCorpus:
                 return totals[index]
 
             _require_same_blocks(len(tapes) == 1)
-            return function(*_read_tape(tapes.to_pylist()[0]), totals_of)
+            result = function(*_read_tape(tapes.to_pylist()[0]), totals_of)
+            release_memory()
+            return result
 
         tapes = self._docs.mapInArrow(send, _TAPE_SCHEMA)
         return tapes.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
 def _read_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[str, pa.RecordBatch, Tape]]:
-    for number, block in enumerate(text_blocks(batches, block_bytes)):
+    for number, block in enumerate(releasing(text_blocks(batches, block_bytes))):
         tape = Tape.read(block["text"])
         digest = xxhash.xxh3_64_hexdigest(tape.vocabulary[tape.words], seed=xxhash.xxh3_64_intdigest(tape.lengths))
         yield f"{TaskContext.get().partitionId()}-{number}-{digest}", block.drop_columns("text"), tape

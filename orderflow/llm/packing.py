@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import offsets_of
+from orderflow.llm.memory import BATCH_BYTES_SETTING
 from orderflow.llm.tokens import ID_BYTES, id_bytes, token_ids
 from orderflow.operators.ordered import running_sum, scan_in_blocks
 from orderflow.workspace import materialize, session_conf, shuffle_partitions
@@ -28,7 +29,7 @@ from orderflow.workspace import materialize, session_conf, shuffle_partitions
 _WEIGHT_STEPS = 10**9
 _TOKENIZING_CONF = {
     # Tokenizing a batch takes about ten times its size in memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    BATCH_BYTES_SETTING: "7m",
     # Half the bytes of an id are zero, which only an entropy coder makes use of.
     "spark.sql.parquet.compression.codec": "zstd",
 }

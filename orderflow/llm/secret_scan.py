@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.memory import releasing
 from orderflow.llm.secret_rules import RULES, SecretRule
 from orderflow.llm.words import text_or_empty
 
@@ -44,7 +45,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     @F.arrow_udf("array<struct<kind string, start int, end int, secret_start int>>")
     def find_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(rules)
-        for texts in batches:
+        for texts in releasing(batches):
             yield pa.array([scanner.spans(text.as_py()) for text in texts], pa.list_(span_type))
 
     return docs.select("doc_id", find_secrets(text_or_empty("text")).alias("spans"))
@@ -60,7 +61,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, placeho
     @F.arrow_udf("string")
     def redacted_or_null(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(rules)
-        for texts in batches:
+        for texts in releasing(batches):
             yield pa.array([scanner.redact(text.as_py(), placeholder) for text in texts], pa.string())
 
     return docs.withColumn("text", F.coalesce(redacted_or_null(text_or_empty("text")), "text"))

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import count_pairs, extend_hashes, offsets_of, owners_of, places_in
 from orderflow.llm.counting import BlockedCorpus, TotalsOf
+from orderflow.llm.memory import SMALL_BATCHES
 from orderflow.llm.words import Tape, text_or_empty
 from orderflow.operators.components import connected_components
 from orderflow.operators.skew import lookup
-from orderflow.workspace import materialize
+from orderflow.workspace import materialize, session_conf
 
 _SET_SCHEMA = "doc_id bigint, n_shingles bigint, fingerprint string, shared binary, rarest array<bigint>"
 # Frequencies are counted under the leading bits of a hash: this many more than it takes to number the
@@ -71,7 +72,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
             }
         )
 
-    return materialize(corpus.map(corpus.count(keys_of), describe, _SET_SCHEMA), "shingle-sets")
+    with session_conf(docs.sparkSession, SMALL_BATCHES):
+        return materialize(corpus.map(corpus.count(keys_of), describe, _SET_SCHEMA), "shingle-sets")
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderflow.llm.arrays import offsets_of, text_blocks
+from orderflow.llm.memory import release_memory, releasing
 from orderflow.llm.words import text_or_empty
 
 ID_BYTES = 4
@@ -42,8 +43,10 @@ def token_ids(text: Column | str, tokenizer_path: str) -> Column:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(serialised)
-        for texts in batches:
+        for texts in releasing(batches):
             yield _joined([encode(tokenizer, block) for block in _blocks(texts, _WORD_BLOCK_BYTES)])
+        del tokenizer
+        release_memory()
 
     return tokenize(text_or_empty(text))
 

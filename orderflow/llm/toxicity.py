@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import count_pairs, offsets_of, owners_of, text_blocks
+from orderflow.llm.memory import SMALL_BATCHES, releasing
 from orderflow.llm.words import text_or_empty
-from orderflow.workspace import cached
+from orderflow.workspace import cached, session_conf
 
 _BUCKET_BITS = 22
 _BLOCK_BYTES = 1 << 18
@@ -62,7 +63,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             numbers = _feature_numbers(self.buckets)
-            for texts in batches:
+            for texts in releasing(batches):
                 margins = [np.zeros(0)]
                 for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
                     rows, features, values = _features(block["text"], numbers, self.ratios, self.settings)
@@ -100,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         .agg(F.max("toxic").alias("toxic"))
         .coalesce(math.ceil(2 * settings.examples_per_class / _EXAMPLES_PER_TASK))
     )
-    with cached(examples):
+    with session_conf(docs.sparkSession, SMALL_BATCHES), cached(examples):
         buckets, ratios = _log_count_ratios(examples, settings)
         sample = _collect_features(examples, buckets, ratios, settings)
     weights, bias = _fit_logistic(sample, len(buckets), settings.penalty)
