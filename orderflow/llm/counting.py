@@ -9,12 +9,17 @@ join with a row per word would shuffle many times the input. Instead:
 3. Each block meets its answers, and so knows the total of every n-gram in it.
 
 Blocks have a fixed size and the number of shards follows the corpus, so the memory of a task does
-not grow with the data. The documents are read twice and must be partitioned alike both times, as
-stored tables are; if they are not, the job fails rather than miscount.
+not grow with the data. Nor do the messages of a block: where there are more shards than it may write
+to, it writes to relays. A relay adds up one wide range of keys for a group of blocks, asks the shards
+of that range as if it were a block itself, and hands their answers back. The totals are the same.
+
+The documents are read twice and must be partitioned alike both times, as stored tables are; if they
+are not, the job fails rather than miscount.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -31,6 +36,8 @@ from orderflow.llm.words import Tape
 from orderflow.workspace import materialize, session_conf, shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
+# Leaves a message a hundred keys or so. Blocks reach the shards of 50 GB directly, and those of 400 TB by one relay.
+MAX_FAN_OUT = 8192
 
 # The requests are by far the largest shuffle. Once the answers are stored, Spark may free it.
 _FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -43,13 +50,20 @@ TotalsOf = Callable[[np.ndarray], np.ndarray]
 
 
 class BlockedCorpus:
-    """Documents in blocks of about ``block_bytes``. ``docs`` has a non-null ``text`` and a few small columns."""
+    """Documents in blocks of about ``block_bytes``. ``docs`` has a non-null ``text`` and a few small columns.
+
+    No block or relay sends more than ``max_fan_out`` messages. Both settings affect only the plan.
+    """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT):
+        if block_bytes < 1 or max_fan_out < 2:
+            raise ValueError("a block needs a positive size, and a fan-out of two at least")
         self.size_bytes = docs.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
         self._block_bytes = block_bytes
         self._tasks = shuffle_partitions(docs.sparkSession)
-        self._shards = self._tasks * max(1, math.ceil(self.size_bytes / block_bytes / self._tasks))
+        shards = self._tasks * max(1, math.ceil(self.size_bytes / block_bytes / self._tasks))
+        self._hops = next(hops for hops in itertools.count(1) if max_fan_out**hops >= shards)
+        self._fan_out = min(max_fan_out, math.ceil(shards ** (1 / self._hops)))
         # In a fixed order, a task that runs again cuts the same blocks.
         self._docs = docs.sortWithinPartitions(*docs.drop("text").columns, "text")
 
@@ -59,15 +73,14 @@ class BlockedCorpus:
         Odd keys are marked: over all answers, ``marked_total`` sums to their total count, and
         ``marked_keys`` to the number of them whose count is not 0.
         """
-        block_bytes, shards = self._block_bytes, self._shards
+        block_bytes, shards = self._block_bytes, self._fan_out
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, rows, tape in _read_blocks(batches, block_bytes):
                 yield _requests(name, *keys_of(rows, tape), shards)
 
-        requests = self._docs.mapInArrow(ask, _REQUEST_SCHEMA).repartitionById(self._tasks, "shard")
-        with session_conf(requests.sparkSession, SMALL_BATCHES | _FREE_SHUFFLE):
-            return materialize(requests.groupBy("shard").applyInArrow(_answers, _ANSWER_SCHEMA), "totals")
+        with session_conf(self._docs.sparkSession, SMALL_BATCHES | _FREE_SHUFFLE):
+            return self._deliver(self._docs.mapInArrow(ask, _REQUEST_SCHEMA), hop=1)
 
     def map(
         self, answers: DataFrame, function: Callable[[pa.RecordBatch, Tape, TotalsOf], pa.Table], schema: str
@@ -80,8 +93,7 @@ class BlockedCorpus:
                 yield _write_tape(*block)
 
         def meet(tapes: pa.Table, replies: pa.Table) -> pa.Table:
-            parts = [decompress(part) for part in replies.sort_by("shard")["totals"].to_pylist()]
-            totals = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+            totals = _totals_in(replies)
 
             def totals_of(keys: np.ndarray) -> np.ndarray:
                 distinct, index = np.unique(keys, return_inverse=True)
@@ -96,6 +108,22 @@ class BlockedCorpus:
         tapes = self._docs.mapInArrow(send, _TAPE_SCHEMA)
         return tapes.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
+    def _deliver(self, requests: DataFrame, hop: int) -> DataFrame:
+        """The stored answers to ``requests``. Each hop cuts the ranges of keys finer; the last ends at the shards."""
+        if hop == self._hops:
+            at_shards = requests.repartitionById(self._tasks, "shard").groupBy("shard")
+            return materialize(at_shards.applyInArrow(_answer, _ANSWER_SCHEMA), "totals")
+        groups, finer_ranges = self._fan_out ** (self._hops - hop), self._fan_out ** (hop + 1)
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            keys, counts, _ = _add_up(received)
+            return pa.table(_requests(received["relay"][0].as_py(), keys, counts, finer_ranges))
+
+        relay = F.concat_ws("-", F.pmod(F.xxhash64("block"), F.lit(groups)), "shard")
+        at_relays = materialize(requests.withColumn("relay", relay), "requests").groupBy("relay")
+        answers = self._deliver(at_relays.applyInArrow(pass_on, _REQUEST_SCHEMA), hop + 1).groupBy("block")
+        return materialize(at_relays.cogroup(answers).applyInArrow(_hand_back, _ANSWER_SCHEMA), "totals")
+
 
 def _read_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[str, pa.RecordBatch, Tape]]:
     for number, block in enumerate(releasing(text_blocks(batches, block_bytes))):
@@ -120,25 +148,48 @@ def _requests(block: str, keys: np.ndarray, counts: np.ndarray, shards: int) ->
     )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys in order, their summed counts, and where among them each request's keys are."""
     asked = [np.cumsum(decompress(gaps.as_py())) for gaps in requests["gaps"]]
     keys, index = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.concatenate([decompress(part.as_py()) for part in requests["counts"]])
-    totals = np.bincount(index, counts).astype(np.int64)
-    replies = np.split(totals[index], np.cumsum([len(part) for part in asked])[:-1])
+    places = np.split(index, np.cumsum([len(part) for part in asked])[:-1])
+    return keys, np.bincount(index, counts).astype(np.int64), places
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    keys, totals, places = _add_up(requests)
     marked = totals[keys & 1 == 1]
+    return _replies(requests, (totals[own] for own in places), marked.sum(), np.count_nonzero(marked))
+
+
+def _hand_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    _, _, places = _add_up(requests)
+    totals = _totals_in(replies)
+    marked_total, marked_keys = (replies[name].to_numpy().sum() for name in ("marked_total", "marked_keys"))
+    return _replies(requests, (totals[own] for own in places), marked_total, marked_keys)
+
+
+def _replies(requests: pa.Table, totals: Iterable[np.ndarray], marked_total: int, marked_keys: int) -> pa.Table:
+    """One reply per request. Only the first carries the marked figures, so that a sum counts them once."""
     is_first = (np.arange(len(requests)) == 0).astype(np.int64)
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "totals": pa.array(map(compress, replies), pa.binary()),
-            "marked_total": is_first * marked.sum(),
-            "marked_keys": is_first * np.count_nonzero(marked),
+            "totals": pa.array(map(compress, totals), pa.binary()),
+            "marked_total": is_first * marked_total,
+            "marked_keys": is_first * marked_keys,
         }
     )
 
 
+def _totals_in(replies: pa.Table) -> np.ndarray:
+    """The totals of all keys that one sender asked for, in the order of the keys."""
+    parts = [decompress(part) for part in replies.sort_by("shard")["totals"].to_pylist()]
+    return np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+
+
 def _write_tape(block: str, rows: pa.RecordBatch, tape: Tape) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as stream:
