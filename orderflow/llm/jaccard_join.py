@@ -7,8 +7,10 @@ its partners from earlier cells live there. Cells are split again in the same wa
 exceed a task and then inside the task, and the smallest are compared exactly.
 
 The first regions are the neighbourhoods of :mod:`orderflow.llm.shingles`. A region that pivots fail
-to divide, such as a crowd of near copies, is compared in tiles of bounded size. That work is spread
-over the cluster, but grows with the square of the number of distinct texts in the crowd.
+to divide is cut into pieces of bounded size, and a set meets only the pieces that hold one of its rare
+shingles. So a web of loosely chained texts costs about as much as its size, however far it stretches.
+In a crowd of near copies all pieces meet: that work is spread over the cluster, but like the number
+of its links it grows with the square of the number of distinct texts.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import owners_of
+from orderflow.llm.arrays import count_pairs, owners_of
 from orderflow.llm.links import (
     SUMMARY_SCHEMA,
     TILE_MASK_BITS,
@@ -31,7 +33,9 @@ from orderflow.llm.links import (
     summarise_links,
     with_classes,
 )
-from orderflow.llm.shingles import neighbourhoods, shingle_sets
+from orderflow.llm.shingles import rare_contacts, shingle_sets
+from orderflow.operators.components import connected_components
+from orderflow.operators.ordered import running_sum, scan_in_blocks
 from orderflow.operators.skew import lookup
 from orderflow.workspace import materialize
 
@@ -69,7 +73,9 @@ def jaccard_classes(
         raise ValueError("the threshold must be in (0, 1], and a shingle needs at least one word")
     exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
     sets = shingle_sets(docs, shingle_words, exact_threshold)
-    regions = _divide(_first_regions(sets), float(1 - exact_threshold), task_load)
+    distinct = _distinct_sets(sets)
+    contacts = rare_contacts(distinct)
+    regions = _divide(_first_regions(distinct, contacts), float(1 - exact_threshold), task_load)
 
     def join_tile(members: pa.Table) -> pa.Table:
         members = members.sort_by("fingerprint")
@@ -77,8 +83,7 @@ def jaccard_classes(
         links = _join_region(_shingles_of(members), sizes, masks, exact_threshold)
         return summarise_links(members, *np.concatenate(list(links), axis=1))
 
-    tiles = into_tiles(regions, F.ceil(F.col("load") / task_load))
-    summaries = tiles.groupBy("region", "tile").applyInArrow(join_tile, SUMMARY_SCHEMA)
+    summaries = _tiles(regions, contacts, task_load).groupBy("region", "tile").applyInArrow(join_tile, SUMMARY_SCHEMA)
     return with_classes(sets.select("doc_id", "n_shingles", "fingerprint"), "doc_id", summaries)
 
 
@@ -103,9 +108,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return judged.where(F.col("stays").isNull()).select("row.*").union(repeated.select("row.*"))
 
 
-def _first_regions(sets: DataFrame) -> DataFrame:
-    """One member per distinct set that has neighbours, with its ``region`` and that region's ``load``."""
-    distinct = (
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row for all ``copies`` of each set that may have a partner, under their smallest id as its ``node``."""
+    return (
         sets.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint")
         .agg(
@@ -114,7 +119,11 @@ def _first_regions(sets: DataFrame) -> DataFrame:
             *[F.first(column).alias(column) for column in ("n_shingles", "shared", "rarest")],
         )
     )
-    placed = distinct.select("fingerprint", "node", "n_shingles").join(neighbourhoods(distinct), "node")
+
+
+def _first_regions(distinct: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One member per distinct set that has neighbours, with its ``region`` and that region's ``load``."""
+    placed = distinct.select("fingerprint", "node", "n_shingles").join(connected_components(contacts), "node")
     placed = materialize(placed.withColumn("region", F.col("component").cast("string")), "neighbourhoods")
     loads = materialize(placed.groupBy("region").agg(F.sum(F.col("n_shingles") + SET_LOAD).alias("load")), "loads")
     places = lookup(placed.select("fingerprint", "region"), loads, ["region"])
@@ -184,6 +193,39 @@ def _weigh_cells(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _tiles(members: DataFrame, contacts: DataFrame, task_load: int) -> DataFrame:
+    """The members with each ``tile`` that they go to. A region that fits a task is one tile."""
+    pieces = F.ceil(F.col("load") / task_load)
+    small, large = into_tiles(members.where(pieces == 1), pieces), members.where(pieces > 1)
+    if large.isEmpty():
+        return small
+    large = large.withColumn("member", F.xxhash64("fingerprint"))
+    routed = large.join(_routes(large, contacts, task_load), ["region", "member"])
+    return small.unionByName(into_tiles(routed, pieces, (F.col("piece"), F.col("to_meet"))).select(*small.columns))
+
+
+def _routes(members: DataFrame, contacts: DataFrame, task_load: int) -> DataFrame:
+    """Per ``region`` and ``member``: its ``piece``, and the pieces ``to_meet``, which hold one of its rare shingles.
+
+    Members line up by their smallest neighbour before they are cut into pieces, so most partners share one.
+    """
+    member, place = ["region", "member"], ["region", "shingle"]
+    held = members.select(*member, "node", (F.col("n_shingles") + SET_LOAD).alias("own_load")).join(contacts, "node")
+    held = materialize(held.drop("node"), "contacts")
+    anchored = held.groupBy(*member).agg(F.min("neighbour").alias("anchor"), F.max("own_load").alias("own_load"))
+    lined_up = scan_in_blocks(anchored, ["region"], ["anchor", "member"], {"end": running_sum(F.col("own_load"))})
+    piece = F.floor((F.col("end") - F.col("own_load")) / task_load)
+    dealt = materialize(lined_up.select(*member, piece.alias("piece")), "pieces")
+    held = held.select(*member, "shingle").join(dealt, member)
+    routes = (
+        lookup(held, held.groupBy(*place).agg(F.collect_set("piece").alias("holders")), place)
+        .select(*member, "piece", F.explode("holders").alias("holder"))
+        .groupBy(*member, "piece")
+        .agg(F.collect_set("holder").alias("to_meet"))
+    )
+    return materialize(routes, "routes")
+
+
 def _shingles_of(members: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(shared, np.uint64) for shared in members["shared"].to_pylist()]
 
@@ -244,14 +286,20 @@ def _distances(sets: Sequence[np.ndarray], sizes: np.ndarray, pivots: Sequence[n
 
 
 def _intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The number of shingles that every two sets have in common, as products of incidence matrices."""
-    distinct, columns = np.unique(np.concatenate(sets), return_inverse=True)
-    rows = owners_of([len(shared) for shared in sets])
-    width = min(len(distinct), max(1, _MATRIX_CELLS // len(sets)))
+    """The number of shingles that every two sets have in common, as products of incidence matrices.
+
+    Shingles are numbered as they first occur, and each range of them is multiplied out only for its
+    holders. Unless all sets are alike, those are few.
+    """
+    _, first_places, index = np.unique(np.concatenate(sets), return_index=True, return_inverse=True)
+    numbers = np.argsort(np.argsort(first_places))
+    columns, rows, _ = count_pairs(numbers[index], owners_of([len(shared) for shared in sets]))
+    width = max(1, _MATRIX_CELLS // len(sets))
+    cuts = np.searchsorted(columns, np.arange(width, len(numbers), width))
     common = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, len(distinct), width):
-        here = (columns >= first) & (columns < first + width)
-        incidence = np.zeros((len(sets), width), np.float32)
-        incidence[rows[here], columns[here] - first] = 1
-        common += (incidence @ incidence.T).astype(np.int32)
+    for rows_here, columns_here in zip(np.split(rows, cuts), np.split(columns % width, cuts)):
+        holds = np.bincount(rows_here, minlength=len(sets)) > 0
+        incidence = np.zeros((holds.sum(), columns_here[-1] + 1), np.float32)
+        incidence[np.cumsum(holds)[rows_here] - 1, columns_here] = 1
+        common[np.ix_(holds, holds)] += (incidence @ incidence.T).astype(np.int32)
     return common

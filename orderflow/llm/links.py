@@ -24,15 +24,18 @@ SUMMARY_SCHEMA = "fingerprint string, node bigint, neighbour bigint, n_links big
 TILE_MASK_BITS = 2
 
 
-def into_tiles(members: DataFrame, pieces: Column) -> DataFrame:
-    """Deal each group's members into ``pieces``, and add a ``tile`` for every two pieces and every single one.
+def into_tiles(members: DataFrame, pieces: Column, route: tuple[Column, Column] | None = None) -> DataFrame:
+    """Cut each group into ``pieces``, and add a ``tile`` for every single piece and every two that must meet.
 
-    A tile of two pieces compares only across them; it uses the lowest two bits of ``mask`` for that.
+    ``route`` is a member's own piece and the array of pieces that may hold its partners. Without one,
+    members are dealt by hash and meet all pieces. A tile of two pieces compares only across them; it
+    uses the lowest two bits of ``mask`` for that.
     """
-    own, other = F.pmod(F.xxhash64("fingerprint"), pieces), F.col("other_piece")
+    own, to_meet = route or (F.pmod(F.xxhash64("fingerprint"), pieces), F.sequence(F.lit(0), pieces - 1))
+    other = F.col("other_piece")
     side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
     return (
-        members.withColumn("other_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        members.withColumn("other_piece", F.explode(to_meet))
         .withColumn("tile", F.least(own, other) * pieces + F.greatest(own, other))
         .withColumn("mask", F.col("mask").bitwiseOR(side))
         .drop("other_piece")

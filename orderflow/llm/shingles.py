@@ -24,7 +24,6 @@ from orderflow.llm.arrays import count_pairs, extend_hashes, offsets_of, owners_
 from orderflow.llm.counting import BlockedCorpus, TotalsOf
 from orderflow.llm.memory import SMALL_BATCHES
 from orderflow.llm.words import Tape, text_or_empty
-from orderflow.operators.components import connected_components
 from orderflow.operators.skew import lookup
 from orderflow.workspace import materialize, session_conf
 
@@ -76,15 +75,18 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
         return materialize(corpus.map(corpus.count(keys_of), describe, _SET_SCHEMA), "shingle-sets")
 
 
-def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for those of the distinct ``sets`` that have a rare shingle in common with another."""
+def rare_contacts(sets: DataFrame) -> DataFrame:
+    """Each rare ``shingle`` that a ``node`` of the distinct ``sets`` has in common with another.
+
+    Its ``neighbour`` is the smallest node that holds it. The components of these edges are the neighbourhoods.
+    """
     holders = materialize(sets.select("node", F.explode("rarest").alias("shingle")), "rare-shingles")
     first_holders = (
         holders.groupBy("shingle")
         .agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return connected_components(lookup(holders, first_holders, ["shingle"]))
+    return lookup(holders, first_holders, ["shingle"]).select("node", "shingle", "neighbour")
 
 
 def _shingles(tape: Tape, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -61,9 +61,9 @@ def test_classes_equal_brute_force_despite_lost_tasks(spark, rows):
 def test_regions_that_exceed_a_task_are_split_by_pivots_or_tiled(spark, rows, monkeypatch):
     final_regions = []
 
-    def watch(members, pieces, into_tiles=jaccard_join.into_tiles):
+    def watch(members, pieces, route=None, into_tiles=jaccard_join.into_tiles):
         final_regions.extend(rows_of(members.select("region", pieces).distinct()))
-        return into_tiles(members, pieces)
+        return into_tiles(members, pieces, route)
 
     monkeypatch.setattr(jaccard_join, "into_tiles", watch)
     assert bag_of(jaccard_classes(documents(spark, rows), task_load=20 * SET_LOAD), *COLUMNS) == plain_classes(rows)
@@ -71,6 +71,35 @@ def test_regions_that_exceed_a_task_are_split_by_pivots_or_tiled(spark, rows, mo
     assert any(pieces > 1 for _, pieces in final_regions)
 
 
+def test_a_long_web_of_texts_is_not_compared_all_against_all(spark, monkeypatch):
+    tiled = []
+
+    def watch(*arguments, tiles=jaccard_join._tiles):
+        tiled.append(tiles(*arguments))
+        return tiled[0]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", watch)
+    draw = random.Random(6)
+    story = prose(draw, 7_600).split()
+    ids = draw.sample(range(10_000), 2_500)
+    rows = [(doc_id, " ".join(story[3 * place : 3 * place + 40])) for place, doc_id in enumerate(ids)]
+    # Each text shares 33 of 39 shingles with the next, and only 30 of 42 with the one after.
+    expected = Counter((doc_id, 36, 1 if doc_id in (ids[0], ids[-1]) else 2, min(ids)) for doc_id in ids)
+    assert bag_of(jaccard_classes(documents(spark, rows), task_load=50 * SET_LOAD), *COLUMNS) == expected
+    # The pivots leave one region of over fifty pieces, yet a text goes to only a few of them.
+    assert rows_of(tiled[0].select("load").distinct()) == [(len(rows) * (36 + SET_LOAD),)]
+    assert tiled[0].count() < 5 * len(rows)
+
+
+@pytest.mark.parametrize("cells", [1, 200, 10**6])
+def test_intersections_do_not_depend_on_the_size_of_the_matrices(cells, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_MATRIX_CELLS", cells)
+    draw = random.Random(7)
+    sets = [set(draw.sample(range(start, start + 40), draw.randint(1, 30))) for start in draw.choices(range(99), k=25)]
+    common = jaccard_join._intersections([np.array(sorted(own), np.uint64) for own in sets])
+    assert common.tolist() == [[len(own & other) for other in sets] for own in sets]
+
+
 def test_the_threshold_and_the_shingle_length_are_parameters(spark):
     draw = random.Random(3)
     rows = [(number, prose(draw, draw.randrange(9), 4)) for number in range(120)]
