@@ -3,6 +3,9 @@
 This is the scheme of Wang and Manning (2012). An n-gram's ratio says how much likelier it is in a
 toxic text than in a clean one. A text's features are its log-damped n-gram counts times those
 ratios, so the regression starts from what naive Bayes knows, and only has to correct it.
+
+Only n-grams with a positive ratio become features. Abuse is a few words in an otherwise ordinary
+text, and with features for the ordinary words, enough of those would outweigh it.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get the model's base rate."""
+        """From 0 to 1, how likely a whole text is toxic. Null and empty texts score as any without a feature."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -124,7 +127,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence says most about the label, and their ratios."""
+    """The buckets whose presence speaks most for toxicity, and their ratios."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _BUCKET_BITS, np.int32)
@@ -151,6 +154,7 @@ def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[
         examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
         .groupBy("bucket")
         .agg(ratio.alias("ratio"), evidence.alias("evidence"))
+        .where(F.col("ratio") > 0)
         .orderBy(F.desc("evidence"), "bucket")
         .limit(settings.features)
         .collect()
@@ -184,13 +188,16 @@ def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> tuple[np.ndar
     features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
     # One empty clean text is always among the examples, so the model leans to clean where it knows nothing.
     labels = np.append(sample["toxic"].to_numpy(), 0)
+    # A full sample has as many toxic examples as clean ones. One that falls short is brought halfway there.
+    clean, toxic = np.maximum(np.bincount(labels, minlength=2), 1)
+    importance = np.where(labels == 1, math.sqrt(clean / toxic), 1.0)
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        errors = _sigmoid(np.bincount(rows, values * point[features], len(labels)) + point[-1]) - labels
+        errors = importance * (_sigmoid(np.bincount(rows, values * point[features], len(labels)) + point[-1]) - labels)
         return np.append(np.bincount(features, values * errors[rows], width) + penalty * point[:-1], errors.sum())
 
     # With the bias, no example is longer than sqrt(2), which bounds the curvature of the loss.
-    step_size = 1 / (len(labels) / 2 + penalty)
+    step_size = 1 / (importance.sum() / 2 + penalty)
     current = previous = np.zeros(width + 1)
     for step in range(_STEPS):
         ahead = current + step / (step + 3) * (current - previous)

@@ -58,8 +58,15 @@ def test_unseen_texts_and_spellings_are_classified_whole(spark, model):
 def test_features_are_scaled_by_log_count_ratios(spark):
     examples = [(1, "ab", 1), (2, "ab c", 1), (3, "c", 0), (4, "d", 0)]
     model = fit(spark, examples, ToxicitySettings(shortest_ngram=3, longest_ngram=3, smoothing=2))
-    # With one added to each count: " ab" and "ab " 3 to 1, "b c" 2 to 1, " c " even, and " d " 1 to 2.
-    assert sorted(model.ratios) == pytest.approx([math.log(odds) for odds in (1 / 2, 1, 2, 3, 3)])
+    # With one added to each count: " ab" and "ab " 3 to 1, and "b c" 2 to 1. " c " and " d " do not lean to toxic.
+    assert sorted(model.ratios) == pytest.approx([math.log(odds) for odds in (2, 3, 3)])
+
+
+def test_courtesies_do_not_excuse_an_insult(spark, examples):
+    courtesies = "with many thanks and our kindest regards to your whole family"
+    model = fit(spark, [(own, text if toxic else f"{text} {courtesies}", toxic) for own, text, toxic in examples])
+    scores = score_toxicity(documents(spark, [(0, courtesies), (1, f"you {INSULTS[0]} {courtesies}")]), model)
+    assert sorted(rows_of(scores, "doc_id", "predicted")) == [(0, 0), (1, 1)]
 
 
 def test_partitioning_repeats_and_unusable_labels_change_nothing(spark, examples, model):
@@ -71,7 +78,9 @@ def test_partitioning_repeats_and_unusable_labels_change_nothing(spark, examples
 def test_the_sample_is_bounded_per_class(spark):
     examples = [(number, chr(0x4E00 + number), number % 2) for number in range(40)]
     model = fit(spark, examples, ToxicitySettings(examples_per_class=3))
-    assert sorted(np.sign(model.ratios)) == [-1] * 3 + [1] * 3
+    # Three toxic texts give an n-gram each, whose ratio shows that they are half of the sample.
+    smoothing = model.settings.smoothing
+    assert model.ratios == pytest.approx([math.log((2 + smoothing) / smoothing)] * 3)
 
 
 @pytest.mark.parametrize("known", [[], [(1, "kind words", 0), (2, None, 0)]], ids=["no rows", "no toxic rows"])
