@@ -34,11 +34,14 @@ def order_enrichment_restart(spark: SparkSession, data_dir: str, stop_at: str =
     twice.
     """
     run = BoundedRun(spark, data_dir, "order_enrichment_restart")
+    # The first start fixes the number of state partitions, which must suit the records of both runs.
+    whole = run.settings(EnrichmentSettings)
+    partitions = whole.partitions(spark, whole.backlog(spark))
     replay = run.replay(F.when(F.col("arrived_at") < instant(stop_at), 1).otherwise(2), "order_topic", "payment_topic")
 
     # Spark starts to drop by a watermark only after a batch has run with it, hence the idle batch.
     replay.deliver(1)
-    settings = run.catch_up(start_enrichment, EnrichmentSettings, idle_batches=True)
+    settings = run.catch_up(start_enrichment, EnrichmentSettings, idle_batches=True, state_partitions=partitions)
     published = FolderTopic(spark, settings.output_topic).table
     run_no = F.when(F.col(WRITE_ORDER) <= published.last_write(), 1).otherwise(2)
     replay.deliver(2)

@@ -40,6 +40,9 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The records as a stream, from the earliest unless a checkpoint says otherwise."""
 
+    def backlog(self) -> int | None:
+        """How many records a new stream would take as its first batch, if that is known without reading them."""
+
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         """Append a table of records. ``token`` identifies the retry of a write."""
 
@@ -68,6 +71,13 @@ class FolderTopic:
         """Files that retention removes before they are read are skipped, as lost offsets are."""
         return stream_files(self._spark, self._path, RECORD_SCHEMA, self._max_files, ignoreMissingFiles=True)
 
+    def backlog(self) -> int | None:
+        """The files' footers hold the count. Under a rate limit, a batch takes only some of the files."""
+        if self._max_files:
+            return None
+        reader = self._spark.read.schema(RECORD_SCHEMA).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return reader.parquet(self._path).count()
+
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         """Record columns that the writer supplies are kept. A folder assigns no offsets."""
         self.table.append(with_record_defaults(records, F.lit(self.name)), token)
@@ -109,6 +119,10 @@ class KafkaTopic:
         messages = self._spark.readStream.format(self.FORMAT).options(**self.read_options).load()
         return from_kafka(messages, arrived_at=F.current_timestamp())
 
+    def backlog(self) -> int | None:
+        """The connector can count records only by fetching them."""
+        return None
+
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         to_kafka(records).write.format(self.FORMAT).options(**self.write_options).mode("append").save()
 

@@ -18,6 +18,7 @@ from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.tables import POSITIONED_ORDER_SCHEMA
 from orderflow.streaming.health import observe_copies
 from orderflow.streaming.runtime import (
+    AVAILABLE_NOW,
     ReadsOrders,
     ReadsPayments,
     StreamSettings,
@@ -48,6 +49,12 @@ class JoinSettings(ReadsOrders, ReadsPayments):
         orders = self.orders(spark, *POSITION)
         return observe_copies(orders, self.join_pieces) if self.health_dir else orders, payments
 
+    def backlog(self, spark: SparkSession) -> int:
+        """A join holds every record of a batch. One that keeps running is sized for its small later batches."""
+        if self.trigger_interval != AVAILABLE_NOW:
+            return 0
+        return sum(self.topic(spark, name).backlog() or 0 for name in (self.orders_topic, self.payments_topic))
+
 
 @dataclass(frozen=True, kw_only=True)
 class EnrichmentSettings(JoinSettings):

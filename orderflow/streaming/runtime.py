@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -35,6 +36,10 @@ _FIXED_SETTINGS = {
     "join_pieces": int,
 }
 _FIXED_SETTINGS_FILE = "fixed_settings.json"
+# A task puts this many records into state within seconds, and they fit its write buffers.
+_RECORDS_PER_PARTITION = 100_000
+# The state of a larger backlog is too much to leave in the executors' memory between tasks.
+_LARGE_BACKLOG = 1_000_000
 _POLL_SECONDS = 1
 _starting = threading.Lock()
 
@@ -46,7 +51,7 @@ class StreamSettings(TopicSettings):
     stream_name: unique among the streams that run in a session.
     checkpoint_dir: shared folder to resume from; by default <spark.checkpoint.dir>/<stream_name>.
     trigger_interval: time between batches, or "available-now" to catch up and then stop.
-    state_partitions: fixed at the first start; by default the session's shuffle partitions.
+    state_partitions: fixed at the first start; by default the session's shuffle partitions, or more for a backlog.
     state_on_heap: keep state in memory instead of RocksDB; faster, if it is known to fit. Fixed at the first start.
     idle_batches: whether to close windows and evict state even when no new record comes.
     health_dir: folder in which each batch's input, late records, state size and duration are recorded.
@@ -67,14 +72,20 @@ class StreamSettings(TopicSettings):
             return f"{shared.rstrip('/')}/{self.stream_name}"
         raise ValueError(f"stream {self.stream_name} needs checkpoint_dir or {SHARED_FOLDER_SETTING}")
 
-    def partitions(self, spark: SparkSession) -> int:
+    def backlog(self, spark: SparkSession) -> int:
+        """At most how many waiting records one batch puts into state; 0 unless the stream is sized by that."""
+        return 0
+
+    def partitions(self, spark: SparkSession, backlog: int = 0) -> int:
+        """The number of state partitions, so that a larger backlog makes more tasks instead of longer ones."""
         if self.state_partitions:
             return self.state_partitions
+        usual = shuffle_partitions(spark)
         if is_local(spark):
             # Each state partition commits files every batch, and one process gains nothing from
             # more of them than it has cores.
-            return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return shuffle_partitions(spark)
+            usual = min(usual, spark.sparkContext.defaultParallelism)
+        return max(usual, math.ceil(backlog / _RECORDS_PER_PARTITION))
 
     def health_log(self, spark: SparkSession) -> HealthLog | None:
         return HealthLog(spark, self.health_dir) if self.health_dir else None
@@ -187,24 +198,30 @@ def _refuse_changed_settings(spark: SparkSession, settings: StreamSettings) -> N
 
 def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     """The stream's own settings, and defaults for those that the session leaves open."""
-    defaults = _state_defaults(spark, settings)
+    backlog = settings.backlog(spark)
+    defaults = _state_defaults(spark, settings, backlog)
     if FileSystem(spark, settings.checkpoint(spark)).scheme == "file":
         # On a mounted disk, Spark's usual way to rename a file starts several shell commands.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     return {
         **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
-        "spark.sql.shuffle.partitions": str(settings.partitions(spark)),
+        "spark.sql.shuffle.partitions": str(settings.partitions(spark, backlog)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(settings.idle_batches).lower(),
     }
 
 
-def _state_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+def _state_defaults(spark: SparkSession, settings: StreamSettings, backlog: int) -> dict[str, str]:
     """State lives on executor disks, not on their heaps, unless the job or session says otherwise."""
     if settings.state_on_heap or spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:
         return {}
+    is_large = backlog > _LARGE_BACKLOG
     return {
         _STATE_PROVIDER: _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A log of changes commits small batches quickly, but a restart has to apply every change again.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(not is_large).lower(),
+        "spark.sql.streaming.stateStore.unloadOnCommit": str(is_large).lower(),
+        # Otherwise every store reserves megabytes of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         # Counting the rows held costs a read before every write, a third of a large join's time.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(bool(settings.health_dir)).lower(),
     }

@@ -4,16 +4,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.enrichment import decode_enriched
-from orderflow.streaming import enrichment, order_status
+from orderflow.plans import bounded
+from orderflow.plans.enrichment import order_enrichment_restart
+from orderflow.streaming import enrichment, order_status, runtime
 from orderflow.streaming.enrichment import EnrichmentSettings, start_enrichment
 from orderflow.streaming.health import HealthLog
-from tests.samples import at, bag, bag_of, order, payment, rows_of
+from orderflow.workspace import session_conf
+from tests.samples import at, bag, bag_of, order, payment, record, rows_of, write_tables
 
 
 def published(spark, settings):
     return bag_of(decode_enriched(settings.topic(spark, settings.output_topic).read()), "order_id", "payment_id")
 
 
+def state_partitions(spark, checkpoint):
+    return spark.read.format("state-metadata").load(str(checkpoint)).first()["numPartitions"]
+
+
+@pytest.fixture
+def small_partitions(spark, monkeypatch):
+    """Makes a few dozen records a large backlog."""
+    monkeypatch.setattr(runtime, "_RECORDS_PER_PARTITION", 20)
+    monkeypatch.setattr(runtime, "_LARGE_BACKLOG", 50)
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def test_both_bounds_are_included_and_arrival_order_is_irrelevant(spark, scenario):
     settings = scenario.settings(EnrichmentSettings)
     delays = {"same time": 0, "at the bound": 180, "too late": 180.001, "too early": -0.001}
@@ -57,6 +73,42 @@ def test_a_crash_publishes_no_pair_twice(spark, scenario):
     assert published(spark, settings) == bag(("o1", "p1"), ("o1", "p2"))
 
 
+@pytest.mark.usefixtures("small_partitions")
+def test_a_large_backlog_gets_more_tasks_and_is_resumed_from_snapshots(spark, scenario):
+    settings = scenario.settings(EnrichmentSettings, state_partitions=None)
+    scenario.send("orders", *[(order(f"o{n}"), 0) for n in range(50)])
+    scenario.send("payments", *[(payment(f"o{n}", f"p{n}"), 1) for n in range(25)])
+    scenario.crash_after_catching_up(start_enrichment, settings)
+    scenario.send("payments", *[(payment(f"o{n}", f"p{n}"), 2) for n in range(25, 50)])
+    scenario.catch_up(start_enrichment, settings)
+    assert published(spark, settings) == bag(*[(f"o{n}", f"p{n}") for n in range(50)])
+    assert state_partitions(spark, settings.checkpoint_dir) == 4
+    assert not list(scenario.folder.rglob("*.changelog"))
+    waiting = spark.read.format("statestore").option("joinSide", "left").load(settings.checkpoint_dir)
+    assert waiting.count() == 50 * settings.join_pieces
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_a_restart_is_sized_for_the_records_that_come_after_the_stop(spark, tmp_path, monkeypatch):
+    orders = [record(order(f"o{n}"), 30 if n else 0, n) for n in range(30)]
+    payments = [record(payment(f"o{n}"), 40, n, topic="payments") for n in range(30)]
+    data_dir = write_tables(tmp_path, order_topic=orders, payment_topic=payments)
+    monkeypatch.setattr(bounded, "scratch_folder", lambda spark, purpose: str(tmp_path / "run"))
+    pairs = order_enrichment_restart(spark, data_dir)
+    assert bag_of(pairs, "run_no", "order_id") == bag(*[(2, f"o{n}") for n in range(30)])
+    assert state_partitions(spark, tmp_path / "run" / "checkpoint") == 3
+
+
+@pytest.mark.usefixtures("small_partitions")
+@pytest.mark.parametrize(
+    "choice", [{"state_partitions": 2}, {"max_files_per_trigger": 1}, {"trigger_interval": "10 seconds"}]
+)
+def test_a_backlog_does_not_resize_a_stream_that_is_sized_limited_or_kept_running(spark, scenario, choice):
+    scenario.send("orders", *[(order(f"o{n}"), 0) for n in range(100)])
+    settings = scenario.settings(EnrichmentSettings, **{"state_partitions": None, **choice})
+    assert settings.partitions(spark, settings.backlog(spark)) == 2
+
+
 def test_ids_that_turn_hot_after_the_first_start_are_spread_and_paired_exactly(spark, scenario):
     settings = scenario.settings(EnrichmentSettings, state_partitions=6, join_pieces=3)
     scenario.catch_up(start_enrichment, settings)
