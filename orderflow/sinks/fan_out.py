@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,6 +20,8 @@ log = logging.getLogger(__name__)
 
 # A quiet batch is written by few tasks, not as one tiny file per state partition.
 _ROWS_PER_TASK = 50_000
+# Up to this many lines for the console do not repay the Python workers that would compress them.
+_MAX_PLAIN_LINES = 50_000
 
 
 @dataclass(frozen=True)
@@ -65,15 +69,37 @@ def print_totals(batch: Batch, max_rows: int | None = None) -> Printed:
     """Print a batch's totals, one line of JSON each, with no cell truncated.
 
     All are printed unless ``max_rows`` limits them; 0 prints nothing. They are fetched one partition
-    at a time, so a large batch takes long but is never held whole.
+    at a time, so a batch is never held whole, and the executors compress those of a large batch.
     """
     if max_rows == 0:
         return Printed(0, 0)
     print(f"Batch {batch.id}: {batch.size} changed rows")
     as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
-    lines = batch.rows.select(as_json, "order_count")
+    lines, size = batch.rows.select(as_json.alias("line"), "order_count"), batch.size
+    if max_rows is not None:
+        lines, size = lines.limit(max_rows), min(size, max_rows)
+    return _print_plain(lines) if size <= _MAX_PLAIN_LINES else _print_compressed(lines)
+
+
+def _print_plain(lines: DataFrame) -> Printed:
     rows = orders = 0
-    for line, order_count in (lines if max_rows is None else lines.limit(max_rows)).toLocalIterator():
+    for line, order_count in lines.toLocalIterator():
         print(line)
         rows, orders = rows + 1, orders + order_count
     return Printed(rows, orders)
+
+
+def _print_compressed(lines: DataFrame) -> Printed:
+    # A nested function is sent whole, so the executors need not have this package.
+    def compress(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            text = zlib.compress(b"".join(line + b"\n" for line in block["line"].to_pylist()))
+            orders = sum(block["order_count"].to_pylist())
+            yield pa.RecordBatch.from_pydict({"text": [text], "rows": [block.num_rows], "orders": [orders]})
+
+    encoded = lines.withColumn("line", F.col("line").cast("binary"))
+    rows = orders = 0
+    for page in encoded.mapInArrow(compress, "text binary, rows bigint, orders bigint").toLocalIterator():
+        print(zlib.decompress(page.text).decode(errors="replace"), end="")
+        rows, orders = rows + page.rows, orders + page.orders
+    return Printed(rows, orders)

@@ -1,16 +1,20 @@
 """The metrics job and its variants, batch by batch."""
 
+import json
 import logging
 import uuid
 
 import pytest
 
+from orderflow.plans.metrics import order_metrics_replay
 from orderflow.reports.history import current_totals
+from orderflow.sinks import fan_out
 from orderflow.sinks.database import embedded_database_url
 from orderflow.sinks.history import MetricsHistory, quarantine_table
 from orderflow.streaming import late_orders, totals
 from orderflow.streaming.metrics import MetricsSettings, read_history, start_metrics
-from tests.samples import at, bag, bag_of, order, rows_of
+from orderflow.workspace import session_conf
+from tests.samples import at, bag, bag_of, frame, order, record, rows_of, write_tables
 
 TOTAL = ("window_start", "user_name", "order_count", "revenue")
 
@@ -19,6 +23,32 @@ def bought(user, seconds, price):
     return order(user=user, price=price), seconds
 
 
+@pytest.fixture
+def fetched_sizes(spark, monkeypatch):
+    """The length of every text that is fetched from the executors row by row."""
+    kind, sizes = type(spark.range(0)), []
+    fetch = kind.toLocalIterator
+
+    def measured(rows, *args, **options):
+        for row in fetch(rows, *args, **options):
+            sizes.extend(len(cell) for cell in row if isinstance(cell, (str, bytes, bytearray)))
+            yield row
+
+    monkeypatch.setattr(kind, "toLocalIterator", measured)
+    return sizes
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """One order each from 60,000 users."""
+    orders = [record(order(f"o{number}", f"user-{number}"), 0, number) for number in range(60_000)]
+    return write_tables(tmp_path_factory.mktemp("crowded"), order_topic=orders)
+
+
+def users_in(shown):
+    return bag(*[json.loads(line)["user_name"] for line in shown.splitlines() if line.startswith("{")])
+
+
 def test_running_totals_are_logged_until_their_window_closes(spark, scenario):
     batches = [
         [bought("a", 5, 20), bought("b", 59.999, 4)],
@@ -67,6 +97,26 @@ def test_the_consoles_receipt_counts_the_lines_that_were_printed(spark, scenario
     assert accounts == bag(("console", printed, 2 * printed), ("history", 30, 60))
 
 
+def test_a_large_replay_prints_every_total_but_fetches_a_fraction(spark, crowded_dir, fetched_sizes, capsys):
+    assert order_metrics_replay(spark, crowded_dir).count() == 120_000
+    shown = capsys.readouterr().out
+    assert users_in(shown) == {f"user-{number}": 2 for number in range(60_000)}
+    assert 0 < sum(fetched_sizes) < len(shown) / 10
+
+
+@pytest.mark.parametrize(("max_rows", "receipt"), [(None, (7, 28)), (5, (5, 15))])
+def test_compressed_lines_are_printed_and_counted_like_plain_ones(spark, capsys, monkeypatch, max_rows, receipt):
+    names = [None, "", "two\nlines", 'a "quote"', "Zo\u00eb \U0001f35c", "nul\0", "long-" * 400]
+    rows = frame(spark, "user_name string, order_count bigint", zip(names, range(1, 8))).coalesce(2)
+    batch = fan_out.Batch(rows, 0, len(names), "first")
+    assert fan_out.print_totals(batch, max_rows) == receipt
+    plain = capsys.readouterr().out
+    monkeypatch.setattr(fan_out, "_MAX_PLAIN_LINES", 0)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert fan_out.print_totals(batch, max_rows) == receipt
+    assert capsys.readouterr().out == plain
+
+
 def test_the_job_folds_its_history_and_a_retry_of_a_folded_batch_adds_nothing(spark, scenario):
     settings = scenario.settings(MetricsSettings, fold_every=2)
     for run in (scenario.catch_up, scenario.crash_after_catching_up, scenario.catch_up):
