@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from orderflow.plans.metrics import order_metrics_replay
+from orderflow.plans.publishing import live_broker_jobs
 from orderflow.reports.history import current_totals
 from orderflow.sinks import fan_out
 from orderflow.sinks.database import embedded_database_url
@@ -104,6 +105,14 @@ def test_a_large_replay_prints_every_total_but_fetches_a_fraction(spark, crowded
     assert 0 < sum(fetched_sizes) < len(shown) / 10
 
 
+def test_streams_side_by_side_print_every_total_but_fetch_a_fraction(spark, crowded_dir, fetched_sizes, capsys):
+    counts = dict(rows_of(live_broker_jobs(spark, crowded_dir), "stage", "row_count"))
+    shown = capsys.readouterr().out
+    assert counts["order_records"] == counts["metric_revisions"] == 60_000
+    assert users_in(shown) == {f"user-{number}": 1 for number in range(60_000)}
+    assert 0 < sum(fetched_sizes) < len(shown) / 10
+
+
 @pytest.mark.parametrize(("max_rows", "receipt"), [(None, (7, 28)), (5, (5, 15))])
 def test_compressed_lines_are_printed_and_counted_like_plain_ones(spark, capsys, monkeypatch, max_rows, receipt):
     names = [None, "", "two\nlines", 'a "quote"', "Zo\u00eb \U0001f35c", "nul\0", "long-" * 400]
