@@ -18,6 +18,8 @@ from orderflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
+MAX_TASKS_SETTING = "spark.orderflow.maxBatchTasks"
+
 # A quiet batch is written by few tasks, not as one tiny file per state partition.
 _ROWS_PER_TASK = 50_000
 # Up to this many lines for the console do not repay the Python workers that would compress them.
@@ -42,12 +44,17 @@ Sink = Callable[[Batch], object]
 
 
 def fan_out(stream: DataFrame, *sinks: Sink) -> DataStreamWriter:
-    """A writer that computes each batch once, skips it if empty and hands it to every sink."""
+    """A writer that computes each batch once, skips it if empty and hands it to every sink.
+
+    If the stream starts with ``spark.orderflow.maxBatchTasks`` set, a batch's partitions share that many tasks.
+    """
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("cannot tell which stream a batch belongs to; is PYSPARK_PIN_THREAD off?")
+        if max_tasks := rows.sparkSession.conf.get(MAX_TASKS_SETTING, None):
+            rows = rows.coalesce(int(max_tasks))
         with cached(rows):
             if size := rows.count():
                 compact = rows.coalesce(math.ceil(size / _ROWS_PER_TASK))

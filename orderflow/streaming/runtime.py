@@ -16,7 +16,7 @@ from orderflow.functions.times import micros
 from orderflow.operators import codec
 from orderflow.operators.windows import DEFAULT_TRIGGER
 from orderflow.sinks.batch_table import BatchTable
-from orderflow.sinks.fan_out import fan_out
+from orderflow.sinks.fan_out import MAX_TASKS_SETTING, fan_out
 from orderflow.sinks.keyed_table import KeyedTable
 from orderflow.sources.topics import TopicSettings
 from orderflow.streaming.health import HealthLog
@@ -40,6 +40,8 @@ _FIXED_SETTINGS_FILE = "fixed_settings.json"
 _RECORDS_PER_PARTITION = 100_000
 # The state of a larger backlog is too much to leave in the executors' memory between tasks.
 _LARGE_BACKLOG = 1_000_000
+# Enough for tasks of unequal length to even out.
+_TASKS_PER_CORE = 3
 _POLL_SECONDS = 1
 _starting = threading.Lock()
 
@@ -77,7 +79,7 @@ class StreamSettings(TopicSettings):
         return 0
 
     def partitions(self, spark: SparkSession, backlog: int = 0) -> int:
-        """The number of state partitions, so that a larger backlog makes more tasks instead of longer ones."""
+        """The number of state partitions, so that a larger backlog makes more of them instead of larger ones."""
         if self.state_partitions:
             return self.state_partitions
         usual = shuffle_partitions(spark)
@@ -200,6 +202,10 @@ def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str
     """The stream's own settings, and defaults for those that the session leaves open."""
     backlog = settings.backlog(spark)
     defaults = _state_defaults(spark, settings, backlog)
+    if backlog > _LARGE_BACKLOG:
+        # Every task sends back a metric for every state partition. With a task per partition,
+        # that would grow with the square of the backlog.
+        defaults[MAX_TASKS_SETTING] = str(_TASKS_PER_CORE * _expected_cores(spark))
     if FileSystem(spark, settings.checkpoint(spark)).scheme == "file":
         # On a mounted disk, Spark's usual way to rename a file starts several shell commands.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
@@ -210,6 +216,13 @@ def _stream_conf(spark: SparkSession, settings: StreamSettings) -> dict[str, str
     }
 
 
+def _expected_cores(spark: SparkSession) -> int:
+    """A cluster that grows on demand may still be small, so it counts as at least a core per shuffle partition."""
+    cores = spark.sparkContext.defaultParallelism
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, shuffle_partitions(spark)) if grows else cores
+
+
 def _state_defaults(spark: SparkSession, settings: StreamSettings, backlog: int) -> dict[str, str]:
     """State lives on executor disks, not on their heaps, unless the job or session says otherwise."""
     if settings.state_on_heap or spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.jobs.system import StreamPairSettings
 from orderflow.operators.enrichment import decode_enriched
 from orderflow.plans import bounded
 from orderflow.plans.enrichment import order_enrichment_restart
 from orderflow.streaming import enrichment, order_status, runtime
 from orderflow.streaming.enrichment import EnrichmentSettings, start_enrichment
 from orderflow.streaming.health import HealthLog
+from orderflow.streaming.metrics import read_history, start_metrics
 from orderflow.workspace import session_conf
 from tests.samples import at, bag, bag_of, order, payment, record, rows_of, write_tables
 
@@ -21,6 +23,15 @@ def state_partitions(spark, checkpoint):
     return spark.read.format("state-metadata").load(str(checkpoint)).first()["numPartitions"]
 
 
+def most_tasks(spark, query):
+    """Let a stream catch up, and return the number of tasks of its widest stage."""
+    runtime.await_streams(query)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(query.runId)]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 @pytest.fixture
 def small_partitions(spark, monkeypatch):
     """Makes a few dozen records a large backlog."""
@@ -88,6 +99,58 @@ def test_a_large_backlog_gets_more_tasks_and_is_resumed_from_snapshots(spark, sc
     assert waiting.count() == 50 * settings.join_pieces
 
 
+@pytest.mark.usefixtures("small_partitions")
+def test_the_state_partitions_of_a_large_backlog_share_a_few_tasks_per_core(spark, scenario, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(50 * cores)
+    both = scenario.settings(StreamPairSettings, state_partitions=None)
+    metrics, join = both.for_stream("metrics"), both.for_stream("enrichment")
+    scenario.send("orders", *[(order(f"o{n}", f"user-{n}"), 0) for n in numbers])
+    scenario.send("payments", *[(payment(f"o{n}", "first"), 1) for n in numbers])
+    for start, settings in ((start_metrics, metrics), (start_enrichment, join)):
+        assert most_tasks(spark, start(spark, settings)) == 3 * cores
+        assert state_partitions(spark, settings.checkpoint_dir) == 5 * cores
+    assert capsys.readouterr().out.count("user-") == len(numbers)
+    assert bag_of(read_history(spark, both), "user_name", "order_count") == bag(*[(f"user-{n}", 1) for n in numbers])
+
+    scenario.send("payments", *[(payment(f"o{n}", "second"), 2) for n in numbers])
+    assert most_tasks(spark, start_enrichment(spark, join)) == 3 * cores
+    assert published(spark, join) == bag(*[(f"o{n}", attempt) for n in numbers for attempt in ("first", "second")])
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_the_session_can_choose_how_many_tasks_share_a_backlog(spark, scenario):
+    settings = scenario.settings(EnrichmentSettings, state_partitions=None)
+    scenario.send("orders", *[(order(f"o{n}"), 0) for n in range(50)])
+    scenario.send("payments", *[(payment(f"o{n}", f"p{n}"), 1) for n in range(50)])
+    with session_conf(spark, {"spark.orderflow.maxBatchTasks": "2"}):
+        assert most_tasks(spark, start_enrichment(spark, settings)) == 2
+    assert state_partitions(spark, settings.checkpoint_dir) == 5
+    assert published(spark, settings) == bag(*[(f"o{n}", f"p{n}") for n in range(50)])
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_partitions_that_share_a_task_report_every_unpaid_order(spark, scenario):
+    settings = scenario.settings(enrichment.UnpaidOrderSettings, state_partitions=None)
+    scenario.send("orders", *[(order(f"o{n}"), 0) for n in range(60)], (order("later"), 3600))
+    scenario.send("payments", *[(payment(f"o{n}"), 1) for n in range(30)], (payment("later"), 3600))
+    with session_conf(spark, {"spark.orderflow.maxBatchTasks": "2"}):
+        scenario.catch_up(enrichment.start_unpaid_orders, settings)
+    unpaid = enrichment.unpaid_orders_table(spark, scenario.output_dir).read()
+    assert bag_of(unpaid, "order_id", "event_time") == bag(*[(f"o{n}", at(0)) for n in range(30, 60)])
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_a_cluster_that_grows_on_demand_is_not_held_to_its_present_cores(spark, scenario):
+    partitions = 4 * spark.sparkContext.defaultParallelism
+    settings = scenario.settings(StreamPairSettings, state_partitions=partitions)
+    scenario.send("orders", *[(order(f"o{n}"), 0) for n in range(60)])
+    growing = {"spark.dynamicAllocation.enabled": "true", "spark.sql.shuffle.partitions": str(partitions)}
+    with session_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_conf(spark, growing):
+            assert most_tasks(spark, start_metrics(spark, settings)) == partitions
+
+
 @pytest.mark.usefixtures("small_partitions")
 def test_a_restart_is_sized_for_the_records_that_come_after_the_stop(spark, tmp_path, monkeypatch):
     orders = [record(order(f"o{n}"), 30 if n else 0, n) for n in range(30)]
