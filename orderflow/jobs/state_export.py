Drop the repeated reads of checkpoint_state_export

Symptom: Running both streams and exporting their state read almost six times the rows of the two topics.
Evidence: Each stream counted both topics row by row to size itself (1,107,084 of 3,175,159 rows), and the export rebuilt two state stores per join side although one holds the records (24 task seconds).
Fix: Count the backlog once for both streams, from the Parquet footers, and scan only each join side's store of records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 737 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 609 -> 609 MB; at 6 GB of input CPU 7339 -> 2682 s, shuffle 6.09 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 29.43 -> 15.33 GB, longest task 104 -> 69 s, peak JVM execution memory of a task 1038 -> 1038 MB; with hot keys, at 1 GB of input CPU 734 -> 757 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.59 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 609 -> 609 MB.

@@ -68,7 +68,8 @@ def _waiting(spark: SparkSession, checkpoint: str) -> Iterator[DataFrame]:
         return
     bound = fixed_settings(spark, checkpoint)["join_bound"]
     for side, kind, wait in (("left", "order", bound), ("right", "payment", "0 seconds")):
-        copies = spark.read.format("statestore").option("joinSide", side).load(checkpoint)
+        # Asking for the join's side would also rebuild its store of counts, and look up each record by its key.
+        copies = spark.read.format("statestore").option("storeName", f"{side}-keyWithIndexToValue").load(checkpoint)
         time = f"value.{kind}_time"
         # The order id is the first of the join's keys.
         waiting = copies.where(_is_after(F.col(time) + interval(wait), mark))

@@ -17,9 +17,16 @@ from orderflow.streaming.runtime import AVAILABLE_NOW, await_streams
 
 @dataclass(frozen=True, kw_only=True)
 class StreamPairSettings(MetricsSettings, EnrichmentSettings):
-    """Each stream gets its own name and its own folder under ``checkpoint_dir``."""
+    """Each stream gets its own name and its own folder under ``checkpoint_dir``.
+
+    backlog_records: the number of waiting records for which both streams are sized; by default they are counted.
+    """
 
     stream_name: str = "orders"
+    backlog_records: int | None = None
+
+    def backlog(self, spark: SparkSession) -> int:
+        return super().backlog(spark) if self.backlog_records is None else self.backlog_records
 
     def for_stream(self, stream: str) -> StreamPairSettings:
         checkpoint_dir = self.checkpoint_dir and f"{self.checkpoint_dir}/{stream}"
@@ -35,6 +42,7 @@ class SystemSettings(StreamPairSettings, PublishSettings):
 
 def run_streams(spark: SparkSession, settings: StreamPairSettings) -> None:
     """Run metrics and enrichment side by side; fail if either fails."""
+    settings = replace(settings, backlog_records=settings.backlog(spark))
     metrics = start_metrics(spark, settings.for_stream("metrics"))
     try:
         enrichment = start_enrichment(spark, settings.for_stream("enrichment"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderflow.sinks.batch_table import BatchTable
 from orderflow.sinks.fan_out import fan_out
 from orderflow.sources.parquet import stream_files
-from orderflow.workspace import shuffle_partitions
+from orderflow.workspace import session_conf, shuffle_partitions
 
 RECORD_SCHEMA = (
     "record_key binary, record_value binary, topic string, partition_id bigint, record_offset bigint, "
@@ -26,6 +26,8 @@ RECORD_SCHEMA = (
 # Spark's Kafka writer cannot set a record's timestamp, so the event time travels in a header.
 TIME_HEADER = "record_time_micros"
 _SET_BY_SENDER = 0
+# Only Spark's newer Parquet source answers a count from the footers. The usual one steps through every row.
+_FOOTER_COUNT_CONF = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 class Topic(Protocol):
@@ -76,7 +78,8 @@ class FolderTopic:
         if self._max_files:
             return None
         reader = self._spark.read.schema(RECORD_SCHEMA).options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        return reader.parquet(self._path).count()
+        with session_conf(self._spark, _FOOTER_COUNT_CONF):
+            return reader.parquet(self._path).count()
 
     def publish(self, records: DataFrame, token: str | None = None) -> None:
         """Record columns that the writer supplies are kept. A folder assigns no offsets."""
