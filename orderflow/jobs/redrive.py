@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from orderflow.contracts import Contract, ContractSettings, Field
 from orderflow.functions import json_text
 from orderflow.operators import validation
-from orderflow.sinks.batch_table import WRITE_ORDER, BatchTable
+from orderflow.sinks.batch_table import BatchTable
 from orderflow.sources.topics import RECORD_SCHEMA, TopicSettings
 from orderflow.streaming.hygiene import dead_letter_table
 from orderflow.streaming.runtime import WritesTables
+from orderflow.workspace import session_conf
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _OUTCOME_SCHEMA = f"{RECORD_SCHEMA}, reason string, repaired string, order_id string"
@@ -35,8 +36,10 @@ class RedriveSettings(TopicSettings, ContractSettings, WritesTables):
 
 def parked_letters(spark: SparkSession, output_dir: str) -> DataFrame:
     """The dead letters that could not be repaired, unchanged, with the fault that remained."""
-    outcomes = _outcome_table(spark, output_dir).read()
-    return outcomes.where(F.isnotnull("reason")).drop("repaired", "order_id", WRITE_ORDER)
+    # Read as plain files, since older writes have no folder per destination.
+    path = _outcome_table(spark, output_dir).path
+    outcomes = spark.read.schema(_OUTCOME_SCHEMA).parquet(path, recursiveFileLookup=True)
+    return outcomes.where(F.isnotnull("reason")).drop("repaired", "order_id")
 
 
 def redrive_dead_letters(spark: SparkSession, settings: RedriveSettings) -> None:
@@ -64,7 +67,11 @@ def redrive_dead_letters(spark: SparkSession, settings: RedriveSettings) -> None
     handled = outcomes.last_write()
     if new := [number for number in letters.writes() if number > handled]:
         by_topic = {"orders": settings.order_contract(), "payments": settings.payment_contract()}
-        outcomes.append(_try_repairs(letters.read(new), by_topic), number=new[-1])
+        destination = F.when(F.isnull("reason"), F.col("topic")).otherwise("parked")
+        tried = _try_repairs(letters.read(new), by_topic).withColumn("destination", destination)
+        # With a writer open for each destination, tasks need not sort their rows first.
+        with session_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(topics) + 2)}):
+            outcomes.append(tried, number=new[-1])
         publish_stored()
 
 
@@ -112,5 +119,10 @@ def _value_text(field: Field) -> Column:
 
 
 def _outcome_table(spark: SparkSession, output_dir: str) -> BatchTable:
-    """A write has the number of the last write of dead letters that it covers."""
-    return BatchTable(spark, f"{output_dir}/redrive_outcomes", _OUTCOME_SCHEMA)
+    """A write has the number of the last write of dead letters that it covers.
+
+    The parked letters and each topic's repaired ones lie in files of their own, so a filter on
+    ``reason`` or ``topic`` skips the other files by their statistics.
+    """
+    schema = f"{_OUTCOME_SCHEMA}, destination string"
+    return BatchTable(spark, f"{output_dir}/redrive_outcomes", schema, partition_by=["destination"])

@@ -10,11 +10,13 @@ from orderflow.jobs import redrive, repair, repartition, state_export, system
 from orderflow.operators import codec
 from orderflow.operators.enrichment import decode_enriched
 from orderflow.plans import upkeep
+from orderflow.sinks.batch_table import BatchTable
 from orderflow.sources.tables import read_topics
 from orderflow.sources.topics import FolderTopic
 from orderflow.streaming import hygiene
 from orderflow.streaming.enrichment import EnrichmentSettings, start_enrichment
-from tests.samples import at, bag, bag_of, order, payment, record, rows_of, write_tables
+from tests.samples import at, bag, bag_of, frame, order, payment, record, rows_of, write_tables
+from tests.work import measured
 
 PARKED = None
 # Payloads made up for the test and deliberately malformed, and what a redrive makes of each.
@@ -120,6 +122,35 @@ def test_each_dead_letter_is_redriven_once_across_a_crash(spark, scenario, tmp_p
     assert parked == bag(*[(order(order_id, quantity="0").encode(), "minimum") for order_id in ("o1", "o2")])
 
 
+def test_a_redrive_reads_only_the_outcomes_that_each_step_needs(spark, scenario, tmp_path):
+    # Made up for the test and deliberately malformed.
+    hopeless = [(None, 0), ("", 0), (order(order_id=None), 0), (order(quantity="0"), 0)] * 10
+    scenario.send("orders", *hopeless, *[(order(quantity="2"), 0)] * 2)
+    scenario.send("payments", (payment("o1", amount="4.10"), 0))
+    scenario.catch_up(hygiene.start_dead_letters, scenario.settings(hygiene.DeadLetterSettings))
+    targets = {f"{name}_topic": str(tmp_path / "again" / name) for name in ("orders", "payments")}
+    with measured(spark) as redriving:
+        redrive.redrive_dead_letters(spark, scenario.settings(redrive.RedriveSettings, **targets))
+    with measured(spark) as listing:
+        parked = rows_of(redrive.parked_letters(spark, scenario.output_dir))
+    assert [FolderTopic(spark, topic).read().count() for topic in targets.values()] == [2, 1]
+    # Every letter is read to be repaired, and the three valid results to be published and counted.
+    assert redriving.rows_read == 43 + 2 * 3
+    assert listing.rows_read == len(parked) == 40
+
+
+def test_outcomes_without_a_folder_per_destination_are_still_published_and_listed(spark, scenario):
+    # Made up for the test and deliberately malformed.
+    older = [(*record(order(quantity="2")), None, order(quantity=2), "o1"), (*record("{"), "json", None, None)]
+    table = BatchTable(spark, f"{scenario.output_dir}/redrive_outcomes", redrive._OUTCOME_SCHEMA)
+    table.append(frame(spark, redrive._OUTCOME_SCHEMA, older))
+    hygiene.dead_letter_table(spark, scenario.output_dir).append(table.read(), number=2)
+    settings = scenario.settings(redrive.RedriveSettings)
+    redrive.redrive_dead_letters(spark, settings)
+    assert bag_of(codec.decode_orders(FolderTopic(spark, settings.orders_topic).read()), "order_id") == {("o1",): 2}
+    assert bag_of(redrive.parked_letters(spark, scenario.output_dir), "record_value", "reason") == {(b"{", "json"): 2}
+
+
 def test_exported_state_is_what_the_jobs_then_resume_with(spark, scenario):
     streams = scenario.settings(system.StreamPairSettings, join_bound="10 minutes")
     checkpoints = {f"{job}_checkpoint": streams.for_stream(job).checkpoint_dir for job in ("metrics", "enrichment")}
