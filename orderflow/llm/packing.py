Stop shuffling the token ids of packed_pieces

Symptom: Packing 0.51 GB of documents wrote 956 MB of shuffle and read 963 MB.
Evidence: 854 MB of that were token ids, shuffled and sorted only to be joined to their cuts.
Fix: Send each document's cuts to the split of the stored table that holds its ids and pair them row by row, raising an error if their lengths disagree. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 364 -> 411 s, shuffle 1.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 136 -> 38 MB; at 6 GB of input CPU 2298 -> 2503 s, shuffle 11.40 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 10.99 GB, longest task 40 -> 51 s, peak JVM execution memory of a task 136 -> 71 MB; with hot keys, at 0.6 GB of input CPU 254 -> 245 s, shuffle 0.38 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 103 -> 42 MB.

@@ -6,7 +6,8 @@ covers, and carries the rest to the next sequence. Credit is kept in whole numbe
 sequences at once leaves the same deficits as serving them one by one. Each task starts that way from
 exactly where the one before it ends, and the result is that of a single pass over the corpus.
 
-The schedule is worked out on lengths alone. The ids are shuffled once, to be cut into its pieces.
+The schedule is worked out on lengths alone and sent to the tasks that read the stored ids, which are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from orderflow.llm.arrays import offsets_of
 from orderflow.llm.memory import BATCH_BYTES_SETTING
 from orderflow.llm.tokens import ID_BYTES, id_bytes, token_ids
 from orderflow.operators.ordered import running_sum, scan_in_blocks
+from orderflow.operators.zipping import partition_count, stable_splits, zip_rows
 from orderflow.workspace import materialize, session_conf, shuffle_partitions
 
 _WEIGHT_STEPS = 10**9
@@ -33,7 +35,10 @@ _TOKENIZING_CONF = {
     # Half the bytes of an id are zero, which only an entropy coder makes use of.
     "spark.sql.parquet.compression.codec": "zstd",
 }
-_CUT_SCHEMA = "row bigint, copy bigint, start bigint, length bigint, sequence_id bigint, offset bigint"
+_CUT_SCHEMA = (
+    "split int, row bigint, copy bigint, "
+    "cuts array<struct<start: bigint, length: bigint, sequence_id: bigint, offset: bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -92,17 +97,14 @@ def pack_documents(docs: DataFrame, settings: PackingSettings) -> DataFrame:
     """
     if min(settings.sequence_length, settings.max_queues, settings.sequences_per_task) < 1:
         raise ValueError("the sequence length, the queues and the sequences per task must be positive")
-    tokenized = _tokenize(docs, settings)
+    place = {"split": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    tokenized = _tokenize(docs, settings).withColumns(place)
     queue, sizes, weights = _queues(tokenized, settings)
-    queued = _line_up(tokenized.select("row", "digest", "doc_tokens", queue.alias("queue")), settings.seed)
-    cuts = _schedule(queued, sizes, weights, settings)
-    per_row = cuts.groupBy("row").agg(F.collect_list(F.struct(*cuts.drop("row").columns)).alias("cuts"))
+    with stable_splits(docs.sparkSession):
+        queued = _line_up(tokenized.select(*place, "digest", "doc_tokens", queue.alias("queue")), settings.seed)
+        scheduled = _with_cuts(tokenized, _schedule(queued, sizes, weights, settings))
     ids = F.substring("ids", (F.col("start") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
-    return (
-        tokenized.join(per_row, "row")
-        .select("doc_id", "source", "doc_tokens", F.inline("cuts"), "ids")
-        .withColumn("ids", ids)
-    )
+    return scheduled.select("doc_id", "source", "doc_tokens", "copy", F.inline("cuts"), "ids").withColumn("ids", ids)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -126,14 +128,13 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
 
 
 def _tokenize(docs: DataFrame, settings: PackingSettings) -> DataFrame:
-    """A stored table of the documents' ids, in which ``row`` tells even equal documents apart."""
+    """A stored table of the documents' ids."""
     ids = F.concat(token_ids("text", settings.tokenizer_path), id_bytes(settings.end_id))
     tokenized = (
         docs.select("doc_id", "source", F.xxhash64("doc_id", "source", F.lit(0), "text").alias("digest"), "text")
         .withColumn("ids", ids)
         .drop("text")
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("bigint"))
-        .withColumn("row", F.monotonically_increasing_id())
     )
     with session_conf(docs.sparkSession, _TOKENIZING_CONF):
         return materialize(tokenized, "tokens")
@@ -172,7 +173,7 @@ def _line_up(documents: DataFrame, seed: int) -> DataFrame:
 
 
 def _schedule(queued: DataFrame, sizes: list[int], weights: list[int], settings: PackingSettings) -> DataFrame:
-    """The pieces of each ``row``. A task fills one stretch of sequences, from the documents that it reaches."""
+    """The ``cuts`` of each ``row`` in each stretch of sequences. A task fills a stretch from the rows it reaches."""
     stretch_tokens = settings.sequences_per_task * settings.sequence_length
     stretches = sum(sizes) // stretch_tokens + 1
 
@@ -215,13 +216,32 @@ def _cut(documents: pa.Table, served_before: np.ndarray, turns: np.ndarray, firs
     document = np.searchsorted(document_starts, starts, side="right") - 1
     turn = np.searchsorted(turn_starts, starts, side="right") - 1
     turn_offsets = (turns.cumsum(axis=1) - turns).T.ravel()
-    return pa.table(
+    cuts = pa.record_batch(
         {
-            "row": documents["row"].take(document),
-            "copy": documents["copy"].take(document),
             "start": starts - origins[document],
             "length": np.diff(bounds),
             "sequence_id": first_sequence + turn % len(turns),
             "offset": turn_offsets[turn] + starts - turn_starts[turn],
         }
     )
+    first_cuts = offsets_of(np.bincount(document, minlength=len(documents)))
+    per_document = pa.ListArray.from_arrays(first_cuts, cuts.to_struct_array())
+    return documents.select(["split", "row", "copy"]).append_column("cuts", per_document)
+
+
+def _with_cuts(tokenized: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each stored document with its ``copy`` and ``cuts``, which go to the ``split`` of the table that holds it.
+
+    A join would shuffle and sort the ids, which are larger than the texts. Every document has a
+    token, and so a cut, so the two sides match row for row.
+    """
+    stored = tokenized.select("doc_id", "source", "doc_tokens", "ids")
+    per_row = (
+        schedule.repartitionById(max(partition_count(stored), 1), "split")
+        .groupBy("split", "row", "copy")
+        .agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+        .sortWithinPartitions("row")
+    )
+    cut_tokens = F.aggregate("cuts.length", F.lit(0).cast("bigint"), lambda total, length: total + length)
+    check = F.assert_true(cut_tokens == F.col("doc_tokens"), "the schedule does not line up with the stored documents")
+    return zip_rows(stored, per_row.select("copy", "cuts")).where(check.isNull())

@@ -11,10 +11,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from orderflow.llm import tokens
+from orderflow.llm import packing, tokens
 from orderflow.llm.packing import PackingSettings, RoundRobin, assemble_sequences, pack_documents
+from orderflow.operators.zipping import zip_rows
+from orderflow.workspace import materialize, session_conf
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_lost_tasks
 from tests.samples import bag_of, frame, rows_of
+from tests.work import measured
 
 LENGTH = 64
 FRAGMENTS = [*"aB7.'é語🥟  \n\n\t\r\x1c\x7f\x85\xa0 　", "'s", "<|endoftext|>"]
@@ -99,6 +102,30 @@ def test_many_tasks_give_what_one_pass_gives_even_if_some_are_lost(spark, rows,
     assert bag_of(pack_documents(docs, replace(settings, sequences_per_task=1_000))) == bag_of(pieces)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_ids_are_not_shuffled(spark, settings):
+    draw = random.Random(2)
+    texts = [draw.randbytes(5_000).hex(" ", 3) for _ in range(40)]
+    docs = materialize(documents(spark, enumerate(texts)), "documents")
+    with measured(spark) as work:
+        packed = rows_of(pack_documents(docs, replace(settings, sequence_length=2048)), "ids")
+    assert 0 < work.shuffled_bytes < sum(len(ids) for (ids,) in packed) / 10
+
+
+def test_pieces_do_not_depend_on_how_the_stored_ids_are_split(spark, rows, settings, pieces):
+    small_splits = {"spark.sql.files.maxPartitionBytes": "4k", "parquet.block.row.count.limit": "10"}
+    with session_conf(spark, small_splits):
+        packed = pack_documents(documents(spark, rows, partitions=2), settings)
+    assert bag_of(packed) == bag_of(pieces)
+
+
+def test_cuts_that_meet_the_wrong_document_are_an_error(spark, settings, monkeypatch):
+    monkeypatch.setattr(packing, "zip_rows", lambda left, right: zip_rows(left.sortWithinPartitions("doc_id"), right))
+    docs = documents(spark, [(2, "warm soup and tea"), (1, "rice")], partitions=1)
+    with pytest.raises(Exception, match="does not line up"):
+        pack_documents(docs.sortWithinPartitions("doc_id", ascending=False), settings).collect()
+
+
 def test_given_weights_hold_until_a_source_runs_out_and_small_sources_share_a_queue(spark, settings):
     sizes = {"large": 499, "favoured": 95, "small": 20, "tiny": 10}
     docs = documents(spark, [(number, " a" * size, source) for number, (source, size) in enumerate(sizes.items())])
